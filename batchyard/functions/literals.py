@@ -1,0 +1,14 @@
+"""Constant columns."""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Iterable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def array_literal(values: Iterable[int | float | str], element_type: str) -> Column:
+    """A constant array, built in one call however long it is."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")

@@ -1,0 +1,44 @@
+"""True record numbers for what was read from files."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from batchyard.operators.running import Frame, total, with_running
+from batchyard.operators.skew import broadcast_if_small
+from batchyard.sources.workspace import materialize
+
+
+def part_number(file_path: Column | str) -> Column:
+    """The number in an output file's name, such as 7 for ``part-r-00007``; null without one."""
+    return F.regexp_extract(file_path, r"/part-(?:[mr]-)?(\d+)[^/]*\z", 1).try_cast("int")
+
+
+def number_in_file_order(records: DataFrame, name: str, per_file: bool = False) -> DataFrame:
+    """Number records from 1 as they lie in their files, which follow each other in name order.
+
+    ``records`` carries the ``file_path``, ``split_start`` and ``read_no`` of a reader. Only the
+    sizes of the splits are summed up, so the records themselves are neither sorted nor shuffled.
+    """
+    records = materialize(records, "records")
+    split = ["file_path", "split_start"]
+    splits = materialize(
+        records.groupBy(*split)
+        .agg(F.min("read_no").alias("_first"), F.count("*").alias("_size"))
+        .withColumn("_part", part_number("file_path")),
+        "splits",
+    )
+    split_count = splits.count()
+    offsets = with_running(
+        splits,
+        order=["split_start"] if per_file else ["_part", *split],
+        by=["file_path"] if per_file else [],
+        rows=split_count,
+        _before=total("_size", Frame.BEFORE),
+    ).select(*split, (F.col("_before") - F.col("_first") + 1).alias("_offset"))
+    return (
+        records.join(broadcast_if_small(offsets, split_count), split)
+        .withColumn(name, F.col("read_no") + F.col("_offset"))
+        .drop("split_start", "read_no", "_offset")
+    )

@@ -1,0 +1,43 @@
+"""Session setup and the sizing figures that operators take from a session."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+
+from pyspark.sql import SparkSession
+
+DEFAULT_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+}
+
+
+def get_session(
+    app_name: str = "batchyard",
+    master: str | None = None,
+    settings: Mapping[str, str] | None = None,
+) -> SparkSession:
+    """Return a session with the library's defaults. The jobs run on any other session too."""
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
+    return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def task_slots(spark: SparkSession) -> int:
+    """How many tasks the cluster runs at once."""
+    return spark.sparkContext.defaultParallelism
+
+
+def shuffle_width(spark: SparkSession) -> int:
+    """How many tasks a full-size shuffle should feed."""
+    return max(task_slots(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def task_count(spark: SparkSession, work: int, least_per_task: int, most_per_task: int) -> int:
+    """Tasks for ``work`` units: every slot if each gets enough to do, more if one would get too much."""
+    worthwhile = min(task_slots(spark), -(-work // least_per_task))
+    return max(1, worthwhile, -(-work // most_per_task))

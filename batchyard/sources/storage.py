@@ -1,0 +1,110 @@
+"""Small file-system operations made by the session itself: checks, markers and notes."""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import SparkSession
+
+SUCCESS_MARKER = "_SUCCESS"
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def unique_name(prefix: str) -> str:
+    """``prefix`` with a suffix that no other run uses."""
+    return f"{prefix}-{uuid.uuid4().hex[:16]}"
+
+
+def full_uri(spark: SparkSession, path: str) -> str:
+    """The path as an absolute URI, which means the same on every executor."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.makeQualified(location).toUri().toASCIIString()
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.exists(location)
+
+
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    """Whether the job that wrote ``folder`` ran to its end."""
+    return exists(spark, f"{folder}/{SUCCESS_MARKER}")
+
+
+def require_input(spark: SparkSession, path: str) -> None:
+    """Fail unless the path, which may be a glob, names something."""
+    filesystem, location = _locate(spark, path)
+    if not filesystem.exists(location) and not filesystem.globStatus(location):
+        raise FileNotFoundError(f"input does not exist: {path}")
+
+
+def require_new(spark: SparkSession, path: str) -> None:
+    """Fail if an output path is taken, before any work is spent on it."""
+    if exists(spark, path):
+        raise FileExistsError(f"output already exists: {path}")
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names in a folder; none if there is no such folder."""
+    filesystem, location = _locate(spark, folder)
+    if not filesystem.exists(location):
+        return []
+    return sorted(status.getPath().getName() for status in filesystem.listStatus(location))
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a new path that is not taken yet."""
+    require_new(spark, target)
+    filesystem, destination = _locate(spark, target)
+    filesystem.mkdirs(destination.getParent())
+    if not filesystem.rename(_locate(spark, source)[1], destination):
+        raise OSError(f"could not rename {source} to {target}")
+
+
+def write_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file, and its folder if need be."""
+    filesystem, location = _locate(spark, path)
+    filesystem.create(location, False).close()
+
+
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file that appears whole or not at all."""
+    draft = unique_name(f"{path}.draft")
+    filesystem, location = _locate(spark, draft)
+    stream = filesystem.create(location, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    rename(spark, draft, path)
+
+
+def read_note(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
+    filesystem, location = _locate(spark, path)
+    stream = filesystem.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, prefix: str) -> Iterator[str]:
+    """Create a folder under a fresh name, and remove that folder again after the block."""
+    folder = unique_name(prefix)
+    require_new(spark, folder)
+    filesystem, created = _locate(spark, folder)
+    filesystem.mkdirs(created)
+    try:
+        yield folder
+    finally:
+        filesystem.delete(created, True)

@@ -1,0 +1,50 @@
+"""Intermediate data in the cluster's shared folder, where it outlives any executor."""
+
+from __future__ import annotations
+
+import atexit
+import tempfile
+
+from pyspark.sql import DataFrame, SparkSession
+
+from batchyard.sources.storage import unique_name
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``.
+
+    A local session without one gets a temporary folder that lasts as long as the process. On a
+    cluster the setting is required, since no machine's own disk is visible to the others.
+    """
+    context = spark.sparkContext
+    configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if configured:
+        return configured.rstrip("/")
+    if not context.master.startswith("local"):
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
+    own = tempfile.TemporaryDirectory(prefix="batchyard-", ignore_cleanup_errors=True)
+    atexit.register(own.cleanup)
+    context.setCheckpointDir(f"file://{own.name}")
+    return context.getCheckpointDir()
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """An unused path in the shared folder."""
+    return unique_name(f"{shared_folder(spark)}/{label}")
+
+
+def store_table(df: DataFrame, path: str) -> DataFrame:
+    """Write a new Parquet table and return it as read from there."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Compute ``df`` once for several readers and cut its lineage.
+
+    A written table rather than a checkpoint, because its readers then prune columns, skip row
+    groups and know its size when they plan joins.
+    """
+    return store_table(df, scratch_path(df.sparkSession, label))
