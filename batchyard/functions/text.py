@@ -97,3 +97,8 @@ def camelize(text: Column) -> Column:
 def to_hex(data: Column) -> Column:
     """Bytes as lower-case hexadecimal text; ``unhex`` is the inverse."""
     return F.translate(F.hex(data), "ABCDEF", "abcdef")
+
+
+def percent_decode(text: Column) -> Column:
+    """Undo the %XX escapes of a path. Unlike in a web form, a plus stays a plus."""
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))

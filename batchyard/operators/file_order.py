@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchyard.operators.running import Frame, total, with_running
 from batchyard.operators.skew import broadcast_if_small
+from batchyard.sources.text import read_lines
 from batchyard.sources.workspace import materialize
 
 
@@ -42,3 +43,9 @@ def number_in_file_order(records: DataFrame, name: str, per_file: bool = False)
         .withColumn(name, F.col("read_no") + F.col("_offset"))
         .drop("split_start", "read_no", "_offset")
     )
+
+
+def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``line_id``, ``file_name`` and ``line`` of text files, for jobs that need the lines' order."""
+    lines = number_in_file_order(read_lines(spark, path), "line_id")
+    return lines.select("line_id", F.col("file_path").alias("file_name"), "line")

@@ -1,0 +1,32 @@
+"""Moving lines between Arrow arrays and byte streams inside a task, without a Python loop."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from typing import BinaryIO
+
+import pyarrow as pa
+import pyarrow.compute as pc
+
+BLOCK_BYTES = 4 << 20
+
+
+def join_lines(lines: pa.Array) -> pa.Buffer:
+    """The lines as one buffer, each followed by LF. A null line counts as empty."""
+    pieces = pa.concat_arrays(
+        [lines.fill_null("").cast(pa.large_binary()), pa.array([b""], pa.large_binary())]
+    )
+    together = pa.LargeListArray.from_arrays([0, len(pieces)], pieces)
+    return pc.binary_join(together, pa.scalar(b"\n", pa.large_binary()))[0].as_buffer()
+
+
+def split_lines(data: bytes) -> pa.Array:
+    """The lines of a block that ends at a line's end. The bytes are not validated."""
+    lines = pc.split_pattern(pa.array([data.removesuffix(b"\n")], pa.binary()), b"\n")
+    return lines.flatten().view(pa.string())
+
+
+def stream_lines(stream: BinaryIO) -> Iterator[pa.Array]:
+    """Read a buffered stream to its end, a few megabytes of whole lines at a time."""
+    while block := stream.read(BLOCK_BYTES):
+        yield split_lines(block if block.endswith(b"\n") else block + stream.readline())

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from batchyard.functions.text import to_hex
 from batchyard.sources.storage import require_input, require_new
+from batchyard.sources.workspace import scratch_path
 
 # The classes and settings by which Spark addresses the format.
 WRITABLES = {
@@ -50,6 +51,13 @@ def write_sequence(pairs: DataFrame, path: str, compression: str = "none") -> No
     )
 
 
+def export_pairs(pairs: DataFrame, compression: str = "none") -> str:
+    """Put a table's pairs into a new folder of sequence files, for a job that reads files."""
+    path = scratch_path(pairs.sparkSession, "pairs")
+    write_sequence(pairs, path, compression)
+    return path
+
+
 def read_sequence(
     spark: SparkSession, path: str, key_type: str = "binary", value_type: str = "binary"
 ) -> DataFrame:

@@ -22,6 +22,12 @@ def unique_name(prefix: str) -> str:
     return f"{prefix}-{uuid.uuid4().hex[:16]}"
 
 
+def full_path(spark: SparkSession, path: str) -> str:
+    """The path in absolute form, with its file system's scheme."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.makeQualified(location).toString()
+
+
 def full_uri(spark: SparkSession, path: str) -> str:
     """The path as an absolute URI, which means the same on every executor."""
     filesystem, location = _locate(spark, path)
@@ -69,6 +75,12 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not rename {source} to {target}")
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder unless it exists."""
+    filesystem, location = _locate(spark, path)
+    filesystem.mkdirs(location)
+
+
 def write_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, and its folder if need be."""
     filesystem, location = _locate(spark, path)

@@ -12,9 +12,14 @@ from pyspark.sql.types import StructType
 from batchyard.errors import TooLargeError
 
 
+def table_path(tables_dir: str, name: str) -> str:
+    """Where a folder of tables keeps the one of that name."""
+    return f"{tables_dir}/{name}.parquet"
+
+
 def load_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """The table stored as ``<tables_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{tables_dir}/{name}.parquet")
+    """One table from a folder of tables."""
+    return spark.read.parquet(table_path(tables_dir, name))
 
 
 def arrow_schema(schema: str | StructType) -> pa.Schema:

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from batchyard.functions.text import key_value, substring_after, substring_before
+from batchyard.functions.text import key_value, percent_decode, substring_after, substring_before
 from batchyard.sources.storage import require_input, require_new
 from batchyard.sources.workspace import scratch_path
 
@@ -32,9 +32,8 @@ def read_lines(
     """
     require_input(spark, path)
     files = spark.read.text(path, pathGlobFilter=name_glob, recursiveFileLookup=True)
-    uri = F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))
     lines = files.select(
-        F.url_decode(uri).alias("file_path"),
+        percent_decode(F.col("_metadata.file_path")).alias("file_path"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.monotonically_increasing_id().alias("read_no"),
         F.col("value").alias("line"),

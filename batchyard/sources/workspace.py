@@ -48,3 +48,9 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     groups and know its size when they plan joins.
     """
     return store_table(df, scratch_path(df.sparkSession, label))
+
+
+def store_report(df: DataFrame, path: str) -> DataFrame:
+    """Write a new report as JSON lines, for people and tools to read, and return it from there."""
+    df.write.json(path, ignoreNullFields=False)
+    return df.sparkSession.read.schema(df.schema).json(path)
