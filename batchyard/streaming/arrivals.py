@@ -1,0 +1,41 @@
+"""Streams of arriving files, and replaying a stored table as such a stream."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from batchyard.operators.slicing import Slicing
+from batchyard.sources import storage
+from batchyard.sources.workspace import scratch_path
+from batchyard.streaming.job import StreamJob
+
+
+def arriving_rows(spark: SparkSession, inbox: str, schema: str | StructType) -> DataFrame:
+    """The rows of the Parquet files that appear at or below ``inbox``."""
+    return spark.readStream.schema(schema).parquet(inbox, recursiveFileLookup=True)
+
+
+def arriving_lines(spark: SparkSession, inbox: str) -> DataFrame:
+    """``file_name`` and ``line`` of the text files that appear at or below ``inbox``."""
+    files = spark.readStream.text(inbox, recursiveFileLookup=True)
+    return files.select("_metadata.file_name", F.col("value").alias("line"))
+
+
+def replay(table: DataFrame, job: StreamJob, order: str, deliveries: int = 3) -> DataFrame:
+    """Backfill a job from a table, and return its result.
+
+    The table is cut into about equal deliveries by the column ``order``. They are moved into the
+    job's inbox one by one, and the job resumes from its checkpoint for each.
+    """
+    spark = table.sparkSession
+    base = scratch_path(spark, "replay")
+    pending, inbox = f"{base}/pending", f"{base}/inbox"
+    delivery = Slicing.sample(table, F.col(order), deliveries).slice_of(F.col(order))
+    table.withColumn("delivery", delivery).write.parquet(pending, partitionBy="delivery")
+    for number in range(deliveries):
+        if storage.exists(spark, f"{pending}/delivery={number}"):
+            storage.rename(spark, f"{pending}/delivery={number}", f"{inbox}/delivery-{number}")
+            job.start(arriving_rows(spark, inbox, table.schema)).awaitTermination()
+    return job.result()

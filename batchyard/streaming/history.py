@@ -1,0 +1,150 @@
+"""History events as they arrive: setting late ones aside, and rolling counters per node."""
+
+from __future__ import annotations
+
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from batchyard.errors import verify
+from batchyard.functions.numbers import floor_div
+from batchyard.functions.times import span_millis
+from batchyard.operators.running import Frame, greatest, with_running
+from batchyard.operators.skew import skew_join
+from batchyard.plans.history.events import EVENT_SCHEMA, node_name
+from batchyard.streaming.job import StreamJob, cached, summed
+
+# Each rolling window's length and the step by which it moves, in seconds.
+ROLLING_WINDOWS = {
+    "minute": (60, 10),
+    "hour": (3600, 60),
+    "day": (86_400, 3600),
+    "week": (604_800, 3600),
+}
+SINCE_START = "since_start"
+
+
+def _highest_marks(marks: DataFrame) -> DataFrame:
+    return marks.groupBy("job_id").agg(F.max("mark").alias("mark"), F.max("last_no").alias("last_no"))
+
+
+class LateEventFilter(StreamJob):
+    """Passes each event once to ``accepted``, or to ``quarantine`` if it is late or has no time.
+
+    Events must arrive in ``event_no`` order. One is late if it lies more than ``tolerance`` behind
+    its job's mark, the latest time among that job's earlier events. Spark's watermark cannot say
+    this, as it is one for all jobs and moves only between batches. In ``strict`` mode a late event
+    fails the job.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        tolerance: timedelta = timedelta(minutes=10),
+        strict: bool = False,
+    ):
+        super().__init__(spark, path)
+        self._tolerance_ms, self._strict = tolerance // timedelta(milliseconds=1), strict
+        judged = f"{EVENT_SCHEMA}, behind_ms bigint, verdict string"
+        self.accepted = self.table("accepted", judged)
+        self.quarantine = self.table("quarantine", judged)
+        self.marks = self.table("marks", "job_id string, mark timestamp, last_no bigint", _highest_marks)
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        with cached(self._judge(batch)) as judged:
+            if self._strict:
+                late = judged.where("verdict = 'late'").select("event_no", "behind_ms").first()
+                verify(late is None, f"an event came too late: {late}")
+            self.accepted.add(judged.where("verdict = 'accepted'"), batch_id)
+            self.quarantine.add(judged.where("verdict != 'accepted'"), batch_id)
+        seen = batch.select("job_id", "event_time", "event_no").toDF("job_id", "mark", "last_no")
+        self.marks.add(_highest_marks(seen), batch_id)
+
+    def _judge(self, batch: DataFrame) -> DataFrame:
+        in_order = with_running(
+            batch.distinct(), ["event_no"], ["job_id"], earlier=greatest("event_time", Frame.BEFORE)
+        )
+        time, behind = F.col("event_time"), F.col("behind_ms")
+        lag = F.zeroifnull(span_millis(time, F.greatest("mark", "earlier")))
+        verdict = F.when(behind > self._tolerance_ms, "late").when(behind >= 0, "accepted")
+        return (
+            skew_join(in_order, self.marks.read(), ["job_id"], "left")
+            .where("last_no IS NULL OR event_no > last_no")
+            .select(*batch.columns, F.when(time.isNotNull(), lag).alias("behind_ms"))
+            .withColumn("verdict", verdict.otherwise("no_time"))
+        )
+
+    def result(self) -> DataFrame:
+        judged = self.accepted.read().unionByName(self.quarantine.read())
+        return judged.select("event_no", "job_id", "verdict", "behind_ms")
+
+
+class RollingTaskCounters(StreamJob):
+    """Publishes each node's finished and successful attempts per rolling window in ``counters``.
+
+    The windows end with the step that holds the latest event. Counts are kept in time buckets, and
+    a bucket is widened as soon as no finer window can reach it any more, so a node never needs
+    more than about 230 of them.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        counts = "total_tasks bigint, succeeded_tasks bigint"
+        self.buckets = self.table("buckets", f"node_name string, second bigint, {counts}")
+        self.counters = self.table("counters", f"node_name string, window_name string, {counts}")
+        self.counted = self.table("counted", "event_no bigint")
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        finishes = batch.where("event_type = 'ATTEMPT_FINISHED'").select(
+            "event_no",
+            node_name("host_path").alias("node_name"),
+            F.unix_seconds("event_time").alias("second"),
+            F.lit(1).alias("total_tasks"),
+            F.col("outcome").eqNullSafe("SUCCESS").cast("int").alias("succeeded_tasks"),
+        )
+        finishes, stored = finishes.dropna(), self.buckets.read()
+        extent = finishes.unionByName(stored, allowMissingColumns=True)
+        [(lowest_no, now)] = extent.agg(F.min("event_no"), F.max("second")).collect()
+        if lowest_no is None:
+            return
+        # Event numbers rise with arrival, so this filter skips nearly all of the ledger's files.
+        repeats = self.counted.read().where(F.col("event_no") >= lowest_no)
+        fresh = finishes.distinct().join(repeats, "event_no", "left_anti")
+
+        counts = stored.unionByName(fresh.drop("event_no")).withColumn("second", _widened(now))
+        self.buckets.replace(summed(["node_name", "second"])(counts), batch_id)
+        self.counters.replace(_window_totals(self.buckets.read(), now), batch_id)
+        self.counted.add(fresh.select("event_no"), batch_id)
+
+    def result(self) -> DataFrame:
+        return self.counters.read()
+
+
+def _in_window(now: int, length: int, step: int) -> Column:
+    return F.col("second") >= (now // step + 1) * step - length
+
+
+def _widened(now: int) -> Column:
+    """The start of a time's step in the finest window that holds it; null beyond all windows."""
+    return F.coalesce(
+        *(
+            F.when(_in_window(now, length, step), floor_div(F.col("second"), step) * step)
+            for length, step in ROLLING_WINDOWS.values()
+        )
+    )
+
+
+def _window_totals(buckets: DataFrame, now: int) -> DataFrame:
+    covers = {name: _in_window(now, *extent) for name, extent in ROLLING_WINDOWS.items()}
+    windows = [
+        F.struct(F.lit(name).alias("window_name"), covered.alias("covered"))
+        for name, covered in {**covers, SINCE_START: F.lit(True)}.items()
+    ]
+    totals = [
+        F.sum(F.when(F.col("covered"), F.col(name)).otherwise(0)).alias(name)
+        for name in ("total_tasks", "succeeded_tasks")
+    ]
+    per_window = buckets.select("*", F.inline(F.array(*windows)))
+    return per_window.groupBy("node_name", "window_name").agg(*totals)
