@@ -1 +1 @@
-"""Column expressions. All of them are evaluated in the JVM."""
+"""Column expressions. All but ``bulk_bytes_hash`` are evaluated in the JVM."""

@@ -11,7 +11,7 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from batchyard.functions.literals import array_literal
+from batchyard.functions.columns import array_literal
 
 SYLLABLES = [consonant + vowel for consonant in "bdfghklmnprstvz" for vowel in "aeiou"]
 
@@ -41,5 +41,5 @@ class Draws:
 
     def name(self, label: str, syllables: int) -> Column:
         """An invented, pronounceable lower-case name."""
-        options = array_literal(SYLLABLES, "string")
+        options = array_literal(SYLLABLES)
         return F.concat(*(self.choice(f"{label} {at}", options) for at in range(syllables)))

@@ -7,8 +7,11 @@ tools, which Spark's own ``hash`` would not.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType
 
 
 def text_hash(text: Column) -> Column:
@@ -20,16 +23,40 @@ def text_hash(text: Column) -> Column:
 def bytes_hash(data: Column, start: int = 1) -> Column:
     """The hash over the signed bytes of a binary value or of a text's UTF-8, from ``start``.
 
-    Read as Latin-1, each byte becomes one code unit, which is 256 too high for a negative byte.
-    The hash is linear, so the surplus is the hash of a text that has U+0100 for each such byte
-    and zero elsewhere. A start value up to 127 acts like one more leading byte.
+    A start value up to 127 acts like one more leading byte, and for ASCII the rest is the same as
+    ``text_hash``. Other data is read as Latin-1, which makes each byte a code unit that is 256 too
+    high if the byte is negative. The hash is linear, so that surplus is the hash of a text with
+    U+0100 for each such byte and zero elsewhere.
     """
-    units = F.concat(F.lit(chr(start)), F.decode(data.cast("binary"), "ISO-8859-1"))
-    zeroed = F.regexp_replace(units, r"[\x01-\x7f]", "\x00")
-    surplus = text_hash(F.regexp_replace(zeroed, r"[\x80-\xff]", "\u0100"))
-    all_positive = F.octet_length(units) == F.octet_length(data) + 1
-    exact = text_hash(units).cast("bigint") - F.when(all_positive, 0).otherwise(surplus)
-    return F.shiftright(F.shiftleft(exact, 32), 32).cast("int")
+    text, lead = data.cast("string"), F.lit(chr(start))
+    is_ascii = (F.length(text) == F.octet_length(text)) & F.is_valid_utf8(text)
+    units = F.concat(lead, F.decode(data.cast("binary"), "ISO-8859-1"))
+    surplus = F.regexp_replace(F.regexp_replace(units, r"[\x01-\x7f]", "\0"), r"[^\x00]", "\u0100")
+    exact = text_hash(units).cast("bigint") - text_hash(surplus)
+    wrapped = F.shiftright(F.shiftleft(exact, 32), 32).cast("int")
+    return F.when(is_ascii, text_hash(F.concat(lead, text))).otherwise(wrapped)
+
+
+def bulk_bytes_hash(data: Column | str) -> Column:
+    """``bytes_hash`` from 1 for non-null binary values, several times faster on long ones."""
+    return F.arrow_udf(_hash_all, IntegerType())(data)
+
+
+def _hash_all(values: pa.Array) -> pa.Array:
+    """Weigh the batch's i-th byte by 31^-i, so that a value's hash is a difference of prefix sums."""
+    _, offsets, content = (values := values.cast(pa.large_binary())).buffers()
+    ends = np.frombuffer(offsets, np.int64, len(values) + 1, values.offset * 8)
+    signed = np.frombuffer(content, np.int8)[ends[0] : ends[-1]].astype(np.uint32)
+    starts, ends = ends[:-1] - ends[0], ends[1:] - ends[0]
+
+    def powers(base: int) -> np.ndarray:
+        factors = np.full(len(signed) + 1, base, np.uint32)
+        factors[0] = 1
+        return np.cumprod(factors, dtype=np.uint32)
+
+    down = powers(pow(31, -1, 1 << 32))
+    sums = np.insert(np.cumsum(signed * down[1:], dtype=np.uint32), 0, 0)
+    return pa.array(((down[starts] + sums[ends] - sums[starts]) * powers(31)[ends]).view(np.int32))
 
 
 def part_of(hash_code: Column, parts: int) -> Column:

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from batchyard.functions.columns import array_literal
+
 
 def quotient(dividend: Column, divisor: Column | int) -> Column:
     """Integer division towards zero, without the detour through doubles that ``/`` takes."""
@@ -28,25 +30,20 @@ def is_finite(number: Column) -> Column:
     return F.abs(number) < float("inf")
 
 
-def range_index(key: Column, cuts: Column, max_cuts: int, equal_goes_up: bool = True) -> Column:
-    """Number the range that holds ``key``, by binary search in the ascending array ``cuts``.
+def bucket_of(value: Column, cuts: Sequence, equal_goes_up: bool = True) -> Column:
+    """Number the range between ``cuts`` that holds a value, by binary search; null for null.
 
-    Range 0 lies below the first cut. A key equal to a cut belongs to the range above it, or to
-    the one below when ``equal_goes_up`` is false. ``max_cuts`` is at least the array's length.
+    Range 0 lies below the least cut. A value equal to a cut belongs to the range above it, or to
+    the one below when ``equal_goes_up`` is false.
     """
-    steps = [1 << bit for bit in reversed(range(max(1, max_cuts).bit_length()))]
+    if not cuts:
+        return F.when(value.isNotNull(), 0)
+    ascending = array_literal(sorted(cuts))
+    steps = [1 << bit for bit in reversed(range(len(cuts).bit_length()))]
 
     def advance(passed: Column, step: Column) -> Column:
         further = passed + step
-        cut = F.try_element_at(cuts, further)
-        return F.when(cut <= key if equal_goes_up else cut < key, further).otherwise(passed)
-
-    return F.aggregate(F.lit(steps), F.lit(0), advance)
+        cut = F.try_element_at(ascending, further)
+        return F.when(cut <= value if equal_goes_up else cut < value, further).otherwise(passed)
 
-
-def bucket_of(value: Column, cuts: Sequence, equal_goes_up: bool = True) -> Column:
-    """``range_index`` for cuts given as Python values; null for a null value."""
-    if not cuts:
-        return F.when(value.isNotNull(), 0)
-    index = range_index(value, F.lit(sorted(cuts)), len(cuts), equal_goes_up)
-    return F.when(value.isNotNull(), index)
+    return F.when(value.isNotNull(), F.aggregate(F.lit(steps), F.lit(0), advance))

@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def split_on(text: Column, separator: str, limit: int = -1) -> Column:
+def split_on(text: Column | str, separator: str, limit: int = -1) -> Column:
     """Split into at most ``limit`` pieces, keeping empty ones."""
     return F.split(text, re.escape(separator), limit)
 
@@ -20,9 +20,9 @@ def empty_as_null(text: Column) -> Column:
     return F.nullif(text, F.lit(""))
 
 
-def piece(text: Column, separator: str, index: int) -> Column:
+def piece(text: Column | str, separator: str, index: int) -> Column:
     """The piece at ``index`` from 0; null if it is missing or empty."""
-    return empty_as_null(F.split_part(text, F.lit(separator), F.lit(index + 1)))
+    return empty_as_null(F.get(split_on(text, separator, index + 2), index))
 
 
 def substring_before(text: Column, separator: str, occurrence: int = 1) -> Column:

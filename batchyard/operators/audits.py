@@ -24,12 +24,10 @@ def audit_order(
     The records are scanned in even slices, however uneven the files. Only the two ends of each
     stretch and the violations leave that scan, and the seams are checked on those.
     """
-    place = composite_key([*dataset, file, order])
-    slicing = Slicing.sample(records, place)
-    stretch = Window.partitionBy("_slice", *dataset, file).orderBy(order)
+    slicing = Slicing.sample(records, composite_key([*dataset, file, order]))
+    stretch = Window.partitionBy(*dataset, file, "_slice").orderBy(order)
     ends = materialize(
-        records.select(*dataset, file, order, key, slicing.slice_of(place).alias("_slice"))
-        .repartitionById(slicing.count, "_slice")
+        slicing.distribute(records.select(*dataset, file, order, key), "_slice")
         .withColumns(
             {
                 "_row": F.row_number().over(stretch),

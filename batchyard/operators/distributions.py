@@ -7,7 +7,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from batchyard.functions.literals import array_literal
+from batchyard.functions.columns import array_literal
 from batchyard.functions.numbers import ceil_div, quotient
 from batchyard.operators.running import Frame, total, with_running
 from batchyard.sources.workspace import materialize
@@ -77,7 +77,7 @@ def percentiles(df: DataFrame, by: Sequence[str], value: str, percents: Iterable
         k = F.greatest(quotient(percent * F.col("n"), 100), F.lit(1))
         return k.between(F.col("rank") - F.col("occurrences") + 1, F.col("rank"))
 
-    answered = F.filter(array_literal(percents, "int"), falls_here)
+    answered = F.filter(array_literal(percents).cast("array<int>"), falls_here)
     return ranked.select(*by, F.explode(answered).alias("pct"), "n", value)
 
 

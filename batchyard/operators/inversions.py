@@ -18,7 +18,10 @@ from pyspark.sql import functions as F
 
 from batchyard.operators.slicing import Slicing, composite_key
 
-_COLUMNS = ["arrival", "value", "arrival_slice", "value_slice", "count", "stands_for"]
+_COUNTED_SCHEMA = (
+    "arrival bigint, value bigint, arrival_slice int, value_slice int, count bigint, "
+    "stands_for bigint"
+)
 
 
 def earlier_greater(ranks: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -47,17 +50,17 @@ def _within_arrival_slice(rows: pa.Table) -> pa.Table:
     rows = rows.sort_by("arrival")
     ones = np.ones(len(rows), np.int64)
     counts = earlier_greater(_dense_ranks(rows["value"].to_numpy()), ones)
-    counted = pa.table([*rows.columns, counts, ones * 0], _COLUMNS)
+    counted = rows.append_column("count", [counts]).append_column("stands_for", [ones * 0])
 
     higher = len(rows) - np.cumsum(np.bincount(rows["value_slice"].to_numpy()))[:-1]
     unused = np.zeros(len(higher), np.int64)
     own_slice = unused + rows["arrival_slice"][0].as_py()
     stand_ins = [unused, unused, own_slice, np.arange(len(higher)), unused, higher]
-    return pa.concat_tables([counted, pa.table(stand_ins, _COLUMNS)])
+    return pa.concat_tables([counted, pa.table(stand_ins, schema=counted.schema)])
 
 
 def _within_value_slice(rows: pa.Table) -> pa.Table:
-    arrival, value, arrival_slice, _, count, stands_for = (rows[n].to_numpy() for n in _COLUMNS)
+    arrival, value, arrival_slice, _, count, stands_for = (c.to_numpy() for c in rows.columns)
     is_real = stands_for == 0
     ranks = np.where(is_real, _dense_ranks(value), len(rows))
     # In ascending order, rows of one arrival slice do not count each other a second time.
@@ -72,17 +75,15 @@ def count_inversions(df: DataFrame, arrival: str, value: str, name: str) -> Data
 
     Both columns are non-null integers, and ``arrival`` is unique.
     """
-    rows = df.select(F.col(arrival).cast("bigint"), F.col(value).cast("bigint")).toDF(*_COLUMNS[:2])
+    rows = df.select(*(F.col(c).cast("bigint") for c in (arrival, value))).toDF("arrival", "value")
     size = rows.count()
-    keys = {"arrival_slice": F.col("arrival"), "value_slice": composite_key(["value", "arrival"])}
-    slicings = {column: Slicing.sample(rows, key, rows=size) for column, key in keys.items()}
-    slices = slicings["arrival_slice"].count
+    by_arrival = Slicing.sample(rows, F.col("arrival"), rows=size)
+    by_value = Slicing.sample(rows, composite_key(["value", "arrival"]), rows=size)
     return (
-        rows.withColumns({c: slicings[c].slice_of(key).cast("bigint") for c, key in keys.items()})
-        .repartition(slices, "arrival_slice")
+        by_value.assign(by_arrival.distribute(rows, "arrival_slice"), "value_slice")
         .groupBy("arrival_slice")
-        .applyInArrow(_within_arrival_slice, ", ".join(f"{column} bigint" for column in _COLUMNS))
-        .repartition(slices, "value_slice")
+        .applyInArrow(_within_arrival_slice, _COUNTED_SCHEMA)
+        .repartitionById(by_value.count, "value_slice")
         .groupBy("value_slice")
         .applyInArrow(_within_value_slice, "arrival bigint, value bigint, count bigint")
         .toDF(arrival, value, name)

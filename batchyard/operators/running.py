@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 from batchyard.operators.slicing import Slicing, composite_key
 
+_AT_LOWER_CUT, _AT_UPPER_CUT, _ENCLOSED = range(3)
+
 
 class Frame(Enum):
     """The rows of its group that a row's measure covers."""
@@ -74,12 +76,22 @@ def with_running(
     group = composite_key(by)
     key = F.struct(group.alias("group"), composite_key(order).alias("order"))
     slicing = Slicing.sample(df, key, rows=rows)
-    sliced = df.withColumn("_slice", slicing.slice_of(key))
-    lower_cut, upper_cut = (F.get(slicing.cuts, F.col("_slice") + at) for at in (-1, 0))
-    continued = F.when((lower_cut["group"] == group) | (upper_cut["group"] == group), group)
+    cut_groups = slicing.cuts()["group"]
+    sliced = slicing.assign(df, "_slice")
+    # A slice has three stretches: the group at its lower cut, that at its upper cut, and the rest.
+    slice_no = F.col("_slice")
+    stretch = slice_no * 3 + (
+        F.when(F.get(cut_groups, slice_no - 1) == group, _AT_LOWER_CUT)
+        .when(F.get(cut_groups, slice_no) == group, _AT_UPPER_CUT)
+        .otherwise(_ENCLOSED)
+    )
 
-    within_slice = Window.partitionBy("_slice", *by)
-    local = sliced.repartitionById(slicing.count, "_slice").withColumns(
+    shuffled = sliced.repartitionById(slicing.count, "_slice")
+    if not by:
+        # Spark sorts fast only by the leading key, which for the window is the constant slice.
+        shuffled = shuffled.sortWithinPartitions(order[0])
+    within_slice = Window.partitionBy(*by, "_slice")
+    local = shuffled.withColumns(
         {
             f"_local_{name}": measure.aggregate(measure.value).over(
                 _framed(within_slice, order, measure.frame, measure.frame is not Frame.BEFORE)
@@ -87,11 +99,8 @@ def with_running(
             for name, measure in measures.items()
         }
     )
-    # Null-safe comparisons keep the optimizer from pushing the slice search into extra filters.
-    same_stretch = F.col("_slice").eqNullSafe(F.col("_to_slice")) & continued.eqNullSafe(
-        F.col("_to_group")
-    )
-    joined = local.join(F.broadcast(_carried(sliced, continued, measures)), same_stretch, "left")
+    carried = F.broadcast(_carried(sliced, stretch, cut_groups, measures))
+    joined = local.join(carried, stretch == F.col("_stretch"), "left")
     return joined.select(*df.columns, *(_combined(*named) for named in measures.items()))
 
 
@@ -114,20 +123,23 @@ def _framed(window: WindowSpec, order: Sequence[str], frame: Frame, inclusive: b
     return ordered.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
 
 
-def _carried(sliced: DataFrame, continued: Column, measures: dict[str, Measure]) -> DataFrame:
-    """For each slice and each group that continues beyond it: the other slices' share."""
-    summaries = sliced.groupBy(
-        F.col("_slice").alias("_to_slice"), continued.alias("_to_group")
-    ).agg(*(measure.aggregate(measure.value).alias(name) for name, measure in measures.items()))
-    across_slices = Window.partitionBy("_to_group")
+def _carried(
+    sliced: DataFrame, stretch: Column, cut_groups: Column, measures: dict[str, Measure]
+) -> DataFrame:
+    """For each stretch of a group that touches a cut: the share of the group's other stretches."""
+    summaries = sliced.groupBy(stretch.alias("_stretch")).agg(
+        *(measure.aggregate(measure.value).alias(name) for name, measure in measures.items())
+    )
+    kind = F.col("_stretch") % 3
+    touched_cut = (F.col("_stretch") / 3).cast("int") - (kind == _AT_LOWER_CUT).cast("int")
+    group = F.when(kind != _ENCLOSED, F.get(cut_groups, touched_cut))
 
     def handed_on(name: str, measure: Measure) -> Column:
-        window = _framed(across_slices, ["_to_slice"], measure.frame, inclusive=False)
-        share = F.when(F.col("_to_group").isNotNull(), measure.aggregate(name).over(window))
+        window = _framed(Window.partitionBy(group), ["_stretch"], measure.frame, inclusive=False)
+        share = F.when(kind != _ENCLOSED, measure.aggregate(name).over(window))
         return share.alias(f"_carried_{name}")
 
-    shares = [handed_on(name, measure) for name, measure in measures.items()]
-    return summaries.select("_to_slice", "_to_group", *shares)
+    return summaries.select("_stretch", *(handed_on(*named) for named in measures.items()))
 
 
 def _combined(name: str, measure: Measure) -> Column:

@@ -37,39 +37,43 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
+def hot_keys(df: DataFrame, on: Sequence[str]) -> DataFrame | None:
+    """The keys that a sample shows to be too large for one task; None if there are none.
+
+    The result is small and marked for broadcasting. It has each key's ``xxhash64`` as
+    ``_key_hash``, and the number of ``_pieces`` to split it into.
+    """
+    estimates = (
+        df.sample(SAMPLE_FRACTION, seed=0)
+        .groupBy(F.xxhash64(*on))
+        .agg(F.ceil(F.count("*") / (SAMPLE_FRACTION * ROWS_PER_PIECE)).alias("pieces"))
+    )
+    hot = estimates.where("pieces > 1").orderBy(F.desc("pieces")).take(MAX_HOT_KEYS)
+    if not hot:
+        return None
+    most_pieces = 4 * shuffle_width(df.sparkSession)
+    splits = [(key_hash, min(pieces, most_pieces)) for key_hash, pieces in hot]
+    return F.broadcast(local_table(df.sparkSession, splits, "_key_hash bigint, _pieces int"))
+
+
 def skew_join(
     facts: DataFrame, other: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """``join_null_safe`` for ``facts`` with hot keys, against few rows per key in ``other``.
 
-    A sample finds the hot keys. Their fact rows are dealt out over several pieces, and only their
-    partners are repeated for each piece. Identical fact rows share a piece, so give them an id.
-    This also covers the joins that adaptive execution leaves alone, such as those with an
-    aggregate on one side.
+    A hot key's fact rows are dealt out over several pieces, and only its partners are repeated
+    for each piece. Identical fact rows share a piece, so give them an id. This also covers the
+    joins that adaptive execution leaves alone, such as those with an aggregate on one side.
     """
-    spark = facts.sparkSession
-    key_hash = F.xxhash64(*on)
-    estimates = (
-        facts.sample(SAMPLE_FRACTION, seed=0)
-        .groupBy(key_hash.alias("_key_hash"))
-        .agg(F.ceil(F.count("*") / (SAMPLE_FRACTION * ROWS_PER_PIECE)).alias("_pieces"))
-    )
-    hot = estimates.where("_pieces > 1").orderBy(F.desc("_pieces")).take(MAX_HOT_KEYS)
-    if not hot:
+    hot = hot_keys(facts, on)
+    if hot is None:
         return join_null_safe(facts, other, on, how)
-
-    most_pieces = 4 * shuffle_width(spark)
-    splits = [(hashed, min(pieces, most_pieces)) for hashed, pieces in hot]
-    hot_keys = F.broadcast(local_table(spark, splits, "_key_hash bigint, _pieces int"))
     pieces = F.coalesce("_pieces", F.lit(1))
+    salted_facts = _salted(facts, on, hot, row_salt(facts, pieces))
+    partners = _salted(other, on, hot, F.explode(F.sequence(F.lit(0), pieces - 1)))
+    return join_null_safe(salted_facts, partners, [*on, "_salt"], how).drop("_salt")
 
-    def salted(df: DataFrame, salt: Column) -> DataFrame:
-        marked = df.join(hot_keys, key_hash == F.col("_key_hash"), "left")
-        return marked.select(*df.columns, salt.alias("_salt"))
 
-    return join_null_safe(
-        salted(facts, row_salt(facts, pieces)),
-        salted(other, F.explode(F.sequence(F.lit(0), pieces - 1))),
-        [*on, "_salt"],
-        how,
-    ).drop("_salt")
+def _salted(df: DataFrame, on: Sequence[str], hot: DataFrame, salt: Column) -> DataFrame:
+    marked = df.join(hot, F.xxhash64(*on) == F.col("_key_hash"), "left")
+    return marked.select(*df.columns, salt.alias("_salt"))

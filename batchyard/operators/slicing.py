@@ -7,9 +7,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, DataType
 
-from batchyard.functions.numbers import range_index
 from batchyard.session import task_count
 
 SAMPLES_PER_SLICE = 64
@@ -32,36 +31,62 @@ def slice_count(spark: SparkSession, rows: int) -> int:
 
 @dataclass(frozen=True)
 class Slicing:
-    """Ascending cut points, held as a constant of the plan.
+    """Ascending cut points for a key, held as constants of the plan.
 
     Being constant, they send a row to the same slice in every branch of a query and after every
-    retry, which the freshly sampled bounds of ``repartitionByRange`` do not.
+    retry, which the freshly sampled bounds of ``repartitionByRange`` do not. Each cut is kept as
+    the JSON text that Spark made of it, so that keys of any type pass through Python untouched.
     """
 
-    cuts: Column
-    count: int
+    key: Column
+    key_type: DataType
+    cut_texts: Sequence[str]
 
     @classmethod
     def sample(
         cls, df: DataFrame, key: Column, count: int | None = None, rows: int | None = None
     ) -> Slicing:
-        """Find cuts for ``key`` from a sample of at most 64 keys per slice.
+        """Find cuts for up to ``count`` slices from a sample of about 64 keys per slice.
 
         ``rows`` is the table's approximate size and saves counting it.
         """
         rows = df.count() if rows is None else rows
         count = count or slice_count(df.sparkSession, rows)
-        keys = df.select(key.alias("key"))
         fraction = min(1.0, count * SAMPLES_PER_SLICE / max(rows, 1))
         sample = df.sample(fraction, seed=0).agg(F.sort_array(F.collect_list(key)).alias("keys"))
-        evenly_spaced = F.transform(
-            F.sequence(F.lit(1), F.lit(count)),
-            lambda at: F.get("keys", (F.size("keys").cast("bigint") * at / count).cast("int")),
+        list_type = sample.schema["keys"].dataType
+        evenly_spaced = F.expr(
+            f"array_compact(transform(sequence(1L, {count}L), "
+            f"at -> get(keys, int(size(keys) * at div {count}))))"
         )
-        [(text,)] = sample.select(F.to_json(F.array_compact(evenly_spaced))).collect()
-        cuts = F.from_json(F.lit(text), ArrayType(keys.schema["key"].dataType))
-        return cls(F.sort_array(cuts), count)
-
-    def slice_of(self, key: Column) -> Column:
-        """The slice of a key, from 0 to ``count - 1``. Equal keys share a slice."""
-        return range_index(key, self.cuts, self.count - 1)
+        # JSON rounds a few kinds of value, so the cuts are sorted as they come back from it.
+        cuts = F.sort_array(F.from_json(F.to_json(evenly_spaced), list_type))
+        [(texts,)] = sample.select(F.transform(cuts, lambda cut: F.to_json(F.array(cut)))).collect()
+        return cls(key, list_type.elementType, [text[1:-1] for text in texts])
+
+    @property
+    def count(self) -> int:
+        """The number of slices."""
+        return len(self.cut_texts) + 1
+
+    def cuts(self, every: int = 1) -> Column:
+        """The cuts as an array, or just each ``every``-th of them."""
+        chosen = ",".join(self.cut_texts[every - 1 :: every])
+        return F.from_json(F.lit(f"[{chosen}]"), ArrayType(self.key_type))
+
+    def assign(self, df: DataFrame, name: str) -> DataFrame:
+        """Add each row's slice, from 0, as the column ``name``. Equal keys share a slice.
+
+        This is a binary search with one projection per step. Unlike a loop in a higher-order
+        function, that compiles to generated code, where comparing structs is many times faster.
+        """
+        passed = F.col(name)
+        df = df.withColumns({"_key": self.key, name: F.lit(0)})
+        for bit in reversed(range(len(self.cut_texts).bit_length())):
+            cut = F.get(self.cuts(every=1 << bit), F.shiftright(passed, bit))
+            df = df.withColumn(name, passed + F.when(cut <= F.col("_key"), 1 << bit).otherwise(0))
+        return df.drop("_key")
+
+    def distribute(self, df: DataFrame, name: str) -> DataFrame:
+        """``assign`` the slices and shuffle each into the partition of its number."""
+        return self.assign(df, name).repartitionById(self.count, name)

@@ -11,7 +11,8 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import reduce
-from itertools import chain, groupby, islice
+from itertools import chain, groupby
+from operator import itemgetter
 from queue import Empty, SimpleQueue
 from typing import Any
 
@@ -19,11 +20,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType, DataType, StructField, StructType
 
+from batchyard.operators.running import Frame, greatest, row_count, with_running
 from batchyard.session import shuffle_width
-from batchyard.sources.tables import arrow_batch, arrow_schema, batch_rows
+from batchyard.sources.tables import arrow_batch, arrow_batches, arrow_schema, batch_rows
+from batchyard.sources.workspace import materialize
 
 Batches = Iterator[pa.RecordBatch]
-ROWS_PER_BATCH = 10_000
 MAX_OPEN_GROUPS = 100_000
 
 
@@ -69,6 +71,22 @@ class Reducer(Step, ABC):
         """The output for one group, whose other columns stream by once, in order."""
 
 
+class ResumableReducer(Reducer):
+    """A reducer that can take up a group in the middle, so that tasks can share a large group."""
+
+    def reduce(self, key: tuple, rows: Iterator[tuple]) -> Iterable[tuple]:
+        return self.resume(key, rows, 0, None)
+
+    @abstractmethod
+    def resume(
+        self, key: tuple, rows: Iterator[tuple], rows_before: int, previous: Any
+    ) -> Iterable[tuple]:
+        """The output for one stretch of a group.
+
+        ``previous`` is the first order column's value in the row before the stretch, if any.
+        """
+
+
 class Aggregator(ABC):
     """An aggregate whose partial results can be merged in any order."""
 
@@ -112,31 +130,34 @@ def map_reduce(
     before: Sequence[Mapper] = (),
     after: Sequence[Mapper] = (),
 ) -> DataFrame:
-    """Run the mappers ``before``, the reducer over groups sorted by ``order``, and those ``after``."""
+    """Run the mappers ``before``, the reducer over groups sorted by ``order``, then ``after``."""
     rows = reducer.combine(run_mappers(df, *before), by)
     rows = rows.select(*by, *(name for name in rows.columns if name not in by))
-    width = len(by)
-    schema = StructType(rows.schema.fields[:width] + StructType.fromDDL(reducer.schema).fields)
-    layout = arrow_schema(schema)
+    schema = StructType(rows.schema.fields[: len(by)] + StructType.fromDDL(reducer.schema).fields)
+    layout, resumable = arrow_schema(schema), isinstance(reducer, ResumableReducer) and bool(order)
+    key_of = itemgetter(slice(len(by)))
+    values_of = itemgetter(slice(len(by), len(rows.columns)))
+
+    def results_of(key: tuple, members: Iterator[tuple]) -> Iterable[tuple]:
+        if not resumable:
+            return reducer.reduce(key, map(values_of, members))
+        first = next(members)
+        return reducer.resume(key, map(values_of, chain([first], members)), *first[-2:])
 
     def reduced(batches: Batches) -> Batches:
-        groups = groupby(chain.from_iterable(map(batch_rows, batches)), lambda row: row[:width])
+        groups = groupby(chain.from_iterable(map(batch_rows, batches)), key_of)
         with reducer.running():
-            results = (
-                key + result
-                for key, members in groups
-                for result in reducer.reduce(key, (row[width:] for row in members))
-            )
-            while some := list(islice(results, ROWS_PER_BATCH)):
-                yield arrow_batch(some, layout)
-
-    return (
-        rows.repartition(shuffle_width(df.sparkSession), *by)
-        .sortWithinPartitions(*by, *order)
-        .mapInArrow(
-            lambda batches: reduce(_mapped, after, reduced(batches)),
-            after[-1].schema if after else schema,
-        )
+            results = (key + row for key, members in groups for row in results_of(key, members))
+            yield from arrow_batches(results, layout)
+
+    if resumable:
+        context = {"_before": row_count(Frame.BEFORE), "_last": greatest(order[0], Frame.BEFORE)}
+        shuffled = with_running(materialize(rows, "reducer-input"), order, by, **context)
+    else:
+        shuffled = rows.repartition(shuffle_width(df.sparkSession), *by)
+    return shuffled.sortWithinPartitions(*by, *order).mapInArrow(
+        lambda batches: reduce(_mapped, after, reduced(batches)),
+        after[-1].schema if after else schema,
     )
 
 

@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from batchyard.operators.user_code import Mapper, Reducer, map_reduce
+from batchyard.operators.user_code import Mapper, ResumableReducer, map_reduce
 from batchyard.plans.retail.cleaning import CUSTOMER
 
 _CUSTOMER = "store_code string, first_name string, last_name string"
@@ -35,18 +35,19 @@ class ToWholeSeconds(Mapper):
         return batch.drop_columns("sold_at").append_column("second", pa.array(seconds))
 
 
-class NumberVisits(Reducer):
+class NumberVisits(ResumableReducer):
     """Makes a visit of each distinct second, and notes the time since the visit before."""
 
     schema = _VISIT
 
     def combine(self, rows: DataFrame, by: Sequence[str]) -> DataFrame:
-        """One row per second, so that the walk-in account is bounded by time and not by sales."""
+        """One row per second: its first product and its number of sales."""
         return rows.groupBy(*by, "second").agg(F.min("product").alias("product"), F.count("*"))
 
-    def reduce(self, key: tuple, rows: Iterator[tuple]) -> Iterator[tuple]:
-        previous = None
-        for visit_no, (second, first_product, items) in enumerate(rows, 1):
+    def resume(
+        self, key: tuple, rows: Iterator[tuple], rows_before: int, previous: int | None
+    ) -> Iterator[tuple]:
+        for visit_no, (second, first_product, items) in enumerate(rows, rows_before + 1):
             gap = None if previous is None else second - previous
             yield visit_no, second, items, first_product, gap
             previous = second

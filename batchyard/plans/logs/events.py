@@ -7,6 +7,7 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from batchyard.functions.columns import computed_once
 from batchyard.functions.times import MONTHS, month_number, utc_instant, utc_wall_time, wall_time
 from batchyard.sources.storage import require_input, require_new
 from batchyard.sources.workspace import store_report
@@ -61,7 +62,8 @@ def parse_logs(logs: DataFrame) -> DataFrame:
         F.when(is_daemon, fourth).otherwise(UNKNOWN),
         F.element_at("parts", -1),
     ]
-    return logs.withColumn("parts", F.coalesce(*map(_groups, LINE_PATTERNS))).select(
+    parts = computed_once(F.coalesce(*map(_groups, LINE_PATTERNS)))
+    return logs.withColumn("parts", parts).select(
         "line_id",
         "host_name",
         "log_kind",

@@ -26,6 +26,7 @@ URL_PATTERN = r"\s+hdfs://(\S+/)*[^:\s]*"
 # The forms that are searched for. They match the same text without nested repetition, which would
 # take a very long time or overflow the stack on a long line.
 _HOST_SEARCH = r"(?s)(?:(?:(?<!\S)|\G)\S+\.)?{suffix}"
+_ADDRESS_SEARCH = r"\d\d{0,2}+\.\d{1,3}+\.\d{1,3}+\.\d{1,3}"
 _PATH_SEARCH = r"(?<!\s)\s++/(?:\S+/)?[^:\s]*"
 _URL_SEARCH = r"(?<!\s)\s++hdfs://(?:\S+/)?[^:\s]*"
 
@@ -38,30 +39,38 @@ def _fixed_token(prefix: str, pattern: str) -> str:
     return prefix + hashlib.md5(pattern.encode(), usedforsecurity=False).hexdigest()
 
 
+def _mask(events: DataFrame, hint: str, search: str, token: str) -> DataFrame:
+    """Replace matches in the messages that hold ``hint``, which is much quicker to look for."""
+    message = F.col("message")
+    masked = F.when(message.rlike(f"(?s){hint}"), F.regexp_replace(message, search, token))
+    return events.withColumn("message", masked.otherwise(message))
+
+
 def anonymize(
-    events: DataFrame, host_suffix: str, hosts: bool = True, addresses: bool = True, paths: bool = True
+    events: DataFrame,
+    host_suffix: str,
+    hosts: bool = True,
+    addresses: bool = True,
+    paths: bool = True,
 ) -> DataFrame:
     """Mask ``message`` with one fixed token per kind of value; ``host_token`` replaces the host.
 
     Only an event's own host keeps a token of its own. ``host_suffix`` is a regular expression.
     """
-    message, host = F.col("message"), F.col("host_name")
+    host = F.col("host_name")
+    events = events.withColumn("host_token", _token(HOST_PREFIX, host) if hosts else host)
     if hosts:
-        host = _token(HOST_PREFIX, host)
-        message = F.regexp_replace(
-            F.replace(message, "host_name", host),
-            _HOST_SEARCH.format(suffix=host_suffix),
-            _fixed_token(HOST_PREFIX, HOST_PATTERN.format(suffix=host_suffix)),
-        )
+        events = events.withColumn("message", F.replace("message", host, "host_token"))
+        token = _fixed_token(HOST_PREFIX, HOST_PATTERN.format(suffix=host_suffix))
+        events = _mask(events, host_suffix, _HOST_SEARCH.format(suffix=host_suffix), token)
     if addresses:
         token = _fixed_token(ADDRESS_PREFIX, ADDRESS_PATTERN)
-        message = F.regexp_replace(message, ADDRESS_PATTERN, token)
+        events = _mask(events, r"\.\d", _ADDRESS_SEARCH, token)
     if paths:
-        token = _fixed_token(f" {PATH_PREFIX}", PATH_PATTERN)
-        message = F.regexp_replace(message, _PATH_SEARCH, token)
+        events = _mask(events, "/", _PATH_SEARCH, _fixed_token(f" {PATH_PREFIX}", PATH_PATTERN))
         token = _fixed_token(f" hdfs://{PATH_PREFIX}", URL_PATTERN)
-        message = F.regexp_replace(message, _URL_SEARCH, token)
-    return events.withColumns({"host_token": host, "message": message}).drop("host_name")
+        events = _mask(events, "hdfs://", _URL_SEARCH, token)
+    return events.drop("host_name")
 
 
 def store_anonymized(logs: DataFrame, output: str, host_suffix: str, **switches: bool) -> DataFrame:
@@ -103,20 +112,20 @@ def pseudonymize(logs: DataFrame, domain: str) -> DataFrame:
     label = "[A-Za-z0-9-]"
     path = r"(?<!\S)(?:hdfs://\S+|/[A-Za-z][^:\s]*)"
     host = rf"(?<!{label})(?<!{label}\.){label}(?:(?!\.\.)[A-Za-z0-9.-])*\.\Q{domain}\E"
-    pattern = f"{path}|{host}|{ADDRESS_PATTERN}"
-
-    def with_token(text: Column, value: Column) -> Column:
-        token = (
-            F.when(value.contains("/"), _token(PATH_PREFIX, value))
-            .when(value.endswith(domain), _token(HOST_PREFIX, value))
-            .otherwise(_token(ADDRESS_PREFIX, value))
+    # A line holds no LF, so fencing each value with two leaves the values at the odd places.
+    fenced = F.regexp_replace("line", f"{path}|{host}|{_ADDRESS_SEARCH}", "\n$0\n")
+
+    def masked(piece: Column, place: Column) -> Column:
+        return (
+            F.when(place % 2 == 0, piece)
+            .when(piece.contains("/"), _token(PATH_PREFIX, piece))
+            .when(piece.endswith(domain), _token(HOST_PREFIX, piece))
+            .otherwise(_token(ADDRESS_PREFIX, piece))
         )
-        return F.concat_ws("", text, token)
 
-    pieces = F.zip_with(F.split("line", pattern), "values", with_token)
-    return logs.withColumn("values", F.regexp_extract_all("line", F.lit(pattern), 0)).select(
+    return logs.withColumn("pieces", F.split(fenced, "\n")).select(
         "line_id",
         _token(HOST_PREFIX, "host_name").alias("host_token"),
-        F.array_join(pieces, "").alias("masked_line"),
-        F.size("values").alias("replaced"),
+        F.array_join(F.transform("pieces", masked), "").alias("masked_line"),
+        F.shiftright(F.size("pieces"), 1).alias("replaced"),
     )

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchyard.errors import verify
-from batchyard.functions.literals import array_literal
+from batchyard.functions.columns import array_literal
 from batchyard.functions.numbers import quotient
 from batchyard.operators.audits import audit_order, compare_fingerprints
 from batchyard.operators.file_order import number_in_file_order, part_number
@@ -46,7 +46,7 @@ def _state_before(row_id: Column) -> Column:
     for shift in range(0, 32, 8):
         byte = F.shiftright(row_id, shift).bitwiseAND(255).cast("int")
         tables = zip(*(_leap(3 * value << shift) for value in range(256)))
-        state = _advance(state, *(F.get(array_literal(table, "bigint"), byte) for table in tables))
+        state = _advance(state, *(F.get(array_literal(table), byte) for table in tables))
     return state
 
 
@@ -62,14 +62,14 @@ def generate_records(spark: SparkSession, rows: int) -> DataFrame:
     """
     row_id = F.col("id")
     draws = {f"draw_{n}": quotient(_advance(F.col("state"), *_leap(n)), 52) for n in (1, 2, 3)}
-    printable = array_literal(map(chr, range(32, 127)), "string")
+    printable = array_literal(map(chr, range(32, 127)))
     characters = [
         F.get(printable, (quotient(F.col(draw), 95**place) % 95).cast("int"))
         for draw in draws
         for place in (3, 2, 1, 0)
     ]
     # Eight letters further on with every row, the fillers repeat after thirteen rows.
-    filler = F.get(array_literal(map(_filler, range(13)), "string"), (row_id % 13).cast("int"))
+    filler = F.get(array_literal(map(_filler, range(13))), (row_id % 13).cast("int"))
     number = F.lpad((row_id % 10**ID_WIDTH).cast("string"), ID_WIDTH, " ")
     return (
         spark.range(0, rows, 1, task_count(spark, rows, 20_000, 5_000_000))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from batchyard.functions.hashing import bytes_hash
+from batchyard.functions.hashing import bulk_bytes_hash
 from batchyard.functions.text import to_hex
 from batchyard.operators.audits import audit_order, compare_fingerprints, reconcile
 from batchyard.operators.skew import skew_join
@@ -43,7 +43,7 @@ def store_order_audit(dumps: DataFrame, output: str) -> DataFrame:
 def fingerprints(dumps: DataFrame) -> DataFrame:
     """Each run's records, bytes and checksum before and after, and whether it is ``intact``."""
     key, value = F.col("rec_key"), F.col("rec_value")
-    record_hash = bytes_hash(key).bitwiseXOR(bytes_hash(value))
+    record_hash = bulk_bytes_hash(key).bitwiseXOR(bulk_bytes_hash(value))
     return compare_fingerprints(dumps, ["run_id"], F.length(key) + F.length(value), record_hash)
 
 

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from batchyard.operators.rows import union_all
 from batchyard.operators.running import with_position
-from batchyard.sources.storage import require_new
+from batchyard.operators.skew import hot_keys
+from batchyard.sources.storage import mark_complete, require_new
 from batchyard.sources.text import read_identified_lines, write_lines
+from batchyard.sources.trees import write_tree
 from batchyard.sources.workspace import materialize
 
 GROUP_SEPARATOR = "-" * 48
@@ -31,11 +33,22 @@ def positions_in_groups(pairs: DataFrame) -> DataFrame:
 
 
 def write_groups(pairs: DataFrame, output: str) -> None:
-    """Write each group whole and in order within one file, behind a separator line."""
-    separators = pairs.select("first_no").distinct()
-    rows = union_all([separators, pairs.select("first_no", "second_no")])
+    """Write each group whole and in order within one file, behind a separator line.
+
+    The files lie under ``small``, except that a group too large for one task is sorted by many
+    into a file of its own under ``large``.
+    """
     line = F.coalesce(F.concat("first_no", F.lit("\t"), "second_no"), F.lit(GROUP_SEPARATOR))
-    write_lines(rows.repartition("first_no").sortWithinPartitions(*rows.columns), line, output)
+    rows = union_all([pairs, pairs.select("first_no").distinct()])
+    hot, is_hot = hot_keys(pairs, ["first_no"]), F.xxhash64("first_no") == F.col("_key_hash")
+    ordinary = rows if hot is None else rows.join(hot, is_hot, "left_anti")
+    in_order = ordinary.repartition("first_no").sortWithinPartitions("first_no", "second_no")
+    write_lines(in_order, line, f"{output}/small")
+    if hot is not None:
+        files = {"rel_path": F.format_string("%d.txt", "first_no"), "line": line}
+        large = rows.join(hot, is_hot, "left_semi").withColumns(files)
+        write_tree(large, f"{output}/large", order=["second_no", "line_id"])
+    mark_complete(pairs.sparkSession, output)
 
 
 def run_secondary_sort(spark: SparkSession, input: str, output: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchyard.errors import verify
@@ -16,16 +16,12 @@ DEFAULT_PARTS = 64
 _PAIR = ["rec_key", "rec_value"]
 
 
-def _write_parts(pairs: DataFrame, part_no: Column, parts: int, output: str) -> None:
-    placed = pairs.select(*_PAIR, part_no.alias("part_no")).repartitionById(parts, "part_no")
-    write_sequence(placed.sortWithinPartitions(*_PAIR), output)
-
-
 def run_hash_sort(spark: SparkSession, input: str, output: str, parts: int = DEFAULT_PARTS) -> None:
     """Write one sorted file per non-empty part, choosing each record's part by its key's hash."""
     require_new(spark, output)
-    part_no = part_of(bytes_hash(F.col("rec_key")), parts)
-    _write_parts(read_sequence(spark, input), part_no, parts, output)
+    part_no = part_of(bytes_hash(F.col("rec_key")), parts).alias("part_no")
+    placed = read_sequence(spark, input).select(*_PAIR, part_no).repartitionById(parts, "part_no")
+    write_sequence(placed.sortWithinPartitions(*_PAIR), output)
 
 
 def run_total_sort(
@@ -44,7 +40,8 @@ def run_total_sort(
     pairs = read_sequence(spark, input)
     records = pairs.count()
     key = composite_key(_PAIR) if split_equal_keys else F.col("rec_key")
-    _write_parts(pairs, Slicing.sample(pairs, key, parts, records).slice_of(key), parts, output)
+    placed = Slicing.sample(pairs, key, parts, records).distribute(pairs, "part_no")
+    write_sequence(placed.sortWithinPartitions(*_PAIR), output)
     written = read_sequence(spark, output).count()
     verify(written == records, f"read {records} records but wrote {written}")
 

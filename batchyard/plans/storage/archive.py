@@ -88,7 +88,7 @@ def run_archive(
         assigned.mapInArrow(pack, INDEX_SCHEMA).write.parquet(f"{archive}/index")
 
     confirmed = materialize(Archive(spark, archive).read_back(), "confirmed")
-    storage.write_marker(spark, f"{archive}/{storage.SUCCESS_MARKER}")
+    storage.mark_complete(spark, archive)
     return confirmed
 
 

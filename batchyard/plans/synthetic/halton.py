@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from batchyard.functions.literals import array_literal
+from batchyard.functions.columns import array_literal
 from batchyard.functions.numbers import quotient
 from batchyard.session import task_count
 
@@ -20,7 +20,7 @@ def radical_inverse(index: Column, base: int, greatest: int) -> Column:
     table = [0.0]
     while len(table) * base <= MAX_TABLE_SIZE:
         table = [(digit + rest) / base for rest in table for digit in range(base)]
-    mirrored, size = array_literal(table, "double"), len(table)
+    mirrored, size = array_literal(table), len(table)
 
     result, place = F.lit(0.0), 1
     while place <= greatest:

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from batchyard.functions.columns import computed_once
 from batchyard.functions.text import split_on
 from batchyard.sources.text import read_lines, write_lines
 
@@ -46,7 +47,8 @@ def read_delimited(
 ) -> DataFrame:
     """Read delimited text. Missing fields and values that don't fit their type become null."""
     columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    rows = read_lines(spark, path).select(split_on(F.col("line"), separator).alias("fields"))
+    fields = computed_once(split_on(F.col("line"), separator))
+    rows = read_lines(spark, path).select(fields.alias("fields"))
     typed = [
         _decode(F.get("fields", at)).try_cast(column.dataType).alias(column.name)
         for at, column in enumerate(columns)

@@ -98,4 +98,4 @@ def write_routed_sequences(pairs: DataFrame, path: str) -> None:
             if name.startswith("part-"):
                 folder = f"route={quote(owners[int(name.rpartition('-')[2])], safe='')}"
                 storage.rename(spark, f"{work}/parts/{name}", f"{path}/{folder}/{name}")
-    storage.write_marker(spark, f"{path}/{storage.SUCCESS_MARKER}")
+    storage.mark_complete(spark, path)

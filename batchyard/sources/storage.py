@@ -87,6 +87,11 @@ def write_marker(spark: SparkSession, path: str) -> None:
     filesystem.create(location, False).close()
 
 
+def mark_complete(spark: SparkSession, folder: str) -> None:
+    """Say that a job has written all of ``folder``."""
+    write_marker(spark, f"{folder}/{SUCCESS_MARKER}")
+
+
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Create a small text file that appears whole or not at all."""
     draft = unique_name(f"{path}.draft")

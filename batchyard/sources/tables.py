@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -11,6 +12,8 @@ from pyspark.sql.types import StructType
 
 from batchyard.errors import TooLargeError
 
+ROWS_PER_BATCH = 10_000
+
 
 def table_path(tables_dir: str, name: str) -> str:
     """Where a folder of tables keeps the one of that name."""
@@ -34,9 +37,24 @@ def arrow_batch(rows: Iterable[Sequence], schema: pa.Schema) -> pa.RecordBatch:
     return pa.record_batch(arrays, schema=schema)
 
 
+def arrow_batches(rows: Iterable[Sequence], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Any number of rows as Arrow batches of bounded length."""
+    remaining = iter(rows)
+    while some := list(islice(remaining, ROWS_PER_BATCH)):
+        yield arrow_batch(some, schema)
+
+
 def batch_rows(batch: pa.RecordBatch) -> Iterable[tuple]:
     """The rows of an Arrow batch as tuples."""
-    return zip(*(column.to_pylist() for column in batch.columns))
+    return zip(*map(_python_values, batch.columns))
+
+
+def _python_values(column: pa.Array) -> list:
+    # The way through NumPy is many times faster, but it would turn integers with nulls to floats.
+    is_whole = pa.types.is_integer(column.type) and not column.null_count
+    if is_whole or column.type in (pa.string(), pa.binary()):
+        return column.to_numpy(zero_copy_only=False).tolist()
+    return column.to_pylist()
 
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

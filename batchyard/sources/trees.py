@@ -10,11 +10,12 @@ import hashlib
 import io
 import posixpath
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import chain, groupby, islice
+from itertools import chain, groupby, pairwise
+from operator import itemgetter
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -23,10 +24,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchyard.operators.rows import union_all
+from batchyard.operators.slicing import Slicing, composite_key
 from batchyard.session import task_count
 from batchyard.sources import storage
 from batchyard.sources.line_buffers import BLOCK_BYTES, join_lines, split_lines
-from batchyard.sources.tables import arrow_batch, arrow_schema, batch_rows, local_table
+from batchyard.sources.tables import arrow_batches, arrow_schema, batch_rows, local_table
 from batchyard.sources.workspace import materialize
 
 LISTING_SCHEMA = "rel_path string, is_dir boolean, size_bytes bigint"
@@ -145,8 +147,7 @@ def for_each_row(df: DataFrame, action: Callable[..., Iterable[tuple]], schema:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         results = chain.from_iterable(action(*row) for b in batches for row in batch_rows(b))
-        while some := list(islice(results, 10_000)):
-            yield arrow_batch(some, layout)
+        return arrow_batches(results, layout)
 
     return df.mapInArrow(run, schema)
 
@@ -171,27 +172,52 @@ def list_tree(spark: SparkSession, path: str) -> DataFrame:
     return union_all(levels)
 
 
-def write_tree(lines: DataFrame, path: str, order: str = "line_id") -> None:
-    """Make a new tree with a text file per ``rel_path``, holding its ``line`` rows in ``order``."""
+def write_tree(lines: DataFrame, path: str, order: Sequence[str] = ("line_id",)) -> None:
+    """Make a new tree with a text file per ``rel_path``, holding its ``line`` rows in ``order``.
+
+    The lines are sorted and written in even slices. A file that crosses a cut, as any huge one
+    does, is written in pieces that are then joined byte by byte.
+    """
     spark = lines.sparkSession
     storage.require_new(spark, path)
-
-    def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Buffer]]:
-        for batch in batches:
-            runs, start = pc.run_end_encode(batch["rel_path"]), 0
-            for rel_path, end in zip(runs.values.to_pylist(), runs.run_ends.to_pylist()):
-                yield rel_path, join_lines(batch["line"][start:end])
-                start = end
+    slicing = Slicing.sample(lines, composite_key(["rel_path", *order]))
+    cut_files = [F.get(slicing.cuts()["k0"], F.col("slice") + side) for side in (-1, 0)]
+    piece_no = F.when(F.col("rel_path").isin(*cut_files), F.col("slice")).alias("piece_no")
+    in_order = slicing.distribute(lines, "slice").sortWithinPartitions("rel_path", *order)
 
     with writable_tree(spark, path) as tree:
+        pieces = Tree(tree.drafts.uri, tree.drafts)
 
         def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for rel_path, parts in groupby(stretches(batches), lambda stretch: stretch[0]):
-                tree.write(rel_path, (text for _, text in parts))
-            yield from ()
-
-        in_order = lines.repartition("rel_path").sortWithinPartitions("rel_path", order)
-        in_order.select("rel_path", "line").mapInArrow(write_files, "unused int").collect()
+            for (rel_path, number), parts in groupby(_file_texts(batches), itemgetter(0, 1)):
+                texts = map(itemgetter(2), parts)
+                if number is None:
+                    tree.write(rel_path, texts)
+                else:
+                    pieces.write(f"{number}/{rel_path}", texts)
+                    yield pa.record_batch({"rel_path": [rel_path], "piece_no": [number]})
+
+        def join_pieces(rel_path: str, numbers: list[int]) -> Iterable[tuple]:
+            blocks = (pieces.blocks(f"{number}/{rel_path}") for number in sorted(numbers))
+            tree.write(rel_path, chain.from_iterable(blocks))
+            return ()
+
+        cut = (
+            in_order.select("rel_path", piece_no, "line")
+            .mapInArrow(write_files, "rel_path string, piece_no bigint")
+            .repartition(slicing.count, "rel_path")
+            .groupBy("rel_path")
+            .agg(F.collect_list("piece_no"))
+        )
+        for_each_row(cut, join_pieces, "unused int").collect()
+
+
+def _file_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, int | None, pa.Buffer]]:
+    """Path, piece number and text of each run of one file's lines."""
+    for batch in batches:
+        for start, end in pairwise([0, *pc.run_end_encode(batch["rel_path"]).run_ends.to_pylist()]):
+            rel_path, piece_no, line = batch[start:end].columns
+            yield rel_path[0].as_py(), piece_no[0].as_py(), join_lines(line)
 
 
 def read_tree_lines(spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:

@@ -32,8 +32,8 @@ def replay(table: DataFrame, job: StreamJob, order: str, deliveries: int = 3) ->
     spark = table.sparkSession
     base = scratch_path(spark, "replay")
     pending, inbox = f"{base}/pending", f"{base}/inbox"
-    delivery = Slicing.sample(table, F.col(order), deliveries).slice_of(F.col(order))
-    table.withColumn("delivery", delivery).write.parquet(pending, partitionBy="delivery")
+    slicing = Slicing.sample(table, F.col(order), deliveries)
+    slicing.assign(table, "delivery").write.parquet(pending, partitionBy="delivery")
     for number in range(deliveries):
         if storage.exists(spark, f"{pending}/delivery={number}"):
             storage.rename(spark, f"{pending}/delivery={number}", f"{inbox}/delivery-{number}")

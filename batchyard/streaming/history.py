@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from batchyard.errors import verify
 from batchyard.functions.numbers import floor_div
 from batchyard.functions.times import span_millis
+from batchyard.operators.rows import union_all
 from batchyard.operators.running import Frame, greatest, with_running
-from batchyard.operators.skew import skew_join
 from batchyard.plans.history.events import EVENT_SCHEMA, node_name
 from batchyard.streaming.job import StreamJob, cached, summed
 
@@ -25,6 +25,10 @@ ROLLING_WINDOWS = {
 SINCE_START = "since_start"
 
 
+def _as_marks(events: DataFrame) -> DataFrame:
+    return events.withColumns({"mark": F.col("event_time"), "last_no": F.col("event_no")})
+
+
 def _highest_marks(marks: DataFrame) -> DataFrame:
     return marks.groupBy("job_id").agg(F.max("mark").alias("mark"), F.max("last_no").alias("last_no"))
 
@@ -53,25 +57,30 @@ class LateEventFilter(StreamJob):
         self.marks = self.table("marks", "job_id string, mark timestamp, last_no bigint", _highest_marks)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(self._judge(batch)) as judged:
+        known = self.marks.read().join(batch.select("job_id").distinct(), "job_id", "left_semi")
+        with cached(known) as marks, cached(self._judge(batch, marks)) as judged:
             if self._strict:
                 late = judged.where("verdict = 'late'").select("event_no", "behind_ms").first()
                 verify(late is None, f"an event came too late: {late}")
             self.accepted.add(judged.where("verdict = 'accepted'"), batch_id)
             self.quarantine.add(judged.where("verdict != 'accepted'"), batch_id)
-        seen = batch.select("job_id", "event_time", "event_no").toDF("job_id", "mark", "last_no")
-        self.marks.add(_highest_marks(seen), batch_id)
+            self.marks.add(_highest_marks(_as_marks(judged)), batch_id)
 
-    def _judge(self, batch: DataFrame) -> DataFrame:
+    def _judge(self, batch: DataFrame, marks: DataFrame) -> DataFrame:
+        """Stored marks have no ``event_no``, so they sort ahead of their job's new events."""
+        events = _as_marks(batch).withColumn("arrival", F.monotonically_increasing_id())
         in_order = with_running(
-            batch.distinct(), ["event_no"], ["job_id"], earlier=greatest("event_time", Frame.BEFORE)
+            union_all([events, marks]),
+            order=["event_no", "arrival"],
+            by=["job_id"],
+            job_mark=greatest("mark", Frame.BEFORE),
+            seen_no=greatest("last_no", Frame.BEFORE),
         )
         time, behind = F.col("event_time"), F.col("behind_ms")
-        lag = F.zeroifnull(span_millis(time, F.greatest("mark", "earlier")))
+        lag = F.zeroifnull(span_millis(time, F.col("job_mark")))
         verdict = F.when(behind > self._tolerance_ms, "late").when(behind >= 0, "accepted")
         return (
-            skew_join(in_order, self.marks.read(), ["job_id"], "left")
-            .where("last_no IS NULL OR event_no > last_no")
+            in_order.where("event_no IS NOT NULL AND (seen_no IS NULL OR event_no > seen_no)")
             .select(*batch.columns, F.when(time.isNotNull(), lag).alias("behind_ms"))
             .withColumn("verdict", verdict.otherwise("no_time"))
         )
