@@ -30,7 +30,7 @@ def wall_time(year: Column, month: Column, day: Column, clock: Column) -> Column
 def utc_instant(wall: Column) -> Column:
     """The instant at which a UTC clock shows the zoneless timestamp ``wall``."""
     epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, wall))
+    return F.timestamp_seconds((wall - epoch).cast("decimal(18,6)"))
 
 
 def utc_wall_time(instant: Column) -> Column:

@@ -72,17 +72,18 @@ def aggregate_by_spec(df: DataFrame, specs: Sequence[Aggregate], id_name: str =
     result = rows.groupBy("_id").agg(*scalars) if scalars else rows.select("_id").distinct()
     for spec in specs:
         if not spec.is_built_in_scalar:
-            result = join_null_safe(result, _structured(df, spec), ["_id"], "left")
+            report = _report(df, spec)
+            figures = F.when(F.col("_reported"), F.struct(*report.columns[1:])).alias(spec.name)
+            reported = report.withColumn("_reported", F.lit(True))
+            result = join_null_safe(result, reported, ["_id"], "left").select(result["*"], figures)
     return result.select(F.col("_id").alias(id_name), *(spec.name for spec in specs))
 
 
-def _structured(df: DataFrame, spec: Aggregate) -> DataFrame:
+def _report(df: DataFrame, spec: Aggregate) -> DataFrame:
     pairs = df.select(F.expr(spec.id).alias("_id"), F.expr(spec.value).alias("_value"))
     if spec.type == HISTOGRAM:
-        report = describe_counts(value_counts(pairs, ["_id"], "_value"), ["_id"])
-    else:
-        report = aggregate_with(pairs, ["_id"], "_value", spec.type)
-    return report.select("_id", F.struct(*report.columns[1:]).alias(spec.name))
+        return describe_counts(value_counts(pairs, ["_id"], "_value"), ["_id"])
+    return aggregate_with(pairs, ["_id"], "_value", spec.type)
 
 
 def aggregate_requests(lines: DataFrame) -> DataFrame:

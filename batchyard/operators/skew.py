@@ -74,6 +74,13 @@ def skew_join(
     return join_null_safe(salted_facts, partners, [*on, "_salt"], how).drop("_salt")
 
 
+def lookup_join(facts: DataFrame, side: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Attach side data to each fact: on the map side if a count shows it to be small enough."""
+    if side.limit(MAX_BROADCAST_ROWS + 1).count() <= MAX_BROADCAST_ROWS:
+        return join_null_safe(facts, F.broadcast(side), on, "left")
+    return skew_join(facts, side, on, "left")
+
+
 def _salted(df: DataFrame, on: Sequence[str], hot: DataFrame, salt: Column) -> DataFrame:
     marked = df.join(hot, F.xxhash64(*on) == F.col("_key_hash"), "left")
     return marked.select(*df.columns, salt.alias("_salt"))

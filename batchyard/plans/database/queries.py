@@ -35,3 +35,8 @@ def estimated_views(spark: SparkSession, sf_dir: str) -> DataFrame:
     accesses = load_table(spark, sf_dir, "page_access")
     sketch = CountMinSketch.build(accesses, "url").save(scratch_path(spark, "sketch"))
     return sketch.estimate(accesses.select("url").distinct(), "url")
+
+
+def followed_links(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The distinct pages that each referrer led to."""
+    return referrers.followed_links(load_table(spark, sf_dir, "page_access"))

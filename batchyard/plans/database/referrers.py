@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from batchyard.operators.distributions import describe_counts, value_counts
+from batchyard.operators.rows import inverse
 from batchyard.sources.storage import require_new
 from batchyard.sources.workspace import store_table
 
@@ -19,3 +20,10 @@ def store_value_histogram(
     require_new(rows.sparkSession, output)
     details = store_table(value_counts(rows, [id], value, weight).orderBy(id, value), output)
     return describe_counts(details, [id])
+
+
+def followed_links(accesses: DataFrame) -> DataFrame:
+    """The access table turned around: each referrer with every distinct page that it led to."""
+    pairs = accesses.select("url", "referrer").toDF("rec_key", "rec_value").dropna()
+    links = value_counts(inverse(pairs), ["rec_key"], "rec_value")
+    return links.toDF("referrer", "url", "visits")

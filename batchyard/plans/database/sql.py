@@ -24,3 +24,7 @@ FROM splits
 UNION ALL
 SELECT -1, NULL, NULL, false, count(*) FROM purchases WHERE txn_no IS NULL HAVING count(*) > 0
 """
+
+FOLLOWED_LINKS = """
+SELECT referrer, url, count(*) AS visits FROM page_access WHERE referrer IS NOT NULL GROUP BY ALL
+"""

@@ -15,6 +15,7 @@ from batchyard.functions.numbers import quotient
 from batchyard.operators.running import Frame, total, with_running
 from batchyard.operators.skew import skew_join
 from batchyard.plans.history import events as history
+from batchyard.sources.storage import require_new
 from batchyard.sources.workspace import materialize
 
 DEFAULT_RULES = str(Path(__file__).with_name("diagnosis_rules.json"))
@@ -39,6 +40,19 @@ def failures_by_host(events: DataFrame) -> DataFrame:
     return skew_join(per_job, per_node, node)
 
 
+def tries_to_succeed(events: DataFrame) -> DataFrame:
+    """How many of each job's successful map attempts were a task's first try, second, and so on."""
+    try_no = F.regexp_extract("attempt_id", r"_(\d{1,9})\z", 1).try_cast("int") + 1
+    tries = (
+        history.attempts(events)
+        .where("task_type = 'MAP' AND outcome = 'SUCCESS'")
+        .groupBy("job_id", try_no.alias("try_no"))
+        .agg(F.count("*").alias("maps"))
+        .dropna()
+    )
+    return tries.withColumn("share", F.expr("maps / sum(maps) OVER (PARTITION BY job_id)"))
+
+
 def _launched_jobs(events: DataFrame) -> DataFrame:
     launched = history.jobs(events).where(F.isnotnull("launched"))
     return launched.select("job_id", "launched.total_maps", "launched.total_reduces").fillna(0)
@@ -140,7 +154,7 @@ class Rule:
             raise ValueError(f"{self} needs one of {list(IMPORTANCE)} and a threshold from 0 to 1")
 
 
-def load_rules(path: str = DEFAULT_RULES) -> list[Rule]:
+def load_rules(path: str) -> list[Rule]:
     """The rules in a JSON file."""
     return [Rule(**entry) for entry in json.loads(Path(path).read_text(encoding="utf-8"))]
 
@@ -163,8 +177,10 @@ def diagnosis_report(scores: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return scores.select("job_id", F.array(*map(finding, rules)).alias("findings"))
 
 
-def store_diagnosis(events: DataFrame, output: str, rules: Sequence[Rule]) -> DataFrame:
+def store_diagnosis(events: DataFrame, output: str, rules_file: str = DEFAULT_RULES) -> DataFrame:
     """Write each job's report as a JSON line and return the scores behind it."""
+    rules = load_rules(rules_file)
+    require_new(events.sparkSession, output)
     scores = materialize(job_scores(events), "scores")
     diagnosis_report(scores, rules).write.json(output)
     return scores

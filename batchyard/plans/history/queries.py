@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from batchyard.plans.history import diagnosis, records, timings, trace
 from batchyard.sources.tables import load_table
@@ -30,6 +31,11 @@ def counter_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     return records.counter_table(load_table(spark, sf_dir, "history_lines"))
 
 
+def task_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each job's attempts by task type and outcome, from the raw history files."""
+    return records.task_summary(load_table(spark, sf_dir, "history_lines"))
+
+
 def runtime_distributions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The report of jobs' waiting and running times."""
     distributions = timings.runtime_distributions(load_table(spark, sf_dir, "history_events"))
@@ -56,6 +62,11 @@ def failures_by_host(spark: SparkSession, sf_dir: str) -> DataFrame:
     return diagnosis.failures_by_host(load_table(spark, sf_dir, "history_events"))
 
 
+def tries_to_succeed(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """On which try each job's maps succeeded."""
+    return diagnosis.tries_to_succeed(load_table(spark, sf_dir, "history_events"))
+
+
 def reducer_skew(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How few reducers handle nine tenths of each job's records."""
     return diagnosis.reducer_skew(load_table(spark, sf_dir, "history_events"))
@@ -64,10 +75,19 @@ def reducer_skew(spark: SparkSession, sf_dir: str) -> DataFrame:
 def job_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each job's scores, as reported under the default rules."""
     events = load_table(spark, sf_dir, "history_events")
-    return diagnosis.store_diagnosis(events, scratch_path(spark, "findings"), diagnosis.load_rules())
+    return diagnosis.store_diagnosis(events, scratch_path(spark, "findings"))
 
 
 def deskewed_events(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each event's place in time order, if a buffer of 25 events can get it there."""
     events = load_table(spark, sf_dir, "history_events")
     return trace.store_deskewed(events, scratch_path(spark, "deskewed"))
+
+
+def traced_attempts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The stored job trace, unfolded again to one row per attempt or per job without any."""
+    events = load_table(spark, sf_dir, "history_events")
+    jobs = trace.store_job_trace(events, scratch_path(spark, "trace"))
+    job = ["job_id", "user_name", "priority"]
+    tasks = jobs.select(*job, F.inline_outer("tasks"))
+    return tasks.select(*job, "task_id", "task_type", F.inline_outer("attempts"))

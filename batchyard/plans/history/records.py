@@ -20,6 +20,7 @@ from batchyard.plans.history.events import rack_and_node
 from batchyard.sources.storage import require_new
 from batchyard.sources.workspace import materialize, store_report, store_table
 
+ATTEMPT_RECORDS = ["MapAttempt", "ReduceAttempt"]
 RECORD_END = '" .'
 ATTRIBUTE_PATTERN = r'(?s)(?<!\w)\w++="(?:[^"\\]++|\\.)*+"'
 
@@ -126,6 +127,36 @@ def counter_table(lines: DataFrame) -> DataFrame:
     return table.dropna(subset="total_value").fillna(0)
 
 
+def task_summary(lines: DataFrame) -> DataFrame:
+    """Per job and task type: its attempts by outcome, and when the first began and the last ended.
+
+    An attempt is described by all its records together, later ones overriding earlier ones.
+    """
+    fields = ["TASK_TYPE", "TASK_STATUS", "START_TIME", "FINISH_TIME"]
+    keys = ["TASK_ATTEMPT_ID", *fields]
+    per_record = (
+        _attributes_named(lines, ATTEMPT_RECORDS, keys)
+        .groupBy("file_name", "first_line_id")
+        .pivot("attr_key", keys)
+        .agg(F.first("attr_value"))
+        .dropna(subset="TASK_ATTEMPT_ID")
+    )
+    newest = [F.max_by(n, F.when(F.isnotnull(n), F.col("first_line_id"))).alias(n) for n in fields]
+    attempts = per_record.groupBy("file_name", "TASK_ATTEMPT_ID").agg(*newest)
+
+    def instant(name: str) -> Column:
+        millis = F.when(matches_whole(F.col(name), "[0-9]{1,14}"), F.col(name))
+        return F.timestamp_millis(millis.cast("bigint"))
+
+    outcomes = {"successful": "SUCCESS", "failed": "FAILED", "killed": "KILLED"}
+    return attempts.groupBy("file_name", F.col("TASK_TYPE").alias("task_type")).agg(
+        F.count("*").alias("attempts"),
+        *(F.count_if(F.col("TASK_STATUS") == word).alias(name) for name, word in outcomes.items()),
+        F.min(instant("START_TIME")).alias("first_start"),
+        F.max(instant("FINISH_TIME")).alias("last_finish"),
+    )
+
+
 def store_topology(lines: DataFrame, output: str) -> DataFrame:
     """Write the racks and nodes where attempts ran or input lay as JSON, and return the nodes.
 
@@ -134,7 +165,7 @@ def store_topology(lines: DataFrame, output: str) -> DataFrame:
     require_new(lines.sparkSession, output)
     value, of_task = F.col("attr_value"), F.col("record_type") == "Task"
     hosts = (
-        _attributes_named(lines, ["Task", "MapAttempt", "ReduceAttempt"], ["SPLITS", "HOSTNAME"])
+        _attributes_named(lines, ["Task", *ATTEMPT_RECORDS], ["SPLITS", "HOSTNAME"])
         .where(of_task == (F.col("attr_key") == "SPLITS"))
         .select(F.explode(F.when(of_task, comma_list(value)).otherwise(F.array(value))).alias("path"))
         .distinct()
@@ -165,6 +196,11 @@ def run_counter_table(spark: SparkSession, input: str, output: str) -> DataFrame
     return store_table(counter_table(read_numbered_lines(spark, input)), output)
 
 
+def run_task_summary(spark: SparkSession, input: str, output: str) -> DataFrame:
+    """Summarize the attempts in a folder of history files by job and task type."""
+    return store_table(task_summary(read_numbered_lines(spark, input)), output)
+
+
 def run_topology(spark: SparkSession, input: str, output: str) -> DataFrame:
     """Recover racks and nodes from a folder of history files."""
     return store_topology(read_numbered_lines(spark, input), output)

@@ -64,6 +64,29 @@ SELECT file_name, group_name, counter_name,
 FROM amounts GROUP BY ALL HAVING total_value IS NOT NULL
 """
 
+TASK_SUMMARY = f"""
+WITH attributes AS ({RECORD_ATTRIBUTES}), attempts AS (
+    SELECT file_name,
+           arg_max(attr_value, first_line_id) FILTER (attr_key = 'TASK_TYPE') AS task_type,
+           arg_max(attr_value, first_line_id) FILTER (attr_key = 'TASK_STATUS') AS status,
+           arg_max(attr_value, first_line_id) FILTER (attr_key = 'START_TIME') AS started,
+           arg_max(attr_value, first_line_id) FILTER (attr_key = 'FINISH_TIME') AS finished
+    FROM attributes
+    JOIN (SELECT first_line_id, attr_value AS attempt_id FROM attributes
+          WHERE attr_key = 'TASK_ATTEMPT_ID') USING (first_line_id)
+    WHERE record_type IN ('MapAttempt', 'ReduceAttempt')
+    GROUP BY file_name, attempt_id
+)
+SELECT file_name, task_type, count(*) AS attempts,
+       count(*) FILTER (status = 'SUCCESS') AS successful,
+       count(*) FILTER (status = 'FAILED') AS failed, count(*) FILTER (status = 'KILLED') AS killed,
+       to_timestamp(min(try_cast(regexp_extract(started, '^[0-9]{{1,14}}$') AS BIGINT)) / 1000)
+           AS first_start,
+       to_timestamp(max(try_cast(regexp_extract(finished, '^[0-9]{{1,14}}$') AS BIGINT)) / 1000)
+           AS last_finish
+FROM attempts GROUP BY ALL
+"""
+
 
 def _last(event_type: str, entity: str = "job_id") -> str:
     return f"""(
@@ -164,6 +187,26 @@ FROM (SELECT job_id, outcome, nullif(string_split(host_path, '/')[-1], '') AS no
       WHERE outcome IN ('FAILED', 'KILLED') GROUP BY ALL)
 """
 
+TRIES_TO_SUCCEED = f"""
+SELECT job_id, string_split(attempt_id, '_')[-1]::INT + 1 AS try_no, count(*) AS maps,
+       maps / sum(maps) OVER (PARTITION BY job_id) AS share
+FROM {_last("ATTEMPT_FINISHED", "attempt_id")}
+WHERE task_type = 'MAP' AND outcome = 'SUCCESS' AND regexp_matches(attempt_id, '_[0-9]{{1,9}}$')
+GROUP BY 1, 2
+"""
+
+TRACED_ATTEMPTS = f"""
+SELECT job_id, j.job_info.user_name, coalesce(p.job_info.priority, j.job_info.priority) AS priority,
+       f.task_id, f.task_type, f.attempt_id, f.outcome, f.host_path, f.start_time,
+       f.event_time AS finish_time
+FROM (SELECT DISTINCT job_id FROM history_events WHERE starts_with(event_type, 'JOB_'))
+LEFT JOIN {_last("JOB_SUBMITTED")} j USING (job_id)
+LEFT JOIN {_last("JOB_PRIORITY_CHANGED")} p USING (job_id)
+LEFT JOIN (SELECT f.*, s.event_time AS start_time FROM {_last("ATTEMPT_FINISHED", "attempt_id")} f
+           LEFT JOIN {_last("ATTEMPT_STARTED", "attempt_id")} s USING (job_id, attempt_id)
+           WHERE f.task_id IS NOT NULL) f USING (job_id)
+"""
+
 
 def _counter(name: str) -> str:
     return f"coalesce(list_sum([c.amount FOR c IN counters IF c.counter_name = '{name}']), 0)"

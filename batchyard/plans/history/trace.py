@@ -1,4 +1,4 @@
-"""Traces for replay and study: events put into time order, and tasks with their attempts."""
+"""Traces for replay and study: events put into time order, and jobs as nested records."""
 
 from __future__ import annotations
 
@@ -6,12 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from batchyard.errors import verify
+from batchyard.functions.numbers import quotient
 from batchyard.operators.inversions import count_inversions
-from batchyard.operators.running import total, with_running
+from batchyard.operators.running import Frame, row_count, total, with_running
+from batchyard.plans.history import events as history
 from batchyard.sources.storage import require_new
 from batchyard.sources.workspace import materialize, store_report
 
 DEFAULT_BUFFER = 25
+ATTEMPTS_PER_RECORD = 10_000
 
 
 def buffer_needs(events: DataFrame, buffer: int = DEFAULT_BUFFER) -> DataFrame:
@@ -53,3 +56,40 @@ def store_deskewed(
     ordered = with_running(needs, ["micros", "event_no"], rows=report.events, place=kept_so_far)
     out_pos = F.when(F.col("kept"), F.col("place")).alias("out_pos")
     return ordered.select("event_no", "needed_buffer", "kept", out_pos)
+
+
+def job_trace(events: DataFrame, attempts_per_record: int = ATTEMPTS_PER_RECORD) -> DataFrame:
+    """One record per job, with its ``tasks`` and their finished attempts nested inside.
+
+    A job with more attempts than a record takes continues in further records, numbered by ``page``.
+    """
+    finished = materialize(history.attempts(events).dropna(subset="task_id"), "attempts")
+    numbered = with_running(
+        finished, ["task_id", "attempt_id"], ["job_id"], earlier=row_count(Frame.BEFORE)
+    )
+    page = quotient(F.col("earlier"), attempts_per_record).alias("page")
+    attempt = F.struct("attempt_id", "outcome", "host_path", "start_time", "finish_time")
+    task = F.struct("task_id", "task_type", "attempts")
+    pages = (
+        numbered.groupBy("job_id", page, "task_id", "task_type")
+        .agg(F.sort_array(F.collect_list(attempt)).alias("attempts"))
+        .groupBy("job_id", "page")
+        .agg(F.sort_array(F.collect_list(task)).alias("tasks"))
+    )
+    jobs = history.jobs(events).select(
+        "job_id",
+        *(f"submitted.job_info.{name}" for name in ("job_name", "user_name", "queue_name")),
+        F.coalesce("reprioritized.priority", "submitted.job_info.priority").alias("priority"),
+        "finished.outcome",
+        F.col("submitted.event_time").alias("submit_time"),
+        F.col("launched.event_time").alias("launch_time"),
+        F.col("finished.event_time").alias("finish_time"),
+    )
+    defaults = {"page": F.zeroifnull("page"), "tasks": F.coalesce("tasks", F.array())}
+    return jobs.join(pages, "job_id", "left").withColumns(defaults)
+
+
+def store_job_trace(events: DataFrame, output: str) -> DataFrame:
+    """Write each job with its tasks and attempts as a JSON line."""
+    require_new(events.sparkSession, output)
+    return store_report(job_trace(events), output)

@@ -52,5 +52,5 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
 
 def store_report(df: DataFrame, path: str) -> DataFrame:
     """Write a new report as JSON lines, for people and tools to read, and return it from there."""
-    df.write.json(path, ignoreNullFields=False)
+    df.write.json(path, ignoreNullFields=False, timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
     return df.sparkSession.read.schema(df.schema).json(path)

@@ -1,26 +1,14 @@
-"""Streams of arriving files, and replaying a stored table as such a stream."""
+"""Replaying a stored table through a continuous job."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from batchyard.operators.slicing import Slicing
 from batchyard.sources import storage
 from batchyard.sources.workspace import scratch_path
-from batchyard.streaming.job import StreamJob
-
-
-def arriving_rows(spark: SparkSession, inbox: str, schema: str | StructType) -> DataFrame:
-    """The rows of the Parquet files that appear at or below ``inbox``."""
-    return spark.readStream.schema(schema).parquet(inbox, recursiveFileLookup=True)
-
-
-def arriving_lines(spark: SparkSession, inbox: str) -> DataFrame:
-    """``file_name`` and ``line`` of the text files that appear at or below ``inbox``."""
-    files = spark.readStream.text(inbox, recursiveFileLookup=True)
-    return files.select("_metadata.file_name", F.col("value").alias("line"))
+from batchyard.streaming.job import StreamJob, arriving_rows
 
 
 def replay(table: DataFrame, job: StreamJob, order: str, deliveries: int = 3) -> DataFrame:

@@ -16,7 +16,9 @@ def _newest_with_count(changes: DataFrame) -> DataFrame:
 
 
 class DocumentUpsert(StreamJob):
-    """Keeps each document's newest change. A deleted one stays marked, so nothing older revives it."""
+    """Keeps each document's newest change. Deletes stay on record, so nothing older undoes them."""
+
+    input_schema = "op_no bigint, line string"
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)

@@ -42,6 +42,8 @@ class LateEventFilter(StreamJob):
     fails the job.
     """
 
+    input_schema = EVENT_SCHEMA
+
     def __init__(
         self,
         spark: SparkSession,
@@ -98,6 +100,8 @@ class RollingTaskCounters(StreamJob):
     more than about 230 of them.
     """
 
+    input_schema = EVENT_SCHEMA
+
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
         counts = "total_tasks bigint, succeeded_tasks bigint"

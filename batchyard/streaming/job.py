@@ -9,6 +9,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from batchyard.sources.generations import IncrementalTable
 
@@ -23,6 +24,9 @@ class StreamJob(ABC):
     has already committed that id ignores it.
     """
 
+    input_schema: str
+    """The columns of the arriving files, as DDL."""
+
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
@@ -39,6 +43,14 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the job has computed so far."""
 
+    def arrivals(self, inbox: str) -> DataFrame:
+        """The stream of what appears in a folder."""
+        return arriving_rows(self.spark, inbox, self.input_schema)
+
+    def watch(self, inbox: str, interval: str | None = None) -> StreamingQuery:
+        """``start`` on the files that appear in a folder."""
+        return self.start(self.arrivals(inbox), interval)
+
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Process the stream every ``interval``; without one, process what has arrived and stop."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
@@ -46,6 +58,11 @@ class StreamJob(ABC):
         return writer.start(checkpointLocation=f"{self.path}/checkpoint")
 
 
+def arriving_rows(spark: SparkSession, inbox: str, schema: str | StructType) -> DataFrame:
+    """The rows of the Parquet files that appear at or below ``inbox``."""
+    return spark.readStream.schema(schema).parquet(inbox, recursiveFileLookup=True)
+
+
 def summed(by: Sequence[str]) -> Merge:
     """A merge rule that adds up all other columns per key."""
 

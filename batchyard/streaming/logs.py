@@ -18,11 +18,13 @@ class LogCollector(StreamJob):
     part of a rotated file. Of the store, a batch reads only the lines' digests.
     """
 
+    input_schema = "host_name string, file_name string, byte_pos bigint, line string"
+
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        file = "host_name string, file_name string"
-        self.received = self.table("received", f"{file}, count bigint", summed(_FILE))
-        self.lines = self.table("lines", f"{file}, byte_pos bigint, line string, digest binary")
+        per_file = "host_name string, file_name string, count bigint"
+        self.received = self.table("received", per_file, summed(_FILE))
+        self.lines = self.table("lines", f"{self.input_schema}, digest binary")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.received.add(batch.groupBy(*_FILE).count(), batch_id)

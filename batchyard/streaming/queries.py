@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from batchyard.sources.tables import load_table
 from batchyard.sources.workspace import scratch_path
-from batchyard.streaming.arrivals import replay
+from batchyard.streaming.backfill import replay
 from batchyard.streaming.documents import DocumentUpsert
 from batchyard.streaming.history import LateEventFilter, RollingTaskCounters
 from batchyard.streaming.logs import LogCollector

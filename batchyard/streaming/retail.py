@@ -19,6 +19,8 @@ _MICROSECOND = timedelta(microseconds=1)
 class RetailIngest(StreamJob):
     """Cleans raw till lines into the table ``cleaned`` and keeps the ``summary`` current."""
 
+    input_schema = "line string"
+
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
         self._columns = ["file_name", *HEAD_FIELDS, *DETAIL_FIELDS]
@@ -29,6 +31,11 @@ class RetailIngest(StreamJob):
             summed(["state_code", "product"]),
         )
 
+    def arrivals(self, inbox: str) -> DataFrame:
+        """The tills drop plain text files."""
+        files = self.spark.readStream.schema(self.input_schema)
+        return files.text(inbox, recursiveFileLookup=True).select("_metadata.file_name", "line")
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         sales = clean_transactions(batch).select(*self._columns)
         self.cleaned.add(sales, batch_id)
@@ -41,6 +48,8 @@ class RetailIngest(StreamJob):
 class SlidingSales(StreamJob):
     """Keeps each store's number of sales in windows of ``length`` that start every ``step``."""
 
+    input_schema = "store_code string, sold_at timestamp"
+
     def __init__(
         self,
         spark: SparkSession,
