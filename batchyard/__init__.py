@@ -11,4 +11,5 @@ from pyspark import cloudpickle
 __version__ = "0.1.0"
 
 # Task functions travel with the job, so the package need not be installed on the executors.
+# They should name the functions that they call, not a module, or all of that would travel too.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

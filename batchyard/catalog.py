@@ -29,20 +29,17 @@ from batchyard.streaming.history import LateEventFilter, RollingTaskCounters
 from batchyard.streaming.logs import LogCollector
 from batchyard.streaming.retail import RetailIngest, SlidingSales
 
-JOBS = {
+# Jobs that write their own output.
+BATCH_JOBS = {
     "retail-generate": generator.run_generator,
     "retail-clean": cleaning.run_cleaner,
     "retail-line-items": cleaning.run_line_items,
-    "retail-statistics": statistics.run_statistics,
     "retail-summary": statistics.run_summary,
     "retail-scripts": scripts.run_scripts,
     "retail-ratings": ratings.run_rating_view,
-    "retail-similarity": recommender.product_similarity,
     "retail-recommend": recommender.run_recommender,
     "retail-pages": pages.run_customer_pages,
     "retail-flow": flow.run_retail_flow,
-    "retail-numeric-ids": statistics.numeric_ids,
-    "retail-customer-estimates": statistics.estimate_customers,
     "retail-product-map": regions.run_product_map,
     "retail-geo-regions": regions.run_geo_regions,
     "retail-taste-clusters": regions.run_taste_clusters,
@@ -50,7 +47,6 @@ JOBS = {
     "word-count-tree": counting.run_multi_file_word_count,
     "word-histogram": counting.run_word_histogram,
     "grep": counting.run_grep,
-    "pi": halton.estimate_pi,
     "random-text": random_data.run_random_text,
     "random-bytes": random_data.run_random_bytes,
     "sort-hash": sort.run_hash_sort,
@@ -59,7 +55,6 @@ JOBS = {
     "sort-fields": shaping.run_key_field_sort,
     "sort-cut-points": cuts.store_cut_points,
     "sort-order-audit": dumps.store_order_audit,
-    "sort-fingerprints": dumps.fingerprints,
     "sort-reconcile": dumps.store_reconciliation,
     "sort-merge-runs": dumps.store_merged_runs,
     "benchmark": benchmark.run_benchmark,
@@ -68,32 +63,21 @@ JOBS = {
     "benchmark-validate": benchmark.run_validate,
     "join": joins.run_merge_join,
     "join-tagged": joins.run_tagged_join,
-    "join-counters": joins.run_join_counters,
     "select-fields": shaping.run_field_select,
     "partition-fields": shaping.run_key_field_partition,
     "command-job": external.run_command_job,
     "command-aggregate": external.run_command_aggregate,
     "value-histogram": referrers.store_value_histogram,
-    "record-counts": census.run_record_counts,
     "line-chunks": chunks.run_line_chunks,
-    "tagged-records": read_tagged,
     "history-attributes": records.run_attributes,
     "history-counters": records.run_counter_table,
     "history-topology": records.run_topology,
     "history-task-summary": records.run_task_summary,
-    "history-runtimes": timings.runtime_distributions,
-    "history-attempt-times": timings.attempt_distributions,
-    "history-phases": timings.phase_summary,
-    "history-job-ages": timings.running_job_ages,
-    "history-failures": diagnosis.failures_by_host,
-    "history-tries": diagnosis.tries_to_succeed,
-    "history-reducer-skew": diagnosis.reducer_skew,
     "history-diagnosis": diagnosis.store_diagnosis,
     "history-deskew": trace.store_deskewed,
     "history-trace": trace.store_job_trace,
     "log-events": events.run_event_table,
     "log-anonymize": masking.run_anonymizer,
-    "log-pseudonymize": masking.pseudonymize,
     "log-grep": log_archive.run_log_grep,
     "log-route": log_archive.run_log_router,
     "documents-apply": changes.run_apply_changes,
@@ -103,12 +87,37 @@ JOBS = {
     "listing-sync-plan": planning.store_sync_plan,
     "listing-copy-batches": planning.store_copy_batches,
     "listing-sizes": usage.store_size_distribution,
-    "listing-usage": usage.usage_by_owner,
     "mirror": mirror.run_mirror,
     "archive": archive.run_archive,
     "db-page-views": page_views.run_page_views,
-    "db-plan-splits": imports.plan_integer_splits,
     "db-import": imports.run_import,
+}
+
+# Jobs that only return a table, which is then saved or shown.
+REPORTS = {
+    "retail-statistics": statistics.run_statistics,
+    "retail-similarity": recommender.product_similarity,
+    "retail-numeric-ids": statistics.numeric_ids,
+    "retail-customer-estimates": statistics.estimate_customers,
+    "pi": halton.estimate_pi,
+    "sort-fingerprints": dumps.fingerprints,
+    "join-counters": joins.run_join_counters,
+    "record-counts": census.run_record_counts,
+    "tagged-records": read_tagged,
+    "history-runtimes": timings.runtime_distributions,
+    "history-attempt-times": timings.attempt_distributions,
+    "history-phases": timings.phase_summary,
+    "history-job-ages": timings.running_job_ages,
+    "history-failures": diagnosis.failures_by_host,
+    "history-tries": diagnosis.tries_to_succeed,
+    "history-reducer-skew": diagnosis.reducer_skew,
+    "log-pseudonymize": masking.pseudonymize,
+    "listing-usage": usage.usage_by_owner,
+    "db-plan-splits": imports.plan_integer_splits,
+}
+
+# Jobs that watch a folder.
+CONTINUOUS_JOBS = {
     "stream-retail": RetailIngest,
     "stream-sliding-sales": SlidingSales,
     "stream-task-counters": RollingTaskCounters,
@@ -116,3 +125,5 @@ JOBS = {
     "stream-documents": DocumentUpsert,
     "stream-logs": LogCollector,
 }
+
+JOBS = {**BATCH_JOBS, **REPORTS, **CONTINUOUS_JOBS}

@@ -13,9 +13,11 @@ from typing import Any, get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
 
-from batchyard.catalog import JOBS
+from batchyard.catalog import CONTINUOUS_JOBS, JOBS, REPORTS
 from batchyard.session import get_session
-from batchyard.streaming.job import StreamJob
+from batchyard.sources.workspace import scratch_scope
+
+DEFAULT_ROWS_SHOWN = 20
 
 # How to read an option of each type, and what to call its value in the help text.
 CONVERTERS: dict[Any, tuple[Callable[[str], Any], str]] = {
@@ -54,7 +56,7 @@ def build_parser() -> argparse.ArgumentParser:
     """A parser with one subcommand per job."""
     parser = argparse.ArgumentParser(prog="batchyard")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in sorted(JOBS.items()):
         about = inspect.getdoc(job)
         command = commands.add_parser(
             name,
@@ -65,21 +67,15 @@ def build_parser() -> argparse.ArgumentParser:
         for parameter in _parameters(job).values():
             if parameter.annotation is not SparkSession:
                 command.add_argument(f"--{parameter.name.replace('_', '-')}", **_option(parameter))
-        if inspect.isclass(job):
+        if name in CONTINUOUS_JOBS:
             command.add_argument("--inbox", required=True, help="the folder where files arrive")
-            command.add_argument("--interval", help="such as '1 minute'; default: catch up and stop")
+            command.add_argument("--interval", help="like '1 minute'; default: catch up and stop")
         command.add_argument("--save", metavar="PATH", help="store the job's result as Parquet")
         command.add_argument("--show", metavar="N", type=int, help="print N rows of the result")
     return parser
 
 
-def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
-    """Run the job that the arguments name."""
-    options = build_parser().parse_args(argv)
-    logging.basicConfig(format="%(name)s: %(message)s")
-    logging.getLogger(__package__).setLevel(logging.INFO)
-    spark = spark or get_session(f"batchyard {options.job}")
-
+def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     def argument(parameter: inspect.Parameter) -> Any:
         if parameter.annotation is SparkSession:
             return spark
@@ -88,11 +84,22 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
     job = JOBS[options.job]
     result = job(**{name: argument(parameter) for name, parameter in _parameters(job).items()})
-    if isinstance(result, StreamJob):
+    if options.job in CONTINUOUS_JOBS:
         result.watch(options.inbox, options.interval).awaitTermination()
         result = result.result()
-    if isinstance(result, DataFrame):
-        if options.save:
-            result.write.parquet(options.save)
-        if options.show:
-            result.show(options.show, truncate=False)
+    if not isinstance(result, DataFrame):
+        return
+    if options.save:
+        result.write.parquet(options.save)
+    if options.show or (options.job in REPORTS and not options.save):
+        result.show(options.show or DEFAULT_ROWS_SHOWN, truncate=False)
+
+
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run the job that the arguments name, and leave no intermediate data behind."""
+    options = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(name)s: %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
+    spark = spark or get_session(f"batchyard {options.job}")
+    with scratch_scope(spark):
+        _run(spark, options)

@@ -43,7 +43,7 @@ def bulk_bytes_hash(data: Column | str) -> Column:
 
 
 def _hash_all(values: pa.Array) -> pa.Array:
-    """Weigh the batch's i-th byte by 31^-i, so that a value's hash is a difference of prefix sums."""
+    """Weigh the batch's i-th byte by 31^-i, which makes each hash a difference of prefix sums."""
     _, offsets, content = (values := values.cast(pa.large_binary())).buffers()
     ends = np.frombuffer(offsets, np.int64, len(values) + 1, values.offset * 8)
     signed = np.frombuffer(content, np.int8)[ends[0] : ends[-1]].astype(np.uint32)

@@ -11,7 +11,7 @@ from batchyard.functions.text import matches_whole, piece
 WEEKDAYS = ["Mon", "Tue", "Wed", "Thu", "Fri", "Sat", "Sun"]
 MONTHS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
 # A stamp reads 'Wed Apr 09 10:15:00 EDT 2025'.
-STAMP_PATTERN = rf"(?:{'|'.join(WEEKDAYS)}) (?:{'|'.join(MONTHS)}) \d\d \d\d:\d\d:\d\d [^ ]+ \d{{4}}"
+STAMP_PATTERN = rf"({'|'.join(WEEKDAYS)}) ({'|'.join(MONTHS)}) \d\d \d\d:\d\d:\d\d [^ ]+ \d{{4}}"
 
 
 def month_number(name: Column) -> Column:

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -72,6 +75,22 @@ def audit_order(
     return files, violations
 
 
+def drop_plainly_ordered(records: DataFrame, position: str, key: str) -> DataFrame:
+    """Thin out records whose ``position`` has no gaps, without losing a violation of order.
+
+    A record goes if both its neighbours are in the same batch and in order with it. Of sorted
+    files that leaves two records per batch, so that ``audit_order`` has almost nothing to shuffle.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rises = pc.less_equal(batch[key][:-1], batch[key][1:]).to_numpy(zero_copy_only=False)
+            is_smooth = np.pad(rises & (np.diff(batch[position]) == 1), 1)
+            yield batch.filter(~(is_smooth[:-1] & is_smooth[1:]))
+
+    return records.mapInArrow(thin, records.schema)
+
+
 def compare_fingerprints(
     records: DataFrame, by: Sequence[str], size: Column, record_hash: Column
 ) -> DataFrame:
@@ -80,15 +99,17 @@ def compare_fingerprints(
     None of the figures depends on the records' order, and one pass computes them all.
     """
     measured = records.select(*by, "side", size.alias("_size"), record_hash.alias("_hash"))
-    figures = {"records": (F.count, "_size"), "bytes": (F.sum, "_size"), "checksum": (F.bit_xor, "_hash")}
+
+    def figures_of(side: str) -> dict[str, Column]:
+        sizes, hashes = (F.when(F.col("side") == side, F.col(c)) for c in ("_size", "_hash"))
+        return {"records": F.count(sizes), "bytes": F.sum(sizes), "checksum": F.bit_xor(hashes)}
+
+    sides = {"in": figures_of("input"), "out": figures_of("output")}
+    names = list(sides["in"])
     totals = measured.groupBy(*by).agg(
-        *(
-            F.zeroifnull(fold(F.when(F.col("side") == f"{way}put", F.col(source)))).alias(f"{name}_{way}")
-            for name, (fold, source) in figures.items()
-            for way in ("in", "out")
-        )
+        *(F.zeroifnull(sides[way][name]).alias(f"{name}_{way}") for name in names for way in sides)
     )
-    before, after = (F.array(*(f"{name}_{way}" for name in figures)) for way in ("in", "out"))
+    before, after = (F.array(*(f"{name}_{way}" for name in names)) for way in sides)
     return totals.withColumn("intact", before == after)
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from batchyard.functions.columns import array_literal
@@ -33,33 +33,19 @@ def value_counts(
 def describe_counts(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Describe each group's ``occurrences`` by the ``HISTOGRAM_FIGURES``.
 
-    The median is the upper of two and the deviation that of the population. They are taken from
-    the counts of counts, of which n occurrences can give at most the square root of 2n, so even
-    the largest group is small by then.
+    The median is the upper of two and the deviation that of the population. Spark finds the
+    median from the counts of counts, of which n occurrences can give at most the square root of
+    2n, so its state stays small for any group.
     """
-    size, values = F.col("occurrences"), F.col("values")
-    group = Window.partitionBy(*by).orderBy(size)
-    whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    tallies = (
-        counts.groupBy(*by, size)
-        .agg(F.count("*").alias("values"))
-        .withColumns(
-            {
-                "upper_half": F.sum(values).over(group) > quotient(F.sum(values).over(whole), 2),
-                "mean": F.sum(values * size).over(whole) / F.sum(values).over(whole),
-            }
-        )
-    )
     figures = [
-        F.zeroifnull(F.sum(values)),
-        F.min(size),
-        F.min(F.when(F.col("upper_half"), size)),
-        F.max(size),
-        F.max("mean"),
-        F.sqrt(F.sum(values * (size - F.col("mean")) ** 2) / F.sum(values)),
+        F.count("*"),
+        F.min("occurrences"),
+        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY occurrences DESC)").cast("bigint"),
+        F.max("occurrences"),
+        F.avg("occurrences"),
+        F.stddev_pop("occurrences"),
     ]
-    named = [figure.alias(name) for figure, name in zip(figures, HISTOGRAM_FIGURES, strict=True)]
-    return tallies.groupBy(*by).agg(*named)
+    return counts.groupBy(*by).agg(*figures).toDF(*by, *HISTOGRAM_FIGURES)
 
 
 def percentiles(df: DataFrame, by: Sequence[str], value: str, percents: Iterable[int]) -> DataFrame:

@@ -11,9 +11,9 @@ from batchyard.sources.text import read_lines
 from batchyard.sources.workspace import materialize
 
 
-def part_number(file_path: Column | str) -> Column:
+def _part_number() -> Column:
     """The number in an output file's name, such as 7 for ``part-r-00007``; null without one."""
-    return F.regexp_extract(file_path, r"/part-(?:[mr]-)?(\d+)[^/]*\z", 1).try_cast("int")
+    return F.regexp_extract("file_path", r"/part-(?:[mr]-)?(\d+)[^/]*\z", 1).try_cast("int")
 
 
 def number_in_file_order(records: DataFrame, name: str, per_file: bool = False) -> DataFrame:
@@ -21,23 +21,24 @@ def number_in_file_order(records: DataFrame, name: str, per_file: bool = False)
 
     ``records`` carries the ``file_path``, ``split_start`` and ``read_no`` of a reader. Only the
     sizes of the splits are summed up, so the records themselves are neither sorted nor shuffled.
+    Each record also gets the ``part_no`` in its file's name, which goes before the name in order.
     """
     records = materialize(records, "records")
     split = ["file_path", "split_start"]
     splits = materialize(
         records.groupBy(*split)
         .agg(F.min("read_no").alias("_first"), F.count("*").alias("_size"))
-        .withColumn("_part", part_number("file_path")),
+        .withColumn("part_no", _part_number()),
         "splits",
     )
     split_count = splits.count()
     offsets = with_running(
         splits,
-        order=["split_start"] if per_file else ["_part", *split],
+        order=["split_start"] if per_file else ["part_no", *split],
         by=["file_path"] if per_file else [],
         rows=split_count,
         _before=total("_size", Frame.BEFORE),
-    ).select(*split, (F.col("_before") - F.col("_first") + 1).alias("_offset"))
+    ).select(*split, "part_no", (F.col("_before") - F.col("_first") + 1).alias("_offset"))
     return (
         records.join(broadcast_if_small(offsets, split_count), split)
         .withColumn(name, F.col("read_no") + F.col("_offset"))
@@ -46,6 +47,6 @@ def number_in_file_order(records: DataFrame, name: str, per_file: bool = False)
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``line_id``, ``file_name`` and ``line`` of text files, for jobs that need the lines' order."""
+    """``line_id``, ``file_name`` and ``line`` of text files, for jobs that need their order."""
     lines = number_in_file_order(read_lines(spark, path), "line_id")
     return lines.select("line_id", F.col("file_path").alias("file_name"), "line")

@@ -17,7 +17,7 @@ from batchyard.functions.numbers import quotient
 from batchyard.operators import skew
 from batchyard.operators.rows import union_all
 from batchyard.session import shuffle_width
-from batchyard.sources.tables import local_table
+from batchyard.sources.tables import collect_largest, local_table
 
 JoinOperator = Callable[..., DataFrame]
 
@@ -100,7 +100,7 @@ def _combinations(sources: Sequence[DataFrame], keep_partial: bool) -> DataFrame
 
 def _join(sources: Sequence[DataFrame], keys: list[str], keep_partial: bool) -> DataFrame:
     sides = [
-        source.select(*keys, F.lit(True).alias(f"has_{at}"), F.col("rec_value").alias(f"value_{at}"))
+        source.select(*keys, F.lit(True), "rec_value").toDF(*keys, f"has_{at}", f"value_{at}")
         for at, source in enumerate(sources)
     ]
     if keep_partial:
@@ -115,20 +115,17 @@ def _join(sources: Sequence[DataFrame], keys: list[str], keep_partial: bool) ->
 
 
 def _hot_keys(sources: Sequence[DataFrame]) -> list[tuple[int, list[int]]]:
-    """The hashes of the keys that give the most rows, each with the side lengths of its grid."""
+    """The hashes of the keys that give the most rows, each with the side lengths of its grid.
+
+    There are a few of them per task, so any other key gives less than one task's share.
+    """
     hashed = [source.select(F.xxhash64("rec_key").alias("rec_key")) for source in sources]
     rows_out = F.aggregate("counts", F.lit(1.0), lambda rows, n: rows * F.greatest(n, F.lit(1)))
-    heaviest = (
-        key_counts(*hashed)
-        .withColumn("rows_out", rows_out)
-        .where(F.col("rows_out") > skew.ROWS_PER_PIECE)
-        .orderBy(F.desc("rows_out"))
-        .take(skew.MAX_HOT_KEYS)
-    )
-    most_cells = 4 * shuffle_width(sources[0].sparkSession)
+    heavy = key_counts(*hashed).withColumn("rows", rows_out).where(rows_out > skew.ROWS_PER_PIECE)
+    most_cells = skew.PIECES_PER_TASK * shuffle_width(sources[0].sparkSession)
     return [
         (key_hash, _grid_sides(counts, min(most_cells, rows / skew.ROWS_PER_PIECE)))
-        for key_hash, counts, rows in heaviest
+        for key_hash, counts, rows in collect_largest(heavy, "rows", most_cells)
     ]
 
 

@@ -55,4 +55,6 @@ def random_sample(
     ``identity`` names the columns that tell rows apart.
     """
     lot = Draws(seed, *identity).uniform("sample")
-    return df.where(lot < frequency).orderBy(lot, *identity).limit(max_rows)
+    # Of a huge table, only the lowest lots can win. The margin is ten standard deviations.
+    contenders = (max_rows + 10 * max_rows**0.5 + 100) / max(1, df.count())
+    return df.where(lot < min(frequency, contenders)).orderBy(lot, *identity).limit(max_rows)

@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from batchyard.session import shuffle_width
-from batchyard.sources.tables import local_table
+from batchyard.sources.tables import collect_largest, local_table
 
-# A key with more rows than this is split into pieces of about this size.
+# No key is split into pieces smaller than this.
 ROWS_PER_PIECE = 20_000
-# Only the largest keys are split. Any other key then has less than this fraction's share of rows.
-MAX_HOT_KEYS = 10_000
+PIECES_PER_TASK = 4
 SAMPLE_FRACTION = 0.01
 MAX_BROADCAST_ROWS = 1_000_000
 
@@ -40,20 +40,18 @@ def join_null_safe(
 def hot_keys(df: DataFrame, on: Sequence[str]) -> DataFrame | None:
     """The keys that a sample shows to be too large for one task; None if there are none.
 
-    The result is small and marked for broadcasting. It has each key's ``xxhash64`` as
-    ``_key_hash``, and the number of ``_pieces`` to split it into.
+    A key is hot if it holds more than one piece's share of all rows, so there cannot be more hot
+    keys than pieces. The result, marked for broadcasting, has each key's ``xxhash64`` as
+    ``_key_hash`` and the number of ``_pieces`` to split it into.
     """
-    estimates = (
-        df.sample(SAMPLE_FRACTION, seed=0)
-        .groupBy(F.xxhash64(*on))
-        .agg(F.ceil(F.count("*") / (SAMPLE_FRACTION * ROWS_PER_PIECE)).alias("pieces"))
-    )
-    hot = estimates.where("pieces > 1").orderBy(F.desc("pieces")).take(MAX_HOT_KEYS)
+    all_pieces = PIECES_PER_TASK * shuffle_width(df.sparkSession)
+    sampled = df.sample(SAMPLE_FRACTION, seed=0).select(F.xxhash64(*on).alias("key_hash"))
+    counts = dict(collect_largest(sampled.rollup("key_hash").count(), "count", all_pieces + 1))
+    per_piece = max(counts.pop(None, 0) / all_pieces, ROWS_PER_PIECE * SAMPLE_FRACTION)
+    hot = [(key, math.ceil(rows / per_piece)) for key, rows in counts.items() if rows > per_piece]
     if not hot:
         return None
-    most_pieces = 4 * shuffle_width(df.sparkSession)
-    splits = [(key_hash, min(pieces, most_pieces)) for key_hash, pieces in hot]
-    return F.broadcast(local_table(df.sparkSession, splits, "_key_hash bigint, _pieces int"))
+    return F.broadcast(local_table(df.sparkSession, hot, "_key_hash bigint, _pieces int"))
 
 
 def skew_join(

@@ -20,7 +20,7 @@ class SortedStore:
 
     @classmethod
     def write(cls, pairs: DataFrame, path: str, first_by: str) -> SortedStore:
-        """Store pairs in a new folder. A repeated key keeps the row with the lowest ``first_by``."""
+        """Store pairs in a new folder. Of a repeated key, the lowest ``first_by`` stays."""
         unique = earliest(pairs.select("rec_key", "rec_value", first_by), ["rec_key"], first_by)
         ordered = unique.drop(first_by).orderBy("rec_key")
         ordered.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path)

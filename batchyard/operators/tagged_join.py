@@ -48,7 +48,8 @@ def tagged_join(
         sides = sides.withColumn(pick, F.explode_outer(F.get("sides", at)["values"]))
     tags = F.col("sides.tag")
     joined = combine(tags, F.array_compact(F.array(*picks)))
-    return sides.select("rec_key", tags.alias("tags"), joined.alias("joined")).dropna(subset="joined")
+    combined = sides.select("rec_key", tags.alias("tags"), joined.alias("joined"))
+    return combined.dropna(subset="joined")
 
 
 def join_counters(lines: DataFrame, cap: int = DEFAULT_CAP) -> DataFrame:

@@ -21,7 +21,8 @@ def run_command_job(
     key_fields: int = 1,
 ) -> DataFrame:
     """Run commands as mapper, combiner and reducer over text files, and write what they print."""
-    printed = command_job(read_lines(spark, input), mapper, reducer, combiner, separator, key_fields)
+    lines = read_lines(spark, input)
+    printed = command_job(lines, mapper, reducer, combiner, separator, key_fields)
     write_lines(printed, "line", output)
     return read_lines(spark, output).select("line")
 

@@ -1,4 +1,4 @@
-"""User code run over the tables ``feed_lines``, ``purchases`` and ``sort_records`` in ``sf_dir``."""
+"""User code run over ``feed_lines``, ``purchases`` and ``sort_records`` in ``sf_dir``."""
 
 from __future__ import annotations
 
@@ -18,7 +18,7 @@ from batchyard.sources.workspace import scratch_path
 
 
 def sample_command(name: str) -> str:
-    """A command that carries one of the sample awk programs inline, so no file has to be shipped."""
+    """A command with one of the sample awk programs inline, so that no file has to be shipped."""
     program = resources.files(__package__).joinpath("sample_commands", f"{name}.awk").read_text()
     return shlex.join(["awk", program])
 

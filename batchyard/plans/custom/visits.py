@@ -13,7 +13,9 @@ from batchyard.operators.user_code import Mapper, ResumableReducer, map_reduce
 from batchyard.plans.retail.cleaning import CUSTOMER
 
 _CUSTOMER = "store_code string, first_name string, last_name string"
-_VISIT = "visit_no bigint, second bigint, item_count bigint, first_product string, gap_seconds bigint"
+_VISIT = (
+    "visit_no bigint, second bigint, item_count bigint, first_product string, gap_seconds bigint"
+)
 
 
 class DropIncomplete(Mapper):

@@ -93,7 +93,9 @@ def run_tagged_join(
     return store_tagged_join(read_tagged_lines(spark, inputs), output, cap, combine)
 
 
-def run_join_counters(spark: SparkSession, inputs: Sequence[str], cap: int = DEFAULT_CAP) -> DataFrame:
+def run_join_counters(
+    spark: SparkSession, inputs: Sequence[str], cap: int = DEFAULT_CAP
+) -> DataFrame:
     """Report what a tagged join of the text folders would do, without writing its output."""
     return join_counters(read_tagged_lines(spark, inputs), cap)
 

@@ -22,7 +22,7 @@ class GuardedKeySet:
 
     @classmethod
     def write(cls, df: DataFrame, path: str, rate: float = DEFAULT_RATE) -> GuardedKeySet:
-        """Store the distinct ``rec_key`` values, with a filter sized for that false-positive rate."""
+        """Store the distinct ``rec_key`` values and a filter with that false-positive rate."""
         require_new(df.sparkSession, path)
         keys = store_table(df.select("rec_key").distinct(), f"{path}/keys")
         shape = BloomShape.for_rate(keys.count(), rate)
@@ -42,7 +42,7 @@ class GuardedKeySet:
 
 
 def store_set_filters(keys: DataFrame, output: str, rate: float = DEFAULT_RATE) -> DataFrame:
-    """Store filters ``a`` and ``b`` of two sets, and test every key against them and their OR and AND.
+    """Store filters ``a`` and ``b``, and test every key against them, their OR and their AND.
 
     ``keys`` has one row per ``rec_key`` with its memberships ``in_a`` and ``in_b``. Both filters
     are sized for all the keys, so that their union still meets the rate.

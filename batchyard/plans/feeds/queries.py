@@ -131,7 +131,8 @@ def selected_fields(spark: SparkSession, sf_dir: str) -> DataFrame:
 def sorted_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each line's place by tag, then amount descending, then zone."""
     lines = load_table(spark, sf_dir, "feed_lines")
-    keys = shaping.store_sorted_lines(lines, scratch_path(spark, "sorted"), "-k2,2 -k3,3nr -k1.2,1.3")
+    spec = "-k2,2 -k3,3nr -k1.2,1.3"
+    keys = shaping.store_sorted_lines(lines, scratch_path(spark, "sorted"), spec)
     return with_position(keys, "sort_pos", keys.columns).select("line_id", "sort_pos")
 
 

@@ -20,7 +20,9 @@ def run_field_select(
     write_fields(rows, select_fields(F.col("fields"), spec, separator), output)
 
 
-def store_sorted_lines(lines: DataFrame, output: str, spec: str, separator: str = "\t") -> DataFrame:
+def store_sorted_lines(
+    lines: DataFrame, output: str, spec: str, separator: str = "\t"
+) -> DataFrame:
     """Write lines unchanged in the order of a key specification, ties by ``line_id``.
 
     Returns the columns that they were sorted by, in that order.
@@ -41,7 +43,7 @@ def run_key_field_sort(
 def store_partitioned_lines(
     lines: DataFrame, output: str, spec: str, parts: int, separator: str = "\t"
 ) -> DataFrame:
-    """Write lines into a folder per part, chosen by fields of their key; add that ``field_part``."""
+    """Write lines into a folder per part, chosen by fields of their key; add ``field_part``."""
     key = substring_before(F.col("line"), "\t")
     placed = lines.withColumn("field_part", part_by_fields(key, spec, parts, separator))
     write_routed(placed.select("line", F.col("field_part").alias("route")), output, "text")
@@ -51,5 +53,5 @@ def store_partitioned_lines(
 def run_key_field_partition(
     spark: SparkSession, input: str, output: str, spec: str, parts: int, separator: str = "."
 ) -> None:
-    """Divide a folder of 'key TAB value' lines so that keys with equal chosen fields land together."""
+    """Divide 'key TAB value' lines so that keys with equal chosen fields land together."""
     store_partitioned_lines(read_lines(spark, input), output, spec, parts, separator)

@@ -29,6 +29,8 @@ def line_chunks(lines: DataFrame, lines_per_chunk: int) -> DataFrame:
     )
 
 
-def run_line_chunks(spark: SparkSession, input: str, output: str, lines_per_chunk: int) -> DataFrame:
+def run_line_chunks(
+    spark: SparkSession, input: str, output: str, lines_per_chunk: int
+) -> DataFrame:
     """List the work units of exactly that many lines in a folder of text files."""
     return store_table(line_chunks(read_numbered_lines(spark, input), lines_per_chunk), output)

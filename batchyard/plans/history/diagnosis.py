@@ -32,7 +32,10 @@ def failures_by_host(events: DataFrame) -> DataFrame:
         history.attempts(events)
         .where("outcome IN ('FAILED', 'KILLED')")
         .groupBy("job_id", "outcome", history.node_name("host_path").alias("node_name"))
-        .agg(F.count("*").alias("attempts"), F.sort_array(F.collect_set("task_id")).alias("task_ids"))
+        .agg(
+            F.count("*").alias("attempts"),
+            F.sort_array(F.collect_set("task_id")).alias("task_ids"),
+        )
     )
     per_job = materialize(per_job, "failures")
     node = ["outcome", "node_name"]
@@ -137,7 +140,8 @@ def job_scores(events: DataFrame) -> DataFrame:
         "map_spill": F.try_divide(spilled, map_output) / FULL_SPILL,
     }
     facts = _launched_jobs(events).join(launches, "job_id", "left").join(volumes, "job_id", "left")
-    return facts.fillna(0).select("job_id", *(_clamped(s).alias(name) for name, s in scores.items()))
+    impacts = [_clamped(score).alias(name) for name, score in scores.items()]
+    return facts.fillna(0).select("job_id", *impacts)
 
 
 @dataclass(frozen=True)

@@ -60,7 +60,7 @@ def task_finishes(events: DataFrame) -> DataFrame:
 
 
 def attempts(events: DataFrame) -> DataFrame:
-    """Each attempt with its ``start_time`` and what its finish says; null where an event is lost."""
+    """Each attempt with its ``start_time`` and what its finish says; null for a lost event."""
     finish = ["event_time", "task_id", "task_type", "outcome", "host_path", "shuffle_end"]
     folded = _fold(
         events,

@@ -82,11 +82,14 @@ def record_attributes(records: DataFrame) -> DataFrame:
         .select("*", F.posexplode_outer("pairs").alias("at", "pair"))
         .withColumn("attr_key", F.get("keys", "at"))
         .where(F.array_position("keys", key) == F.col("at") + 1)
-        .select("first_line_id", key, "file_name", "record_type", unescape(quoted).alias("attr_value"))
+        .withColumn("attr_value", unescape(quoted))
+        .select("first_line_id", "attr_key", "file_name", "record_type", "attr_value")
     )
 
 
-def _attributes_named(lines: DataFrame, record_types: Sequence[str], keys: Sequence[str]) -> DataFrame:
+def _attributes_named(
+    lines: DataFrame, record_types: Sequence[str], keys: Sequence[str]
+) -> DataFrame:
     records, _ = assemble_records(lines)
     mentions_key = F.col("record").rlike("|".join(f'{key}="' for key in keys))
     wanted = records.where(F.col("record_type").isin(*record_types) & mentions_key)
@@ -167,7 +170,8 @@ def store_topology(lines: DataFrame, output: str) -> DataFrame:
     hosts = (
         _attributes_named(lines, ["Task", *ATTEMPT_RECORDS], ["SPLITS", "HOSTNAME"])
         .where(of_task == (F.col("attr_key") == "SPLITS"))
-        .select(F.explode(F.when(of_task, comma_list(value)).otherwise(F.array(value))).alias("path"))
+        .withColumn("paths", F.when(of_task, comma_list(value)).otherwise(F.array(value)))
+        .select(F.explode("paths").alias("path"))
         .distinct()
         .select(rack_and_node(F.col("path")).alias("host"))
     )

@@ -16,7 +16,7 @@ WITH numbered AS (
 )
 SELECT first_line_id, split_part(pair, '=', 1) AS attr_key, file_name,
        split_part(record, ' ', 1) AS record_type,
-       regexp_replace(regexp_extract(arg_max(pair, place), '(?s)="(.*)"', 1), '(?s)\\(.)', '\1', 'g')
+       arg_max(pair, place).regexp_extract('(?s)="(.*)"', 1).regexp_replace('(?s)\\(.)', '\1', 'g')
            AS attr_value
 FROM pairs GROUP BY 1, 2, 3, 4
 """
@@ -51,7 +51,8 @@ WITH last_values AS (
                  AS found FROM counter_groups)
 ), amounts AS (
     SELECT file_name, attr_key, place,
-        regexp_replace(regexp_extract(grp, '(?s){_GROUP}', 1), '(?s)\\(.)', '\1', 'g') AS group_name,
+        regexp_replace(regexp_extract(grp, '(?s){_GROUP}', 1), '(?s)\\(.)', '\1', 'g')
+            AS group_name,
         regexp_replace(regexp_extract(counter, '(?s){_COUNTER}', 1), '(?s)\\(.)', '\1', 'g')
             AS counter_name,
         regexp_extract(counter, '(?s){_COUNTER}', 2)::BIGINT AS amount
@@ -104,7 +105,7 @@ WITH spans AS (
            unnest([{_millis("s.event_time", "i.event_time")},
                    {_millis("i.event_time", "f.event_time")}]) AS ms,
            if(f.outcome = 'SUCCESS', 'SUCCESS', 'FAILURE') AS result,
-           if(regexp_full_match(s.job_info.job_name, 'streamjob\d+\.jar'), 'STREAMING', 'JAVA') AS kind
+           if(s.job_info.job_name SIMILAR TO 'streamjob\d+\.jar', 'STREAMING', 'JAVA') AS kind
     FROM {_last("JOB_SUBMITTED")} s JOIN {_last("JOB_INITED")} i USING (job_id)
     JOIN {_last("JOB_FINISHED")} f USING (job_id)
 ), sorted AS (
@@ -164,7 +165,8 @@ FROM spans WHERE ms >= 0 GROUP BY job_id, phase
 RUNNING_JOB_AGES = f"""
 WITH checks AS (
     SELECT unnest(generate_series(TIMESTAMPTZ '2025-03-01 00:00:00+00',
-                                  TIMESTAMPTZ '2025-03-15 00:00:00+00', INTERVAL 1 HOUR)) AS checked_at
+                                  TIMESTAMPTZ '2025-03-15 00:00:00+00',
+                                  INTERVAL 1 HOUR)) AS checked_at
 )
 SELECT checked_at, s.job_info.queue_name,
        len([cut FOR cut IN [60, 300, 1440]
@@ -216,10 +218,12 @@ REDUCER_SKEW = f"""
 WITH loads AS (
     SELECT job_id, list(n ORDER BY n DESC) AS sizes, sum(n)::BIGINT AS records
     FROM (SELECT job_id, greatest(0, {_counter("REDUCE_INPUT_RECORDS")}) AS n
-          FROM {_last("TASK_FINISHED", "task_id")} WHERE task_type = 'REDUCE' AND outcome = 'SUCCESS')
+          FROM {_last("TASK_FINISHED", "task_id")}
+          WHERE task_type = 'REDUCE' AND outcome = 'SUCCESS')
     GROUP BY 1
 ), busy AS (
-    SELECT *, [k FOR k IN range(1, len(sizes) + 1) IF list_sum(sizes[:k]) >= 9 * records // 10][1] AS n
+    SELECT *, [k FOR k IN range(1, len(sizes) + 1)
+               IF list_sum(sizes[:k]) >= 9 * records // 10][1] AS n
     FROM loads
 )
 SELECT job_id, coalesce(job_info.total_reduces, 0) AS total_reduces,
@@ -264,6 +268,7 @@ WITH timed AS (
     GROUP BY ALL
 )
 SELECT event_no, needed_buffer, needed_buffer <= 25 AS kept,
-       if(kept, row_number() OVER (PARTITION BY kept ORDER BY event_time, event_no), NULL) AS out_pos
+       if(kept, row_number() OVER (PARTITION BY kept ORDER BY event_time, event_no), NULL)
+           AS out_pos
 FROM needs
 """

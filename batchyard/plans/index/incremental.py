@@ -9,6 +9,7 @@ from batchyard.operators.rows import union_all
 from batchyard.operators.skew import skew_join
 from batchyard.plans.index.build import DEFAULT_SHARDS, shard_of, terms_of, write_shards
 from batchyard.plans.index.changes import batches_of, parse_changes
+from batchyard.session import shuffle_width
 from batchyard.sources.generations import Generations
 from batchyard.sources.tables import local_table
 
@@ -44,13 +45,15 @@ class ShardedIndex:
     def optimize(self) -> None:
         """Commit a generation with a single segment that holds only the live copies."""
         live = self._rows().join(self.copies(), "op_no", "left_semi")
-        self._commit(live, [], self._state()["batch_no"])
+        by_term = live.repartitionByRange("shard_no", "term", "op_no")
+        self._commit(by_term, [], self._state()["batch_no"])
 
     def copies(self) -> DataFrame:
         """The live copies, each named by the ``op_no`` that added it, with its count of terms."""
         changes = self._rows().where("term IS NULL")
         removals = changes.where("replaces").groupBy("doc_id").agg(F.max("batch_no").alias("since"))
-        added = changes.where("NOT deleted").select("op_no", "doc_id", "batch_no", "shard_no", "terms")
+        columns = ["op_no", "doc_id", "batch_no", "shard_no", "terms"]
+        added = changes.where("NOT deleted").select(*columns)
         judged = skew_join(added, removals, ["doc_id"], "left")
         return judged.where("since IS NULL OR batch_no >= since").drop("since")
 
@@ -60,10 +63,12 @@ class ShardedIndex:
         return rows.select("term", "op_no", "doc_id", "shard_no", "term_freq")
 
     def _segment(self, batch: DataFrame) -> DataFrame:
-        words = F.coalesce(terms_of("content"), F.array())
+        """The texts are shuffled once; their terms are then counted where they lie."""
         return (
             parse_changes(batch)[0]
-            .withColumns({"shard_no": shard_of(F.col("doc_id"), self._shards), "words": words})
+            .withColumn("shard_no", shard_of(F.col("doc_id"), self._shards))
+            .repartitionByRange(shuffle_width(self._spark), "shard_no", "op_no")
+            .withColumn("words", F.coalesce(terms_of("content"), F.array()))
             .withColumn("terms", F.size(F.array_distinct("words")).cast("bigint"))
             .select(*_CHANGE, F.explode(F.array_append("words", F.lit(None).cast("string"))))
             .groupBy(F.col("col").alias("term"), *_CHANGE)
@@ -71,7 +76,7 @@ class ShardedIndex:
         )
 
     def _commit(self, segment: DataFrame, earlier: list[str], batch_no: int | None) -> None:
-        ordered = segment.hint("rebalance", "shard_no").sortWithinPartitions("shard_no", "term")
+        ordered = segment.sortWithinPartitions("shard_no", "term")
         with self._generations.publish() as generation:
             write_shards(ordered, generation.path, self._shards)
             segments = [*earlier, generation.name]
@@ -79,7 +84,8 @@ class ShardedIndex:
 
     def _state(self) -> dict:
         latest = self._generations.latest()
-        return latest.notes if latest else {"shards": self._shards, "batch_no": None, "segments": []}
+        empty = {"shards": self._shards, "batch_no": None, "segments": []}
+        return latest.notes if latest else empty
 
     def _rows(self) -> DataFrame:
         paths = [f"{self._generations.path}/{name}" for name in self._state()["segments"]]
@@ -90,7 +96,7 @@ class ShardedIndex:
 def run_index_update(
     spark: SparkSession, input: str, index: str, shards: int = DEFAULT_SHARDS
 ) -> DataFrame:
-    """Apply the batches of a Parquet change log that the index lacks, and return its live copies."""
+    """Apply the batches of a Parquet change log that the index lacks; return its live copies."""
     target = ShardedIndex(spark, index, shards)
     for batch_no, batch in batches_of(spark.read.parquet(input)):
         target.update(batch_no, batch)

@@ -1 +1 @@
-"""The cluster nodes' logs: parsed into events, masked for sharing, archived, searched and routed."""
+"""The nodes' logs: parsed into events, masked for sharing, archived, searched and routed."""

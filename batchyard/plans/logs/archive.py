@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from batchyard.functions.text import piece
 from batchyard.operators.rows import union_all
-from batchyard.sources.routes import trailing_legs, write_routed
+from batchyard.sources.routes import read_routed, trailing_legs, write_routed
 from batchyard.sources.storage import require_new
 from batchyard.sources.text import write_fields
 from batchyard.sources.trees import read_tree_lines
@@ -60,24 +60,19 @@ def route_logs(logs: DataFrame, output: str) -> DataFrame:
     spark = logs.sparkSession
     require_new(spark, output)
     source, level = trailing_legs("rel_path", 2), piece(F.col("line"), " ", 2)
-    outputs = {
-        "copy": ("text", logs.select(F.col("line").alias("value"), source.alias("route"))),
-        "alerts": (
-            "parquet",
-            logs.where(level.isin(ALERT_LEVELS)).select(
-                piece(source, "/", 0).alias("host_name"), "line", level.alias("route")
-            ),
-        ),
-    }
-    written = []
-    for name, (format, rows) in outputs.items():
-        write_routed(rows, f"{output}/{name}", format)
-        stored = spark.read.load(f"{output}/{name}", format, rows.schema)
-        written.append(stored.withColumnRenamed("value", "line").withColumn("output_name", F.lit(name)))
-    return (
-        union_all(written)
-        .groupBy("output_name", "route")
-        .agg(F.count("*").alias("line_count"), F.sum(F.octet_length("line")).alias("line_bytes"))
+    copies = logs.select("line", source.alias("route"))
+    alerts = logs.select(piece(source, "/", 0).alias("host_name"), "line", level.alias("route"))
+    write_routed(copies, f"{output}/copy", "text")
+    write_routed(alerts.where(F.col("route").isin(ALERT_LEVELS)), f"{output}/alerts", "parquet")
+
+    written = union_all(
+        read_routed(spark, f"{output}/{name}", "line string", format).withColumn(
+            "output_name", F.lit(name)
+        )
+        for name, format in [("copy", "text"), ("alerts", "parquet")]
+    )
+    return written.groupBy("output_name", "route").agg(
+        F.count("*").alias("line_count"), F.sum(F.octet_length("line")).alias("line_bytes")
     )
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from batchyard.functions.columns import computed_once
 from batchyard.functions.times import MONTHS, month_number, utc_instant, utc_wall_time, wall_time
 from batchyard.sources.storage import require_input, require_new
+from batchyard.sources.text import source_file
 from batchyard.sources.workspace import store_report
 
 # The two line formats. Their groups are date, time, level, source and message, and month, day,
@@ -29,7 +30,7 @@ def read_log_files(spark: SparkSession, input: str, kind: str) -> DataFrame:
     require_input(spark, input)
     return spark.read.text(input, recursiveFileLookup=True).select(
         F.monotonically_increasing_id().alias("line_id"),
-        F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2)).alias("host_name"),
+        F.split_part(source_file(), F.lit("/"), F.lit(-2)).alias("host_name"),
         F.lit(kind).alias("log_kind"),
         F.col("_metadata.file_modification_time").alias("collected_at"),
         F.col("value").alias("line"),

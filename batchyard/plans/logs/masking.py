@@ -11,9 +11,10 @@ import hashlib
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from batchyard.functions.text import split_on, substring_after
 from batchyard.functions.times import utc_wall_time
 from batchyard.plans.logs.events import parse_logs, read_log_files
-from batchyard.sources.text import write_lines
+from batchyard.sources.text import read_lines, write_lines
 
 HOST_PREFIX, ADDRESS_PREFIX, PATH_PREFIX = "_hn_", "_ip_", "_fn_"
 
@@ -74,19 +75,32 @@ def anonymize(
 
 
 def store_anonymized(logs: DataFrame, output: str, host_suffix: str, **switches: bool) -> DataFrame:
-    """Write the parsable lines, anonymized, as compressed 'field:value|' records."""
+    """Write the parsable lines, anonymized, as compressed 'field:value|' records.
+
+    Returns ``line_id``, ``host_token`` and ``message`` as they were written.
+    """
     events = anonymize(parse_logs(logs).where("matched"), host_suffix, **switches)
+    # The message comes last, because it is the one field that may hold the separator.
     fields = {
-        "timestamp": utc_wall_time(F.col("logged_at")).cast("string"),
-        "hostname": F.col("host_token"),
-        "type": F.col("log_kind"),
-        "level": F.col("log_level"),
-        "source": F.col("log_source"),
-        "message": F.col("message"),
+        "timestamp": utc_wall_time(F.col("logged_at")),
+        "hostname": "host_token",
+        "type": "log_kind",
+        "id": "line_id",
+        "level": "log_level",
+        "source": "log_source",
+        "message": "message",
     }
-    entries = [F.concat_ws("", F.lit(f"{name}:"), text, F.lit("|")) for name, text in fields.items()]
+    entries = [F.concat_ws("", F.lit(f"{name}:"), fields[name], F.lit("|")) for name in fields]
     write_lines(events, F.concat(*entries), output, compression="gzip")
-    return events
+
+    record = F.left("line", F.length("line") - 1)
+    stored = read_lines(logs.sparkSession, output).select(split_on(record, "|", len(fields)))
+    value = {name: substring_after(F.get("entries", at), ":") for at, name in enumerate(fields)}
+    return stored.toDF("entries").select(
+        value["id"].cast("bigint").alias("line_id"),
+        value["hostname"].alias("host_token"),
+        value["message"].alias("message"),
+    )
 
 
 def run_anonymizer(
@@ -101,7 +115,8 @@ def run_anonymizer(
 ) -> DataFrame:
     """Anonymize a tree of 'daemon' or 'system' log files for sharing."""
     logs = read_log_files(spark, input, kind)
-    return store_anonymized(logs, output, host_suffix, hosts=hosts, addresses=addresses, paths=paths)
+    switches = {"hosts": hosts, "addresses": addresses, "paths": paths}
+    return store_anonymized(logs, output, host_suffix, **switches)
 
 
 def pseudonymize(logs: DataFrame, domain: str) -> DataFrame:

@@ -21,7 +21,8 @@ PAGE_SCHEMA = (
 
 def customer_pages(sales: DataFrame, recommendations: DataFrame) -> DataFrame:
     """Every customer's counts and recommended product names, best first."""
-    weights = materialize(customer_purchases(sales).groupBy(*CUSTOMER, "product").count(), "weights")
+    bought = customer_purchases(sales).groupBy(*CUSTOMER, "product")
+    weights = materialize(bought.count(), "weights")
     customers = weights.groupBy(*CUSTOMER).agg(
         F.sum("count").alias("purchase_count"), F.count("*").alias("product_count")
     )
@@ -49,7 +50,8 @@ def customer_pages(sales: DataFrame, recommendations: DataFrame) -> DataFrame:
 def read_pages(spark: SparkSession, path: str) -> DataFrame:
     """Stored pages, as columns and as their ``page_json``."""
     lines = read_lines(spark, current_path(spark, path)).select(F.col("line").alias("page_json"))
-    return lines.withColumn("page", F.from_json("page_json", PAGE_SCHEMA)).select("page.*", "page_json")
+    parsed = lines.withColumn("page", F.from_json("page_json", PAGE_SCHEMA))
+    return parsed.select("page.*", "page_json")
 
 
 def run_customer_pages(

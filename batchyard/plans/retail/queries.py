@@ -21,7 +21,7 @@ from batchyard.plans.retail import (
 )
 from batchyard.sources.tables import load_table, table_path
 from batchyard.sources.text import export_lines
-from batchyard.sources.workspace import materialize, scratch_path, store_table
+from batchyard.sources.workspace import materialize, scratch_path, scratch_scope, store_table
 
 SAMPLE_SCRIPTS = [
     str(Path(__file__).with_name("sample_scripts") / name)
@@ -55,8 +55,10 @@ def sales_statistics(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def state_product_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How often each product sold in each state."""
-    ledger = cleaning.export_ledger(load_table(spark, sf_dir, "purchases"))
-    return statistics.run_summary(spark, ledger, scratch_path(spark, "summary"))
+    output = scratch_path(spark, "summary")
+    with scratch_scope(spark):
+        ledger = cleaning.export_ledger(load_table(spark, sf_dir, "purchases"))
+        return statistics.run_summary(spark, ledger, output)
 
 
 def script_results(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -95,16 +97,18 @@ def user_recommendations(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def customer_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each customer's published page."""
-    purchases = load_table(spark, sf_dir, "purchases")
-    ledger, recommended = cleaning.export_ledger(purchases), _store_recommendations(purchases)
-    published = pages.run_customer_pages(spark, ledger, recommended, scratch_path(spark, "pages"))
-    return published.drop("scores")
+    purchases, output = load_table(spark, sf_dir, "purchases"), scratch_path(spark, "pages")
+    with scratch_scope(spark):
+        ledger, recommended = cleaning.export_ledger(purchases), _store_recommendations(purchases)
+        return pages.run_customer_pages(spark, ledger, recommended, output).drop("scores")
 
 
 def pages_from_raw_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The pages that the whole flow makes of the raw lines."""
-    raw = export_lines(load_table(spark, sf_dir, "till_lines"))
-    published = flow.run_retail_flow(spark, raw, scratch_path(spark, "retail"))
+    base = scratch_path(spark, "retail")
+    with scratch_scope(spark):
+        raw = export_lines(load_table(spark, sf_dir, "till_lines"))
+        published = flow.run_retail_flow(spark, raw, base)
     return published.select(*cleaning.CUSTOMER, "user_id", "purchase_count", "recommended")
 
 

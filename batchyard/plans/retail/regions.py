@@ -18,6 +18,9 @@ SITE_FIELDS = ["code", "city", "country", "lat", "lon"]
 COORDINATE_PATTERN = r"-?[0-9]{1,3}(\.[0-9]+)?"
 # The sales are condensed to one point per state, and those are clustered in the session.
 MAX_STATES = 500
+REGION_SCHEMA = (
+    "state_code string, transactions bigint, region_no int, centre_lat double, centre_lon double"
+)
 
 
 def store_sites(stores: DataFrame) -> DataFrame:
@@ -60,8 +63,7 @@ def geo_regions(
         weights = np.array([state.transactions for state in states])
         labels, centres = weighted_kmeans(points, weights, regions, max_iterations)
         rows = [(*state[:2], label, *centres[label]) for state, label in zip(states, labels)]
-    schema = "state_code string, transactions bigint, region_no int, centre_lat double, centre_lon double"
-    return local_table(sales.sparkSession, rows, schema)
+    return local_table(sales.sparkSession, rows, REGION_SCHEMA)
 
 
 def taste_clusters(

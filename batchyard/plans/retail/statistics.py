@@ -30,7 +30,8 @@ def _labelled(name: str, **labels: Column) -> Column:
 def count_by_dimension(sales: DataFrame) -> DataFrame:
     """Transactions per state and, separately, per product, from one pass."""
     labels = _labelled("dimension", state=state_of("store_code"), product=F.col("product"))
-    return sales.select(labels).groupBy("dimension", "label").agg(F.count("*").alias("transactions"))
+    by_label = sales.select(labels).groupBy("dimension", "label")
+    return by_label.agg(F.count("*").alias("transactions"))
 
 
 def run_statistics(spark: SparkSession, input: str) -> DataFrame:
@@ -57,7 +58,8 @@ def numeric_ids(sales: DataFrame) -> DataFrame:
     state = substring_after(F.col("store_code"), "_")
     customer = F.concat(state, F.lit("_"), "first_name", F.lit(" "), "last_name")
     labels = sales.select(_labelled("kind", product=F.col("product"), customer=customer))
-    ids = labels.dropna().distinct().withColumn("numeric_id", text_hash(F.col("label")).cast("long"))
+    numeric_id = text_hash(F.col("label")).cast("bigint")
+    ids = labels.dropna().distinct().withColumn("numeric_id", numeric_id)
     sharing = ids.groupBy("kind", "numeric_id").agg(F.count("*").alias("sharing"))
     return (
         ids.join(sharing.where("sharing > 1"), ["kind", "numeric_id"], "left")

@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from batchyard.errors import verify
 from batchyard.functions.columns import array_literal
 from batchyard.functions.numbers import quotient
-from batchyard.operators.audits import audit_order, compare_fingerprints
-from batchyard.operators.file_order import number_in_file_order, part_number
+from batchyard.operators.audits import audit_order, compare_fingerprints, drop_plainly_ordered
+from batchyard.operators.file_order import number_in_file_order
 from batchyard.operators.rows import union_all
 from batchyard.session import task_count
 from batchyard.sources.storage import require_new
 from batchyard.sources.text import read_lines, write_lines
-from batchyard.sources.workspace import store_report
+from batchyard.sources.workspace import materialize, store_report
 
 # Keys come from x -> (MULTIPLIER * x + INCREMENT) mod 2^32, started at 0, three values per row.
 MULTIPLIER, INCREMENT, MODULUS = 3141592621, 663896637, 1 << 32
@@ -101,22 +101,30 @@ def run_validate(spark: SparkSession, input: str, output: str, report: str) -> D
 
     Returns the output's ``row_id``, ``sort_key`` and ``sort_pos`` as they lie in its files.
     """
-    sides = {"input": read_lines(spark, input), "output": read_lines(spark, output)}
-    heads = sides["output"].withColumn("line", F.left("line", F.lit(KEY_LENGTH + ID_WIDTH)))
-    records = number_in_file_order(heads, "sort_pos").select(
-        F.substring("line", KEY_LENGTH + 1, ID_WIDTH).try_cast("bigint").alias("row_id"),
-        F.substring("line", 1, KEY_LENGTH).alias("sort_key"),
-        "sort_pos",
-        part_number("file_path").alias("file_no"),
-    )
-    _, violations = audit_order(records, [], "file_no", "sort_pos", "sort_key")
+
+    def measured(side: str, path: str) -> DataFrame:
+        size, digest = F.octet_length("line"), F.xxhash64("line")
+        figures = {"side": F.lit(side), "size": size, "digest": digest}
+        return read_lines(spark, path).withColumns(figures)
+
+    fields = {
+        "row_id": F.substring("line", KEY_LENGTH + 1, ID_WIDTH).try_cast("bigint"),
+        "sort_key": F.substring("line", 1, KEY_LENGTH),
+    }
+    written = measured("output", output).withColumns(fields).drop("line")
+    records = number_in_file_order(written, "sort_pos")
+
+    keys = records.select("side", F.col("part_no").alias("file_no"), "sort_pos", "sort_key")
+    suspects = materialize(drop_plainly_ordered(keys, "sort_pos", "sort_key"), "suspects")
+    _, violations = audit_order(suspects, ["side"], "file_no", "sort_pos", "sort_key")
     misorders = store_report(violations, f"{report}/violations").count()
 
-    lines = union_all(df.select(F.lit(side).alias("side"), "line") for side, df in sides.items())
-    totals = compare_fingerprints(lines, [], F.octet_length("line"), F.xxhash64("line"))
-    [found] = store_report(totals.withColumn("misorders", F.lit(misorders)), f"{report}/totals").collect()
+    both = union_all([measured("input", input), records])
+    totals = compare_fingerprints(both, [], F.col("size"), F.col("digest"))
+    totals = store_report(totals.withColumn("misorders", F.lit(misorders)), f"{report}/totals")
+    [found] = totals.collect()
     verify(found.intact and not misorders, f"the sort is invalid, see {report}: {found.asDict()}")
-    return records.drop("file_no")
+    return records.select(*fields, "sort_pos")
 
 
 def run_benchmark(spark: SparkSession, rows: int, base: str) -> DataFrame:

@@ -48,7 +48,7 @@ def fingerprints(dumps: DataFrame) -> DataFrame:
 
 
 def store_reconciliation(dumps: DataFrame, output: str) -> DataFrame:
-    """Write the ``differences`` between each run's input and output, and a verdict on all ``runs``."""
+    """Write the ``differences`` between each run's input and output, and verdicts in ``runs``."""
     require_new(dumps.sparkSession, output)
     found = reconcile(dumps, ["run_id", "rec_key", "rec_value"])
     differences = store_table(found, f"{output}/differences")

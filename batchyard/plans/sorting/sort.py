@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from batchyard.errors import verify
 from batchyard.functions.hashing import bytes_hash, part_of
-from batchyard.operators.file_order import number_in_file_order, part_number
+from batchyard.operators.file_order import number_in_file_order
 from batchyard.operators.slicing import Slicing, composite_key
 from batchyard.sources.sequence import read_sequence, write_sequence
 from batchyard.sources.storage import require_new
@@ -49,4 +49,4 @@ def run_total_sort(
 def read_sorted(spark: SparkSession, path: str, position: str, per_part: bool = False) -> DataFrame:
     """A sort's output with each record's ``part_no`` and its position, overall or in its part."""
     records = number_in_file_order(read_sequence(spark, path), position, per_file=per_part)
-    return records.withColumn("part_no", part_number("file_path")).drop("file_path")
+    return records.drop("file_path")

@@ -3,7 +3,8 @@
 from batchyard.plans.sql import bytes_hash_sql
 
 PARTS_BY_SUPPLIER = """
-SELECT first_no, row_number() OVER (PARTITION BY first_no ORDER BY second_no) AS group_pos, second_no
+SELECT first_no, row_number() OVER (PARTITION BY first_no ORDER BY second_no) AS group_pos,
+       second_no
 FROM (SELECT l_suppkey AS first_no, coalesce(l_partkey, 0) AS second_no FROM lineitem)
 WHERE first_no IS NOT NULL
 """

@@ -30,7 +30,9 @@ from batchyard.sources.workspace import materialize
 DATA_FILE_BYTES = 256 << 20
 # Each file is reckoned this much larger, which bounds the number of empty files in a data file.
 ENTRY_BYTES = 512
-INDEX_SCHEMA = "rel_path string, size_bytes bigint, md5_hex string, data_file string, start_byte bigint"
+INDEX_SCHEMA = (
+    "rel_path string, size_bytes bigint, md5_hex string, data_file string, start_byte bigint"
+)
 
 
 class Archive:
@@ -52,7 +54,7 @@ class Archive:
         """The index, each entry confirmed by reading its bytes. A mismatch fails the job."""
         data = self._data
 
-        def confirm(rel_path: str, size: int, md5: str, data_file: str, start: int) -> Iterator[tuple]:
+        def confirm(rel_path: str, size: int, md5: str, data_file: str, start: int) -> Iterator:
             with data.open(data_file) as file:
                 found = measure(byte_range(file, start, size))
             verify(found == (size, md5), f"{rel_path} is damaged in {data_file}")

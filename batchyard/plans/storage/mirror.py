@@ -9,7 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchyard.errors import verify
-from batchyard.sources.trees import Tree, for_each_row, list_tree, measure, spread_files, writable_tree
+from batchyard.sources.trees import (
+    Tree,
+    for_each_row,
+    list_tree,
+    measure,
+    spread_files,
+    writable_tree,
+)
 from batchyard.sources.workspace import materialize, scratch_path, store_table
 
 logger = logging.getLogger(__name__)
@@ -35,31 +42,17 @@ def run_mirror(
     """
     origin, wanted = Tree.at(spark, source), list_tree(spark, source)
     with writable_tree(spark, target) as mirror:
-
-        def compare(rel_path: str, action: str, size: int) -> Iterator[tuple]:
-            present = measure(mirror.blocks(rel_path)) if action == "compare" else (size, None)
-            if action == "compare":
-                action = "skip" if present == measure(origin.blocks(rel_path)) else "update"
-            yield rel_path, action, *present
-
-        def carry_out(rel_path: str, action: str, *_: object) -> Iterator[tuple]:
-            if action == "mkdir":
-                mirror.make_folder(rel_path)
-            else:
-                yield rel_path, action, *mirror.write(rel_path, origin.blocks(rel_path), check=True)
-
-        # The plan is stored before anything changes, so a retried copy reports the same action.
         by_size = _plan_by_size(wanted, list_tree(spark, target), update, delete)
-        plan = materialize(for_each_row(spread_files(by_size, "rel_path"), compare, _ENTRY_SCHEMA), "plan")
+        # The plan is stored before anything changes, so a retried copy reports the same action.
+        plan = materialize(_compare_contents(by_size, origin, mirror), "plan")
         conflict = plan.where("action = 'conflict'").first()
         verify(conflict is None, f"a file on one side is a folder on the other: {conflict}")
+        outcome = _carry_out(plan, origin, mirror)
+        entries = store_table(outcome, report or scratch_path(spark, "report"))
 
-        is_work = F.col("action").isin("mkdir", "copy", "update")
-        done = for_each_row(spread_files(plan.where(is_work), "rel_path"), carry_out, _ENTRY_SCHEMA)
-        entries = store_table(done.union(plan.where(~is_work)), report or scratch_path(spark, "mirror"))
-
-    for action, files, size in entries.groupBy("action").agg(F.count("*"), F.sum("size_bytes")).collect():
-        logger.info("%s: %d files, %d bytes", action, files, size or 0)
+    totals = entries.groupBy("action").agg(F.count("*"), F.zeroifnull(F.sum("size_bytes")))
+    for figures in totals.collect():
+        logger.info("%s: %d files, %d bytes", *figures)
     return entries
 
 
@@ -79,3 +72,30 @@ def _plan_by_size(wanted: DataFrame, present: DataFrame, update: bool, delete: b
     size = F.when(action.isin("keep", "skip"), F.col("old_size")).otherwise(F.col("size_bytes"))
     plan = both.select("rel_path", action.alias("action"), size.alias("size_bytes"))
     return plan.dropna(subset="action")
+
+
+def _compare_contents(plan: DataFrame, origin: Tree, mirror: Tree) -> DataFrame:
+    """Turn each 'compare' into 'skip' or 'update'."""
+
+    def decide(rel_path: str, action: str, size: int | None) -> Iterator[tuple]:
+        if action != "compare":
+            yield rel_path, action, size, None
+            return
+        wanted, present = (measure(tree.blocks(rel_path)) for tree in (origin, mirror))
+        yield rel_path, "skip" if wanted == present else "update", *present
+
+    return for_each_row(spread_files(plan, "rel_path"), decide, _ENTRY_SCHEMA)
+
+
+def _carry_out(plan: DataFrame, origin: Tree, mirror: Tree) -> DataFrame:
+    """Make the folders and copies; gives the plan's files with the size and MD5 of each copy."""
+
+    def make(rel_path: str, action: str, *_: object) -> Iterator[tuple]:
+        if action == "mkdir":
+            mirror.make_folder(rel_path)
+        else:
+            yield rel_path, action, *mirror.write(rel_path, origin.blocks(rel_path), check=True)
+
+    is_work = F.col("action").isin("mkdir", "copy", "update")
+    work = spread_files(plan.where(is_work), "rel_path")
+    return for_each_row(work, make, _ENTRY_SCHEMA).union(plan.where(~is_work))

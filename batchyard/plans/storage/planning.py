@@ -94,7 +94,8 @@ def _first_files(extents: DataFrame, count: int, all_bytes: int, workers: int) -
 def store_copy_batches(listings: DataFrame, output: str, workers: int = 20) -> DataFrame:
     """Write the source files with their batch, and return each batch's extent and size."""
     require_new(listings.sparkSession, output)
-    files = listings.where("side = 'source' AND NOT is_dir").select("rel_path", "root_dir", "size_bytes")
+    sources = listings.where("side = 'source' AND NOT is_dir")
+    files = sources.select("rel_path", "root_dir", "size_bytes")
     return (
         store_table(copy_batches(files, workers), output)
         .groupBy("batch_no")

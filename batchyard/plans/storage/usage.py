@@ -27,7 +27,8 @@ def store_size_distribution(
     require_new(listing.sparkSession, output)
     size = F.col("size_bytes")
     # Folders fall into a null bucket, so that one pass serves both reports.
-    buckets = listing.groupBy("side", of_files(size_bucket(size, step, max_size)).alias("size_bucket")).agg(
+    bucket = of_files(size_bucket(size, step, max_size)).alias("size_bucket")
+    buckets = listing.groupBy("side", bucket).agg(
         F.count(of_files(size)).alias("files"),
         F.zeroifnull(F.sum(of_files(F.col("block_count")))).alias("blocks"),
         F.zeroifnull(F.sum(of_files(size * F.col("replicas")))).alias("space_bytes"),

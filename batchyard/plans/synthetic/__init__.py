@@ -1 +1 @@
-"""Work of any chosen size made from nothing: random records for load tests, and an estimate of pi."""
+"""Work of any chosen size: random records for load tests, and an estimate of pi."""

@@ -36,7 +36,8 @@ def estimate_pi(spark: SparkSession, points: int, workers: int | None = None) ->
     return (
         spark.range(1, points + 1, 1, tasks)
         .select(x.alias("x"), y.alias("y"))
-        .agg(F.count("*").alias("points"), F.count_if(F.expr("x * x + y * y <= 0.25")).alias("inside"))
+        .agg(F.count("*"), F.count_if(F.expr("x * x + y * y <= 0.25")))
+        .toDF("points", "inside")
         .withColumn("outside", F.col("points") - F.col("inside"))
         .withColumn("pi_estimate", F.try_divide(4 * F.col("inside"), "points"))
     )

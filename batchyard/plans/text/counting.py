@@ -74,7 +74,9 @@ def run_word_histogram(spark: SparkSession, input: str, output: str) -> DataFram
     return read_delimited(spark, output, report.schema)
 
 
-def run_grep(spark: SparkSession, input: str, output: str, pattern: str, group: int = 0) -> DataFrame:
+def run_grep(
+    spark: SparkSession, input: str, output: str, pattern: str, group: int = 0
+) -> DataFrame:
     """Count a pattern's matches and write 'count TAB match' lines, the most frequent first."""
     matches = regex_matches(read_lines(spark, input), "line", pattern, group)
     hits = matches.groupBy("match_text").agg(F.count("*").alias("hits"))

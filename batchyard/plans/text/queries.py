@@ -11,7 +11,7 @@ from batchyard.plans.text import counting
 from batchyard.sources.tables import load_table
 from batchyard.sources.text import export_lines
 from batchyard.sources.trees import write_tree
-from batchyard.sources.workspace import scratch_path
+from batchyard.sources.workspace import scratch_path, scratch_scope
 
 
 def _export_documents(spark: SparkSession, sf_dir: str) -> str:
@@ -23,14 +23,16 @@ def _export_documents(spark: SparkSession, sf_dir: str) -> str:
 
 def document_words(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How often each word occurs in the documents."""
-    texts = _export_documents(spark, sf_dir)
-    return counting.run_word_count(spark, texts, scratch_path(spark, "words"))
+    output = scratch_path(spark, "words")
+    with scratch_scope(spark):
+        return counting.run_word_count(spark, _export_documents(spark, sf_dir), output)
 
 
 def document_word_histogram(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How the documents' word frequencies are distributed."""
-    texts = _export_documents(spark, sf_dir)
-    return counting.run_word_histogram(spark, texts, scratch_path(spark, "histogram"))
+    output = scratch_path(spark, "histogram")
+    with scratch_scope(spark):
+        return counting.run_word_histogram(spark, _export_documents(spark, sf_dir), output)
 
 
 def log_words(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -42,7 +44,9 @@ def log_words(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def block_mentions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The block ids in the logs, ranked by how often they are mentioned."""
-    lines, output = export_lines(load_table(spark, sf_dir, "node_logs")), scratch_path(spark, "grep")
-    hits = counting.run_grep(spark, lines, output, "blk_(-?[0-9]+)", group=1)
-    ranked = with_position(hits.withColumn("rarity", -F.col("hits")), "sort_pos", ["rarity", "match_text"])
-    return ranked.drop("rarity")
+    output = scratch_path(spark, "grep")
+    with scratch_scope(spark):
+        lines = export_lines(load_table(spark, sf_dir, "node_logs"))
+        hits = counting.run_grep(spark, lines, output, "blk_(-?[0-9]+)", group=1)
+    rated = hits.withColumn("rarity", -F.col("hits"))
+    return with_position(rated, "sort_pos", ["rarity", "match_text"]).drop("rarity")

@@ -38,6 +38,6 @@ def shuffle_width(spark: SparkSession) -> int:
 
 
 def task_count(spark: SparkSession, work: int, least_per_task: int, most_per_task: int) -> int:
-    """Tasks for ``work`` units: every slot if each gets enough to do, more if one would get too much."""
+    """Tasks for ``work`` units: one per slot, unless each would get too little or too much."""
     worthwhile = min(task_slots(spark), -(-work // least_per_task))
     return max(1, worthwhile, -(-work // most_per_task))

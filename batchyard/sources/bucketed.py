@@ -39,7 +39,7 @@ def is_bucketed(spark: SparkSession, path: str) -> bool:
 
 
 def read_bucketed(spark: SparkSession, path: str) -> DataFrame:
-    """A stored data set. It is entered in the catalog, where Spark keeps what it knows of buckets."""
+    """A stored data set, entered in the catalog because only there can Spark learn of buckets."""
     layout = json.loads(storage.read_note(spark, f"{path}/{LAYOUT_NOTE}"))
     table = _table_name()
     spark.sql(

@@ -65,7 +65,7 @@ class Generations:
 
 
 def current_path(spark: SparkSession, path: str) -> str:
-    """The newest committed generation under ``path``, or ``path`` itself if it is a plain folder."""
+    """The newest committed generation under ``path``, or ``path`` itself if it has none."""
     generations = Generations(spark, path)
     if not generations.names():
         return path

@@ -16,14 +16,14 @@ from batchyard.session import task_count
 from batchyard.sources import storage
 from batchyard.sources.sequence import read_sequence, write_sequence
 from batchyard.sources.tables import collect_bounded, local_table
-from batchyard.sources.text import read_lines
+from batchyard.sources.text import read_lines, source_file
 
 MAX_SEQUENCE_ROUTES = 200_000
 Reader = Callable[[SparkSession, str], DataFrame]
 READERS: dict[str, Reader] = {
     "text": read_lines,
     "sequence": read_sequence,
-    "parquet": lambda spark, path: spark.read.parquet(path).select("_metadata.file_path", "*"),
+    "parquet": lambda spark, path: spark.read.parquet(path).select(source_file(), "*"),
 }
 
 
@@ -67,6 +67,12 @@ def write_routed(rows: DataFrame, path: str, format: str = "parquet", **options:
     rows.hint("rebalance", "route").write.save(path, format, partitionBy="route", **options)
 
 
+def read_routed(spark: SparkSession, path: str, schema: str, format: str = "parquet") -> DataFrame:
+    """The declared columns of what ``write_routed`` stored, and each row's ``route``."""
+    rows = spark.read.load(path, format, schema, recursiveFileLookup=True)
+    return rows.withColumn("route", route_of(source_file()))
+
+
 def route_of(file_path: Column | str) -> Column:
     """The route of a file that ``write_routed`` made; null for any other file."""
     label = F.nullif(F.regexp_extract(file_path, r"/route=([^/]*)/[^/]*\z", 1), F.lit(""))

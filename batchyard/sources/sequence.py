@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,7 @@ COMPRESS_SETTING = "mapreduce.output.fileoutputformat.compress"
 COMPRESS_TYPE_SETTING = "mapreduce.output.fileoutputformat.compress.type"
 RECURSIVE_SETTING = "mapreduce.input.fileinputformat.input.dir.recursive"
 COMPRESSIONS = ("none", "record", "block")
+PAIRS_PER_BUNDLE = 128
 
 
 def write_sequence(pairs: DataFrame, path: str, compression: str = "none") -> None:
@@ -73,18 +75,23 @@ def read_sequence(
     # One text per partition, of the form 'path:start+length'.
     splits = [part.serializableHadoopSplit().toString() for part in pairs._jrdd.partitions()]
 
-    def located(partition: int, records: Iterator[tuple]) -> Iterator[tuple]:
+    # Crossing from Python into a DataFrame costs per row, so the pairs cross in bundles.
+    def bundles(partition: int, records: Iterator[tuple]) -> Iterator[tuple]:
         file_path, _, extent = splits[partition].rpartition(":")
-        start = int(extent.partition("+")[0])
-        for read_no, (key, value) in enumerate(records, partition << 33):
-            yield file_path, start, read_no, key, value
+        start, read_no = int(extent.partition("+")[0]), partition << 33
+        while bundle := list(islice(records, PAIRS_PER_BUNDLE)):
+            yield file_path, start, read_no, *zip(*bundle)
+            read_no += len(bundle)
 
-    return spark.createDataFrame(
-        pairs.mapPartitionsWithIndex(located),
+    bundled = spark.createDataFrame(
+        pairs.mapPartitionsWithIndex(bundles),
         "file_path string, split_start bigint, read_no bigint, "
-        f"rec_key {key_type}, rec_value {value_type}",
+        f"rec_key array<{key_type}>, rec_value array<{value_type}>",
         verifySchema=False,
     )
+    unbundled = bundled.select("*", F.posexplode(F.arrays_zip("rec_key", "rec_value")))
+    read_no = (F.col("read_no") + F.col("pos")).alias("read_no")
+    return unbundled.select("file_path", "split_start", read_no, "col.*")
 
 
 def as_text(pairs: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -70,3 +71,10 @@ def collect_bounded(df: DataFrame, max_rows: int, what: str) -> list[Row]:
     if len(rows) > max_rows:
         raise TooLargeError(f"more than {max_rows} {what}")
     return rows
+
+
+def collect_largest(df: DataFrame, by: str, max_rows: int) -> list[Row]:
+    """The rows with the greatest ``by``. Only they reach the session, not every task's best."""
+    largest = df.orderBy(F.desc(by)).limit(max_rows)
+    [(rows,)] = largest.agg(F.collect_list(F.struct(*df.columns))).collect()
+    return rows

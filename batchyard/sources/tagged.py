@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchyard.sources.storage import require_input
+from batchyard.sources.text import source_file
 
 
 def scan_tagged(df: DataFrame, text: str, begin: str, end: str, keep: Sequence[str]) -> DataFrame:
@@ -37,7 +38,7 @@ def read_tagged(spark: SparkSession, path: str, begin: str, end: str) -> DataFra
     """
     require_input(spark, path)
     files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
-    located = files.select("_metadata.file_path", "value")
+    located = files.select(source_file(), "value")
     return scan_tagged(located, "value", begin, end, keep=["file_path"])
 
 

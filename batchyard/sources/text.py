@@ -18,6 +18,12 @@ from batchyard.sources.workspace import scratch_path
 COMPRESSIONS = ("none", "gzip", "deflate", "bzip2", "snappy")
 
 
+def source_file() -> Column:
+    """The ``file_path`` that a row of any file source was read from."""
+    uri = F.col("_metadata.file_path")
+    return F.when(uri.contains("%"), percent_decode(uri)).otherwise(uri).alias("file_path")
+
+
 def read_lines(
     spark: SparkSession,
     path: str,
@@ -33,7 +39,7 @@ def read_lines(
     require_input(spark, path)
     files = spark.read.text(path, pathGlobFilter=name_glob, recursiveFileLookup=True)
     lines = files.select(
-        percent_decode(F.col("_metadata.file_path")).alias("file_path"),
+        source_file(),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.monotonically_increasing_id().alias("read_no"),
         F.col("value").alias("line"),

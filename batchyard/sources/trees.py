@@ -152,6 +152,11 @@ def for_each_row(df: DataFrame, action: Callable[..., Iterable[tuple]], schema:
     return df.mapInArrow(run, schema)
 
 
+def run_for_each(df: DataFrame, action: Callable[..., None]) -> None:
+    """Call ``action`` with each row's values now, for its effect. It may be repeated on a retry."""
+    for_each_row(df, lambda *values: action(*values) or (), "nothing int").collect()
+
+
 def spread_files(files: DataFrame, *identity: str) -> DataFrame:
     """Deal rows with a ``size_bytes`` out to as many tasks as their files' volume calls for."""
     [(cost,)] = files.agg(F.sum(F.zeroifnull("size_bytes") + OPEN_COST_BYTES)).collect()
@@ -197,10 +202,9 @@ def write_tree(lines: DataFrame, path: str, order: Sequence[str] = ("line_id",))
                     pieces.write(f"{number}/{rel_path}", texts)
                     yield pa.record_batch({"rel_path": [rel_path], "piece_no": [number]})
 
-        def join_pieces(rel_path: str, numbers: list[int]) -> Iterable[tuple]:
+        def join_pieces(rel_path: str, numbers: list[int]) -> None:
             blocks = (pieces.blocks(f"{number}/{rel_path}") for number in sorted(numbers))
             tree.write(rel_path, chain.from_iterable(blocks))
-            return ()
 
         cut = (
             in_order.select("rel_path", piece_no, "line")
@@ -209,7 +213,7 @@ def write_tree(lines: DataFrame, path: str, order: Sequence[str] = ("line_id",))
             .groupBy("rel_path")
             .agg(F.collect_list("piece_no"))
         )
-        for_each_row(cut, join_pieces, "unused int").collect()
+        run_for_each(cut, join_pieces)
 
 
 def _file_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, int | None, pa.Buffer]]:
@@ -242,6 +246,8 @@ def read_tree_lines(spark: SparkSession, path: str, split_bytes: int = SPLIT_BYT
                     file.readline()
                 while block := file.read(max(0, min(BLOCK_BYTES, start + size - file.tell()))):
                     lines = split_lines(block if block.endswith(b"\n") else block + file.readline())
-                    yield pa.record_batch({"rel_path": pa.repeat(rel_path, len(lines)), "line": lines})
+                    paths = pa.repeat(rel_path, len(lines))
+                    yield pa.record_batch({"rel_path": paths, "line": lines})
 
-    return spread_files(splits, "rel_path", "start").mapInArrow(read, "rel_path string, line string")
+    tasks = spread_files(splits, "rel_path", "start")
+    return tasks.mapInArrow(read, "rel_path string, line string")

@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import atexit
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from batchyard.sources.storage import unique_name
+from batchyard.sources.storage import temporary_folder, unique_name
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -32,7 +36,22 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder."""
-    return unique_name(f"{shared_folder(spark)}/{label}")
+    return unique_name(f"{_scope.get() or shared_folder(spark)}/{label}")
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Gather the block's intermediate data in a fresh folder that is removed after it.
+
+    Outside such a block intermediate data stays, as Spark's own checkpoints do, because a
+    DataFrame that reads it may be evaluated at any later time.
+    """
+    with temporary_folder(spark, f"{shared_folder(spark)}/scope") as folder:
+        outer = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(outer)
 
 
 def store_table(df: DataFrame, path: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchyard.plans.index.changes import REJECTED_SCHEMA, parse_changes
-from batchyard.streaming.job import StreamJob
+from batchyard.streaming.job import StreamJob, cached, unseen
 
 
 def _newest_with_count(changes: DataFrame) -> DataFrame:
@@ -28,11 +28,15 @@ class DocumentUpsert(StreamJob):
             "doc_id string, op_no bigint, deleted boolean, content string, ops_seen bigint",
             _newest_with_count,
         )
+        self.applied = self.table("applied", "op_no bigint")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        changes, rejected = parse_changes(batch)
-        self.quarantine.add(rejected, batch_id)
-        self.documents.add(_newest_with_count(changes.withColumn("ops_seen", F.lit(1))), batch_id)
+        with cached(unseen(batch, self.applied, "op_no")) as fresh:
+            changes, rejected = parse_changes(fresh)
+            self.quarantine.add(rejected, batch_id)
+            counted = changes.withColumn("ops_seen", F.lit(1))
+            self.documents.add(_newest_with_count(counted), batch_id)
+            self.applied.add(fresh.select("op_no"), batch_id)
 
     def result(self) -> DataFrame:
         return self.documents.read()

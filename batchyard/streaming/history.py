@@ -13,7 +13,7 @@ from batchyard.functions.times import span_millis
 from batchyard.operators.rows import union_all
 from batchyard.operators.running import Frame, greatest, with_running
 from batchyard.plans.history.events import EVENT_SCHEMA, node_name
-from batchyard.streaming.job import StreamJob, cached, summed
+from batchyard.streaming.job import StreamJob, cached, summed, unseen
 
 # Each rolling window's length and the step by which it moves, in seconds.
 ROLLING_WINDOWS = {
@@ -30,7 +30,7 @@ def _as_marks(events: DataFrame) -> DataFrame:
 
 
 def _highest_marks(marks: DataFrame) -> DataFrame:
-    return marks.groupBy("job_id").agg(F.max("mark").alias("mark"), F.max("last_no").alias("last_no"))
+    return marks.groupBy("job_id").agg(*(F.max(name).alias(name) for name in ("mark", "last_no")))
 
 
 class LateEventFilter(StreamJob):
@@ -56,7 +56,8 @@ class LateEventFilter(StreamJob):
         judged = f"{EVENT_SCHEMA}, behind_ms bigint, verdict string"
         self.accepted = self.table("accepted", judged)
         self.quarantine = self.table("quarantine", judged)
-        self.marks = self.table("marks", "job_id string, mark timestamp, last_no bigint", _highest_marks)
+        marks = "job_id string, mark timestamp, last_no bigint"
+        self.marks = self.table("marks", marks, _highest_marks)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         known = self.marks.read().join(batch.select("job_id").distinct(), "job_id", "left_semi")
@@ -117,19 +118,13 @@ class RollingTaskCounters(StreamJob):
             F.lit(1).alias("total_tasks"),
             F.col("outcome").eqNullSafe("SUCCESS").cast("int").alias("succeeded_tasks"),
         )
-        finishes, stored = finishes.dropna(), self.buckets.read()
-        extent = finishes.unionByName(stored, allowMissingColumns=True)
-        [(lowest_no, now)] = extent.agg(F.min("event_no"), F.max("second")).collect()
-        if lowest_no is None:
-            return
-        # Event numbers rise with arrival, so this filter skips nearly all of the ledger's files.
-        repeats = self.counted.read().where(F.col("event_no") >= lowest_no)
-        fresh = finishes.distinct().join(repeats, "event_no", "left_anti")
-
-        counts = stored.unionByName(fresh.drop("event_no")).withColumn("second", _widened(now))
-        self.buckets.replace(summed(["node_name", "second"])(counts), batch_id)
-        self.counters.replace(_window_totals(self.buckets.read(), now), batch_id)
-        self.counted.add(fresh.select("event_no"), batch_id)
+        with cached(unseen(finishes.dropna(), self.counted, "event_no")) as fresh:
+            counts = self.buckets.read().unionByName(fresh.drop("event_no"))
+            [(now,)] = counts.agg(F.zeroifnull(F.max("second"))).collect()
+            widened = counts.withColumn("second", _widened(now))
+            self.buckets.replace(summed(["node_name", "second"])(widened), batch_id)
+            self.counters.replace(_window_totals(self.buckets.read(), now), batch_id)
+            self.counted.add(fresh.select("event_no"), batch_id)
 
     def result(self) -> DataFrame:
         return self.counters.read()

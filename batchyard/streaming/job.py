@@ -72,6 +72,15 @@ def summed(by: Sequence[str]) -> Merge:
     return merge
 
 
+def unseen(rows: DataFrame, ledger: IncrementalTable, number: str) -> DataFrame:
+    """The distinct rows whose ``number`` is not in the ledger yet.
+
+    Such numbers mostly rise with arrival, so a lower bound skips nearly all of the ledger's files.
+    """
+    [(lowest,)] = rows.agg(F.min(number)).collect()
+    return rows.distinct().join(ledger.read().where(F.col(number) >= lowest), number, "left_anti")
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep a batch's rows at hand while several tables take their share of them."""

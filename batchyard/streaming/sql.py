@@ -52,7 +52,8 @@ QUALIFY op_no = max(op_no) OVER (PARTITION BY doc_id)
 """
 
 COLLECTED_LOGS = """
-SELECT host_name, file_name, count(*) AS stored_lines, sum(strlen(line) + 1)::BIGINT AS stored_bytes,
+SELECT host_name, file_name, count(*) AS stored_lines,
+       sum(strlen(line) + 1)::BIGINT AS stored_bytes,
        sum(sent - 1)::BIGINT AS resent, count(*) FILTER (byte_pos = 0) AS generations
 FROM (SELECT host_name, file_name, byte_pos, line, count(*) AS sent FROM node_logs GROUP BY ALL)
 GROUP BY ALL

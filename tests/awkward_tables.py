@@ -144,7 +144,8 @@ def _history_events():
             add("ATTEMPT_FINISHED", job, next(lengths), **attempt, **result)
         amounts = counters(REDUCE_INPUT_RECORDS=at * at - 30, HDFS_BYTES_READ=9, MAP_INPUT_BYTES=8)
         amounts += counters(MAP_OUTPUT_BYTES=at % 5, FILE_BYTES_WRITTEN=9, MAP_INPUT_BYTES=None)
-        add("TASK_FINISHED", job, 5, outcome="SUCCESS", counters=amounts if at % 9 else None, **task)
+        result = dict(outcome="SUCCESS", counters=amounts if at % 9 else None)
+        add("TASK_FINISHED", job, 5, **task, **result)
     add("JOB_FINISHED", "j1", 3602, outcome="FAILED")
     add("JOB_FINISHED", "j1", 90_002, outcome="SUCCESS")
     add("JOB_FINISHED", "j2", None)
@@ -161,7 +162,8 @@ def _node_logs():
         "read  /a/b:c /9 x/y hdfs://n2.grid.example:8/p hdfs://h/p/q:r \u2028é 😀",
         "a." * 3000 + " " + "/x" * 3000,
     ]
-    lines = [(kind, head + text) for kind, head in [("daemon", daemon), ("system", system)] for text in messages]
+    heads = {"daemon": daemon, "system": system}
+    lines = [(kind, head + text) for kind, head in heads.items() for text in messages]
     lines += [
         ("daemon", "x 2025-02-30 01:02:03.999  s:\tfailed"),
         ("daemon", "2025-03-09 02:30:60,000 FATAL s: no such second"),
@@ -233,13 +235,17 @@ def _feed_lines():
     amounts = ["007.50", "7.5kg", "1e3", "+4", "n/a", "-0.0", "-.5", "-0.55", "-10", "5.", "", "."]
     keys = cycle(["z01.b12.7", "Z01.B12.7", "z01.b12", "", "é.😀.x", " k", "z01.b12.7", "..", "1"])
     lines = [f"{next(keys)}\tt:{at % 2}\t{amount}\t00{at}" for at, amount in enumerate(amounts * 2)]
-    lines += ["", "\t", "k", "1.0", "k\t", "k\t\t", "k\t\t\t3", "k\ta\t1\t1234567890\td\te\t\tf\t\t"]
+    lines += ["", "\t", "k", "1.0", "k\t", "k\t\t", "k\t\t\t3"]
+    lines += ["k\ta\t1\t1234567890\td\te\t\tf\t\t"]
     rows = [*zip(cycle([0, 1, 2, 1]), lines), (0, "only0"), (1, "ü"), (2, "only2\tv")]
     rows += [(1, "no0\ta"), (2, "no0\tb"), (7, "no0\tc"), (0, "hot\ta"), (0, "hot\tb")]
     return _numbered([*rows, *[(1, "hot\tsame")] * 110, (2, "hot\tz")])
 
 
 def _file_listings():
+    def replicas_and_blocks(size):
+        return size % 3 or None, size % 2 or None
+
     entries = [
         ("same", "st", False, 5, "x"),
         ("unknown", "st", False, 5, None),
@@ -258,10 +264,10 @@ def _file_listings():
         ("aside", "o", False, 1, "a"),
         *((f"é/{number}", "s", False, number << 43, str(number)) for number in range(40)),
     ]
-    roots = {"s": ("source", "/a"), "S": ("source", "/b"), "t": ("target", "/t"), "o": ("old", "/o")}
+    roots = dict(s=("source", "/a"), S=("source", "/b"), t=("target", "/t"), o=("old", "/o"))
     owners = cycle([None, "unknown", 'r&d   <"x">', "ÉTL__night_SHIFT", "", "b", "c", "d", "e"])
     return [
-        (path, *roots[root], is_dir, size, checksum, size % 3 or None, size % 2 or None, START, owner)
+        (path, *roots[root], is_dir, size, checksum, *replicas_and_blocks(size), START, owner)
         for path, sides, is_dir, size, checksum in entries
         for root, owner in zip(sides, cycle(["many"]) if "/" in path else owners)
     ]

@@ -2,7 +2,7 @@
 
 import hashlib
 import re
-from datetime import UTC, datetime
+from datetime import datetime
 from decimal import Decimal
 from random import Random
 
@@ -52,7 +52,8 @@ def test_md5_long_is_signed(spark):
         (text.capitalize, {"abC": "AbC", "été": "été", "": ""}),
         (text.camelize, {"NIGHT__shift_": "NightShift", "ÉTÉ_x": "ÉtÉX"}),
         (text.to_hex, {"\0é": "00c3a9", "": ""}),
-        (lambda c: text.named_fields(c, "xy"), {"1": [("x", "1")], ",2,3": [("x", ""), ("y", "2")]}),
+        (lambda c: text.named_fields(c, "xy"), {"1": [("x", "1")]}),
+        (lambda c: text.named_fields(c, "xy"), {",2,3": [("x", ""), ("y", "2")]}),
         (formatting.escape_html, {'<a>&"   ': "&lt;a&gt;&amp;&quot; &nbsp; "}),
     ],
 )
@@ -63,7 +64,8 @@ def test_text_functions(spark, function, cases):
 @pytest.mark.parametrize(
     ("function", "cases"),
     [
-        (formatting.byte_size_text, {0: "0 KB", 1152: "1.12 KB", 1408: "1.38 KB", 10 << 20: "10 MB"}),
+        (formatting.byte_size_text, {0: "0 KB", 10 << 20: "10 MB"}),
+        (formatting.byte_size_text, {1152: "1.12 KB", 1408: "1.38 KB"}),
         (formatting.byte_size_text, {3 << 29: "1.5 GB", 2**20 - 1: "1024 KB", 2**62: "4096 PB"}),
         (formatting.short_count_text, {100: "100", 1536: "1.5k", -3 << 30: "-3g"}),
         (lambda c: formatting.percent_text(c, F.lit(3000)), {219: "7.30%", 2000: "66.66%"}),
@@ -86,10 +88,11 @@ def test_a_value_equal_to_a_cut_goes_up_or_down(spark):
 
 
 def test_stamps_ignore_the_session_time_zone(spark):
-    instants = [datetime(1969, 12, 18, 12, 17, 10, tzinfo=UTC), datetime(2025, 3, 9, 2, 30, tzinfo=UTC)]
+    instants = [datetime.fromisoformat(t) for t in ("1969-12-18T12:17:10Z", "2025-03-09T02:30Z")]
     stamps = evaluate(spark, times.stamp_text, instants, "timestamp")
     assert stamps == ["Thu Dec 18 12:17:10 UTC 1969", "Sun Mar 09 02:30:00 UTC 2025"]
-    assert evaluate(spark, lambda c: times.utc_instant(times.stamp_wall_time(c)), stamps) == instants
+    parsed = evaluate(spark, lambda c: times.utc_instant(times.stamp_wall_time(c)), stamps)
+    assert parsed == instants
 
 
 @pytest.mark.parametrize(
@@ -138,7 +141,8 @@ def test_numeric_keys_are_exact_at_any_length(spark, reverse):
 
     random = Random(3)
     texts = ["".join(random.choices("-.0019x", k=random.randint(0, 6))) for _ in range(400)]
-    texts += [sign + "1" * 60 + end for sign in ("", "-") for end in ("", "1", "." + "0" * 50 + "1")]
+    ends = ("", "1", "." + "0" * 50 + "1")
+    texts += [sign + "1" * 60 + end for sign in ("", "-") for end in ends]
     keys = dict(zip(texts, evaluate(spark, lambda c: keyspec.numeric_order(c, reverse), texts)))
     assert sorted(texts, key=keys.get) == sorted(texts, key=number, reverse=reverse)
 

@@ -8,7 +8,8 @@ from tests.support import bag, read_parquet_in_order, write_files
 
 
 def test_applying_changes_again_changes_nothing(spark, awkward, tmp_path):
-    log, table = load_table(spark, awkward.path, "doc_ops"), changes.DocumentTable(spark, str(tmp_path))
+    log = load_table(spark, awkward.path, "doc_ops")
+    table = changes.DocumentTable(spark, str(tmp_path))
     table.apply(log)
     table.apply(log.where("batch_no = 0"))
     awkward.assert_matches(table.read(), sql.STORED_DOCUMENTS)

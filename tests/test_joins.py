@@ -14,7 +14,13 @@ from batchyard.sources.tables import local_table
 from tests.support import bag, lines_in, plan_of, rows_of, write_files
 
 # Per key, how many rows each of three sources has.
-COUNTS = {"all": (6, 14, 3), "lopsided": (1, 90, 1), "no0": (0, 9, 9), "alone": (40, 0, 0), "": (1, 2, 1)}
+COUNTS = {
+    "all": (6, 14, 3),
+    "lopsided": (1, 90, 1),
+    "no0": (0, 9, 9),
+    "alone": (40, 0, 0),
+    "": (1, 2, 1),
+}
 
 
 def values_of(key, source):

@@ -1,6 +1,7 @@
 """Operators that depend on row order, cut into many slices and compared with brute force."""
 
 from collections import Counter
+from functools import partial
 from itertools import groupby, pairwise
 from random import Random
 
@@ -35,7 +36,7 @@ def test_running_measures_match_brute_force(spark, by):
         Frame.ONWARD: int.__ge__,
         Frame.GROUP: lambda other, own: True,
     }
-    folds = {total: sum, greatest: lambda v: max(v, default=None), least: lambda v: min(v, default=None)}
+    folds = {total: sum, greatest: partial(max, default=None), least: partial(min, default=None)}
 
     def measures_of(name, place, _):
         group = [row for row in rows if (not by or row[0] == name) and row[2] is not None]
@@ -49,7 +50,7 @@ def test_running_measures_match_brute_force(spark, by):
 
 
 def test_a_hot_group_is_shared_among_tasks(spark):
-    rows = spark.range(600).withColumn("name", F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id")))
+    rows = spark.range(600).selectExpr("id", "if(id % 2 = 0, 0, id) AS name")
     ranked = with_position(rows, "place", ["id"], ["name"])
     tasks = Counter(task for task, _ in rows_of(ranked.select(F.spark_partition_id(), "place")))
     assert max(tasks.values()) <= 50
@@ -88,7 +89,8 @@ def test_inversions_match_brute_force(spark, shape):
 def test_percentiles_are_exact(spark):
     groups = {"one": [7], "many": sorted(Random(3).choices(range(90), k=250))}
     rows = [(name, value) for name, values in groups.items() for value in [*values, None]]
-    result = percentiles(local_table(spark, rows, "name string, value int"), ["name"], "value", range(101))
+    table = local_table(spark, rows, "name string, value int")
+    result = percentiles(table, ["name"], "value", range(101))
     assert bag(result) == bag(
         (name, pct, len(values), values[max(1, pct * len(values) // 100) - 1])
         for name, values in groups.items()
@@ -148,7 +150,7 @@ def test_closest_keys_are_found_across_slices(spark, tmp_path):
     rows = [(f"{key:03}", f"v{copy}", copy) for key in stored for copy in (2, 1)]
     pairs = local_table(spark, rows, "rec_key string, rec_value string, copy int")
     store = SortedStore.write(pairs, str(tmp_path / "store"), first_by="copy")
-    answers = store.closest(spark.range(200).select(F.format_string("%03d", "id").alias("probe_key")))
+    answers = store.closest(spark.range(200).selectExpr("printf('%03d', id) AS probe_key"))
     assert bag(answers) == bag(
         (
             f"{probe:03}",

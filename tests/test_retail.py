@@ -13,7 +13,17 @@ from pyspark.sql import functions as F
 
 from batchyard.operators import cooccurrence, scoring
 from batchyard.operators.kmeans import kmeans_from_products
-from batchyard.plans.retail import cleaning, flow, generator, queries, ratings, recommender, regions, scripts, sql
+from batchyard.plans.retail import (
+    cleaning,
+    flow,
+    generator,
+    queries,
+    ratings,
+    recommender,
+    regions,
+    scripts,
+    sql,
+)
 from batchyard.sources.tables import load_table, table_path
 from batchyard.sources.text import export_lines
 from batchyard.sources.workspace import materialize
@@ -153,7 +163,7 @@ def test_a_page_holds_its_columns_and_the_scores(spark, tables):
         assert published == page
 
 
-def test_a_stopped_flow_keeps_finished_stages_and_redoes_the_rest(spark, sample, tmp_path, monkeypatch):
+def test_a_stopped_flow_redoes_only_unfinished_stages(spark, sample, tmp_path, monkeypatch):
     def stop_halfway(spark, source, output):
         write_files(output, {"part-00000.parquet": "half written"})
         raise KeyboardInterrupt
@@ -164,7 +174,8 @@ def test_a_stopped_flow_keeps_finished_stages_and_redoes_the_rest(spark, sample,
         flow.run_retail_flow(spark, raw, str(tmp_path))
     pages = flow.run_retail_flow(spark, raw, str(tmp_path))
 
-    sample.assert_matches(pages.drop("product_count", "scores", "page_json"), sql.PAGES_FROM_RAW_LINES)
+    pages = pages.drop("product_count", "scores", "page_json")
+    sample.assert_matches(pages, sql.PAGES_FROM_RAW_LINES)
     attempts = Counter(folder.parent.name for folder in tmp_path.glob("*/generation-*"))
     assert attempts == {"cleaned": 1, "summary": 1, "ratings": 1, "recommendations": 2, "pages": 1}
 
@@ -179,7 +190,8 @@ def test_customer_estimates_are_close(spark, tables):
         GROUP BY GROUPING SETS (product, store_code, ())
         """
     )
-    estimates = {row[:3]: row[3] for row in rows_of(queries.estimated_customers(spark, tables.path))}
+    rows = rows_of(queries.estimated_customers(spark, tables.path))
+    estimates = {row[:3]: row[3] for row in rows}
     assert estimates == {row[:3]: pytest.approx(row[3], rel=0.03) for row in exact}
 
 
@@ -199,7 +211,8 @@ def test_geographic_regions_match_a_plain_loop(spark, tables):
         labels = [int(np.argmin([abs(place - c) for c in centres])) for _, _, place in states]
         for label in set(labels):
             members = [state for state, own in zip(states, labels) if own == label]
-            centres[label] = sum(w * place for _, w, place in members) / sum(w for _, w, _ in members)
+            _, weights, places = zip(*members)
+            centres[label] = np.dot(weights, places) / sum(weights)
     assert bag(queries.geo_regions(spark, tables.path)) == bag(
         (code, weight, label, centres[label].real, centres[label].imag)
         for (code, weight, _), label in zip(states, labels)

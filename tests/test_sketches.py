@@ -80,7 +80,8 @@ def test_estimated_views_are_close_and_never_too_low(spark, tables):
     estimates = dict(rows_of(database.estimated_views(spark, tables.path)))
     excess = [estimates[url] - views for url, views in exact.items()]
     assert len(estimates) == len(exact) and min(excess) >= 0
-    assert sum(over > math.ceil(sum(exact.values()) / 10_000) for over in excess) <= len(exact) / 100
+    allowed = math.ceil(sum(exact.values()) / 10_000)
+    assert sum(over > allowed for over in excess) <= len(exact) / 100
 
 
 def test_sketches_of_pieces_merge_into_the_sketch_of_the_whole(spark):

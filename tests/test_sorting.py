@@ -68,10 +68,12 @@ def test_groups_lie_whole_and_in_order_in_one_file(spark, tmp_path, tiny_tasks):
     random = Random(1)
     pairs = [(random.choice([7, 7, at]), random.randint(-20, 20)) for at in range(150)]
     text = "\n".join(f" {first}\t {second} 99" for first, second in pairs) + "\n \n-1\n"
-    secondary.run_secondary_sort(spark, write_files(tmp_path / "in", {"a": text}), str(tmp_path / "out"))
+    source = write_files(tmp_path / "in", {"a": text})
+    secondary.run_secondary_sort(spark, source, str(tmp_path / "out"))
 
     files = [*part_files(tmp_path / "out/small"), tmp_path / "out/large/7.txt"]
-    blocks = [b for file in files for b in file.read_text().split(f"{secondary.GROUP_SEPARATOR}\n")[1:]]
+    separator = f"{secondary.GROUP_SEPARATOR}\n"
+    blocks = [block for file in files for block in file.read_text().split(separator)[1:]]
     groups = groupby(sorted([*pairs, (-1, 0)]), lambda pair: pair[0])
     assert sorted(blocks) == sorted("".join(f"{a}\t{b}\n" for a, b in group) for _, group in groups)
 
@@ -116,7 +118,8 @@ def test_violations_in_output_files_name_both_keys(spark, awkward, tmp_path):
 def test_merged_runs_are_written_in_order(spark, awkward, tmp_path):
     dumps.store_merged_runs(load_table(spark, awkward.path, "sort_dumps"), str(tmp_path / "out"))
     expected = awkward.sql(f"SELECT record_id FROM ({sql.MERGED_RUNS}) ORDER BY merged_pos")
-    assert [(row["record_id"],) for row in read_parquet_in_order(tmp_path / "out/merged")] == expected
+    merged = read_parquet_in_order(tmp_path / "out/merged")
+    assert [(row["record_id"],) for row in merged] == expected
     assert len(lines_in(tmp_path / "out/rejected")) == 3
 
 

@@ -31,7 +31,8 @@ def test_key_value_text_under_every_compression(spark, tmp_path, compression):
 
 
 def test_lines_are_chosen_by_glob_name_and_length(spark, tmp_path):
-    files = {"a/1.log": "ab\néé\n", "a/2.txt": "no", "a/_3.log": "no", "b/1.log": "c", "c/1.log": "no"}
+    files = {"a/1.log": "ab\néé\n", "b/1.log": "c"}
+    files |= dict.fromkeys(["a/2.txt", "a/_3.log", "c/1.log"], "no")
     write_files(tmp_path, files)
     lines = text.read_lines(spark, f"{tmp_path}/{{a,b}}", name_glob="*.log", max_bytes=3)
     assert bag(lines.select("line")) == bag([("ab",), ("c",)])
@@ -48,7 +49,8 @@ def test_lines_are_numbered_in_file_order_across_splits(spark, tmp_path):
 
 def test_any_text_survives_a_delimited_file(spark, tmp_path):
     texts = [*ODD_TEXTS, None, r"\t", r"\\t", r"\/", "\\\t", "\r\n"]
-    table = local_table(spark, [(value, -1.5, value) for value in texts], "a string, n double, b string")
+    rows = [(value, -1.5, value) for value in texts]
+    table = local_table(spark, rows, "a string, n double, b string")
     delimited.write_delimited(table, str(tmp_path / "out"))
     assert bag(delimited.read_delimited(spark, str(tmp_path / "out"), table.schema)) == bag(table)
 
@@ -59,7 +61,9 @@ def test_delimited_values_that_do_not_fit_become_null(spark, tmp_path):
     assert rows_of(rows) == [(1, "x"), (None, ""), (2, None)]
 
 
-@pytest.mark.parametrize(("compression", "flags"), [("none", b"\0\0"), ("record", b"\1\0"), ("block", b"\1\1")])
+@pytest.mark.parametrize(
+    ("compression", "flags"), [("none", b"\0\0"), ("record", b"\1\0"), ("block", b"\1\1")]
+)
 def test_sequence_files_under_every_compression(spark, compression, flags):
     pairs = local_table(spark, [(b"", b"\xff\0"), (b"k", b"")], "rec_key binary, rec_value binary")
     path = sequence.export_pairs(pairs.repartition(6), compression)
@@ -89,7 +93,7 @@ def test_xml_elements_become_rows(spark, tmp_path):
 
 
 def test_each_route_gets_a_folder_and_no_empty_file(spark, tmp_path):
-    rows = local_table(spark, [("h/.a", "1"), ("h/.a", "2"), ("b", "3")], "route string, line string")
+    rows = local_table(spark, zip(["h/.a", "h/.a", "b"], "123"), "route string, line string")
     routes.write_routed(rows, str(tmp_path / "out"), "text")
     assert {file.parent.name for file in part_files(tmp_path)} == {"route=h%2F.a", "route=b"}
     assert all(file.stat().st_size for file in part_files(tmp_path))
@@ -100,7 +104,8 @@ def test_a_tree_is_written_and_read_in_pieces(spark, tmp_path, tiny_tasks):
     files = {"h/.big": ["é" * (at % 7) for at in range(200)], "_top": [""], "h/i/x.gz": ["a", "b"]}
     rows = [(name, at, line) for name, lines in files.items() for at, line in enumerate(lines)]
     path = str(tmp_path / "a tree")
-    trees.write_tree(local_table(spark, rows[::-1], "rel_path string, line_id int, line string"), path)
+    backwards = local_table(spark, rows[::-1], "rel_path string, line_id int, line string")
+    trees.write_tree(backwards, path)
 
     assert read_files(path) == {name: "\n".join([*ls, ""]).encode() for name, ls in files.items()}
     assert [entry.name for entry in tmp_path.iterdir()] == ["a tree"]
@@ -127,7 +132,9 @@ def test_an_unfinished_generation_is_never_current(spark, tmp_path):
     assert current_path(spark, str(tmp_path)) == third.path != stopped.path
 
 
-@pytest.mark.parametrize(("merge", "expected"), [(summed(["k"]), [("a", 3)]), (None, [("a", 1)] * 3)])
+@pytest.mark.parametrize(
+    ("merge", "expected"), [(summed(["k"]), [("a", 3)]), (None, [("a", 1)] * 3)]
+)
 def test_an_incremental_table_takes_each_batch_once(spark, tmp_path, monkeypatch, merge, expected):
     monkeypatch.setattr(IncrementalTable, "MAX_FRESH_PIECES", 2)
     table = IncrementalTable(spark, str(tmp_path), "k string, n bigint", merge)
@@ -147,6 +154,14 @@ def test_intermediate_data_goes_to_the_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in file
 
 
+def test_a_scope_removes_only_its_own_intermediate_data(spark):
+    kept = workspace.materialize(spark.range(3), "numbers")
+    with workspace.scratch_scope(spark):
+        inside = Path(write_files(workspace.scratch_path(spark, "notes"), {"a": "text"}))
+    assert not inside.exists()
+    assert kept.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

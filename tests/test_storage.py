@@ -14,7 +14,13 @@ from batchyard.plans.storage.mirror import run_mirror
 from batchyard.sources.tables import load_table, local_table
 from tests.support import lines_in, read_files, rows_of, write_files
 
-SOURCE = {"same": b"1", "a/.hidden": b"\0\xff", "a/b/longer": b"123", "edited": b"new", "empty": b""}
+SOURCE = {
+    "same": b"1",
+    "a/.hidden": b"\0\xff",
+    "a/b/longer": b"123",
+    "edited": b"new",
+    "empty": b"",
+}
 STALE = {"same": b"1", "a/b/longer": b"12", "edited": b"old", "gone": b"x"}
 
 
@@ -23,7 +29,8 @@ def actions_of(report):
 
 
 def test_a_mirror_copies_only_what_changed_and_lists_what_is_gone(spark, tmp_path):
-    source, target = write_files(tmp_path / "source", SOURCE), write_files(tmp_path / "target", STALE)
+    source = write_files(tmp_path / "source", SOURCE)
+    target = write_files(tmp_path / "target", STALE)
     (tmp_path / "source/bare").mkdir()
     assert actions_of(run_mirror(spark, source, target, delete=True)) == {
         "same": "skip",
@@ -40,13 +47,15 @@ def test_a_mirror_copies_only_what_changed_and_lists_what_is_gone(spark, tmp_pat
 
 
 def test_without_update_existing_files_stay(spark, tmp_path):
-    source, target = write_files(tmp_path / "source", SOURCE), write_files(tmp_path / "target", STALE)
+    source = write_files(tmp_path / "source", SOURCE)
+    target = write_files(tmp_path / "target", STALE)
     run_mirror(spark, source, target, update=False)
     assert read_files(target) == {**SOURCE, **STALE}
 
 
 def test_a_conflict_stops_the_mirror_before_any_change(spark, tmp_path):
-    source, target = write_files(tmp_path / "source", SOURCE), write_files(tmp_path / "target", {"a": "x"})
+    source = write_files(tmp_path / "source", SOURCE)
+    target = write_files(tmp_path / "target", {"a": "x"})
     with pytest.raises(VerificationError, match="folder on the other"):
         run_mirror(spark, source, target)
     assert read_files(target) == {"a": b"x"}
@@ -93,7 +102,8 @@ def test_copy_batches_match_a_greedy_loop(spark, tiny_tasks, monkeypatch, sizes)
 
 
 def test_the_sync_plan_reports_errors_with_their_roots(spark, awkward, tmp_path):
-    planning.store_sync_plan(load_table(spark, awkward.path, "file_listings"), str(tmp_path / "out"))
+    listings = load_table(spark, awkward.path, "file_listings")
+    planning.store_sync_plan(listings, str(tmp_path / "out"))
     errors = map(json.loads, lines_in(tmp_path / "out/errors"))
     assert sorted((error["action"], error["root_dir"]) for error in errors) == [
         ("conflict", "/a"),
@@ -109,7 +119,8 @@ def test_the_size_report_totals_each_side(spark, awkward, tmp_path):
     listing = load_table(spark, awkward.path, "file_listings")
     usage.store_size_distribution(listing, str(tmp_path / "out"))
     totals = map(json.loads, lines_in(tmp_path / "out/totals"))
-    assert sorted((t["side"], t["files"], t["folders"], t["max_bytes"]) for t in totals) == awkward.sql(
+    figures = sorted((t["side"], t["files"], t["folders"], t["max_bytes"]) for t in totals)
+    assert figures == awkward.sql(
         "SELECT side, count(*) FILTER (NOT is_dir), count(*) FILTER (is_dir), max(size_bytes) "
         "FROM file_listings GROUP BY 1 ORDER BY 1"
     )

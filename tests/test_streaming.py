@@ -4,7 +4,6 @@ from datetime import UTC, datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import functions as F
 
 from batchyard.sources.generations import IncrementalTable
 from batchyard.sources.tables import load_table, local_table
@@ -21,7 +20,7 @@ from tests.support import bag, rows_of, write_files
 CASES = {
     RetailIngest: ("till_lines", sql.INGESTED_SALES, "line_id % 2 = 0", "line_id % 2 != 0"),
     SlidingSales: ("purchases", sql.SLIDING_SALES, "txn_no <=> 88", "NOT txn_no <=> 88"),
-    DocumentUpsert: ("doc_ops", sql.UPSERTED_DOCUMENTS, "batch_no = 2", "batch_no != 2"),
+    DocumentUpsert: ("doc_ops", sql.UPSERTED_DOCUMENTS, "batch_no = 2", "true"),
     LogCollector: ("node_logs", sql.COLLECTED_LOGS, "line_id > 60", "line_id <= 60"),
     LateEventFilter: ("history_events", sql.EVENT_VERDICTS, "event_no < 900", "event_no > 500"),
     RollingTaskCounters: ("history_events", sql.ROLLING_TASK_COUNTERS, "event_no % 30 = 0", "true"),
@@ -34,7 +33,7 @@ def minutes(count):
 
 @pytest.mark.parametrize("stop", ["between commits", "after all commits"])
 @pytest.mark.parametrize("job_type", CASES)
-def test_a_stop_within_a_batch_changes_nothing(spark, awkward, tmp_path, monkeypatch, job_type, stop):
+def test_a_stop_changes_nothing(spark, awkward, tmp_path, monkeypatch, job_type, stop):
     table_name, statement, first, second = CASES[job_type]
     table, inbox = load_table(spark, awkward.path, table_name), str(tmp_path / "inbox")
 
@@ -94,7 +93,7 @@ def test_strict_mode_fails_on_a_late_event(spark, awkward, tmp_path):
             [(1, minutes(1)), (2, minutes(60)), (3, minutes(55)), (5, minutes(120))],
         ),
         (
-            lambda rows: watermarks.rolling_counts(rows, "at", [], "1 hour", "1 hour", "10 minutes"),
+            lambda df: watermarks.rolling_counts(df, "at", [], "1 hour", "1 hour", "10 minutes"),
             [(minutes(0), minutes(60), 4)],
         ),
     ],
@@ -105,6 +104,7 @@ def test_watermarks_bound_what_is_kept(spark, tmp_path, operator, expected):
     for number, arrivals in enumerate([[(1, 1), (1, 1), (2, 60)], [(3, 55)], [(4, 2), (5, 120)]]):
         rows = [(identity, minutes(at)) for identity, at in arrivals]
         local_table(spark, rows, schema).write.parquet(f"{inbox}/{number}")
-        writer = operator(arriving_rows(spark, inbox, schema)).writeStream.trigger(availableNow=True)
+        stream = operator(arriving_rows(spark, inbox, schema))
+        writer = stream.writeStream.trigger(availableNow=True)
         writer.start(output, checkpointLocation=str(tmp_path / "checkpoint")).awaitTermination()
     assert bag(spark.read.parquet(output)) == bag(expected)

@@ -60,7 +60,7 @@ def test_unknown_aggregate_types_are_rejected(spark):
 
 
 def test_a_histogram_takes_values_with_counts_of_their_own(spark, tmp_path):
-    visits = local_table(spark, [("p", "b", 2), ("p", "a", 1), ("p", "b", 3)], "id string, v string, n int")
+    visits = local_table(spark, zip("ppp", "bab", [2, 1, 3]), "id string, v string, n int")
     report = store_value_histogram(visits, str(tmp_path / "details"), "id", "v", weight="n")
     assert rows_of(report) == [("p", 2, 1, 5, 5, 3.0, 2.0)]
     assert rows_of(spark.read.parquet(str(tmp_path / "details"))) == [("p", "a", 1), ("p", "b", 5)]
@@ -152,4 +152,5 @@ def test_a_command_can_count_words_through_requests(spark, tmp_path):
     source = write_files(tmp_path / "in", {"a.txt": "cats are soft\nfish are wet\n"})
     mapper = """awk '{ for (i = 1; i <= NF; i++) print "LongValueSum:" $i "\\t1" }'"""
     external.run_command_aggregate(spark, source, str(tmp_path / "out"), mapper)
-    assert sorted(lines_in(tmp_path / "out")) == ["are\t2", "cats\t1", "fish\t1", "soft\t1", "wet\t1"]
+    counts = sorted(lines_in(tmp_path / "out"))
+    assert counts == ["are\t2", "cats\t1", "fish\t1", "soft\t1", "wet\t1"]
