@@ -14,8 +14,8 @@ from typing import Any, get_args, get_origin
 from pyspark.sql import DataFrame, SparkSession
 
 from batchyard.catalog import CONTINUOUS_JOBS, JOBS, REPORTS
-from batchyard.session import get_session
-from batchyard.sources.workspace import scratch_scope
+from batchyard.runtime.session import get_session
+from batchyard.runtime.workspace import scratch_scope
 
 DEFAULT_ROWS_SHOWN = 20
 

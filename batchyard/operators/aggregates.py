@@ -13,7 +13,7 @@ from batchyard.operators.distributions import HISTOGRAM_FIGURES, describe_counts
 from batchyard.operators.rows import union_all
 from batchyard.operators.skew import join_null_safe
 from batchyard.operators.user_code import Aggregator, aggregate_with
-from batchyard.sources.workspace import materialize
+from batchyard.runtime.workspace import materialize
 
 # The types whose state is a single value.
 SCALAR_TYPES: dict[str, Callable[[Column], Column]] = {

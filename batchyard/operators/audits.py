@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from batchyard.operators.rows import union_all
 from batchyard.operators.slicing import Slicing, composite_key
-from batchyard.sources.workspace import materialize
+from batchyard.runtime.workspace import materialize
 
 
 def audit_order(

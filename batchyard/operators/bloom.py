@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchyard.operators import skew
-from batchyard.sources import storage
+from batchyard.runtime import storage
 
 WORD_BITS = 64
 MAX_HASHES = 10  # One 64-bit hash holds ten six-bit places.

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from batchyard.functions.text import substring_before
-from batchyard.sources.line_buffers import join_lines, stream_lines
+from batchyard.runtime.arrow import join_lines, stream_lines
 
 # Commands see bytes, as Spark's ordering does, unless the caller chooses another locale.
 DEFAULT_ENVIRONMENT = {"LC_ALL": "C"}

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from batchyard.session import shuffle_width
+from batchyard.runtime.session import task_count
 
 MEMBERS_PER_TILE = 2048
 
@@ -20,21 +20,20 @@ def shared_sums(
     however many rows or members a group has. Products are summed up where they arise, so only
     partial sums are shuffled. Up to ``MEMBERS_PER_TILE`` members form one tile and need no join.
     """
-    [(members,)] = entries.agg(F.approx_count_distinct(member)).collect()
+    [(rows, members)] = entries.agg(F.count("*"), F.approx_count_distinct(member)).collect()
+    tasks = task_count(entries.sparkSession, rows, 10_000, 2_000_000)
     tiles = max(1, -(-members // MEMBERS_PER_TILE))
     entry = F.struct(F.col(member).alias("member"), F.col(value).alias("value"))
     shares = (
         entries.withColumn("tile", F.pmod(F.xxhash64(member), tiles))
-        .repartition(shuffle_width(entries.sparkSession), group, "tile")
+        .repartition(tasks, group, "tile")
         .groupBy(group, "tile")
         .agg(F.collect_list(entry).alias("left"))
     )
     blocks = shares.withColumn("right", F.col("left"))
     if tiles > 1:
         partners = shares.toDF(group, "other_tile", "right")
-        blocks = shares.join(partners, group).repartition(
-            shuffle_width(entries.sparkSession), group, "tile", "other_tile"
-        )
+        blocks = shares.join(partners, group).repartition(tasks, group, "tile", "other_tile")
     return (
         blocks.select(F.inline("left").alias("a", "x"), "right")
         .select("a", "x", F.inline("right").alias("b", "y"))

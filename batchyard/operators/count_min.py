@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchyard.operators.skew import broadcast_if_small
-from batchyard.sources import storage
+from batchyard.runtime import storage
 
 SHAPE_NOTE = "_SHAPE"
 

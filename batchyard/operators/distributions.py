@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from batchyard.functions.columns import array_literal
 from batchyard.functions.numbers import ceil_div, quotient
 from batchyard.operators.running import Frame, total, with_running
-from batchyard.sources.workspace import materialize
+from batchyard.runtime.workspace import materialize
 
 HISTOGRAM_FIGURES = [
     "distinct_values",

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from batchyard.functions.numbers import quotient
 from batchyard.operators import skew
 from batchyard.operators.rows import union_all
-from batchyard.session import shuffle_width
-from batchyard.sources.tables import collect_largest, local_table
+from batchyard.runtime.session import shuffle_width
+from batchyard.runtime.small_tables import collect_largest, local_table
 
 JoinOperator = Callable[..., DataFrame]
 

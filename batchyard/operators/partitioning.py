@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from batchyard.functions.numbers import bucket_of, quotient
 from batchyard.operators.distributions import value_counts
 from batchyard.operators.running import Frame, total, with_running
-from batchyard.sources.tables import local_table
-from batchyard.sources.workspace import materialize
+from batchyard.runtime.small_tables import local_table
+from batchyard.runtime.workspace import materialize
 
 
 def cut_points(sample: DataFrame, key: str, parts: int) -> list:

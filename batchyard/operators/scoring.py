@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from batchyard.operators.rows import top_k
 from batchyard.operators.skew import skew_join
-from batchyard.session import shuffle_width
-from batchyard.sources.tables import local_table
+from batchyard.runtime.session import task_count
+from batchyard.runtime.small_tables import local_table
 
 # The links between this many items fit a 32 MB matrix, which is then broadcast.
 MAX_MATRIX_ITEMS = 2048
@@ -69,7 +69,7 @@ def _by_matrix(
     places = local_table(spark, enumerate(items.tolist()), "place int, item_id bigint")
     return (
         profiles.join(F.broadcast(places), "item_id")
-        .repartition(shuffle_width(spark), "user_id")
+        .repartition(task_count(spark, profiles.count(), 10_000, 2_000_000), "user_id")
         .groupBy("user_id")
         .agg(F.collect_list(F.struct("place", "weight")).alias("owned"))
         .mapInArrow(rank, RANKING_SCHEMA)

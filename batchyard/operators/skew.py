@@ -8,8 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from batchyard.session import shuffle_width
-from batchyard.sources.tables import collect_largest, local_table
+from batchyard.runtime.session import shuffle_width
+from batchyard.runtime.small_tables import collect_largest, local_table
 
 # No key is split into pieces smaller than this.
 ROWS_PER_PIECE = 20_000

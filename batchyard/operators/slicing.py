@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
-from batchyard.session import task_count
+from batchyard.runtime.session import task_count
 
 SAMPLES_PER_SLICE = 64
 LEAST_ROWS_PER_SLICE = 4_000

@@ -21,9 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType, DataType, StructField, StructType
 
 from batchyard.operators.running import Frame, greatest, row_count, with_running
-from batchyard.session import shuffle_width
-from batchyard.sources.tables import arrow_batch, arrow_batches, arrow_schema, batch_rows
-from batchyard.sources.workspace import materialize
+from batchyard.runtime.arrow import arrow_batch, arrow_batches, arrow_schema, batch_rows
+from batchyard.runtime.workspace import materialize
 
 Batches = Iterator[pa.RecordBatch]
 MAX_OPEN_GROUPS = 100_000
@@ -154,7 +153,7 @@ def map_reduce(
         context = {"_before": row_count(Frame.BEFORE), "_last": greatest(order[0], Frame.BEFORE)}
         shuffled = with_running(materialize(rows, "reducer-input"), order, by, **context)
     else:
-        shuffled = rows.repartition(shuffle_width(df.sparkSession), *by)
+        shuffled = rows.repartition(*by)
     return shuffled.sortWithinPartitions(*by, *order).mapInArrow(
         lambda batches: reduce(_mapped, after, reduced(batches)),
         after[-1].schema if after else schema,

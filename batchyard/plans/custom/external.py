@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from batchyard.operators.aggregates import aggregate_requests
 from batchyard.operators.commands import command_job, pipe
-from batchyard.sources.storage import require_new
+from batchyard.runtime.storage import require_new
 from batchyard.sources.text import read_lines, write_fields, write_lines
 
 

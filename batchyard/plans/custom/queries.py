@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from batchyard.functions.text import piece, substring_after
 from batchyard.operators.user_code import threaded_map
 from batchyard.plans.custom import external, prices, visits
+from batchyard.runtime.workspace import scratch_path
 from batchyard.sources.tables import load_table
 from batchyard.sources.text import export_lines
-from batchyard.sources.workspace import scratch_path
 
 
 def sample_command(name: str) -> str:

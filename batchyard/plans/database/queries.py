@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from batchyard.operators.count_min import CountMinSketch
 from batchyard.plans.database import imports, page_views, referrers
+from batchyard.runtime.workspace import materialize, scratch_path, store_report
 from batchyard.sources.database import embedded_database
 from batchyard.sources.tables import load_table
-from batchyard.sources.workspace import materialize, scratch_path, store_report
 
 
 def views_per_page(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 
 from batchyard.operators.distributions import describe_counts, value_counts
 from batchyard.operators.rows import inverse
-from batchyard.sources.storage import require_new
-from batchyard.sources.workspace import store_table
+from batchyard.runtime.storage import require_new
+from batchyard.runtime.workspace import store_table
 
 
 def store_value_histogram(

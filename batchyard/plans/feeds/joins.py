@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchyard.functions.text import key_value
-from batchyard.operators.file_order import read_numbered_lines
 from batchyard.operators.merge_join import JoinOperator, key_counts, merge_join
 from batchyard.operators.rows import union_all
 from batchyard.operators.tagged_join import (
@@ -18,11 +17,12 @@ from batchyard.operators.tagged_join import (
     join_two_or_more,
     tagged_join,
 )
-from batchyard.session import shuffle_width
-from batchyard.sources.bucketed import is_bucketed, read_bucketed, write_bucketed
-from batchyard.sources.storage import require_new
+from batchyard.runtime.session import task_count
+from batchyard.runtime.storage import require_new
+from batchyard.runtime.workspace import store_table
+from batchyard.sources.bucketed import bucket_count, is_bucketed, read_bucketed, write_bucketed
+from batchyard.sources.file_order import read_numbered_lines
 from batchyard.sources.text import read_identified_lines, write_fields
-from batchyard.sources.workspace import store_table
 
 
 def as_pairs(lines: DataFrame) -> DataFrame:
@@ -30,6 +30,15 @@ def as_pairs(lines: DataFrame) -> DataFrame:
     return lines.select("*", *key_value(F.col("line"))).drop("line")
 
 
+def _bucket_count(spark: SparkSession, sources: Sequence[DataFrame | str]) -> int:
+    """As many buckets as a stored source has, or else as many as suit the sources' size."""
+    for source in sources:
+        if isinstance(source, str):
+            return bucket_count(spark, source)
+    rows = union_all(source.select() for source in sources).count()
+    return task_count(spark, rows, 10_000, 5_000_000)
+
+
 def store_merge_join(
     spark: SparkSession,
     sources: Sequence[DataFrame | str],
@@ -43,10 +52,11 @@ def store_merge_join(
     can name such a folder as its source and then needs no shuffle for it.
     """
     require_new(spark, output)
+    buckets = buckets or _bucket_count(spark, sources)
     stored = [
         read_bucketed(spark, source)
         if isinstance(source, str)
-        else write_bucketed(source, f"{output}/source-{number}", buckets or shuffle_width(spark))
+        else write_bucketed(source, f"{output}/source-{number}", buckets)
         for number, source in enumerate(sources)
     ]
     return store_table(merge_join(stored, kind), f"{output}/joined")

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from batchyard.operators.bloom import BloomFilter, BloomShape
 from batchyard.operators.skew import skew_join
-from batchyard.sources.storage import require_new
-from batchyard.sources.workspace import store_table
+from batchyard.runtime.storage import require_new
+from batchyard.runtime.workspace import store_table
 
 DEFAULT_RATE = 0.005
 

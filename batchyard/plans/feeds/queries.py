@@ -14,8 +14,8 @@ from batchyard.operators.running import with_position
 from batchyard.operators.sorted_store import SortedStore
 from batchyard.operators.tagged_join import join_counters
 from batchyard.plans.feeds import joins, membership, shaping
+from batchyard.runtime.workspace import materialize, scratch_path, store_table
 from batchyard.sources.tables import load_table
-from batchyard.sources.workspace import materialize, scratch_path, store_table
 
 MASTER, MOVEMENTS, CORRECTIONS = FEEDS = range(3)
 PARTS = 64

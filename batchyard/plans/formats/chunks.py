@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchyard.functions.numbers import quotient
-from batchyard.operators.file_order import read_numbered_lines
 from batchyard.operators.running import Frame, row_count, total, with_running
-from batchyard.sources.workspace import store_table
+from batchyard.runtime.workspace import store_table
+from batchyard.sources.file_order import read_numbered_lines
 
 
 def line_chunks(lines: DataFrame, lines_per_chunk: int) -> DataFrame:

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from batchyard.functions.text import to_hex
 from batchyard.plans.formats import census, chunks
+from batchyard.runtime.workspace import scratch_path
 from batchyard.sources.routes import Input, write_routed, write_routed_sequences
 from batchyard.sources.sequence import export_pairs, read_sequence
 from batchyard.sources.tables import load_table
 from batchyard.sources.tagged import scan_tagged
 from batchyard.sources.text import read_key_values, write_fields
-from batchyard.sources.workspace import scratch_path
 
 
 def referrals_through_text(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -15,8 +15,8 @@ from batchyard.functions.numbers import quotient
 from batchyard.operators.running import Frame, total, with_running
 from batchyard.operators.skew import skew_join
 from batchyard.plans.history import events as history
-from batchyard.sources.storage import require_new
-from batchyard.sources.workspace import materialize
+from batchyard.runtime.storage import require_new
+from batchyard.runtime.workspace import materialize
 
 DEFAULT_RULES = str(Path(__file__).with_name("diagnosis_rules.json"))
 # The weight of a rule's impact in its severity.

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchyard.plans.history import diagnosis, records, timings, trace
+from batchyard.runtime.workspace import scratch_path, store_report
 from batchyard.sources.tables import load_table
-from batchyard.sources.workspace import scratch_path, store_report
 
 WATCHED_PERIOD = (datetime(2025, 3, 1, tzinfo=UTC), datetime(2025, 3, 15, tzinfo=UTC))
 

@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 
 from batchyard.functions.numbers import quotient
 from batchyard.functions.text import comma_list, matches_whole, substring_before, unescape
-from batchyard.operators.file_order import read_numbered_lines
 from batchyard.operators.rows import latest
 from batchyard.operators.running import Frame, least, row_count, with_running
 from batchyard.plans.history.events import rack_and_node
-from batchyard.sources.storage import require_new
-from batchyard.sources.workspace import materialize, store_report, store_table
+from batchyard.runtime.storage import require_new
+from batchyard.runtime.workspace import materialize, store_report, store_table
+from batchyard.sources.file_order import read_numbered_lines
 
 ATTEMPT_RECORDS = ["MapAttempt", "ReduceAttempt"]
 RECORD_END = '" .'

@@ -16,7 +16,7 @@ from batchyard.operators.distributions import percentiles
 from batchyard.operators.rows import earliest, top_k
 from batchyard.operators.skew import skew_join
 from batchyard.plans.history import events as history
-from batchyard.sources.workspace import materialize
+from batchyard.runtime.workspace import materialize
 
 STREAMING_JOB_NAME = r"streamjob[0-9]+\.jar"
 SAME_NODE, SAME_RACK, OTHER_RACK, UNKNOWN_DISTANCE = range(4)

@@ -10,8 +10,8 @@ from batchyard.functions.numbers import quotient
 from batchyard.operators.inversions import count_inversions
 from batchyard.operators.running import Frame, row_count, total, with_running
 from batchyard.plans.history import events as history
-from batchyard.sources.storage import require_new
-from batchyard.sources.workspace import materialize, store_report
+from batchyard.runtime.storage import require_new
+from batchyard.runtime.workspace import materialize, store_report
 
 DEFAULT_BUFFER = 25
 ATTEMPTS_PER_RECORD = 10_000

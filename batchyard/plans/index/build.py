@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from batchyard.functions.hashing import bytes_hash
 from batchyard.operators.running import Frame, row_count, with_running
 from batchyard.plans.index.changes import parse_changes, surviving_documents
-from batchyard.sources.storage import require_new, write_marker
-from batchyard.sources.workspace import materialize
+from batchyard.runtime.storage import require_new, write_marker
+from batchyard.runtime.workspace import materialize
 
 DEFAULT_SHARDS = 8
 DONE_MARKER = "_DONE"

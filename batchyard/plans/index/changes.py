@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from batchyard.functions.text import split_on
 from batchyard.operators.rows import latest, split_faulty
+from batchyard.runtime.small_tables import collect_bounded
 from batchyard.sources.generations import IncrementalTable
-from batchyard.sources.tables import collect_bounded
 
 # Every other op, known or not, inserts.
 DELETE_OPS = ["d", "del", "delete"]

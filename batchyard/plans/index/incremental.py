@@ -9,9 +9,9 @@ from batchyard.operators.rows import union_all
 from batchyard.operators.skew import skew_join
 from batchyard.plans.index.build import DEFAULT_SHARDS, shard_of, terms_of, write_shards
 from batchyard.plans.index.changes import batches_of, parse_changes
-from batchyard.session import shuffle_width
+from batchyard.runtime.session import task_count
+from batchyard.runtime.small_tables import local_table
 from batchyard.sources.generations import Generations
-from batchyard.sources.tables import local_table
 
 # A row without a term stands for the change itself; the others are its postings.
 SEGMENT_SCHEMA = (
@@ -64,10 +64,11 @@ class ShardedIndex:
 
     def _segment(self, batch: DataFrame) -> DataFrame:
         """The texts are shuffled once; their terms are then counted where they lie."""
+        tasks = task_count(self._spark, batch.count(), 2_000, 200_000)
         return (
             parse_changes(batch)[0]
             .withColumn("shard_no", shard_of(F.col("doc_id"), self._shards))
-            .repartitionByRange(shuffle_width(self._spark), "shard_no", "op_no")
+            .repartitionByRange(tasks, "shard_no", "op_no")
             .withColumn("words", F.coalesce(terms_of("content"), F.array()))
             .withColumn("terms", F.size(F.array_distinct("words")).cast("bigint"))
             .select(*_CHANGE, F.explode(F.array_append("words", F.lit(None).cast("string"))))

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from batchyard.plans.index import build, changes, incremental
+from batchyard.runtime.workspace import scratch_path
 from batchyard.sources.tables import table_path
-from batchyard.sources.workspace import scratch_path
 
 
 def stored_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from batchyard.functions.text import piece
 from batchyard.operators.rows import union_all
+from batchyard.runtime.storage import require_new
+from batchyard.runtime.workspace import materialize
 from batchyard.sources.routes import read_routed, trailing_legs, write_routed
-from batchyard.sources.storage import require_new
 from batchyard.sources.text import write_fields
 from batchyard.sources.trees import read_tree_lines
-from batchyard.sources.workspace import materialize
 
 ALERT_LEVELS = ["WARN", "ERROR", "FATAL"]
 

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from batchyard.functions.columns import computed_once
 from batchyard.functions.times import MONTHS, month_number, utc_instant, utc_wall_time, wall_time
-from batchyard.sources.storage import require_input, require_new
+from batchyard.runtime.storage import require_input, require_new
+from batchyard.runtime.workspace import store_report
 from batchyard.sources.text import source_file
-from batchyard.sources.workspace import store_report
 
 # The two line formats. Their groups are date, time, level, source and message, and month, day,
 # time and message.

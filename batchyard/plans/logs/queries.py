@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from batchyard.operators.running import with_position
 from batchyard.plans.logs import archive, events, masking
+from batchyard.runtime.workspace import scratch_path
 from batchyard.sources.tables import load_table
-from batchyard.sources.workspace import scratch_path
 
 CLUSTER_DOMAIN = "grid.example"
 

@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from batchyard.errors import verify
 from batchyard.functions.text import empty_as_null, matches_whole, piece, split_on
 from batchyard.functions.times import stamp_text, stamp_wall_time, stamp_zone
+from batchyard.runtime.storage import require_new
+from batchyard.runtime.workspace import scratch_path, store_report
 from batchyard.sources.delimited import read_delimited, write_delimited
 from batchyard.sources.generations import current_path
-from batchyard.sources.storage import require_new
 from batchyard.sources.text import read_identified_lines
-from batchyard.sources.workspace import scratch_path, store_report
 
 HEAD_FIELDS = ["app", "store_code", "txn_text"]
 DETAIL_FIELDS = ["first_name", "last_name", "date_text", "price_text", "product"]

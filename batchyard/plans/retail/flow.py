@@ -12,8 +12,8 @@ from batchyard.plans.retail.pages import read_pages, run_customer_pages
 from batchyard.plans.retail.ratings import rating_view, write_ratings
 from batchyard.plans.retail.recommender import run_recommender
 from batchyard.plans.retail.statistics import run_summary
+from batchyard.runtime.storage import is_complete
 from batchyard.sources.generations import Generations
-from batchyard.sources.storage import is_complete
 
 
 def _write_rating_view(spark: SparkSession, cleaned: str, output: str) -> None:

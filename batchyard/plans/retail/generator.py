@@ -14,8 +14,8 @@ from batchyard.functions.text import matches_whole
 from batchyard.functions.times import stamp_text
 from batchyard.operators.rows import union_all
 from batchyard.operators.running import Frame, total, with_running
-from batchyard.session import task_count
-from batchyard.sources.storage import require_new
+from batchyard.runtime.session import task_count
+from batchyard.runtime.storage import require_new
 from batchyard.sources.text import write_lines
 
 APP_NAME = "TillFeed"

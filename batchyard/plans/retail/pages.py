@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from batchyard.operators.skew import skew_join
 from batchyard.plans.retail.cleaning import CUSTOMER, customer_purchases, read_cleaned
 from batchyard.plans.retail.ratings import item_id, user_id
+from batchyard.runtime.storage import require_new
+from batchyard.runtime.workspace import materialize
 from batchyard.sources.generations import current_path
-from batchyard.sources.storage import require_new
 from batchyard.sources.text import read_lines
-from batchyard.sources.workspace import materialize
 
 PAGE_SCHEMA = (
     "store_code string, first_name string, last_name string, user_id bigint, "

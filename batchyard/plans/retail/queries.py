@@ -19,9 +19,9 @@ from batchyard.plans.retail import (
     scripts,
     statistics,
 )
+from batchyard.runtime.workspace import materialize, scratch_path, scratch_scope, store_table
 from batchyard.sources.tables import load_table, table_path
 from batchyard.sources.text import export_lines
-from batchyard.sources.workspace import materialize, scratch_path, scratch_scope, store_table
 
 SAMPLE_SCRIPTS = [
     str(Path(__file__).with_name("sample_scripts") / name)

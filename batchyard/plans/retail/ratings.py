@@ -9,8 +9,8 @@ from batchyard.errors import verify
 from batchyard.functions.hashing import bytes_hash
 from batchyard.functions.text import matches_whole
 from batchyard.plans.retail.cleaning import CUSTOMER, customer_purchases, read_cleaned
+from batchyard.runtime.storage import require_input
 from batchyard.sources.generations import Generations, current_path
-from batchyard.sources.storage import require_input
 from batchyard.sources.text import read_lines, write_fields
 
 RATINGS_SCHEMA = "user_id bigint, item_id bigint, weight bigint"

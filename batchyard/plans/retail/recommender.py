@@ -9,8 +9,8 @@ from batchyard.operators.cooccurrence import both_ways, pearson_similarity, shar
 from batchyard.operators.scoring import best_unseen
 from batchyard.plans.retail.cleaning import CUSTOMER, customer_purchases
 from batchyard.plans.retail.ratings import read_ratings
-from batchyard.sources.storage import require_new
-from batchyard.sources.workspace import materialize, store_table
+from batchyard.runtime.storage import require_new
+from batchyard.runtime.workspace import materialize, store_table
 
 MIN_SIMILARITY = 1e-11
 RECOMMENDATIONS_PER_USER = 4

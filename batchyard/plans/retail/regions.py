@@ -10,9 +10,9 @@ from batchyard.functions.text import empty_as_null, matches_whole, named_fields
 from batchyard.operators.cooccurrence import shared_sums
 from batchyard.operators.kmeans import kmeans_from_products, weighted_kmeans
 from batchyard.plans.retail.cleaning import read_cleaned, state_of
-from batchyard.sources.storage import require_new
-from batchyard.sources.tables import collect_bounded, local_table
-from batchyard.sources.workspace import materialize, store_report
+from batchyard.runtime.small_tables import collect_bounded, local_table
+from batchyard.runtime.storage import require_new
+from batchyard.runtime.workspace import materialize, store_report
 
 SITE_FIELDS = ["code", "city", "country", "lat", "lon"]
 COORDINATE_PATTERN = r"-?[0-9]{1,3}(\.[0-9]+)?"

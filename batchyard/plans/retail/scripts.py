@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from batchyard.functions.times import stamp_wall_time
 from batchyard.plans.retail.cleaning import read_cleaned
-from batchyard.sources.storage import require_input, require_new
+from batchyard.runtime.storage import require_input, require_new
 
 # Text up to a semicolon that stands outside quotes and comments.
 _STATEMENT = re.compile(

@@ -11,12 +11,12 @@ from batchyard.errors import verify
 from batchyard.functions.columns import array_literal
 from batchyard.functions.numbers import quotient
 from batchyard.operators.audits import audit_order, compare_fingerprints, drop_plainly_ordered
-from batchyard.operators.file_order import number_in_file_order
 from batchyard.operators.rows import union_all
-from batchyard.session import task_count
-from batchyard.sources.storage import require_new
+from batchyard.runtime.session import task_count
+from batchyard.runtime.storage import require_new
+from batchyard.runtime.workspace import materialize, store_report
+from batchyard.sources.file_order import number_in_file_order
 from batchyard.sources.text import read_lines, write_lines
-from batchyard.sources.workspace import materialize, store_report
 
 # Keys come from x -> (MULTIPLIER * x + INCREMENT) mod 2^32, started at 0, three values per row.
 MULTIPLIER, INCREMENT, MODULUS = 3141592621, 663896637, 1 << 32

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from batchyard.operators.partitioning import cut_points, part_sizes
 from batchyard.operators.sampling import every_nth
+from batchyard.runtime.small_tables import local_table
 from batchyard.sources.generations import Generations, current_path
-from batchyard.sources.tables import local_table
 
 
 def store_cut_points(

@@ -9,9 +9,9 @@ from batchyard.functions.hashing import bulk_bytes_hash
 from batchyard.functions.text import to_hex
 from batchyard.operators.audits import audit_order, compare_fingerprints, reconcile
 from batchyard.operators.skew import skew_join
-from batchyard.sources.storage import require_new
+from batchyard.runtime.storage import require_new
+from batchyard.runtime.workspace import store_report, store_table
 from batchyard.sources.text import write_lines
-from batchyard.sources.workspace import store_report, store_table
 
 _FILE = ["run_id", "side", "file_no"]
 

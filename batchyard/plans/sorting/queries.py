@@ -9,9 +9,9 @@ from batchyard.operators import sampling
 from batchyard.operators.rows import union_all
 from batchyard.operators.running import with_position
 from batchyard.plans.sorting import benchmark, cuts, dumps, secondary
+from batchyard.runtime.workspace import scratch_path
 from batchyard.sources.tables import load_table
 from batchyard.sources.text import export_lines
-from batchyard.sources.workspace import scratch_path
 
 SAMPLE_FREQUENCY = 0.1
 MAX_SAMPLES = 10_000

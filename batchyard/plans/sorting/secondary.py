@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from batchyard.operators.rows import union_all
 from batchyard.operators.running import with_position
 from batchyard.operators.skew import hot_keys
-from batchyard.sources.storage import mark_complete, require_new
+from batchyard.runtime.storage import mark_complete, require_new
+from batchyard.runtime.workspace import materialize
 from batchyard.sources.text import read_identified_lines, write_lines
 from batchyard.sources.trees import write_tree
-from batchyard.sources.workspace import materialize
 
 GROUP_SEPARATOR = "-" * 48
 

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from batchyard.errors import verify
 from batchyard.functions.hashing import bytes_hash, part_of
-from batchyard.operators.file_order import number_in_file_order
 from batchyard.operators.slicing import Slicing, composite_key
+from batchyard.runtime.storage import require_new
+from batchyard.sources.file_order import number_in_file_order
 from batchyard.sources.sequence import read_sequence, write_sequence
-from batchyard.sources.storage import require_new
 
 DEFAULT_PARTS = 64
 _PAIR = ["rec_key", "rec_value"]

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from batchyard.errors import verify
 from batchyard.functions.numbers import quotient
 from batchyard.operators.running import Frame, total, with_running
-from batchyard.session import shuffle_width
-from batchyard.sources import storage
-from batchyard.sources.tables import arrow_batch, arrow_schema, batch_rows
+from batchyard.runtime import storage
+from batchyard.runtime.arrow import arrow_batch, arrow_schema, batch_rows
+from batchyard.runtime.workspace import materialize
 from batchyard.sources.trees import (
     Meter,
     Tree,
@@ -25,7 +25,6 @@ from batchyard.sources.trees import (
     spread_files,
     writable_tree,
 )
-from batchyard.sources.workspace import materialize
 
 DATA_FILE_BYTES = 256 << 20
 # Each file is reckoned this much larger, which bounds the number of empty files in a data file.
@@ -70,13 +69,14 @@ def run_archive(
     storage.require_new(spark, archive)
     origin = Tree.at(spark, source)
     files = list_tree(spark, source).where("NOT is_dir")
-    weight = total(F.col("size_bytes") + ENTRY_BYTES, Frame.BEFORE)
-    data_file = F.format_string("part-%08d", quotient(F.col("offset"), data_file_bytes))
+    weight = F.col("size_bytes") + ENTRY_BYTES
+    [(volume,)] = files.agg(F.zeroifnull(F.sum(weight))).collect()
+    number = quotient(F.col("offset"), data_file_bytes).cast("int")
     assigned = (
-        with_running(files, ["rel_path"], offset=weight)
-        .select(data_file.alias("data_file"), "rel_path")
-        .repartition(shuffle_width(spark), "data_file")
-        .sortWithinPartitions("data_file", "rel_path")
+        with_running(files, ["rel_path"], offset=total(weight, Frame.BEFORE))
+        .repartitionById(volume // data_file_bytes + 1, number)
+        .select(F.format_string("part-%08d", number), "rel_path")
+        .sortWithinPartitions("rel_path")
     )
     layout = arrow_schema(INDEX_SCHEMA)
 

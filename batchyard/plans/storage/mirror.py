@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchyard.errors import verify
+from batchyard.runtime.workspace import materialize, scratch_path, store_table
 from batchyard.sources.trees import (
     Tree,
     for_each_row,
@@ -17,7 +18,6 @@ from batchyard.sources.trees import (
     spread_files,
     writable_tree,
 )
-from batchyard.sources.workspace import materialize, scratch_path, store_table
 
 logger = logging.getLogger(__name__)
 _ENTRY_SCHEMA = "rel_path string, action string, size_bytes bigint, md5_hex string"

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from batchyard.functions.numbers import bucket_of
 from batchyard.operators.running import row_count, total, with_running
-from batchyard.sources.storage import require_new
-from batchyard.sources.workspace import materialize, store_report, store_table
+from batchyard.runtime.storage import require_new
+from batchyard.runtime.workspace import materialize, store_report, store_table
 
 # Files with at least this fraction's share of all bytes; there cannot be more than this many.
 LARGE_FILES = 4096

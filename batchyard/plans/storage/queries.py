@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from batchyard.operators.aggregates import Aggregate, aggregate_by_spec
 from batchyard.plans.logs.queries import log_files
 from batchyard.plans.storage import archive, planning, usage
+from batchyard.runtime.workspace import scratch_path
 from batchyard.sources.tables import load_table
 from batchyard.sources.trees import write_tree
-from batchyard.sources.workspace import scratch_path
 
 OWNER_AGGREGATES = [
     Aggregate("record_count", "LongValueSum", "owner_name"),

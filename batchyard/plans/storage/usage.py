@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from batchyard.functions.formatting import byte_size_text, escape_html, percent_text
 from batchyard.functions.text import camelize
 from batchyard.operators.distributions import size_bucket
+from batchyard.runtime.storage import require_new
+from batchyard.runtime.workspace import materialize, store_report
 from batchyard.sources.delimited import write_delimited
-from batchyard.sources.storage import require_new
-from batchyard.sources.workspace import materialize, store_report
 
 SIZE_STEP = 2 << 20
 MAX_SIZE = 1 << 37

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from batchyard.functions.columns import array_literal
 from batchyard.functions.numbers import quotient
-from batchyard.session import task_count
+from batchyard.runtime.session import task_count
 
 MAX_TABLE_SIZE = 2500
 

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from batchyard.plans.synthetic import halton, random_data
+from batchyard.runtime.workspace import scratch_path
 from batchyard.sources.tables import load_table
-from batchyard.sources.workspace import scratch_path
 
 RECORDS_PER_WRITER = 1000
 BYTES_PER_WRITER = 256 << 10

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchyard.functions.draws import SYLLABLES
-from batchyard.session import task_count
+from batchyard.runtime.session import task_count
 from batchyard.sources.sequence import write_sequence
 from batchyard.sources.text import write_fields
 

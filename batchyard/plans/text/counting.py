@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from batchyard.operators.distributions import describe_counts, value_counts
 from batchyard.operators.rows import regex_matches, tokenize
+from batchyard.runtime.storage import full_path, require_new
+from batchyard.runtime.workspace import materialize
 from batchyard.sources.delimited import read_delimited, write_delimited
-from batchyard.sources.storage import full_path, require_new
 from batchyard.sources.text import read_key_values, read_lines, write_fields
-from batchyard.sources.workspace import materialize
 
 
 def word_counts(df: DataFrame, text: str = "line") -> DataFrame:

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from batchyard.operators.running import with_position
 from batchyard.plans.logs.queries import log_files
 from batchyard.plans.text import counting
+from batchyard.runtime.workspace import scratch_path, scratch_scope
 from batchyard.sources.tables import load_table
 from batchyard.sources.text import export_lines
 from batchyard.sources.trees import write_tree
-from batchyard.sources.workspace import scratch_path, scratch_scope
 
 
 def _export_documents(spark: SparkSession, sf_dir: str) -> str:

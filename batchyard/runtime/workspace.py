@@ -10,7 +10,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from batchyard.sources.storage import temporary_folder, unique_name
+from batchyard.runtime.storage import temporary_folder, unique_name
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)

@@ -7,7 +7,7 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from batchyard.sources import storage
+from batchyard.runtime import storage
 
 LAYOUT_NOTE = "_BUCKETS"
 
@@ -38,10 +38,14 @@ def is_bucketed(spark: SparkSession, path: str) -> bool:
     return storage.exists(spark, f"{path}/{LAYOUT_NOTE}")
 
 
+def bucket_count(spark: SparkSession, path: str) -> int:
+    """How many buckets a stored data set has."""
+    return _layout(spark, path)["buckets"]
+
+
 def read_bucketed(spark: SparkSession, path: str) -> DataFrame:
     """A stored data set, entered in the catalog because only there can Spark learn of buckets."""
-    layout = json.loads(storage.read_note(spark, f"{path}/{LAYOUT_NOTE}"))
-    table = _table_name()
+    layout, table = _layout(spark, path), _table_name()
     spark.sql(
         f"CREATE TABLE {table} ({layout['columns']}) USING parquet "
         f"CLUSTERED BY (rec_key) SORTED BY (rec_key) INTO {int(layout['buckets'])} BUCKETS "
@@ -51,5 +55,9 @@ def read_bucketed(spark: SparkSession, path: str) -> DataFrame:
     return spark.table(table)
 
 
+def _layout(spark: SparkSession, path: str) -> dict:
+    return json.loads(storage.read_note(spark, f"{path}/{LAYOUT_NOTE}"))
+
+
 def _table_name() -> str:
     return storage.unique_name("bucketed").replace("-", "_")

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from batchyard.operators.running import Frame, total, with_running
 from batchyard.operators.skew import broadcast_if_small
+from batchyard.runtime.workspace import materialize
 from batchyard.sources.text import read_lines
-from batchyard.sources.workspace import materialize
 
 
 def _part_number() -> Column:

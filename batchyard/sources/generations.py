@@ -16,8 +16,8 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from batchyard.sources import storage
-from batchyard.sources.tables import local_table
+from batchyard.runtime import storage
+from batchyard.runtime.small_tables import local_table
 
 COMMIT_NOTE = "_COMMITTED"
 _GENERATION = re.compile(r"generation-(\d{10})")

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from batchyard.functions.text import percent_decode
 from batchyard.operators.rows import union_all
 from batchyard.operators.skew import join_null_safe, row_salt
-from batchyard.session import task_count
-from batchyard.sources import storage
+from batchyard.runtime import storage
+from batchyard.runtime.session import task_count
+from batchyard.runtime.small_tables import collect_bounded, local_table
 from batchyard.sources.sequence import read_sequence, write_sequence
-from batchyard.sources.tables import collect_bounded, local_table
 from batchyard.sources.text import read_lines, source_file
 
 MAX_SEQUENCE_ROUTES = 200_000

@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchyard.functions.text import to_hex
-from batchyard.sources.storage import require_input, require_new
-from batchyard.sources.workspace import scratch_path
+from batchyard.runtime.storage import require_input, require_new
+from batchyard.runtime.workspace import scratch_path
 
 # The classes and settings by which Spark addresses the format.
 WRITABLES = {

@@ -1,19 +1,8 @@
-"""Named Parquet tables, and small tables on their way into or out of the session."""
+"""Named Parquet tables in one folder."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
-from itertools import islice
-
-import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
-
-from batchyard.errors import TooLargeError
-
-ROWS_PER_BATCH = 10_000
+from pyspark.sql import DataFrame, SparkSession
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -24,57 +13,3 @@ def table_path(tables_dir: str, name: str) -> str:
 def load_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One table from a folder of tables."""
     return spark.read.parquet(table_path(tables_dir, name))
-
-
-def arrow_schema(schema: str | StructType) -> pa.Schema:
-    """The Arrow form of a Spark schema."""
-    return to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
-
-
-def arrow_batch(rows: Iterable[Sequence], schema: pa.Schema) -> pa.RecordBatch:
-    """Rows given as tuples, as one Arrow batch."""
-    columns = list(zip(*rows)) or [()] * len(schema)
-    arrays = [pa.array(column, field.type) for column, field in zip(columns, schema, strict=True)]
-    return pa.record_batch(arrays, schema=schema)
-
-
-def arrow_batches(rows: Iterable[Sequence], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    """Any number of rows as Arrow batches of bounded length."""
-    remaining = iter(rows)
-    while some := list(islice(remaining, ROWS_PER_BATCH)):
-        yield arrow_batch(some, schema)
-
-
-def batch_rows(batch: pa.RecordBatch) -> Iterable[tuple]:
-    """The rows of an Arrow batch as tuples."""
-    return zip(*map(_python_values, batch.columns))
-
-
-def _python_values(column: pa.Array) -> list:
-    # The way through NumPy is many times faster, but it would turn integers with nulls to floats.
-    is_whole = pa.types.is_integer(column.type) and not column.null_count
-    if is_whole or column.type in (pa.string(), pa.binary()):
-        return column.to_numpy(zero_copy_only=False).tolist()
-    return column.to_pylist()
-
-
-def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """A few rows as a DataFrame that is part of the plan and needs no Python task to read."""
-    declared = StructType.fromDDL(schema)
-    batch = arrow_batch(rows, arrow_schema(declared))
-    return spark.createDataFrame(pa.Table.from_batches([batch]), declared)
-
-
-def collect_bounded(df: DataFrame, max_rows: int, what: str) -> list[Row]:
-    """All rows of a table that must be small. Fails, rather than truncates, if it is not."""
-    rows = df.take(max_rows + 1)
-    if len(rows) > max_rows:
-        raise TooLargeError(f"more than {max_rows} {what}")
-    return rows
-
-
-def collect_largest(df: DataFrame, by: str, max_rows: int) -> list[Row]:
-    """The rows with the greatest ``by``. Only they reach the session, not every task's best."""
-    largest = df.orderBy(F.desc(by)).limit(max_rows)
-    [(rows,)] = largest.agg(F.collect_list(F.struct(*df.columns))).collect()
-    return rows

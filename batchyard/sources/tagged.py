@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from batchyard.sources.storage import require_input
+from batchyard.runtime.storage import require_input
 from batchyard.sources.text import source_file
 
 

@@ -25,11 +25,18 @@ from pyspark.sql import functions as F
 
 from batchyard.operators.rows import union_all
 from batchyard.operators.slicing import Slicing, composite_key
-from batchyard.session import task_count
-from batchyard.sources import storage
-from batchyard.sources.line_buffers import BLOCK_BYTES, join_lines, split_lines
-from batchyard.sources.tables import arrow_batches, arrow_schema, batch_rows, local_table
-from batchyard.sources.workspace import materialize
+from batchyard.runtime import storage
+from batchyard.runtime.arrow import (
+    BLOCK_BYTES,
+    arrow_batches,
+    arrow_schema,
+    batch_rows,
+    join_lines,
+    split_lines,
+)
+from batchyard.runtime.session import task_count
+from batchyard.runtime.small_tables import local_table
+from batchyard.runtime.workspace import materialize
 
 LISTING_SCHEMA = "rel_path string, is_dir boolean, size_bytes bigint"
 SPLIT_BYTES = 128 << 20

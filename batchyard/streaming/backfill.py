@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from batchyard.operators.slicing import Slicing
-from batchyard.sources import storage
-from batchyard.sources.workspace import scratch_path
+from batchyard.runtime import storage
+from batchyard.runtime.workspace import scratch_path
 from batchyard.streaming.job import StreamJob, arriving_rows
 
 

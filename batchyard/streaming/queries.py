@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from batchyard.runtime.workspace import scratch_path
 from batchyard.sources.tables import load_table
-from batchyard.sources.workspace import scratch_path
 from batchyard.streaming.backfill import replay
 from batchyard.streaming.documents import DocumentUpsert
 from batchyard.streaming.history import LateEventFilter, RollingTaskCounters

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from batchyard.plans.history.events import EVENT_SCHEMA
-from batchyard.sources.tables import arrow_batch, arrow_schema
+from batchyard.runtime.arrow import arrow_batch, arrow_schema
 
 START = datetime(2025, 3, 9, 4, 59, 58, tzinfo=UTC)
 ODD_TEXTS = ["", " ", "a ", "A", "é", "😀", "\uffff", r"\N", "a\\", "t\tb", "l\nb", '"q"', "\u2028"]

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from batchyard.operators import skew, slicing
-from batchyard.session import get_session
+from batchyard.runtime.session import get_session
 from tests import awkward_tables
 from tests.support import Tables
 

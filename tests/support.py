@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from batchyard.sources.tables import local_table
+from batchyard.runtime.small_tables import local_table
 
 
 def _comparable(value):

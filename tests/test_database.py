@@ -6,9 +6,10 @@ from decimal import Decimal
 import pytest
 
 from batchyard.plans.database import imports, page_views
+from batchyard.runtime.small_tables import local_table
 from batchyard.sources.database import embedded_database
 from batchyard.sources.splits import NULL_SPLIT, split_points
-from batchyard.sources.tables import load_table, local_table
+from batchyard.sources.tables import load_table
 from tests.support import bag, rows_of
 
 

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from batchyard.operators import merge_join, skew
 from batchyard.plans.feeds import joins
+from batchyard.runtime.small_tables import local_table
 from batchyard.sources.bucketed import read_bucketed
-from batchyard.sources.tables import local_table
 from tests.support import bag, lines_in, plan_of, rows_of, write_files
 
 # Per key, how many rows each of three sources has.
@@ -94,7 +94,7 @@ def test_side_data_is_broadcast_only_when_small(spark, tiny_tasks, no_broadcasts
 def test_stored_sources_join_again_without_a_shuffle(spark, tmp_path, no_broadcasts):
     left = write_files(tmp_path / "left", {"1.txt": "a\t1\nb\t2\n", "2.txt": "a\t3\n"})
     right = write_files(tmp_path / "right", {"1.txt": "a\tx\ty\nc\n"})
-    first = joins.run_merge_join(spark, [left, right], "inner", str(tmp_path / "first"))
+    first = joins.run_merge_join(spark, [left, right], "inner", str(tmp_path / "first"), buckets=4)
     assert bag(first) == bag(("a", (True, True, value, "x\ty")) for value in "13")
 
     stored = [str(tmp_path / "first" / f"source-{number}") for number in range(2)]

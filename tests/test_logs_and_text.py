@@ -10,7 +10,7 @@ import pytest
 
 from batchyard.plans.logs import archive, events, masking, queries
 from batchyard.plans.text import counting
-from batchyard.sources.tables import local_table
+from batchyard.runtime.small_tables import local_table
 from tests.support import bag, lines_in, part_files, rows_of, write_files
 
 LINE = "2025-03-07 20:53:43,027 WARN a.B: n1.grid.example lost 192.0.2.1 at /data/x"

@@ -16,7 +16,7 @@ from batchyard.operators.partitioning import cut_points
 from batchyard.operators.rows import top_k
 from batchyard.operators.running import Frame, greatest, least, total, with_position, with_running
 from batchyard.operators.sorted_store import SortedStore
-from batchyard.sources.tables import local_table
+from batchyard.runtime.small_tables import local_table
 from tests.support import bag, plan_of, rows_of
 
 pytestmark = pytest.mark.usefixtures("tiny_tasks")

@@ -24,9 +24,9 @@ from batchyard.plans.retail import (
     scripts,
     sql,
 )
+from batchyard.runtime.workspace import materialize
 from batchyard.sources.tables import load_table, table_path
 from batchyard.sources.text import export_lines
-from batchyard.sources.workspace import materialize
 from tests.support import bag, lines_in, rows_of, write_files
 
 # A made-up sale.

@@ -9,10 +9,11 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from batchyard.errors import TooLargeError
-from batchyard.operators.file_order import read_numbered_lines
-from batchyard.sources import delimited, routes, sequence, tagged, text, trees, workspace
+from batchyard.runtime import workspace
+from batchyard.runtime.small_tables import collect_bounded, local_table
+from batchyard.sources import delimited, routes, sequence, tagged, text, trees
+from batchyard.sources.file_order import read_numbered_lines
 from batchyard.sources.generations import Generations, IncrementalTable, current_path
-from batchyard.sources.tables import collect_bounded, local_table
 from batchyard.streaming.job import summed
 from tests.awkward_tables import ODD_TEXTS
 from tests.support import bag, lines_in, part_files, read_files, rows_of, write_files

@@ -11,7 +11,8 @@ from pyspark.errors import PySparkException
 from batchyard.errors import VerificationError
 from batchyard.plans.storage import archive, planning, queries, sql, usage
 from batchyard.plans.storage.mirror import run_mirror
-from batchyard.sources.tables import load_table, local_table
+from batchyard.runtime.small_tables import local_table
+from batchyard.sources.tables import load_table
 from tests.support import lines_in, read_files, rows_of, write_files
 
 SOURCE = {

@@ -5,8 +5,9 @@ from datetime import UTC, datetime, timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from batchyard.runtime.small_tables import local_table
 from batchyard.sources.generations import IncrementalTable
-from batchyard.sources.tables import load_table, local_table
+from batchyard.sources.tables import load_table
 from batchyard.streaming import sql, watermarks
 from batchyard.streaming.backfill import replay
 from batchyard.streaming.documents import DocumentUpsert

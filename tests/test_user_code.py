@@ -13,7 +13,7 @@ from batchyard.operators.commands import pipe
 from batchyard.plans.custom import external, queries, sql
 from batchyard.plans.custom.prices import TopPrices
 from batchyard.plans.database.referrers import store_value_histogram
-from batchyard.sources.tables import local_table
+from batchyard.runtime.small_tables import local_table
 from batchyard.sources.text import discard
 from tests.support import bag, lines_in, rows_of, write_files
 
