@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from batchyard.functions.numbers import quotient
+from batchyard.functions.columns import array_literal
+from batchyard.functions.numbers import floor_div, quotient
 from batchyard.functions.text import matches_whole, piece
 
 WEEKDAYS = ["Mon", "Tue", "Wed", "Thu", "Fri", "Sat", "Sun"]
@@ -56,12 +57,20 @@ def stamp_zone(stamp: Column) -> Column:
 
 
 def stamp_text(instant: Column) -> Column:
-    """An instant as a stamp in UTC."""
-    in_utc = F.to_csv(
-        F.struct(instant.alias("instant")),
-        {"timeZone": "UTC", "timestampFormat": "EEE MMM dd HH:mm:ss 'UTC' yyyy"},
+    """An instant as a stamp in UTC. ``date_format`` would apply the session's zone."""
+    seconds = F.unix_seconds(instant)
+    date = F.date_from_unix_date(floor_div(seconds, 86_400).cast("int"))
+    two_digits = array_literal(f"{number:02d}" for number in range(60))
+    of_day = F.pmod(seconds, F.lit(86_400))
+    day, hour, minute, second = (
+        F.get(two_digits, number.cast("int"))
+        for number in (F.day(date), quotient(of_day, 3600), quotient(of_day, 60) % 60, of_day % 60)
     )
-    return F.when(instant.isNotNull(), in_utc)
+    year = F.year(date).cast("string")
+    year = F.lpad(year, F.greatest(F.length(year), F.lit(4)), F.lit("0"))
+    clock = F.concat_ws(":", hour, minute, second)
+    stamp = F.concat_ws(" ", F.dayname(date), F.monthname(date), day, clock, F.lit("UTC"), year)
+    return F.when(instant.isNotNull(), stamp)
 
 
 def span_millis(start: Column, end: Column) -> Column:

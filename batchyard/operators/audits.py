@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +15,7 @@ from pyspark.sql import functions as F
 
 from batchyard.operators.rows import union_all
 from batchyard.operators.slicing import Slicing, composite_key
+from batchyard.runtime.arrow import equal_runs
 from batchyard.runtime.workspace import materialize
 
 
@@ -42,7 +46,40 @@ def audit_order(
         .withColumnRenamed(key, "next_key"),
         "stretch-ends",
     )
+    return _check_seams(ends, dataset, file)
 
+
+def audit_files(
+    records: DataFrame, dataset: Sequence[str], file: str, key: str
+) -> tuple[DataFrame, DataFrame]:
+    """``audit_order`` for records straight from a file reader, which are not shuffled at all.
+
+    A task reads each split from start to end, so the split at ``split_start`` is the stretch.
+    """
+    by = [*dataset, file, "_slice"]
+    keys = records.select(*dataset, file, "split_start", key).toDF(*by, "next_key")
+    schema = f"{keys.schema.toDDL()}, previous_key {keys.dtypes[-1][1]}, _row bigint"
+    ends = keys.mapInArrow(partial(_stretch_ends, by=by), schema)
+    return _check_seams(materialize(ends, "stretch-ends"), dataset, file)
+
+
+def _stretch_ends(batches: Iterator[pa.RecordBatch], by: list[str]) -> Iterator[pa.RecordBatch]:
+    """The violations, and the first and last record that each batch has of each stretch."""
+    for _, runs in groupby(equal_runs(batches, by), itemgetter(0)):
+        seen, last_key = 0, None
+        for _, run in runs:
+            keys = run["next_key"]
+            previous = pa.concat_arrays([pa.array([last_key], keys.type), keys[:-1]])
+            is_kept = np.array(pc.less(keys, previous).fill_null(False))
+            is_kept[[0, -1]] = True
+            rows = pa.array(np.arange(1, len(run) + 1) + seen)
+            run = run.append_column("previous_key", previous).append_column("_row", rows)
+            yield run.filter(is_kept)
+            seen, last_key = seen + len(run), keys[-1].as_py()
+
+
+def _check_seams(ends: DataFrame, dataset: Sequence[str], file: str) -> tuple[DataFrame, DataFrame]:
+    """Compare each stretch's first key with the last of the one before, and sum up per file."""
     falls = F.coalesce(F.col("next_key") < F.col("previous_key"), F.lit(False))
     in_sequence = Window.partitionBy(*dataset).orderBy(file, "_slice")
     stretches = (
@@ -75,22 +112,6 @@ def audit_order(
     return files, violations
 
 
-def drop_plainly_ordered(records: DataFrame, position: str, key: str) -> DataFrame:
-    """Thin out records whose ``position`` has no gaps, without losing a violation of order.
-
-    A record goes if both its neighbours are in the same batch and in order with it. Of sorted
-    files that leaves two records per batch, so that ``audit_order`` has almost nothing to shuffle.
-    """
-
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rises = pc.less_equal(batch[key][:-1], batch[key][1:]).to_numpy(zero_copy_only=False)
-            is_smooth = np.pad(rises & (np.diff(batch[position]) == 1), 1)
-            yield batch.filter(~(is_smooth[:-1] & is_smooth[1:]))
-
-    return records.mapInArrow(thin, records.schema)
-
-
 def compare_fingerprints(
     records: DataFrame, by: Sequence[str], size: Column, record_hash: Column
 ) -> DataFrame:

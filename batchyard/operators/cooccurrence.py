@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import math
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchyard.runtime.session import task_count
@@ -10,8 +13,30 @@ from batchyard.runtime.session import task_count
 MEMBERS_PER_TILE = 2048
 
 
+class MatrixShape(NamedTuple):
+    """How many entries a sparse matrix has, and of how many distinct members."""
+
+    entries: int
+    members: int
+
+    @classmethod
+    def of(cls, entries: DataFrame, member: str) -> MatrixShape:
+        """Count both exactly, in one pass."""
+        per_member = entries.groupBy(member).count()
+        return cls(*per_member.agg(F.zeroifnull(F.sum("count")), F.count("*")).first())
+
+    def tasks(self, spark: SparkSession) -> int:
+        """How many tasks should share the groups, whose work far exceeds their size."""
+        return task_count(spark, self.entries, 10_000, 2_000_000)
+
+
 def shared_sums(
-    entries: DataFrame, group: str, member: str, value: str, **sums: Column
+    entries: DataFrame,
+    group: str,
+    member: str,
+    value: str,
+    shape: MatrixShape | None = None,
+    **sums: Column,
 ) -> DataFrame:
     """For members ``a < b``, aggregates of their values ``x`` and ``y`` over groups holding both.
 
@@ -20,9 +45,9 @@ def shared_sums(
     however many rows or members a group has. Products are summed up where they arise, so only
     partial sums are shuffled. Up to ``MEMBERS_PER_TILE`` members form one tile and need no join.
     """
-    [(rows, members)] = entries.agg(F.count("*"), F.approx_count_distinct(member)).collect()
-    tasks = task_count(entries.sparkSession, rows, 10_000, 2_000_000)
-    tiles = max(1, -(-members // MEMBERS_PER_TILE))
+    shape = shape or MatrixShape.of(entries, member)
+    tasks = shape.tasks(entries.sparkSession)
+    tiles = max(1, math.ceil(shape.members / MEMBERS_PER_TILE))
     entry = F.struct(F.col(member).alias("member"), F.col(value).alias("value"))
     shares = (
         entries.withColumn("tile", F.pmod(F.xxhash64(member), tiles))
@@ -43,7 +68,9 @@ def shared_sums(
     )
 
 
-def pearson_similarity(entries: DataFrame, group: str, member: str, count: str) -> DataFrame:
+def pearson_similarity(
+    entries: DataFrame, group: str, member: str, count: str, shape: MatrixShape | None = None
+) -> DataFrame:
     """``a``, ``b``, their ``shared`` groups and the correlation of their counts over just those.
 
     Pairs without a defined correlation are left out. The moments are combined as whole numbers,
@@ -52,7 +79,7 @@ def pearson_similarity(entries: DataFrame, group: str, member: str, count: str)
     x, y = F.col("x").cast("double"), F.col("y").cast("double")
     moments = {"x": x, "y": y, "xx": x * x, "yy": y * y, "xy": x * y}
     sums = {f"sum_{name}": F.sum(term).cast("decimal(38,0)") for name, term in moments.items()}
-    pairs = shared_sums(entries, group, member, count, shared=F.count("*"), **sums)
+    pairs = shared_sums(entries, group, member, count, shape, shared=F.count("*"), **sums)
 
     def spread(u: str, v: str) -> Column:
         centred = F.col("shared") * F.col(f"sum_{u}{v}") - F.col(f"sum_{u}") * F.col(f"sum_{v}")

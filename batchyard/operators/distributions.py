@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from batchyard.functions.columns import array_literal
-from batchyard.functions.numbers import ceil_div, quotient
+from batchyard.functions.numbers import ceil_div
 from batchyard.operators.running import Frame, total, with_running
 from batchyard.runtime.workspace import materialize
 
@@ -59,12 +59,17 @@ def percentiles(df: DataFrame, by: Sequence[str], value: str, percents: Iterable
         counts, [value], by, rank=total("occurrences"), n=total("occurrences", Frame.GROUP)
     )
 
-    def falls_here(percent: Column) -> Column:
-        k = F.greatest(quotient(percent * F.col("n"), 100), F.lit(1))
-        return k.between(F.col("rank") - F.col("occurrences") + 1, F.col("rank"))
+    def first_beyond(rank: Column) -> Column:
+        """The least percent whose k is above ``rank``."""
+        percent = F.least(ceil_div((rank + 1) * 100, F.col("n")), F.lit(101))
+        return F.when(rank == 0, 0).otherwise(percent).cast("int")
 
-    answered = F.filter(array_literal(percents).cast("array<int>"), falls_here)
-    return ranked.select(*by, F.explode(answered).alias("pct"), "n", value)
+    lowest = first_beyond(F.col("rank") - F.col("occurrences"))
+    highest = first_beyond(F.col("rank")) - 1
+    answered = F.explode(F.when(lowest <= highest, F.sequence(lowest, highest))).alias("pct")
+    return ranked.select(*by, answered, "n", value).where(
+        F.array_contains(array_literal(percents), F.col("pct"))
+    )
 
 
 def size_bucket(size: Column, step: int, max_size: int) -> Column:

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from batchyard.operators.slicing import Slicing, composite_key
+from batchyard.runtime.parallel import concurrently
 
 _COUNTED_SCHEMA = (
     "arrival bigint, value bigint, arrival_slice int, value_slice int, count bigint, "
@@ -77,8 +78,11 @@ def count_inversions(df: DataFrame, arrival: str, value: str, name: str) -> Data
     """
     rows = df.select(*(F.col(c).cast("bigint") for c in (arrival, value))).toDF("arrival", "value")
     size = rows.count()
-    by_arrival = Slicing.sample(rows, F.col("arrival"), rows=size)
-    by_value = Slicing.sample(rows, composite_key(["value", "arrival"]), rows=size)
+    by_arrival, by_value = concurrently(
+        df.sparkSession,
+        lambda: Slicing.sample(rows, F.col("arrival"), rows=size),
+        lambda: Slicing.sample(rows, composite_key(["value", "arrival"]), rows=size),
+    )
     return (
         by_value.assign(by_arrival.distribute(rows, "arrival_slice"), "value_slice")
         .groupBy("arrival_slice")

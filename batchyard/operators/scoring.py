@@ -9,10 +9,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from batchyard.operators.cooccurrence import MatrixShape
 from batchyard.operators.rows import top_k
 from batchyard.operators.skew import skew_join
-from batchyard.runtime.session import task_count
 from batchyard.runtime.small_tables import local_table
+from batchyard.runtime.workspace import materialize
 
 # The links between this many items fit a 32 MB matrix, which is then broadcast.
 MAX_MATRIX_ITEMS = 2048
@@ -22,20 +23,22 @@ SCORE_RESOLUTION = 1e6
 RANKING_SCHEMA = "user_id bigint, rec_rank int, item_id bigint, score double"
 
 
-def best_unseen(profiles: DataFrame, links: DataFrame, k: int, average: bool) -> DataFrame:
+def best_unseen(
+    profiles: DataFrame, links: DataFrame, shape: MatrixShape, k: int, average: bool
+) -> DataFrame:
     """Each user's ``k`` best candidates among the items that they do not have.
 
     ``profiles`` holds ``user_id, item_id, weight`` and ``links`` holds ``item_id, candidate_id``
     and a positive ``strength``, in both directions. A candidate's score is the sum of strength
     times weight over the user's items, divided by the sum of strengths if ``average`` is set.
 
-    A small catalogue is scored by matrix products against the broadcast links, with one shuffle
-    of the profiles. A larger one is scored by joins. Both ways give the same result.
+    ``shape`` is that of the ratings behind both. A small catalogue is scored by matrix products
+    against the broadcast links, with one shuffle of the profiles. A larger one is scored by joins.
+    Both ways give the same result.
     """
-    items = links.select("item_id").distinct().orderBy("item_id").take(MAX_MATRIX_ITEMS + 1)
-    if 0 < len(items) <= MAX_MATRIX_ITEMS:
-        return _by_matrix(profiles, links, np.array([item for (item,) in items]), k, average)
-    return _by_joins(profiles, links, k, average)
+    if shape.members <= MAX_MATRIX_ITEMS:
+        return _by_matrix(profiles, links.toArrow(), shape, k, average)
+    return _by_joins(profiles, materialize(links, "links"), k, average)
 
 
 def _by_joins(profiles: DataFrame, links: DataFrame, k: int, average: bool) -> DataFrame:
@@ -52,13 +55,14 @@ def _by_joins(profiles: DataFrame, links: DataFrame, k: int, average: bool) -> D
 
 
 def _by_matrix(
-    profiles: DataFrame, links: DataFrame, items: np.ndarray, k: int, average: bool
+    profiles: DataFrame, links: pa.Table, shape: MatrixShape, k: int, average: bool
 ) -> DataFrame:
     spark = profiles.sparkSession
-    table = links.toArrow()
+    if not links.num_rows:
+        return local_table(spark, [], RANKING_SCHEMA)
+    items, rows = np.unique(links["item_id"].to_numpy(), return_inverse=True)
     strengths = np.zeros((len(items), len(items)))
-    rows, columns = (items.searchsorted(table[c].to_numpy()) for c in ("item_id", "candidate_id"))
-    strengths[rows, columns] = table["strength"].to_numpy()
+    strengths[rows, items.searchsorted(links["candidate_id"])] = links["strength"].to_numpy()
     model = spark.sparkContext.broadcast((items, strengths))
 
     def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -66,12 +70,10 @@ def _by_matrix(
             for start in range(0, len(batch), USERS_PER_BLOCK):
                 yield _rank_block(batch.slice(start, USERS_PER_BLOCK), *model.value, k, average)
 
-    places = local_table(spark, enumerate(items.tolist()), "place int, item_id bigint")
     return (
-        profiles.join(F.broadcast(places), "item_id")
-        .repartition(task_count(spark, profiles.count(), 10_000, 2_000_000), "user_id")
+        profiles.repartition(shape.tasks(spark), "user_id")
         .groupBy("user_id")
-        .agg(F.collect_list(F.struct("place", "weight")).alias("owned"))
+        .agg(F.collect_list(F.struct("item_id", "weight")).alias("owned"))
         .mapInArrow(rank, RANKING_SCHEMA)
     )
 
@@ -81,7 +83,9 @@ def _rank_block(
 ) -> pa.RecordBatch:
     everyone = np.arange(len(users))
     owner = np.repeat(everyone, users["owned"].value_lengths().to_numpy())
-    place, weight = (field.to_numpy() for field in users["owned"].flatten().flatten())
+    item, weight = (field.to_numpy() for field in users["owned"].flatten().flatten())
+    is_linked = np.isin(item, items)
+    owner, place, weight = owner[is_linked], items.searchsorted(item[is_linked]), weight[is_linked]
     present, column = np.unique(place, return_inverse=True)
     weights, owned = np.zeros((2, len(users), len(present)))
     weights[owner, column], owned[owner, column] = weight, 1

@@ -72,13 +72,38 @@ def skew_join(
     return join_null_safe(salted_facts, partners, [*on, "_salt"], how).drop("_salt")
 
 
-def lookup_join(facts: DataFrame, side: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Attach side data to each fact: on the map side if a count shows it to be small enough."""
-    if side.limit(MAX_BROADCAST_ROWS + 1).count() <= MAX_BROADCAST_ROWS:
+def lookup_join(
+    facts: DataFrame, side: DataFrame, on: Sequence[str], side_rows: int | None = None
+) -> DataFrame:
+    """Attach side data to each fact: on the map side if it is small enough, else by a skew join.
+
+    ``side_rows`` is a known upper bound on the side's size, and saves counting it.
+    """
+    if side_rows is None:
+        side_rows = side.count()
+    if side_rows <= MAX_BROADCAST_ROWS:
         return join_null_safe(facts, F.broadcast(side), on, "left")
     return skew_join(facts, side, on, "left")
 
 
+def split_hot(df: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the ordinary keys, and those of the hot keys if there are any."""
+    hot = hot_keys(df, on)
+    if hot is None:
+        return df, None
+    is_hot = F.xxhash64(*on) == F.col("_key_hash")
+    return df.join(hot, is_hot, "left_anti"), df.join(hot, is_hot, "left_semi")
+
+
+def spread_by(df: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Bring each key's rows together in one task, but deal a hot key's out over several."""
+    tasks, hot = shuffle_width(df.sparkSession), hot_keys(df, on)
+    if hot is None:
+        return df.repartition(tasks, *on)
+    salted = _salted(df, on, hot, row_salt(df, F.coalesce("_pieces", F.lit(1))))
+    return salted.repartition(tasks, *on, "_salt").drop("_salt")
+
+
 def _salted(df: DataFrame, on: Sequence[str], hot: DataFrame, salt: Column) -> DataFrame:
     marked = df.join(hot, F.xxhash64(*on) == F.col("_key_hash"), "left")
     return marked.select(*df.columns, salt.alias("_salt"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from batchyard.operators.tagged_join import (
     join_two_or_more,
     tagged_join,
 )
+from batchyard.runtime.parallel import concurrently
 from batchyard.runtime.session import task_count
 from batchyard.runtime.storage import require_new
 from batchyard.runtime.workspace import store_table
@@ -53,12 +55,13 @@ def store_merge_join(
     """
     require_new(spark, output)
     buckets = buckets or _bucket_count(spark, sources)
-    stored = [
-        read_bucketed(spark, source)
-        if isinstance(source, str)
-        else write_bucketed(source, f"{output}/source-{number}", buckets)
-        for number, source in enumerate(sources)
-    ]
+
+    def in_buckets(number: int, source: DataFrame | str) -> DataFrame:
+        if isinstance(source, str):
+            return read_bucketed(spark, source)
+        return write_bucketed(source, f"{output}/source-{number}", buckets)
+
+    stored = concurrently(spark, *(partial(in_buckets, *source) for source in enumerate(sources)))
     return store_table(merge_join(stored, kind), f"{output}/joined")
 
 

@@ -9,13 +9,14 @@ from batchyard.functions.fields import fields_of, select_fields
 from batchyard.functions.keyspec import part_by_bytes
 from batchyard.functions.text import matches_whole, substring_before
 from batchyard.operators import merge_join, sampling
+from batchyard.operators.numbering import number_rows
 from batchyard.operators.rows import union_all
-from batchyard.operators.running import with_position
 from batchyard.operators.sorted_store import SortedStore
 from batchyard.operators.tagged_join import join_counters
 from batchyard.plans.feeds import joins, membership, shaping
 from batchyard.runtime.workspace import materialize, scratch_path, store_table
 from batchyard.sources.tables import load_table
+from batchyard.sources.text import write_lines
 
 MASTER, MOVEMENTS, CORRECTIONS = FEEDS = range(3)
 PARTS = 64
@@ -131,9 +132,9 @@ def selected_fields(spark: SparkSession, sf_dir: str) -> DataFrame:
 def sorted_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each line's place by tag, then amount descending, then zone."""
     lines = load_table(spark, sf_dir, "feed_lines")
-    spec = "-k2,2 -k3,3nr -k1.2,1.3"
-    keys = shaping.store_sorted_lines(lines, scratch_path(spark, "sorted"), spec)
-    return with_position(keys, "sort_pos", keys.columns).select("line_id", "sort_pos")
+    ordered = number_rows(shaping.sort_lines(lines, "-k2,2 -k3,3nr -k1.2,1.3"), "sort_pos")
+    write_lines(ordered, "line", scratch_path(spark, "sorted"))
+    return ordered.select("line_id", "sort_pos")
 
 
 def partitioned_lines(spark: SparkSession, sf_dir: str) -> DataFrame:

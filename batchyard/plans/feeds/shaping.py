@@ -20,24 +20,18 @@ def run_field_select(
     write_fields(rows, select_fields(F.col("fields"), spec, separator), output)
 
 
-def store_sorted_lines(
-    lines: DataFrame, output: str, spec: str, separator: str = "\t"
-) -> DataFrame:
-    """Write lines unchanged in the order of a key specification, ties by ``line_id``.
-
-    Returns the columns that they were sorted by, in that order.
-    """
+def sort_lines(lines: DataFrame, spec: str, separator: str = "\t") -> DataFrame:
+    """``line_id`` and ``line`` in the order of a key specification, ties by ``line_id``."""
+    # As columns, the keys are computed once per line. As expressions, once per comparison.
     keys = {f"key_{at}": key for at, key in enumerate(sort_keys(F.col("line"), spec, separator))}
-    keyed = lines.withColumns(keys)
-    write_lines(keyed.orderBy(*keys, "line_id"), "line", output)
-    return keyed.select(*keys, "line_id")
+    return lines.withColumns(keys).orderBy(*keys, "line_id").select("line_id", "line")
 
 
 def run_key_field_sort(
     spark: SparkSession, input: str, output: str, spec: str, separator: str = "\t"
 ) -> None:
     """Sort a folder of delimited lines by a specification like '-k2,2 -k3,3nr'."""
-    store_sorted_lines(read_identified_lines(spark, input), output, spec, separator)
+    write_lines(sort_lines(read_identified_lines(spark, input), spec, separator), "line", output)
 
 
 def store_partitioned_lines(
@@ -46,7 +40,7 @@ def store_partitioned_lines(
     """Write lines into a folder per part, chosen by fields of their key; add ``field_part``."""
     key = substring_before(F.col("line"), "\t")
     placed = lines.withColumn("field_part", part_by_fields(key, spec, parts, separator))
-    write_routed(placed.select("line", F.col("field_part").alias("route")), output, "text")
+    write_routed(placed.withColumnRenamed("field_part", "route"), output, "text", ["line"])
     return placed
 
 
@@ -54,4 +48,4 @@ def run_key_field_partition(
     spark: SparkSession, input: str, output: str, spec: str, parts: int, separator: str = "."
 ) -> None:
     """Divide 'key TAB value' lines so that keys with equal chosen fields land together."""
-    store_partitioned_lines(read_lines(spark, input), output, spec, parts, separator)
+    store_partitioned_lines(read_identified_lines(spark, input), output, spec, parts, separator)

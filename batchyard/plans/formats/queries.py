@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from batchyard.functions.text import to_hex
 from batchyard.plans.formats import census, chunks
+from batchyard.runtime.parallel import concurrently
 from batchyard.runtime.workspace import scratch_path
 from batchyard.sources.routes import Input, write_routed, write_routed_sequences
 from batchyard.sources.sequence import export_pairs, read_sequence
@@ -43,9 +44,12 @@ def records_per_file(spark: SparkSession, sf_dir: str) -> DataFrame:
         for table in ("till_lines", "history_lines", "sort_records")
     )
     base = scratch_path(spark, "inputs")
-    write_routed(till.select("route", "line"), f"{base}/till", "text")
-    write_routed(history.select("route", "line"), f"{base}/history", "text", compression="gzip")
-    write_routed_sequences(pairs, f"{base}/pairs")
+    concurrently(
+        spark,
+        lambda: write_routed(till, f"{base}/till", "text", ["line"]),
+        lambda: write_routed(history, f"{base}/history", "text", ["line"], compression="gzip"),
+        lambda: write_routed_sequences(pairs, f"{base}/pairs"),
+    )
     return census.record_counts(
         spark,
         [

@@ -16,6 +16,7 @@ from batchyard.functions.text import comma_list, matches_whole, substring_before
 from batchyard.operators.rows import latest
 from batchyard.operators.running import Frame, least, row_count, with_running
 from batchyard.plans.history.events import rack_and_node
+from batchyard.runtime.parallel import concurrently
 from batchyard.runtime.storage import require_new
 from batchyard.runtime.workspace import materialize, store_report, store_table
 from batchyard.sources.file_order import read_numbered_lines
@@ -100,8 +101,12 @@ def store_attributes(lines: DataFrame, output: str) -> DataFrame:
     """Write the table ``attributes``, and the lines of unfinished records to ``quarantine``."""
     require_new(lines.sparkSession, output)
     records, unfinished = assemble_records(lines)
-    unfinished.write.parquet(f"{output}/quarantine")
-    return store_table(record_attributes(records), f"{output}/attributes")
+    attributes, _ = concurrently(
+        lines.sparkSession,
+        lambda: store_table(record_attributes(records), f"{output}/attributes"),
+        lambda: unfinished.write.parquet(f"{output}/quarantine"),
+    )
+    return attributes
 
 
 def counter_table(lines: DataFrame) -> DataFrame:

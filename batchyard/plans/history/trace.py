@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from batchyard.errors import verify
 from batchyard.functions.numbers import quotient
 from batchyard.operators.inversions import count_inversions
-from batchyard.operators.running import Frame, row_count, total, with_running
+from batchyard.operators.numbering import number_rows
+from batchyard.operators.rows import union_all
+from batchyard.operators.running import Frame, row_count, with_running
 from batchyard.plans.history import events as history
-from batchyard.runtime.storage import require_new
-from batchyard.runtime.workspace import materialize, store_report
+from batchyard.runtime.storage import require_new, write_note
+from batchyard.runtime.workspace import materialize, store_report, store_table
 
 DEFAULT_BUFFER = 25
 ATTEMPTS_PER_RECORD = 10_000
@@ -32,7 +36,7 @@ def buffer_needs(events: DataFrame, buffer: int = DEFAULT_BUFFER) -> DataFrame:
 def store_deskewed(
     events: DataFrame, output: str, buffer: int = DEFAULT_BUFFER, strict: bool = False
 ) -> DataFrame:
-    """Write the ``events`` that a buffer of that size can reorder, by time, and a ``report``.
+    """Write the ``events`` that a buffer of that size can reorder, by time, and ``report.json``.
 
     Returns every timed event with its need and, if kept, its ``out_pos``. In ``strict`` mode a
     straggler fails the job instead of being dropped.
@@ -44,18 +48,17 @@ def store_deskewed(
         F.count_if(~F.col("kept")).alias("dropped"),
         F.zeroifnull(F.max("needed_buffer")).alias("greatest_buffer"),
     )
-    [report] = store_report(figures, f"{output}/report").collect()
+    report = figures.first()
+    write_note(events.sparkSession, f"{output}/report.json", json.dumps(report.asDict()))
     verify(
         not (strict and report.dropped),
         f"{report.dropped} events are too late; they need a buffer of {report.greatest_buffer}",
     )
-    kept = events.dropDuplicates(["event_no"]).join(needs.where("kept"), "event_no", "left_semi")
-    kept.orderBy("event_time", "event_no").write.parquet(f"{output}/events")
-
-    kept_so_far = total(F.col("kept").cast("int"))
-    ordered = with_running(needs, ["micros", "event_no"], rows=report.events, place=kept_so_far)
-    out_pos = F.when(F.col("kept"), F.col("place")).alias("out_pos")
-    return ordered.select("event_no", "needed_buffer", "kept", out_pos)
+    kept = events.dropDuplicates(["event_no"]).join(needs.where("kept"), "event_no")
+    ordered = number_rows(kept.orderBy("micros", "event_no").drop("micros"), "out_pos")
+    stored = store_table(ordered, f"{output}/events")
+    judged = union_all([stored, needs.where("NOT kept")])
+    return judged.select("event_no", "needed_buffer", "kept", "out_pos")
 
 
 def job_trace(events: DataFrame, attempts_per_record: int = ATTEMPTS_PER_RECORD) -> DataFrame:

@@ -66,9 +66,10 @@ class DocumentTable:
 
     def apply(self, log: DataFrame) -> None:
         """Merge the log into the table, committing batch by batch, and quarantine its bad lines."""
-        self.quarantine.add(parse_changes(log)[1])
-        for _, batch in batches_of(log):
-            self._changes.add(last_changes(parse_changes(batch)[0]))
+        changes, rejected = parse_changes(log)
+        self.quarantine.add(rejected)
+        for _, batch in batches_of(changes):
+            self._changes.add(last_changes(batch))
 
     def read(self) -> DataFrame:
         """The documents as of the last merge that finished."""

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from batchyard.functions.columns import array_literal
 from batchyard.operators.rows import union_all
 from batchyard.operators.skew import skew_join
 from batchyard.plans.index.build import DEFAULT_SHARDS, shard_of, terms_of, write_shards
@@ -63,17 +66,28 @@ class ShardedIndex:
         return rows.select("term", "op_no", "doc_id", "shard_no", "term_freq")
 
     def _segment(self, batch: DataFrame) -> DataFrame:
-        """The texts are shuffled once; their terms are then counted where they lie."""
-        tasks = task_count(self._spark, batch.count(), 2_000, 200_000)
+        """Shuffle the texts once, to as many tasks as each shard needs; count terms there."""
+        shard_no = shard_of(F.col("doc_id"), self._shards)
+        changes = parse_changes(batch)[0].withColumn("shard_no", shard_no)
+        sizes = dict(changes.groupBy("shard_no").count().collect())
+        tasks = [
+            task_count(self._spark, sizes.get(shard, 0), 2_000, 200_000)
+            for shard in range(self._shards)
+        ]
+        first_task, own_tasks = (
+            F.get(array_literal(per_shard), "shard_no")
+            for per_shard in (accumulate(tasks, initial=0), tasks)
+        )
+        task = first_task + F.pmod(F.hash("op_no"), own_tasks)
         return (
-            parse_changes(batch)[0]
-            .withColumn("shard_no", shard_of(F.col("doc_id"), self._shards))
-            .repartitionByRange(tasks, "shard_no", "op_no")
+            changes.withColumn("task", task.cast("int"))
+            .repartitionById(sum(tasks), "task")
             .withColumn("words", F.coalesce(terms_of("content"), F.array()))
             .withColumn("terms", F.size(F.array_distinct("words")).cast("bigint"))
-            .select(*_CHANGE, F.explode(F.array_append("words", F.lit(None).cast("string"))))
-            .groupBy(F.col("col").alias("term"), *_CHANGE)
+            .withColumn("term", F.explode(F.array_append("words", F.lit(None).cast("string"))))
+            .groupBy("task", "term", *_CHANGE)
             .agg(F.count("*").alias("term_freq"))
+            .drop("task")
         )
 
     def _commit(self, segment: DataFrame, earlier: list[str], batch_no: int | None) -> None:

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchyard.functions.text import piece
+from batchyard.operators.numbering import number_rows
 from batchyard.operators.rows import union_all
+from batchyard.runtime.parallel import concurrently
 from batchyard.runtime.storage import require_new
-from batchyard.runtime.workspace import materialize
 from batchyard.sources.routes import read_routed, trailing_legs, write_routed
 from batchyard.sources.text import write_fields
 from batchyard.sources.trees import read_tree_lines
@@ -34,7 +35,7 @@ def run_log_grep(
 ) -> DataFrame:
     """Write the archived lines that match a pattern as 'line TAB count', by the chosen columns.
 
-    With ``logs``, that tree is archived first. Returns ``line``, ``hits`` and ``sort_key``.
+    With ``logs``, that tree is archived first. Returns ``line``, ``hits`` and ``sort_pos``.
     """
     require_new(spark, output)
     if logs is not None:
@@ -46,8 +47,9 @@ def run_log_grep(
         .groupBy("line")
         .agg((F.count("*") * F.regexp_count("line", F.lit(pattern))).alias("hits"))
     )
-    found = materialize(matching, "matches").withColumn("sort_key", F.array(*columns, "line"))
-    write_fields(found.orderBy(*columns, "line"), ["line", "hits"], output)
+    keyed = matching.withColumn("sort_key", F.array(*columns))
+    found = number_rows(keyed.orderBy("sort_key", "line").drop("sort_key"), "sort_pos")
+    write_fields(found, ["line", "hits"], output)
     return found
 
 
@@ -60,10 +62,14 @@ def route_logs(logs: DataFrame, output: str) -> DataFrame:
     spark = logs.sparkSession
     require_new(spark, output)
     source, level = trailing_legs("rel_path", 2), piece(F.col("line"), " ", 2)
-    copies = logs.select("line", source.alias("route"))
-    alerts = logs.select(piece(source, "/", 0).alias("host_name"), "line", level.alias("route"))
-    write_routed(copies, f"{output}/copy", "text")
-    write_routed(alerts.where(F.col("route").isin(ALERT_LEVELS)), f"{output}/alerts", "parquet")
+    copies = logs.withColumn("route", source)
+    alerts = logs.withColumns({"host_name": piece(source, "/", 0), "route": level})
+    alerts = alerts.where(F.col("route").isin(ALERT_LEVELS))
+    concurrently(
+        spark,
+        lambda: write_routed(copies, f"{output}/copy", "text", ["line"]),
+        lambda: write_routed(alerts, f"{output}/alerts", "parquet", ["host_name", "line"]),
+    )
 
     written = union_all(
         read_routed(spark, f"{output}/{name}", "line string", format).withColumn(

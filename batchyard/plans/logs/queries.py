@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from batchyard.operators.running import with_position
 from batchyard.plans.logs import archive, events, masking
 from batchyard.runtime.workspace import scratch_path
 from batchyard.sources.tables import load_table
@@ -41,8 +40,7 @@ def archived_failures(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The archived lines that speak of failures or timeouts, by level, date and time."""
     stored, output = scratch_path(spark, "archive"), scratch_path(spark, "failures")
     archive.write_archive(log_files(spark, sf_dir), stored)
-    found = archive.run_log_grep(spark, stored, output, "failed|timeout", sort_columns=(2, 0, 1))
-    return with_position(found, "sort_pos", ["sort_key"]).drop("sort_key")
+    return archive.run_log_grep(spark, stored, output, "failed|timeout", sort_columns=(2, 0, 1))
 
 
 def routed_lines(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from batchyard.errors import verify
 from batchyard.functions.text import empty_as_null, matches_whole, piece, split_on
 from batchyard.functions.times import stamp_text, stamp_wall_time, stamp_zone
+from batchyard.runtime.parallel import concurrently
 from batchyard.runtime.storage import require_new
 from batchyard.runtime.workspace import scratch_path, store_report
 from batchyard.sources.delimited import read_delimited, write_delimited
@@ -130,8 +131,11 @@ def store_line_items(lines: DataFrame, output: str) -> DataFrame:
     items = validate_line_items(lines).withColumn("status", status)
     items.write.parquet(f"{output}/items", partitionBy="status")
     stored = spark.read.schema(items.schema).parquet(f"{output}/items")
-    store_report(stored.groupBy("status", "fault").count(), f"{output}/faults")
-    verify(stored.count() == lines.count(), "good and quarantined lines do not add up to the input")
+    faults = stored.groupBy("status", "fault").count()
+    written, read, _ = concurrently(
+        spark, stored.count, lines.count, lambda: store_report(faults, f"{output}/faults")
+    )
+    verify(written == read, f"{written} good and quarantined lines for {read} lines of input")
     return stored.drop("status", "faulty_line")
 
 

@@ -12,6 +12,7 @@ from batchyard.plans.retail.pages import read_pages, run_customer_pages
 from batchyard.plans.retail.ratings import rating_view, write_ratings
 from batchyard.plans.retail.recommender import run_recommender
 from batchyard.plans.retail.statistics import run_summary
+from batchyard.runtime.parallel import concurrently
 from batchyard.runtime.storage import is_complete
 from batchyard.sources.generations import Generations
 
@@ -39,7 +40,10 @@ def run_retail_flow(spark: SparkSession, raw: str, base: str) -> DataFrame:
         return attempt.path
 
     cleaned = stage("cleaned", run_cleaner, raw)
-    stage("summary", run_summary, cleaned)
-    ratings = stage("ratings", _write_rating_view, cleaned)
+    _, ratings = concurrently(
+        spark,
+        lambda: stage("summary", run_summary, cleaned),
+        lambda: stage("ratings", _write_rating_view, cleaned),
+    )
     recommendations = stage("recommendations", run_recommender, ratings)
     return read_pages(spark, stage("pages", run_customer_pages, cleaned, recommendations))

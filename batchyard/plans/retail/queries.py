@@ -19,6 +19,7 @@ from batchyard.plans.retail import (
     scripts,
     statistics,
 )
+from batchyard.runtime.parallel import concurrently
 from batchyard.runtime.workspace import materialize, scratch_path, scratch_scope, store_table
 from batchyard.sources.tables import load_table, table_path
 from batchyard.sources.text import export_lines
@@ -99,7 +100,11 @@ def customer_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each customer's published page."""
     purchases, output = load_table(spark, sf_dir, "purchases"), scratch_path(spark, "pages")
     with scratch_scope(spark):
-        ledger, recommended = cleaning.export_ledger(purchases), _store_recommendations(purchases)
+        ledger, recommended = concurrently(
+            spark,
+            lambda: cleaning.export_ledger(purchases),
+            lambda: _store_recommendations(purchases),
+        )
         return pages.run_customer_pages(spark, ledger, recommended, output).drop("scores")
 
 

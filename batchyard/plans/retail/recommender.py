@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from batchyard.operators.cooccurrence import both_ways, pearson_similarity, shared_sums
+from batchyard.operators.cooccurrence import MatrixShape, both_ways, pearson_similarity, shared_sums
 from batchyard.operators.scoring import best_unseen
 from batchyard.plans.retail.cleaning import CUSTOMER, customer_purchases
 from batchyard.plans.retail.ratings import read_ratings
@@ -42,9 +42,10 @@ def recommend_by_items(
     """
     if threshold <= 0:
         raise ValueError("the similarity threshold must be positive")
-    pairs = pearson_similarity(ratings, "user_id", "item_id", "weight")
+    shape = MatrixShape.of(ratings, "item_id")
+    pairs = pearson_similarity(ratings, "user_id", "item_id", "weight", shape)
     links = both_ways(pairs.where(F.col("similarity") >= threshold), "similarity")
-    return best_unseen(_served(ratings, users), materialize(links, "links"), k, average=True)
+    return best_unseen(_served(ratings, users), links, shape, k, average=True)
 
 
 def recommend_by_users(
@@ -63,9 +64,10 @@ def recommend_by_users(
         "user_id", "item_id", (F.col("weight") / F.col("length")).alias("weight")
     )
     unit = materialize(unit, "unit-ratings")
-    pairs = shared_sums(unit, "user_id", "item_id", "weight", overlap=F.sum(F.expr("x * y")))
-    links = materialize(both_ways(pairs.where("overlap > 0"), "overlap"), "links")
-    return best_unseen(_served(unit, users), links, k, average=False)
+    shape = MatrixShape.of(unit, "item_id")
+    pairs = shared_sums(unit, "user_id", "item_id", "weight", shape, overlap=F.expr("sum(x * y)"))
+    links = both_ways(pairs.where("overlap > 0"), "overlap")
+    return best_unseen(_served(unit, users), links, shape, k, average=False)
 
 
 RECOMMENDERS = {"items": recommend_by_items, "users": recommend_by_users}

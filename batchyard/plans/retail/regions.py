@@ -10,6 +10,7 @@ from batchyard.functions.text import empty_as_null, matches_whole, named_fields
 from batchyard.operators.cooccurrence import shared_sums
 from batchyard.operators.kmeans import kmeans_from_products, weighted_kmeans
 from batchyard.plans.retail.cleaning import read_cleaned, state_of
+from batchyard.runtime.parallel import concurrently
 from batchyard.runtime.small_tables import collect_bounded, local_table
 from batchyard.runtime.storage import require_new
 from batchyard.runtime.workspace import materialize, store_report
@@ -119,10 +120,13 @@ def store_taste_clusters(
     """Write ``centres`` and the ``transactions`` labelled with their cluster; return the states."""
     require_new(sales.sparkSession, output)
     states, centres = taste_clusters(sales, stores, clusters, seed)
-    centres.write.parquet(f"{output}/centres")
     labels = F.broadcast(states.select("state_code", "cluster_no"))
     labelled = sales.join(labels, state_of("store_code") == F.col("state_code"), "left")
-    labelled.write.parquet(f"{output}/transactions")
+    concurrently(
+        sales.sparkSession,
+        lambda: centres.write.parquet(f"{output}/centres"),
+        lambda: labelled.write.parquet(f"{output}/transactions"),
+    )
     return states
 
 

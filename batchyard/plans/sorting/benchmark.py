@@ -2,20 +2,21 @@
 
 from __future__ import annotations
 
+import json
 import string
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from batchyard.errors import verify
 from batchyard.functions.columns import array_literal
 from batchyard.functions.numbers import quotient
-from batchyard.operators.audits import audit_order, compare_fingerprints, drop_plainly_ordered
-from batchyard.operators.rows import union_all
+from batchyard.operators.audits import audit_files, compare_fingerprints
+from batchyard.runtime.parallel import concurrently
 from batchyard.runtime.session import task_count
-from batchyard.runtime.storage import require_new
-from batchyard.runtime.workspace import materialize, store_report
-from batchyard.sources.file_order import number_in_file_order
+from batchyard.runtime.storage import require_new, write_note
+from batchyard.runtime.workspace import store_report
+from batchyard.sources.file_order import number_in_file_order, part_number
 from batchyard.sources.text import read_lines, write_lines
 
 # Keys come from x -> (MULTIPLIER * x + INCREMENT) mod 2^32, started at 0, three values per row.
@@ -96,41 +97,46 @@ def run_sort(spark: SparkSession, input: str, output: str) -> None:
     write_lines(lines.orderBy("line"), "line", output, line_break=LINE_BREAK)
 
 
-def run_validate(spark: SparkSession, input: str, output: str, report: str) -> DataFrame:
-    """Check a sort's order and content, write the report, and fail on any error.
+def run_validate(spark: SparkSession, input: str, output: str, report: str) -> None:
+    """Check the order and content of a sort's part files, write the report, fail on any error."""
 
-    Returns the output's ``row_id``, ``sort_key`` and ``sort_pos`` as they lie in its files.
-    """
+    def count_misorders() -> int:
+        keys = _side(spark, "output", output).withColumns(
+            {"file_no": part_number(), "sort_key": F.substring("line", 1, KEY_LENGTH)}
+        )
+        _, violations = audit_files(keys, ["side"], "file_no", "sort_key")
+        return store_report(violations, f"{report}/violations").count()
+
+    def compare_content() -> Row:
+        both = _side(spark, "input", input).union(_side(spark, "output", output))
+        return compare_fingerprints(both, [], F.octet_length("line"), F.xxhash64("line")).first()
+
+    require_new(spark, report)
+    misorders, content = concurrently(spark, count_misorders, compare_content)
+    totals = {**content.asDict(), "misorders": misorders}
+    write_note(spark, f"{report}/totals.json", json.dumps(totals))
+    verify(content.intact and not misorders, f"the sort is invalid, see {report}: {totals}")
 
-    def measured(side: str, path: str) -> DataFrame:
-        size, digest = F.octet_length("line"), F.xxhash64("line")
-        figures = {"side": F.lit(side), "size": size, "digest": digest}
-        return read_lines(spark, path).withColumns(figures)
 
+def _side(spark: SparkSession, side: str, path: str) -> DataFrame:
+    return read_lines(spark, path).withColumn("side", F.lit(side))
+
+
+def read_records(spark: SparkSession, path: str) -> DataFrame:
+    """``row_id``, ``sort_key`` and ``sort_pos`` of stored records, as they lie in their files."""
     fields = {
         "row_id": F.substring("line", KEY_LENGTH + 1, ID_WIDTH).try_cast("bigint"),
         "sort_key": F.substring("line", 1, KEY_LENGTH),
     }
-    written = measured("output", output).withColumns(fields).drop("line")
-    records = number_in_file_order(written, "sort_pos")
-
-    keys = records.select("side", F.col("part_no").alias("file_no"), "sort_pos", "sort_key")
-    suspects = materialize(drop_plainly_ordered(keys, "sort_pos", "sort_key"), "suspects")
-    _, violations = audit_order(suspects, ["side"], "file_no", "sort_pos", "sort_key")
-    misorders = store_report(violations, f"{report}/violations").count()
-
-    both = union_all([measured("input", input), records])
-    totals = compare_fingerprints(both, [], F.col("size"), F.col("digest"))
-    totals = store_report(totals.withColumn("misorders", F.lit(misorders)), f"{report}/totals")
-    [found] = totals.collect()
-    verify(found.intact and not misorders, f"the sort is invalid, see {report}: {found.asDict()}")
-    return records.select(*fields, "sort_pos")
+    records = read_lines(spark, path).withColumns(fields).drop("line")
+    return number_in_file_order(records, "sort_pos").select(*fields, "sort_pos")
 
 
-def run_benchmark(spark: SparkSession, rows: int, base: str) -> DataFrame:
-    """Generate, sort and validate under the new folder ``base``."""
+def run_benchmark(spark: SparkSession, rows: int, base: str) -> str:
+    """Generate, sort and validate under the new folder ``base``; return the sorted folder."""
     require_new(spark, base)
     unsorted, ordered = f"{base}/generated", f"{base}/sorted"
     run_generate(spark, rows, unsorted)
     run_sort(spark, unsorted, ordered)
-    return run_validate(spark, unsorted, ordered, f"{base}/report")
+    run_validate(spark, unsorted, ordered, f"{base}/report")
+    return ordered

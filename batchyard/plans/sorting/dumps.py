@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from batchyard.functions.hashing import bulk_bytes_hash
 from batchyard.functions.text import to_hex
 from batchyard.operators.audits import audit_order, compare_fingerprints, reconcile
+from batchyard.operators.numbering import number_rows
 from batchyard.operators.skew import skew_join
 from batchyard.runtime.storage import require_new
 from batchyard.runtime.workspace import store_report, store_table
@@ -62,11 +63,11 @@ def store_reconciliation(dumps: DataFrame, output: str) -> DataFrame:
 def store_merged_runs(dumps: DataFrame, output: str) -> DataFrame:
     """Merge the files that are sorted into ``merged``, list the others in ``rejected``.
 
-    Returns the records of the accepted files.
+    Returns the records of the accepted files, each with its ``merged_pos``.
     """
     require_new(dumps.sparkSession, output)
     unsorted = _audit(dumps)[0].where("misorders > 0").select(*_FILE, "misorders")
     rejected = store_report(unsorted, f"{output}/rejected")
     accepted = skew_join(dumps, rejected, _FILE, "left_anti").drop(*_FILE)
-    accepted.orderBy("rec_key", "record_id").write.parquet(f"{output}/merged")
-    return dumps.sparkSession.read.schema(accepted.schema).parquet(f"{output}/merged")
+    merged = number_rows(accepted.orderBy("rec_key", "record_id"), "merged_pos")
+    return store_table(merged, f"{output}/merged")

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from batchyard.operators import sampling
 from batchyard.operators.rows import union_all
-from batchyard.operators.running import with_position
 from batchyard.plans.sorting import benchmark, cuts, dumps, secondary
 from batchyard.runtime.workspace import scratch_path
 from batchyard.sources.tables import load_table
@@ -22,8 +21,7 @@ def parts_by_supplier(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each supplier's ordered parts in ascending order, sorted from text lines of pairs."""
     items = load_table(spark, sf_dir, "lineitem").dropna(subset="l_suppkey")
     lines = export_lines(items, F.concat_ws(" ", "l_suppkey", "l_partkey"))
-    pairs = secondary.run_secondary_sort(spark, lines, scratch_path(spark, "groups"))
-    return secondary.positions_in_groups(pairs)
+    return secondary.run_secondary_sort(spark, lines, scratch_path(spark, "groups"))
 
 
 def benchmark_records(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -35,7 +33,8 @@ def benchmark_records(spark: SparkSession, sf_dir: str) -> DataFrame:
 def sorted_benchmark_records(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The validated output of a benchmark run with as many records as there are purchases."""
     rows = load_table(spark, sf_dir, "purchases").count()
-    return benchmark.run_benchmark(spark, rows, scratch_path(spark, "benchmark"))
+    ordered = benchmark.run_benchmark(spark, rows, scratch_path(spark, "benchmark"))
+    return benchmark.read_records(spark, ordered)
 
 
 def order_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -59,7 +58,7 @@ def merged_runs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each record's place in the merge of all dumped files that are sorted."""
     output = scratch_path(spark, "merged")
     merged = dumps.store_merged_runs(load_table(spark, sf_dir, "sort_dumps"), output)
-    return with_position(merged.drop("rec_value"), "merged_pos", ["rec_key", "record_id"])
+    return merged.select("record_id", "rec_key", "merged_pos")
 
 
 def range_parts(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from batchyard.operators.rows import union_all
 from batchyard.operators.running import with_position
-from batchyard.operators.skew import hot_keys
+from batchyard.operators.skew import split_hot
+from batchyard.runtime.parallel import concurrently
 from batchyard.runtime.storage import mark_complete, require_new
 from batchyard.runtime.workspace import materialize
 from batchyard.sources.text import read_identified_lines, write_lines
@@ -26,34 +29,41 @@ def parse_pairs(lines: DataFrame) -> DataFrame:
     )
 
 
-def positions_in_groups(pairs: DataFrame) -> DataFrame:
-    """Each pair with its ``group_pos`` from 1. Equal pairs take consecutive positions."""
-    ranked = with_position(pairs, "group_pos", ["second_no", "line_id"], ["first_no"])
-    return ranked.select("first_no", "group_pos", "second_no")
+def _group_lines() -> Column:
+    """A pair's line, behind the separator line if it is the first of its group."""
+    separator = F.when(F.col("group_pos") == 1, GROUP_SEPARATOR)
+    return F.concat_ws("\n", separator, F.concat("first_no", F.lit("\t"), "second_no"))
 
 
-def write_groups(pairs: DataFrame, output: str) -> None:
-    """Write each group whole and in order within one file, behind a separator line.
+def _store_small_groups(pairs: DataFrame, output: str) -> DataFrame:
+    """Each task sorts and writes its own share of the groups."""
+    position = F.row_number().over(Window.partitionBy("first_no").orderBy("second_no"))
+    ranked = pairs.withColumn("group_pos", position.cast("bigint"))
+    write_lines(ranked.sortWithinPartitions("first_no", "second_no"), _group_lines(), output)
+    return ranked
 
-    The files lie under ``small``, except that a group too large for one task is sorted by many
-    into a file of its own under ``large``.
-    """
-    line = F.coalesce(F.concat("first_no", F.lit("\t"), "second_no"), F.lit(GROUP_SEPARATOR))
-    rows = union_all([pairs, pairs.select("first_no").distinct()])
-    hot, is_hot = hot_keys(pairs, ["first_no"]), F.xxhash64("first_no") == F.col("_key_hash")
-    ordinary = rows if hot is None else rows.join(hot, is_hot, "left_anti")
-    in_order = ordinary.repartition("first_no").sortWithinPartitions("first_no", "second_no")
-    write_lines(in_order, line, f"{output}/small")
-    if hot is not None:
-        files = {"rel_path": F.format_string("%d.txt", "first_no"), "line": line}
-        large = rows.join(hot, is_hot, "left_semi").withColumns(files)
-        write_tree(large, f"{output}/large", order=["second_no", "line_id"])
-    mark_complete(pairs.sparkSession, output)
+
+def _store_large_groups(pairs: DataFrame, output: str) -> DataFrame:
+    """Many tasks sort each group, and their pieces are joined into a file of its own."""
+    ranked = with_position(pairs, "group_pos", ["second_no", "line_id"], ["first_no"])
+    ranked = materialize(ranked.drop("line_id"), "large-groups")
+    files = {"rel_path": F.concat("first_no", F.lit(".txt")), "line": _group_lines()}
+    write_tree(ranked.withColumns(files), output, order=["group_pos"])
+    return ranked
 
 
 def run_secondary_sort(spark: SparkSession, input: str, output: str) -> DataFrame:
-    """Sort text lines of integer pairs into groups, and return the pairs."""
+    """Sort text lines of integer pairs into groups, each whole and in order within one file.
+
+    The files lie under ``small``, except those of groups too large for one task, which lie under
+    ``large``. Returns each pair with its ``group_pos`` from 1.
+    """
     require_new(spark, output)
     pairs = materialize(parse_pairs(read_identified_lines(spark, input)), "pairs")
-    write_groups(pairs, output)
-    return pairs
+    small, large = split_hot(pairs, ["first_no"])
+    steps = [partial(_store_small_groups, small, f"{output}/small")]
+    if large is not None:
+        steps.append(partial(_store_large_groups, large, f"{output}/large"))
+    ranked = union_all(concurrently(spark, *steps))
+    mark_complete(spark, output)
+    return ranked.select("first_no", "group_pos", "second_no")

@@ -74,13 +74,15 @@ def run_word_histogram(spark: SparkSession, input: str, output: str) -> DataFram
     return read_delimited(spark, output, report.schema)
 
 
-def run_grep(
-    spark: SparkSession, input: str, output: str, pattern: str, group: int = 0
-) -> DataFrame:
+def run_grep(spark: SparkSession, input: str, output: str, pattern: str, group: int = 0) -> None:
     """Count a pattern's matches and write 'count TAB match' lines, the most frequent first."""
     matches = regex_matches(read_lines(spark, input), "line", pattern, group)
     hits = matches.groupBy("match_text").agg(F.count("*").alias("hits"))
     write_fields(hits.orderBy(F.desc("hits"), "match_text"), ["hits", "match_text"], output)
-    return read_key_values(spark, output).select(
+
+
+def read_matches(spark: SparkSession, path: str) -> DataFrame:
+    """The ``match_text`` and ``hits`` that ``run_grep`` wrote."""
+    return read_key_values(spark, path).select(
         F.col("rec_value").alias("match_text"), F.col("rec_key").cast("bigint").alias("hits")
     )

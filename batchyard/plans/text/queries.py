@@ -47,6 +47,6 @@ def block_mentions(spark: SparkSession, sf_dir: str) -> DataFrame:
     output = scratch_path(spark, "grep")
     with scratch_scope(spark):
         lines = export_lines(load_table(spark, sf_dir, "node_logs"))
-        hits = counting.run_grep(spark, lines, output, "blk_(-?[0-9]+)", group=1)
-    rated = hits.withColumn("rarity", -F.col("hits"))
+        counting.run_grep(spark, lines, output, "blk_(-?[0-9]+)", group=1)
+    rated = counting.read_matches(spark, output).withColumn("rarity", -F.col("hits"))
     return with_position(rated, "sort_pos", ["rarity", "match_text"]).drop("rarity")

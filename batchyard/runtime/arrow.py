@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import islice
+from itertools import islice, pairwise
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -47,6 +47,16 @@ def _python_values(column: pa.Array) -> list:
     return column.to_pylist()
 
 
+def equal_runs(
+    batches: Iterable[pa.RecordBatch], by: Sequence[str]
+) -> Iterator[tuple[tuple, pa.RecordBatch]]:
+    """Cut batches wherever the columns ``by`` change. Gives each piece with its values of them."""
+    for batch in batches:
+        ends = {end for name in by for end in pc.run_end_encode(batch[name]).run_ends.to_pylist()}
+        for start, end in pairwise([0, *sorted(ends)]):
+            yield tuple(batch[name][start].as_py() for name in by), batch[start:end]
+
+
 def join_lines(lines: pa.Array) -> pa.Buffer:
     """The lines as one buffer, each followed by LF. A null line counts as empty."""
     pieces = pa.concat_arrays(

@@ -69,6 +69,15 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     return store_table(df, scratch_path(df.sparkSession, label))
 
 
+def checkpoint(df: DataFrame) -> DataFrame:
+    """Like ``materialize``, but the rows keep their partitions and their order."""
+    spark = df.sparkSession
+    folder = shared_folder(spark)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(folder)
+    return df.checkpoint()
+
+
 def store_report(df: DataFrame, path: str) -> DataFrame:
     """Write a new report as JSON lines, for people and tools to read, and return it from there."""
     df.write.json(path, ignoreNullFields=False, timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")

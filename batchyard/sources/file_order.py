@@ -2,18 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections import Counter
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from batchyard.operators.running import Frame, total, with_running
-from batchyard.operators.skew import broadcast_if_small
+from batchyard.runtime.small_tables import local_table
 from batchyard.runtime.workspace import materialize
 from batchyard.sources.text import read_lines
 
+# The sizes of this many file splits are added up in the session; those of more, by Spark.
+MAX_COLLECTED_SPLITS = 50_000
+_SPLIT = ["file_path", "split_start"]
+
 
-def _part_number() -> Column:
+def part_number() -> Column:
     """The number in an output file's name, such as 7 for ``part-r-00007``; null without one."""
-    return F.regexp_extract("file_path", r"/part-(?:[mr]-)?(\d+)[^/]*\z", 1).try_cast("int")
+    name = F.substring_index("file_path", "/", -1)
+    return F.regexp_extract(name, r"\Apart-(?:[mr]-)?(\d+)", 1).try_cast("int")
 
 
 def number_in_file_order(records: DataFrame, name: str, per_file: bool = False) -> DataFrame:
@@ -23,29 +30,50 @@ def number_in_file_order(records: DataFrame, name: str, per_file: bool = False)
     sizes of the splits are summed up, so the records themselves are neither sorted nor shuffled.
     Each record also gets the ``part_no`` in its file's name, which goes before the name in order.
     """
+    # Spark cuts files to suit the executors that it has, so a second scan might number them anew.
     records = materialize(records, "records")
-    split = ["file_path", "split_start"]
-    splits = materialize(
-        records.groupBy(*split)
-        .agg(F.min("read_no").alias("_first"), F.count("*").alias("_size"))
-        .withColumn("part_no", _part_number()),
-        "splits",
+    splits = (
+        records.groupBy(*_SPLIT)
+        .agg(F.min("read_no").alias("first"), F.count("*").alias("size"))
+        .withColumn("part_no", part_number())
     )
-    split_count = splits.count()
-    offsets = with_running(
-        splits,
-        order=["split_start"] if per_file else ["part_no", *split],
-        by=["file_path"] if per_file else [],
-        rows=split_count,
-        _before=total("_size", Frame.BEFORE),
-    ).select(*split, "part_no", (F.col("_before") - F.col("_first") + 1).alias("_offset"))
+    few = splits.take(MAX_COLLECTED_SPLITS + 1)
+    if len(few) <= MAX_COLLECTED_SPLITS:
+        offsets = F.broadcast(_offsets_of_few(records.sparkSession, few, per_file))
+    else:
+        offsets = _offsets_of_many(materialize(splits, "splits"), per_file)
     return (
-        records.join(broadcast_if_small(offsets, split_count), split)
+        records.join(offsets, _SPLIT)
         .withColumn(name, F.col("read_no") + F.col("_offset"))
         .drop("split_start", "read_no", "_offset")
     )
 
 
+def _offsets_of_few(spark: SparkSession, splits: list[Row], per_file: bool) -> DataFrame:
+    """What turns each split's ``read_no`` into the wanted number."""
+
+    def place(split: Row) -> tuple:
+        return -1 if split.part_no is None else split.part_no, split.file_path, split.split_start
+
+    offsets, passed = [], Counter()
+    for file_path, split_start, first, size, part_no in sorted(splits, key=place):
+        scope = file_path if per_file else None
+        offsets.append((file_path, split_start, part_no, passed[scope] - first + 1))
+        passed[scope] += size
+    schema = "file_path string, split_start bigint, part_no int, _offset bigint"
+    return local_table(spark, offsets, schema)
+
+
+def _offsets_of_many(splits: DataFrame, per_file: bool) -> DataFrame:
+    placed = with_running(
+        splits,
+        order=["split_start"] if per_file else ["part_no", *_SPLIT],
+        by=["file_path"] if per_file else [],
+        passed=total("size", Frame.BEFORE),
+    )
+    return placed.select(*_SPLIT, "part_no", F.expr("passed - first + 1").alias("_offset"))
+
+
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """``line_id``, ``file_name`` and ``line`` of text files, for jobs that need their order."""
     lines = number_in_file_order(read_lines(spark, path), "line_id")

@@ -52,17 +52,25 @@ class Generations:
                 return Generation(name, folder, notes)
         return None
 
-    @contextmanager
-    def publish(self) -> Iterator[Generation]:
-        """Yield a generation to fill, and commit it with its notes if the block succeeds."""
+    def begin(self) -> Generation:
+        """The next generation, for the caller to fill."""
         taken = self.names()
         number = int(_GENERATION.fullmatch(taken[-1])[1]) + 1 if taken else 0
         name = f"generation-{number:010d}"
-        generation = Generation(name, f"{self.path}/{name}")
-        yield generation
+        return Generation(name, f"{self.path}/{name}")
+
+    def commit(self, generation: Generation) -> None:
+        """Make a filled generation the one that readers follow."""
         notes = json.dumps(generation.notes)
         storage.write_note(self.spark, f"{generation.path}/{COMMIT_NOTE}", notes)
 
+    @contextmanager
+    def publish(self) -> Iterator[Generation]:
+        """Yield a generation to fill, and commit it with its notes if the block succeeds."""
+        generation = self.begin()
+        yield generation
+        self.commit(generation)
+
 
 def current_path(spark: SparkSession, path: str) -> str:
     """The newest committed generation under ``path``, or ``path`` itself if it has none."""
@@ -103,17 +111,28 @@ class IncrementalTable:
         rows = self._pieces(state["compacted"] + state["fresh"])
         return self._merge(rows) if self._merge and state["fresh"] else rows
 
-    def add(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Add a batch, unless its id shows that it was added before. Ids must ascend."""
+    def stage(self, rows: DataFrame, batch_id: int | None = None) -> Generation | None:
+        """Write a batch that stays unseen until its ``commit``; None if it was added before."""
         state = self._state()
         if self._is_replay(state, batch_id):
+            return None
+        piece = self._generations.begin()
+        self._write(rows, piece)
+        piece.notes = {**state, "fresh": [*state["fresh"], piece.name], "batch_id": batch_id}
+        return piece
+
+    def commit(self, piece: Generation | None) -> None:
+        """Make what ``stage`` wrote part of the table."""
+        if piece is None:
             return
-        with self._generations.publish() as piece:
-            self._write(rows, piece)
-            piece.notes = {**state, "fresh": [*state["fresh"], piece.name], "batch_id": batch_id}
+        self._generations.commit(piece)
         if len(piece.notes["fresh"]) >= self.MAX_FRESH_PIECES:
             self.compact()
 
+    def add(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        """Add a batch, unless its id shows that it was added before. Ids must ascend."""
+        self.commit(self.stage(rows, batch_id))
+
     def replace(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Make ``rows`` the table's whole content, unless that batch was applied before."""
         if self._is_replay(self._state(), batch_id):

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from batchyard.functions.text import percent_decode
 from batchyard.operators.rows import union_all
-from batchyard.operators.skew import join_null_safe, row_salt
+from batchyard.operators.skew import join_null_safe, row_salt, spread_by
 from batchyard.runtime import storage
 from batchyard.runtime.session import task_count
 from batchyard.runtime.small_tables import collect_bounded, local_table
@@ -57,14 +57,23 @@ def trailing_legs(path: Column | str, legs: int) -> Column:
     return F.substring_index(path, "/", -legs)
 
 
-def write_routed(rows: DataFrame, path: str, format: str = "parquet", **options: str) -> None:
+def write_routed(
+    rows: DataFrame,
+    path: str,
+    format: str = "parquet",
+    columns: Sequence[str] | None = None,
+    **options: str,
+) -> None:
     """Write each row into the subfolder of a new folder that its ``route`` column names.
 
     The route is not stored as a column, a route without rows gets no folder, and a large route is
-    written by several tasks.
+    written by several tasks. If ``columns`` are named, the others, such as a line id, only serve to
+    spread equal rows over those tasks.
     """
     storage.require_new(rows.sparkSession, path)
-    rows.hint("rebalance", "route").write.save(path, format, partitionBy="route", **options)
+    spread = spread_by(rows, ["route"])
+    stored = spread.select(*columns, "route") if columns else spread
+    stored.write.save(path, format, partitionBy="route", **options)
 
 
 def read_routed(spark: SparkSession, path: str, schema: str, format: str = "parquet") -> DataFrame:
@@ -83,14 +92,14 @@ def write_routed_sequences(pairs: DataFrame, path: str) -> None:
     """``write_routed`` for sequence files, which Spark can only write as one file per partition.
 
     Each route is given partitions in proportion to its size, and their files are then moved into
-    its folder.
+    its folder. The session handles one name per file, as it does when it commits any other write.
     """
     spark = pairs.sparkSession
     storage.require_new(spark, path)
     sizes = collect_bounded(pairs.groupBy("route").count(), MAX_SEQUENCE_ROUTES, "routes")
     shares, owners = [], []
     for route, rows in sizes:
-        parts = task_count(spark, rows, 50_000, 2_000_000)
+        parts = task_count(spark, rows, 10_000, 2_000_000)
         shares.append((route, len(owners), parts))
         owners += [route] * parts
 

@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import islice
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchyard.functions.text import to_hex
 from batchyard.runtime.storage import require_input, require_new
 from batchyard.runtime.workspace import scratch_path
+from batchyard.sources.text import decoded_path
 
 # The classes and settings by which Spark addresses the format.
 WRITABLES = {
@@ -28,7 +26,7 @@ COMPRESS_SETTING = "mapreduce.output.fileoutputformat.compress"
 COMPRESS_TYPE_SETTING = "mapreduce.output.fileoutputformat.compress.type"
 RECURSIVE_SETTING = "mapreduce.input.fileinputformat.input.dir.recursive"
 COMPRESSIONS = ("none", "record", "block")
-PAIRS_PER_BUNDLE = 128
+BYTE_TYPES = ("binary", "string")
 
 
 def write_sequence(pairs: DataFrame, path: str, compression: str = "none") -> None:
@@ -63,35 +61,49 @@ def export_pairs(pairs: DataFrame, compression: str = "none") -> str:
 def read_sequence(
     spark: SparkSession, path: str, key_type: str = "binary", value_type: str = "binary"
 ) -> DataFrame:
-    """The pairs at or below ``path`` as ``rec_key`` and ``rec_value`` of the declared types.
+    """The 'binary' or 'string' pairs at or below ``path``, as ``rec_key`` and ``rec_value``.
 
     As with text lines, ``file_path``, ``split_start`` and ``read_no`` give the pairs' order.
     """
+    if not {key_type, value_type} <= set(BYTE_TYPES):
+        raise ValueError(f"use read_typed_sequence for types other than {BYTE_TYPES}")
     require_input(spark, path)
-    any_class = WRITABLES["binary"]  # Each file's header names the classes that really apply.
-    pairs = spark.sparkContext.newAPIHadoopFile(
-        path, INPUT_FORMAT, any_class, any_class, conf={RECURSIVE_SETTING: "true"}
+
+    def content(name: str, data_type: str) -> Column:
+        """A reader reuses one buffer, of which only the start belongs to the current record."""
+        return F.substr(f"{name}.bytes", F.lit(1), f"{name}.length").cast(data_type).alias(name)
+
+    return _record_buffers(spark, path, key_type, value_type).select(
+        decoded_path(F.input_file_name()).alias("file_path"),
+        F.input_file_block_start().alias("split_start"),
+        F.monotonically_increasing_id().alias("read_no"),
+        content("rec_key", key_type),
+        content("rec_value", value_type),
     )
-    # One text per partition, of the form 'path:start+length'.
-    splits = [part.serializableHadoopSplit().toString() for part in pairs._jrdd.partitions()]
-
-    # Crossing from Python into a DataFrame costs per row, so the pairs cross in bundles.
-    def bundles(partition: int, records: Iterator[tuple]) -> Iterator[tuple]:
-        file_path, _, extent = splits[partition].rpartition(":")
-        start, read_no = int(extent.partition("+")[0]), partition << 33
-        while bundle := list(islice(records, PAIRS_PER_BUNDLE)):
-            yield file_path, start, read_no, *zip(*bundle)
-            read_no += len(bundle)
-
-    bundled = spark.createDataFrame(
-        pairs.mapPartitionsWithIndex(bundles),
-        "file_path string, split_start bigint, read_no bigint, "
-        f"rec_key array<{key_type}>, rec_value array<{value_type}>",
-        verifySchema=False,
+
+
+def _record_buffers(spark: SparkSession, path: str, *types: str) -> DataFrame:
+    """The records by way of Spark's Java API, which spares every byte a round trip to Python."""
+    java = spark._jvm
+    settings = java.org.apache.hadoop.conf.Configuration(spark._jsc.hadoopConfiguration())
+    settings.set(RECURSIVE_SETTING, "true")
+    input_format, *classes = map(
+        java.java.lang.Class.forName, [INPUT_FORMAT, *(WRITABLES[name] for name in types)]
     )
-    unbundled = bundled.select("*", F.posexplode(F.arrays_zip("rec_key", "rec_value")))
-    read_no = (F.col("read_no") + F.col("pos")).alias("read_no")
-    return unbundled.select("file_path", "split_start", read_no, "col.*")
+    pairs = spark._jsc.newAPIHadoopFile(path, input_format, *classes, settings)
+    encoders = java.org.apache.spark.sql.Encoders
+    as_structs = encoders.tuple(*map(encoders.bean, classes))
+    records = spark._jsparkSession.createDataset(pairs.rdd(), as_structs)
+    return DataFrame(records.toDF(), spark).toDF("rec_key", "rec_value")
+
+
+def read_typed_sequence(
+    spark: SparkSession, path: str, key_type: str, value_type: str
+) -> DataFrame:
+    """``rec_key`` and ``rec_value`` of files that hold numbers, booleans or maps as well."""
+    require_input(spark, path)
+    pairs = spark.sparkContext.sequenceFile(path)
+    return spark.createDataFrame(pairs, f"rec_key {key_type}, rec_value {value_type}")
 
 
 def as_text(pairs: DataFrame) -> DataFrame:

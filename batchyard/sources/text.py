@@ -18,10 +18,14 @@ from batchyard.runtime.workspace import scratch_path
 COMPRESSIONS = ("none", "gzip", "deflate", "bzip2", "snappy")
 
 
+def decoded_path(uri: Column) -> Column:
+    """A file's URI as a plain path. Few have escapes, and looking for one is the cheaper step."""
+    return F.when(uri.contains("%"), percent_decode(uri)).otherwise(uri)
+
+
 def source_file() -> Column:
     """The ``file_path`` that a row of any file source was read from."""
-    uri = F.col("_metadata.file_path")
-    return F.when(uri.contains("%"), percent_decode(uri)).otherwise(uri).alias("file_path")
+    return decoded_path(F.col("_metadata.file_path")).alias("file_path")
 
 
 def read_lines(

@@ -14,11 +14,10 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import chain, groupby, pairwise
+from itertools import chain, groupby
 from operator import itemgetter
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +30,7 @@ from batchyard.runtime.arrow import (
     arrow_batches,
     arrow_schema,
     batch_rows,
+    equal_runs,
     join_lines,
     split_lines,
 )
@@ -201,8 +201,9 @@ def write_tree(lines: DataFrame, path: str, order: Sequence[str] = ("line_id",))
         pieces = Tree(tree.drafts.uri, tree.drafts)
 
         def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for (rel_path, number), parts in groupby(_file_texts(batches), itemgetter(0, 1)):
-                texts = map(itemgetter(2), parts)
+            runs = equal_runs(batches, ["rel_path", "piece_no"])
+            for (rel_path, number), parts in groupby(runs, itemgetter(0)):
+                texts = (join_lines(part["line"]) for _, part in parts)
                 if number is None:
                     tree.write(rel_path, texts)
                 else:
@@ -223,14 +224,6 @@ def write_tree(lines: DataFrame, path: str, order: Sequence[str] = ("line_id",))
         run_for_each(cut, join_pieces)
 
 
-def _file_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, int | None, pa.Buffer]]:
-    """Path, piece number and text of each run of one file's lines."""
-    for batch in batches:
-        for start, end in pairwise([0, *pc.run_end_encode(batch["rel_path"]).run_ends.to_pylist()]):
-            rel_path, piece_no, line = batch[start:end].columns
-            yield rel_path[0].as_py(), piece_no[0].as_py(), join_lines(line)
-
-
 def read_tree_lines(spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
     """``rel_path`` and ``line`` of all uncompressed LF-separated files, hidden ones too.
 

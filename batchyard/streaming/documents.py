@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchyard.plans.index.changes import REJECTED_SCHEMA, parse_changes
-from batchyard.streaming.job import StreamJob, cached, unseen
+from batchyard.streaming.job import StreamJob, unseen
 
 
 def _newest_with_count(changes: DataFrame) -> DataFrame:
@@ -31,12 +31,13 @@ class DocumentUpsert(StreamJob):
         self.applied = self.table("applied", "op_no bigint")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(unseen(batch, self.applied, "op_no")) as fresh:
-            changes, rejected = parse_changes(fresh)
-            self.quarantine.add(rejected, batch_id)
-            counted = changes.withColumn("ops_seen", F.lit(1))
-            self.documents.add(_newest_with_count(counted), batch_id)
-            self.applied.add(fresh.select("op_no"), batch_id)
+        changes, rejected = parse_changes(unseen(batch, self.applied, "op_no"))
+        additions = {
+            self.quarantine: rejected,
+            self.documents: _newest_with_count(changes.withColumn("ops_seen", F.lit(1))),
+            self.applied: batch.select("op_no"),
+        }
+        self.add(batch_id, additions)
 
     def result(self) -> DataFrame:
         return self.documents.read()

@@ -13,6 +13,7 @@ from batchyard.functions.times import span_millis
 from batchyard.operators.rows import union_all
 from batchyard.operators.running import Frame, greatest, with_running
 from batchyard.plans.history.events import EVENT_SCHEMA, node_name
+from batchyard.runtime.parallel import concurrently
 from batchyard.streaming.job import StreamJob, cached, summed, unseen
 
 # Each rolling window's length and the step by which it moves, in seconds.
@@ -65,9 +66,12 @@ class LateEventFilter(StreamJob):
             if self._strict:
                 late = judged.where("verdict = 'late'").select("event_no", "behind_ms").first()
                 verify(late is None, f"an event came too late: {late}")
-            self.accepted.add(judged.where("verdict = 'accepted'"), batch_id)
-            self.quarantine.add(judged.where("verdict != 'accepted'"), batch_id)
-            self.marks.add(_highest_marks(_as_marks(judged)), batch_id)
+            additions = {
+                self.accepted: judged.where("verdict = 'accepted'"),
+                self.quarantine: judged.where("verdict != 'accepted'"),
+                self.marks: _highest_marks(_as_marks(batch)),
+            }
+            self.add(batch_id, additions)
 
     def _judge(self, batch: DataFrame, marks: DataFrame) -> DataFrame:
         """Stored marks have no ``event_no``, so they sort ahead of their job's new events."""
@@ -101,7 +105,9 @@ class RollingTaskCounters(StreamJob):
     more than about 230 of them.
     """
 
-    input_schema = EVENT_SCHEMA
+    input_schema = (
+        "event_no bigint, event_time timestamp, event_type string, outcome string, host_path string"
+    )
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
@@ -118,13 +124,21 @@ class RollingTaskCounters(StreamJob):
             F.lit(1).alias("total_tasks"),
             F.col("outcome").eqNullSafe("SUCCESS").cast("int").alias("succeeded_tasks"),
         )
-        with cached(unseen(finishes.dropna(), self.counted, "event_no")) as fresh:
-            counts = self.buckets.read().unionByName(fresh.drop("event_no"))
-            [(now,)] = counts.agg(F.zeroifnull(F.max("second"))).collect()
-            widened = counts.withColumn("second", _widened(now))
-            self.buckets.replace(summed(["node_name", "second"])(widened), batch_id)
-            self.counters.replace(_window_totals(self.buckets.read(), now), batch_id)
-            self.counted.add(fresh.select("event_no"), batch_id)
+        finishes = finishes.dropna()
+        _, numbers = concurrently(
+            self.spark,
+            lambda: self._publish(finishes, batch_id),
+            lambda: self.counted.stage(finishes.select("event_no"), batch_id),
+        )
+        self.counted.commit(numbers)
+
+    def _publish(self, finishes: DataFrame, batch_id: int) -> None:
+        stored = self.buckets.read()
+        [(now,)] = union_all([stored, finishes]).agg(F.zeroifnull(F.max("second"))).collect()
+        fresh = unseen(finishes, self.counted, "event_no").drop("event_no")
+        widened = stored.unionByName(fresh).withColumn("second", _widened(now))
+        self.buckets.replace(summed(["node_name", "second"])(widened), batch_id)
+        self.counters.replace(_window_totals(self.buckets.read(), now), batch_id)
 
     def result(self) -> DataFrame:
         return self.counters.read()

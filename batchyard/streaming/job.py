@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from batchyard.runtime.parallel import concurrently
 from batchyard.sources.generations import IncrementalTable
 
 Merge = Callable[[DataFrame], DataFrame]
@@ -35,6 +37,12 @@ class StreamJob(ABC):
         """One of the job's stored tables."""
         return IncrementalTable(self.spark, f"{self.path}/{name}", schema, merge)
 
+    def add(self, batch_id: int, additions: Mapping[IncrementalTable, DataFrame]) -> None:
+        """Write a batch's rows to several tables side by side, then commit them in that order."""
+        writes = [partial(table.stage, rows, batch_id) for table, rows in additions.items()]
+        for table, piece in zip(additions, concurrently(self.spark, *writes)):
+            table.commit(piece)
+
     @abstractmethod
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Apply one batch. A table that this reads must be the last one that it commits."""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from batchyard.operators.skew import broadcast_if_small
 from batchyard.streaming.job import StreamJob, summed
 
 _FILE = ["host_name", "file_name"]
@@ -15,7 +16,8 @@ class LogCollector(StreamJob):
     """Stores each line once in ``lines``, however late a repeat comes.
 
     A line is known by its file, offset and text together, so new text at an old offset is kept as
-    part of a rotated file. Of the store, a batch reads only the lines' digests.
+    part of a rotated file. Of the store, a batch reads only the lines' digests, and it shuffles
+    them only if the batch itself is too large to broadcast.
     """
 
     input_schema = "host_name string, file_name string, byte_pos bigint, line string"
@@ -27,11 +29,12 @@ class LogCollector(StreamJob):
         self.lines = self.table("lines", f"{self.input_schema}, digest binary")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.received.add(batch.groupBy(*_FILE).count(), batch_id)
         # Host and file names hold no slash, so joining the fields with one is unambiguous.
-        digest = F.unhex(F.sha2(F.concat_ws("/", *_LINE), 256))
-        arrived = batch.select(*_LINE).distinct().withColumn("digest", digest)
-        self.lines.add(arrived.join(self.lines.read(), "digest", "left_anti"), batch_id)
+        digest = F.unhex(F.sha2(F.concat_ws("/", *_LINE), 256)).alias("digest")
+        asked = broadcast_if_small(batch.select(digest), batch.count())
+        stored = self.lines.read().join(asked, "digest", "left_semi")
+        fresh = batch.select(*_LINE, digest).distinct().join(stored, "digest", "left_anti")
+        self.add(batch_id, {self.received: batch.groupBy(*_FILE).count(), self.lines: fresh})
 
     def result(self) -> DataFrame:
         stored = self.lines.read().groupBy(*_FILE).agg(

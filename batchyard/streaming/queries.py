@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from batchyard.runtime.workspace import scratch_path
 from batchyard.sources.tables import load_table
@@ -22,13 +23,16 @@ def ingested_sales(spark: SparkSession, sf_dir: str) -> DataFrame:
 def sliding_sales(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each store's sales in every 24-hour window that starts on a full hour."""
     job = SlidingSales(spark, scratch_path(spark, "windows"))
-    return replay(load_table(spark, sf_dir, "purchases"), job, order="txn_no")
+    sales = load_table(spark, sf_dir, "purchases").select("txn_no", "store_code", "sold_at")
+    return replay(sales, job, order="txn_no")
 
 
 def rolling_task_counters(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each node's last published counters of finished attempts."""
     job = RollingTaskCounters(spark, scratch_path(spark, "counters"))
-    return replay(load_table(spark, sf_dir, "history_events"), job, order="event_no")
+    columns = StructType.fromDDL(job.input_schema).names
+    events = load_table(spark, sf_dir, "history_events").select(columns)
+    return replay(events, job, order="event_no")
 
 
 def event_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,8 +37,7 @@ class RetailIngest(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         sales = clean_transactions(batch).select(*self._columns)
-        self.cleaned.add(sales, batch_id)
-        self.summary.add(state_product_counts(sales), batch_id)
+        self.add(batch_id, {self.cleaned: sales, self.summary: state_product_counts(sales)})
 
     def result(self) -> DataFrame:
         return self.summary.read()
@@ -67,16 +65,21 @@ class SlidingSales(StreamJob):
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        # Sales are counted per pane first, so that panes and not rows are repeated per window.
-        pane = math.gcd(self._length, self._step)
-        pane_start = F.timestamp_micros(floor_div(F.unix_micros("sold_at"), pane) * pane)
-        window = F.window("pane", f"{self._length} microseconds", f"{self._step} microseconds")
+        # Sales are counted per range of windows first, so that ranges and not rows are repeated.
+        micros, start = F.unix_micros("sold_at"), F.col("window_no") * self._step
+        first = (floor_div(micros - self._length, self._step) + 1).alias("first_no")
+        last = floor_div(micros, self._step).alias("last_no")
         increments = (
-            batch.groupBy("store_code", pane_start.alias("pane"))
-            .count()
-            .select("store_code", window, "count")
-            .select("store_code", "window.start", "window.end", "count")
-            .toDF("store_code", "window_start", "window_end", "transactions")
+            batch.groupBy("store_code", first, last)
+            .agg(F.count("*").alias("transactions"))
+            .where("first_no <= last_no")
+            .withColumn("window_no", F.explode(F.sequence("first_no", "last_no")))
+            .select(
+                "store_code",
+                F.timestamp_micros(start).alias("window_start"),
+                F.timestamp_micros(start + self._length).alias("window_end"),
+                "transactions",
+            )
         )
         self.windows.add(self._by_window(increments), batch_id)
 

@@ -47,7 +47,7 @@ def test_deskewing_writes_the_kept_events_in_order_and_reports_the_rest(events,
     expected = awkward.sql(f"FROM ({sql.DESKEWED_EVENTS}) ORDER BY out_pos")
     kept = [event_no for event_no, _, is_kept, _ in expected if is_kept]
     assert [row["event_no"] for row in read_parquet_in_order(tmp_path / "out/events")] == kept
-    assert json.loads(*lines_in(tmp_path / "out/report")) == {
+    assert json.loads((tmp_path / "out/report.json").read_text()) == {
         "events": len(expected),
         "dropped": len(expected) - len(kept),
         "greatest_buffer": max(need for _, need, _, _ in expected),

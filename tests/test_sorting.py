@@ -1,5 +1,6 @@
 """Sorted output, checked in the files themselves."""
 
+import json
 import string
 from collections import Counter
 from itertools import groupby
@@ -103,7 +104,8 @@ def test_validation_fails_on_a_bad_sort(spark, tmp_path, files):
     output = write_files(tmp_path / "out", {f"part-{at:05}": text for at, text in enumerate(files)})
     with pytest.raises(VerificationError, match="invalid"):
         benchmark.run_validate(spark, source, output, str(tmp_path / "report"))
-    assert lines_in(tmp_path / "report/totals")
+    totals = json.loads((tmp_path / "report/totals.json").read_text())
+    assert totals["misorders"] == 1 if totals["intact"] else totals["misorders"] == 0
 
 
 def test_violations_in_output_files_name_both_keys(spark, awkward, tmp_path):

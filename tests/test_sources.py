@@ -76,7 +76,7 @@ def test_sequence_files_under_every_compression(spark, compression, flags):
 
 def test_sequence_files_are_read_typed_as_text_or_as_bytes(spark):
     path = sequence.export_pairs(local_table(spark, [(-2, 1.5)], "rec_key int, rec_value double"))
-    pairs = sequence.read_sequence(spark, path, "int", "double").select("rec_key", "rec_value")
+    pairs = sequence.read_typed_sequence(spark, path, "int", "double")
     assert rows_of(pairs) == [(-2, 1.5)]
     assert rows_of(sequence.as_text(pairs)) == [("-2", "1.5")]
     assert rows_of(sequence.as_bytes(pairs)) == [(struct.pack(">i", -2), struct.pack(">d", 1.5))]

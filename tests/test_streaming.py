@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from batchyard.runtime.small_tables import local_table
-from batchyard.sources.generations import IncrementalTable
+from batchyard.sources.generations import Generations
 from batchyard.sources.tables import load_table
 from batchyard.streaming import sql, watermarks
 from batchyard.streaming.backfill import replay
@@ -53,10 +53,9 @@ def test_a_stop_changes_nothing(spark, awkward, tmp_path, monkeypatch, job_type,
     table.where(first).write.parquet(f"{inbox}/first")
     catch_up()
     table.where(second).write.parquet(f"{inbox}/second")
-    commits = [(IncrementalTable, "add"), (IncrementalTable, "replace")]
+    owner, step = (Generations, "commit") if stop == "between commits" else (job_type, "process")
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="on purpose"):
-        for owner, step in commits if stop == "between commits" else [(job_type, "process")]:
-            patch.setattr(owner, step, stopping(getattr(owner, step)))
+        patch.setattr(owner, step, stopping(getattr(owner, step)))
         catch_up()
     awkward.assert_matches(catch_up().result(), statement)
 
