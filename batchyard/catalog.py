@@ -4,10 +4,10 @@ from batchyard.plans.custom import external
 from batchyard.plans.database import imports, page_views, referrers
 from batchyard.plans.feeds import joins, shaping
 from batchyard.plans.formats import census, chunks
-from batchyard.plans.history import diagnosis, records, timings, trace
+from batchyard.plans.history import conversion, diagnosis, records, timings, trace
 from batchyard.plans.index import build, changes, incremental
-from batchyard.plans.logs import archive as log_archive
 from batchyard.plans.logs import events, masking
+from batchyard.plans.logs import archive as log_archive
 from batchyard.plans.retail import (
     cleaning,
     flow,
@@ -19,8 +19,8 @@ from batchyard.plans.retail import (
     scripts,
     statistics,
 )
-from batchyard.plans.sorting import benchmark, cuts, dumps, secondary, sort
-from batchyard.plans.storage import archive, mirror, planning, usage
+from batchyard.plans.sorting import benchmark, cuts, dumps, secondary, sort, validation
+from batchyard.plans.storage import archive, folders, mirror, planning, usage
 from batchyard.plans.synthetic import halton, random_data
 from batchyard.plans.text import counting
 from batchyard.sources.tagged import read_tagged
@@ -51,6 +51,7 @@ BATCH_JOBS = {
     "random-bytes": random_data.run_random_bytes,
     "sort-hash": sort.run_hash_sort,
     "sort-total": sort.run_total_sort,
+    "sort-validate": validation.run_sort_validation,
     "sort-secondary": secondary.run_secondary_sort,
     "sort-fields": shaping.run_key_field_sort,
     "sort-cut-points": cuts.store_cut_points,
@@ -69,7 +70,9 @@ BATCH_JOBS = {
     "command-aggregate": external.run_command_aggregate,
     "value-histogram": referrers.store_value_histogram,
     "line-chunks": chunks.run_line_chunks,
+    "line-offsets": chunks.run_line_offsets,
     "history-attributes": records.run_attributes,
+    "history-events": conversion.run_conversion,
     "history-counters": records.run_counter_table,
     "history-topology": records.run_topology,
     "history-task-summary": records.run_task_summary,
@@ -89,8 +92,10 @@ BATCH_JOBS = {
     "listing-sizes": usage.store_size_distribution,
     "mirror": mirror.run_mirror,
     "archive": archive.run_archive,
+    "archive-extract": archive.run_extract,
     "db-page-views": page_views.run_page_views,
     "db-import": imports.run_import,
+    "db-export": imports.run_export,
 }
 
 # Jobs that only return a table, which is then saved or shown.
@@ -107,12 +112,16 @@ REPORTS = {
     "history-runtimes": timings.runtime_distributions,
     "history-attempt-times": timings.attempt_distributions,
     "history-phases": timings.phase_summary,
+    "history-phase-times": timings.phase_distributions,
+    "history-phase-spreads": timings.phase_spreads,
     "history-job-ages": timings.running_job_ages,
     "history-failures": diagnosis.failures_by_host,
     "history-tries": diagnosis.tries_to_succeed,
     "history-reducer-skew": diagnosis.reducer_skew,
     "log-pseudonymize": masking.pseudonymize,
     "listing-usage": usage.usage_by_owner,
+    "listing-folder-usage": folders.folder_usage,
+    "listing-ownership": folders.ownership_changes,
     "db-plan-splits": imports.plan_integer_splits,
 }
 

@@ -1,4 +1,4 @@
-"""Text files cut into work units of a fixed number of lines."""
+"""Where the lines of text files lie, and work units of a fixed number of them."""
 
 from __future__ import annotations
 
@@ -11,21 +11,28 @@ from batchyard.runtime.workspace import store_table
 from batchyard.sources.file_order import read_numbered_lines
 
 
-def line_chunks(lines: DataFrame, lines_per_chunk: int) -> DataFrame:
-    """Each file's consecutive chunks with their byte ranges, every line ending in one LF."""
-    placed = with_running(
-        lines.select("file_name", "line_id", (F.octet_length("line") + 1).alias("size")),
+def line_offsets(lines: DataFrame) -> DataFrame:
+    """Each line's ``line_no`` and ``start_byte`` in its file, from 0. Lines end in one LF."""
+    return with_running(
+        lines.select("file_name", "line_id", (F.octet_length("line") + 1).alias("byte_count")),
         order=["line_id"],
         by=["file_name"],
         line_no=row_count(Frame.BEFORE),
-        offset=total("size", Frame.BEFORE),
+        start_byte=total("byte_count", Frame.BEFORE),
     )
+
+
+def line_chunks(lines: DataFrame, lines_per_chunk: int) -> DataFrame:
+    """Each file's consecutive chunks with their byte ranges."""
+    if lines_per_chunk < 1:
+        raise ValueError("a chunk needs at least one line")
+    placed = line_offsets(lines)
     chunk_no = quotient(F.col("line_no"), lines_per_chunk).alias("chunk_no")
     return placed.groupBy("file_name", chunk_no).agg(
         F.min("line_id").alias("first_line_id"),
         F.count("*").cast("int").alias("line_count"),
-        F.min("offset").alias("start_byte"),
-        F.sum("size").alias("byte_count"),
+        F.min("start_byte").alias("start_byte"),
+        F.sum("byte_count").alias("byte_count"),
     )
 
 
@@ -34,3 +41,8 @@ def run_line_chunks(
 ) -> DataFrame:
     """List the work units of exactly that many lines in a folder of text files."""
     return store_table(line_chunks(read_numbered_lines(spark, input), lines_per_chunk), output)
+
+
+def run_line_offsets(spark: SparkSession, input: str, output: str) -> DataFrame:
+    """List the byte offset of every line in a folder of text files, to seek to it later."""
+    return store_table(line_offsets(read_numbered_lines(spark, input)), output)

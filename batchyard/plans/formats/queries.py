@@ -63,3 +63,8 @@ def records_per_file(spark: SparkSession, sf_dir: str) -> DataFrame:
 def till_chunks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The raw sales files in work units of a hundred lines."""
     return chunks.line_chunks(load_table(spark, sf_dir, "till_lines"), 100)
+
+
+def till_line_offsets(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where each raw sales line lies in its file."""
+    return chunks.line_offsets(load_table(spark, sf_dir, "till_lines"))

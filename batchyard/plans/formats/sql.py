@@ -37,3 +37,10 @@ FROM (SELECT *, strlen(line) + 1 AS size, row_number() OVER in_file AS line_no,
       FROM till_lines WINDOW in_file AS (PARTITION BY file_name ORDER BY line_id))
 GROUP BY 1, 2
 """
+
+TILL_LINE_OFFSETS = """
+SELECT file_name, line_id, (strlen(line) + 1)::INT AS byte_count,
+       row_number() OVER so_far - 1 AS line_no,
+       (sum(strlen(line) + 1) OVER so_far - byte_count)::BIGINT AS start_byte
+FROM till_lines WINDOW so_far AS (PARTITION BY file_name ORDER BY line_id)
+"""

@@ -7,8 +7,8 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from batchyard.plans.history import diagnosis, records, timings, trace
-from batchyard.runtime.workspace import scratch_path, store_report
+from batchyard.plans.history import conversion, diagnosis, records, timings, trace
+from batchyard.runtime.workspace import scratch_path, store_report, store_table
 from batchyard.sources.tables import load_table
 
 WATCHED_PERIOD = (datetime(2025, 3, 1, tzinfo=UTC), datetime(2025, 3, 15, tzinfo=UTC))
@@ -36,6 +36,14 @@ def task_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     return records.task_summary(load_table(spark, sf_dir, "history_lines"))
 
 
+def converted_events(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The raw history files stored as typed events, shown with their nested columns flattened."""
+    events = conversion.typed_events(load_table(spark, sf_dir, "history_lines"))
+    stored = store_table(events, scratch_path(spark, "events"))
+    counters = [F.col(f"counters.{part}").alias(f"{part}s") for part in ("counter_name", "amount")]
+    return stored.select("*", "job_info.*", *counters).drop("job_info", "counters")
+
+
 def runtime_distributions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The report of jobs' waiting and running times."""
     distributions = timings.runtime_distributions(load_table(spark, sf_dir, "history_events"))
@@ -52,6 +60,16 @@ def phase_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     return timings.phase_summary(load_table(spark, sf_dir, "history_events"))
 
 
+def phase_distributions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The cluster's map, shuffle and reduce times, by the outcome and type of their jobs."""
+    return timings.phase_distributions(load_table(spark, sf_dir, "history_events"))
+
+
+def phase_spreads(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How far each job's slow tasks trail its fast ones."""
+    return timings.phase_spreads(load_table(spark, sf_dir, "history_events"))
+
+
 def running_job_ages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Running jobs per queue and age, for every hour of the watched period."""
     return timings.running_job_ages(load_table(spark, sf_dir, "history_events"), *WATCHED_PERIOD)

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from batchyard.functions.columns import computed_once
 from batchyard.functions.numbers import quotient
 from batchyard.functions.text import comma_list, matches_whole, substring_before, unescape
 from batchyard.operators.rows import latest
@@ -27,6 +28,7 @@ ATTRIBUTE_PATTERN = r'(?s)(?<!\w)\w++="(?:[^"\\]++|\\.)*+"'
 
 # Counters read {(group)(label)[(name)(label)(amount)]...}...
 _TEXT = r"(?:[^)\\]++|\\.)*+"
+NAME_PATTERN = rf"(?s)\(({_TEXT})\)"
 COUNTER_PATTERN = rf"(?s:\[\(({_TEXT})\)\({_TEXT}\)\((-?[0-9]{{1,18}})\)\])"
 GROUP_PATTERN = rf"(?s:\{{\(({_TEXT})\)\({_TEXT}\)({COUNTER_PATTERN}*+)\}})"
 COUNTER_COLUMNS = {
@@ -71,23 +73,63 @@ def assemble_records(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return records, unfinished
 
 
-def record_attributes(records: DataFrame) -> DataFrame:
-    """One row per record and key. A key repeated within a record keeps its last value."""
+def _with_pairs(records: DataFrame) -> DataFrame:
+    """Add a record's ``KEY="value"`` texts as ``pairs``, the last one first, and their ``keys``."""
     pairs = F.reverse(F.regexp_extract_all("record", F.lit(ATTRIBUTE_PATTERN), 0))
     keys = F.transform("pairs", lambda pair: substring_before(pair, "="))
-    pair, key = F.col("pair"), F.col("attr_key")
-    quoted = F.substr(pair, F.length(key) + 3, F.length(pair) - F.length(key) - 3)
+    return records.withColumn("pairs", computed_once(pairs)).withColumn("keys", keys)
+
+
+def _value_of(pair: Column) -> Column:
+    start = F.instr(pair, '"') + 1
+    return unescape(F.substr(pair, start, F.length(pair) - start))
+
+
+def record_attributes(records: DataFrame) -> DataFrame:
+    """One row per record and key. A key repeated within a record keeps its last value."""
     return (
-        records.withColumn("pairs", pairs)
-        .withColumn("keys", keys)
+        _with_pairs(records)
         .select("*", F.posexplode_outer("pairs").alias("at", "pair"))
         .withColumn("attr_key", F.get("keys", "at"))
-        .where(F.array_position("keys", key) == F.col("at") + 1)
-        .withColumn("attr_value", unescape(quoted))
+        .where(F.array_position("keys", F.col("attr_key")) == F.col("at") + 1)
+        .withColumn("attr_value", _value_of(F.col("pair")))
         .select("first_line_id", "attr_key", "file_name", "record_type", "attr_value")
     )
 
 
+def record_fields(records: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per record, with the last value of each of ``keys`` in a column of that name."""
+    values = [
+        _value_of(F.expr(f"get(pairs, int(array_position(keys, '{key}')) - 1)")).alias(key)
+        for key in keys
+    ]
+    return _with_pairs(records).select("first_line_id", "file_name", "record_type", *values)
+
+
+def parse_instant(text: Column) -> Column:
+    """A time written as milliseconds since the epoch; null if it is anything else."""
+    return F.timestamp_millis(F.when(matches_whole(text, "[0-9]{1,14}"), text).cast("bigint"))
+
+
+def parse_counters(text: Column) -> Column:
+    """An array of ``group_name``, ``counter_name`` and ``amount``; null for a malformed text."""
+
+    def counters_of(group: Column) -> Column:
+        members = F.regexp_extract(group, GROUP_PATTERN, 2)
+        return F.transform(
+            F.regexp_extract_all(members, F.lit(COUNTER_PATTERN), 0),
+            lambda counter: F.struct(
+                unescape(F.regexp_extract(group, NAME_PATTERN, 1)).alias("group_name"),
+                unescape(F.regexp_extract(counter, NAME_PATTERN, 1)).alias("counter_name"),
+                F.regexp_extract(counter, COUNTER_PATTERN, 2).cast("bigint").alias("amount"),
+            ),
+        )
+
+    groups = F.regexp_extract_all(text, F.lit(GROUP_PATTERN), 0)
+    is_well_formed = matches_whole(text, f"{GROUP_PATTERN}*+")
+    return F.when(is_well_formed, F.flatten(F.transform(groups, counters_of)))
+
+
 def _attributes_named(
     lines: DataFrame, record_types: Sequence[str], keys: Sequence[str]
 ) -> DataFrame:
@@ -111,24 +153,15 @@ def store_attributes(lines: DataFrame, output: str) -> DataFrame:
 
 def counter_table(lines: DataFrame) -> DataFrame:
     """Each job's last counters, with their map, reduce and total values side by side."""
-
-    def matches(text: Column | str, pattern: str) -> Column:
-        return F.posexplode(F.regexp_extract_all(text, F.lit(pattern), 0))
-
     attributes = _attributes_named(lines, ["Job"], list(COUNTER_COLUMNS))
+    listed = F.posexplode(parse_counters(F.col("attr_value"))).alias("place", "counter")
     counters = (
         latest(attributes, ["file_name", "attr_key"], "first_line_id")
-        .where(matches_whole(F.col("attr_value"), f"{GROUP_PATTERN}*+"))
-        .select("*", matches("attr_value", GROUP_PATTERN).alias("group_at", "group"))
-        .withColumn("group_name", unescape(F.regexp_extract("group", GROUP_PATTERN, 1)))
-        .withColumn("members", F.regexp_extract("group", GROUP_PATTERN, 2))
-        .select("*", matches("members", COUNTER_PATTERN).alias("counter_at", "counter"))
-        .withColumn("counter_name", unescape(F.regexp_extract("counter", COUNTER_PATTERN, 1)))
-        .withColumn("amount", F.regexp_extract("counter", COUNTER_PATTERN, 2).cast("bigint"))
+        .select("file_name", "attr_key", listed)
+        .select("file_name", "attr_key", "place", "counter.*")
     )
-    place = F.shiftleft(F.col("group_at").cast("bigint"), 32) + F.col("counter_at")
     last_amounts = [
-        F.max_by("amount", F.when(F.col("attr_key") == key, place)).alias(column)
+        F.max_by("amount", F.when(F.col("attr_key") == key, F.col("place"))).alias(column)
         for key, column in COUNTER_COLUMNS.items()
     ]
     table = counters.groupBy("file_name", "group_name", "counter_name").agg(*last_amounts)
@@ -141,27 +174,21 @@ def task_summary(lines: DataFrame) -> DataFrame:
     An attempt is described by all its records together, later ones overriding earlier ones.
     """
     fields = ["TASK_TYPE", "TASK_STATUS", "START_TIME", "FINISH_TIME"]
-    keys = ["TASK_ATTEMPT_ID", *fields]
-    per_record = (
-        _attributes_named(lines, ATTEMPT_RECORDS, keys)
-        .groupBy("file_name", "first_line_id")
-        .pivot("attr_key", keys)
-        .agg(F.first("attr_value"))
+    records, _ = assemble_records(lines)
+    of_attempts = records.where(F.col("record_type").isin(ATTEMPT_RECORDS))
+    newest = [F.max_by(n, F.when(F.isnotnull(n), F.col("first_line_id"))).alias(n) for n in fields]
+    attempts = (
+        record_fields(of_attempts, ["TASK_ATTEMPT_ID", *fields])
         .dropna(subset="TASK_ATTEMPT_ID")
+        .groupBy("file_name", "TASK_ATTEMPT_ID")
+        .agg(*newest)
     )
-    newest = [F.max_by(n, F.when(F.isnotnull(n), F.col("first_line_id"))).alias(n) for n in fields]
-    attempts = per_record.groupBy("file_name", "TASK_ATTEMPT_ID").agg(*newest)
-
-    def instant(name: str) -> Column:
-        millis = F.when(matches_whole(F.col(name), "[0-9]{1,14}"), F.col(name))
-        return F.timestamp_millis(millis.cast("bigint"))
-
     outcomes = {"successful": "SUCCESS", "failed": "FAILED", "killed": "KILLED"}
     return attempts.groupBy("file_name", F.col("TASK_TYPE").alias("task_type")).agg(
         F.count("*").alias("attempts"),
         *(F.count_if(F.col("TASK_STATUS") == word).alias(name) for name, word in outcomes.items()),
-        F.min(instant("START_TIME")).alias("first_start"),
-        F.max(instant("FINISH_TIME")).alias("last_finish"),
+        F.min(parse_instant(F.col("START_TIME"))).alias("first_start"),
+        F.max(parse_instant(F.col("FINISH_TIME"))).alias("last_finish"),
     )
 
 

@@ -272,3 +272,86 @@ SELECT event_no, needed_buffer, needed_buffer <= 25 AS kept,
            AS out_pos
 FROM needs
 """
+
+_PHASE_SPANS = f"""
+SELECT * FROM (
+    SELECT job_id, unnest(['map', 'shuffle', 'reduce']) AS phase, unnest([
+        if(task_type = 'MAP', {_millis("start_time", "event_time")}, NULL),
+        if(task_type = 'REDUCE', {_millis("start_time", "shuffle_end")}, NULL),
+        if(task_type = 'REDUCE', {_millis("shuffle_end", "event_time")}, NULL)]) AS ms
+    FROM (SELECT f.*, s.event_time AS start_time
+          FROM {_last("ATTEMPT_FINISHED", "attempt_id")} f
+          LEFT JOIN {_last("ATTEMPT_STARTED", "attempt_id")} s USING (job_id, attempt_id)
+          WHERE f.outcome = 'SUCCESS' AND f.task_id IS NOT NULL
+          QUALIFY row_number() OVER (PARTITION BY f.job_id, f.task_id ORDER BY f.attempt_id) = 1)
+) WHERE ms >= 0
+"""
+
+PHASE_DISTRIBUTIONS = rf"""
+WITH jobs AS (
+    SELECT job_id, if(f.outcome = 'SUCCESS', 'SUCCESS', 'FAILURE') AS result,
+           if(s.job_info.job_name SIMILAR TO 'streamjob\d+\.jar', 'STREAMING', 'JAVA') AS kind
+    FROM {_last("JOB_SUBMITTED")} s JOIN {_last("JOB_INITED")} i USING (job_id)
+    JOIN {_last("JOB_FINISHED")} f USING (job_id)
+), sorted AS (
+    SELECT phase, coalesce(result, 'OVERALL') AS outcome, coalesce(kind, 'OVERALL') AS job_type,
+           count(*) AS tasks, list(ms ORDER BY ms) AS ms
+    FROM ({_PHASE_SPANS}) JOIN jobs USING (job_id) GROUP BY phase, CUBE (result, kind)
+)
+SELECT phase, outcome, job_type, pct::INT AS pct, tasks,
+       ms[greatest(1, pct * tasks // 100)] AS millis
+FROM (SELECT *, unnest(range(101)) AS pct FROM sorted)
+"""
+
+PHASE_SPREADS = f"""
+SELECT job_id, phase, tasks, ms[if(tasks < 10, 1, tasks // 10)] AS fast_ms,
+       ms[if(tasks < 10, tasks, 9 * tasks // 10)] AS slow_ms, slow_ms / nullif(fast_ms, 0) AS spread
+FROM (SELECT job_id, phase, count(*) AS tasks, list(ms ORDER BY ms) AS ms
+      FROM ({_PHASE_SPANS}) GROUP BY ALL)
+WHERE tasks > 1
+"""
+
+
+def _instant(text: str) -> str:
+    return f"to_timestamp(try_cast(regexp_extract({text}, '^[0-9]{{1,14}}$') AS BIGINT) / 1000)"
+
+
+CONVERTED_EVENTS = rf"""
+WITH records AS (
+    SELECT first_line_id, file_name, map_from_entries(list((attr_key, attr_value))) AS a,
+           CASE WHEN record_type IN ('Job', 'Task') THEN upper(record_type)
+                WHEN record_type IN ('MapAttempt', 'ReduceAttempt') THEN 'ATTEMPT' END AS subject
+    FROM ({RECORD_ATTRIBUTES}) GROUP BY ALL
+), kinds(place, subject, verb, marker) AS (
+    VALUES (0, 'JOB', 'SUBMITTED', 'SUBMIT_TIME'), (1, 'JOB', 'INITED', 'LAUNCH_TIME'),
+           (2, 'JOB', 'FINISHED', 'FINISH_TIME'), (3, 'JOB', 'PRIORITY_CHANGED', 'JOB_PRIORITY'),
+           (0, 'TASK', 'STARTED', 'START_TIME'), (1, 'TASK', 'FINISHED', 'FINISH_TIME'),
+           (0, 'ATTEMPT', 'STARTED', 'START_TIME'), (1, 'ATTEMPT', 'FINISHED', 'FINISH_TIME')
+), events AS (
+    SELECT *, if(subject = 'JOB', a, NULL) AS job,
+           if(regexp_full_match(a['COUNTERS'], '(?s)(?:{_GROUP})*'),
+              flatten([regexp_extract_all(members, '(?s){_COUNTER}')
+                       FOR members IN regexp_extract_all(a['COUNTERS'], '(?s){_GROUP}', 2)]),
+              NULL) AS counters
+    FROM records JOIN kinds USING (subject)
+    WHERE a[marker] IS NOT NULL AND (place < 3 OR a['SUBMIT_TIME'] IS NULL)
+)
+SELECT first_line_id * 3 + row_number() OVER (PARTITION BY first_line_id ORDER BY place) - 1
+           AS event_no,
+       if(place < 3, {_instant("a[marker]")}, NULL) AS event_time,
+       subject || '_' || verb AS event_type,
+       coalesce(a['JOBID'],
+                'job' || nullif(regexp_extract(a['TASKID'], '^task(_.+)_[mr]_\d+$', 1), ''),
+                file_name) AS job_id,
+       a['TASKID'] AS task_id, a['TASK_ATTEMPT_ID'] AS attempt_id, a['TASK_TYPE'] AS task_type,
+       coalesce(a['TASK_STATUS'], a['JOB_STATUS']) AS outcome, a['HOSTNAME'] AS host_path,
+       a['SPLITS'] AS split_hosts, {_instant("a['SHUFFLE_FINISHED']")} AS shuffle_end,
+       a['ERROR'] AS error_text, job['JOBNAME'] AS job_name, job['USER'] AS user_name,
+       job['JOB_QUEUE'] AS queue_name, job['JOB_PRIORITY'] AS priority,
+       try_cast(regexp_extract(job['TOTAL_MAPS'], '^\d{{1,9}}$') AS INT) AS total_maps,
+       try_cast(regexp_extract(job['TOTAL_REDUCES'], '^\d{{1,9}}$') AS INT) AS total_reduces,
+       [regexp_replace(regexp_extract(counter, '(?s){_COUNTER}', 1), '(?s)\\(.)', '\1', 'g')
+        FOR counter IN counters] AS counter_names,
+       [regexp_extract(counter, '(?s){_COUNTER}', 2)::BIGINT FOR counter IN counters] AS amounts
+FROM events
+"""

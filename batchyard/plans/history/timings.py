@@ -21,6 +21,8 @@ from batchyard.runtime.workspace import materialize
 STREAMING_JOB_NAME = r"streamjob[0-9]+\.jar"
 SAME_NODE, SAME_RACK, OTHER_RACK, UNKNOWN_DISTANCE = range(4)
 WORST_TASKS = 10
+# With fewer tasks than this, a phase's spread is taken between its extremes.
+LEAST_TASKS_FOR_PERCENTILES = 10
 AGE_CUTS = (timedelta(minutes=60), timedelta(minutes=300), timedelta(minutes=1440))
 
 
@@ -30,24 +32,33 @@ def _spans(name: str, **spans: Column) -> Column:
     return F.inline(F.array(*rows))
 
 
+def _finished_jobs(events: DataFrame) -> DataFrame:
+    """The jobs of which no event was lost, with their ``outcome`` and ``job_type``."""
+    is_streaming = matches_whole(F.col("submitted.job_info.job_name"), STREAMING_JOB_NAME)
+    kinds = {
+        "outcome": F.when(F.col("finished.outcome") == "SUCCESS", "SUCCESS").otherwise("FAILURE"),
+        "job_type": F.when(is_streaming, "STREAMING").otherwise("JAVA"),
+    }
+    complete = history.jobs(events).dropna(subset=["submitted", "launched", "finished"])
+    return complete.withColumns(kinds)
+
+
+def _by_kind_of_job(spans: DataFrame, name: str) -> DataFrame:
+    """Percentiles 0 to 100 of each ``name``, by outcome and job type and 'OVERALL'."""
+    kinds = ["outcome", "job_type"]
+    for kind in kinds:
+        spans = spans.withColumn(kind, F.explode(F.array(kind, F.lit("OVERALL"))))
+    return percentiles(spans, [name, *kinds], "millis", range(101))
+
+
 def runtime_distributions(events: DataFrame) -> DataFrame:
     """Percentiles 0 to 100 of jobs' 'delay' and 'run' times, by outcome and type and 'OVERALL'."""
     submitted, launched, finished = (
         F.col(f"{event}.event_time") for event in ("submitted", "launched", "finished")
     )
-    outcome = F.when(F.col("finished.outcome") == "SUCCESS", "SUCCESS").otherwise("FAILURE")
-    is_streaming = matches_whole(F.col("submitted.job_info.job_name"), STREAMING_JOB_NAME)
-    job_type = F.when(is_streaming, "STREAMING").otherwise("JAVA")
     measures = {"delay": span_millis(submitted, launched), "run": span_millis(launched, finished)}
-    spans = (
-        history.jobs(events)
-        .dropna(subset=["submitted", "launched", "finished"])
-        .select("*", _spans("measure", **measures))
-        .withColumn("outcome", F.explode(F.array(outcome, F.lit("OVERALL"))))
-        .withColumn("job_type", F.explode(F.array(job_type, F.lit("OVERALL"))))
-    )
-    by = ["measure", "outcome", "job_type"]
-    return percentiles(spans, by, "millis", range(101)).withColumnRenamed("n", "jobs")
+    spans = _finished_jobs(events).select("outcome", "job_type", _spans("measure", **measures))
+    return _by_kind_of_job(spans, "measure").withColumnRenamed("n", "jobs")
 
 
 def _distance(host: Column, split_hosts: Column) -> Column:
@@ -85,8 +96,8 @@ def attempt_distributions(events: DataFrame) -> DataFrame:
     )
 
 
-def phase_summary(events: DataFrame) -> DataFrame:
-    """Each successful job's map, shuffle and reduce phase: average, best task and worst tasks."""
+def _phase_spans(events: DataFrame) -> DataFrame:
+    """The ``millis`` that each task's first successful attempt spent in each ``phase``."""
     start, shuffled, finish = map(F.col, ("start_time", "shuffle_end", "finish_time"))
     is_map, is_reduce = (F.col("task_type") == kind for kind in ("MAP", "REDUCE"))
     phases = _spans(
@@ -97,9 +108,41 @@ def phase_summary(events: DataFrame) -> DataFrame:
     )
     succeeded = history.attempts(events).where("outcome = 'SUCCESS' AND task_id IS NOT NULL")
     tasks = earliest(succeeded, ["job_id", "task_id"], "attempt_id")
-    spans = materialize(tasks.select("job_id", "task_id", phases).dropna(), "phases")
+    return materialize(tasks.select("job_id", "task_id", phases).dropna(), "phases")
+
+
+def phase_distributions(events: DataFrame) -> DataFrame:
+    """Percentiles 0 to 100 of all tasks' map, shuffle and reduce times, by their job's kind."""
+    jobs = _finished_jobs(events).select("job_id", "outcome", "job_type")
+    spans = skew_join(_phase_spans(events), jobs, ["job_id"])
+    return _by_kind_of_job(spans, "phase").withColumnRenamed("n", "tasks")
+
+
+def phase_spreads(events: DataFrame, fast_pct: int = 10, slow_pct: int = 90) -> DataFrame:
+    """How many times longer than its fast tasks each job's slow tasks took, phase by phase.
+
+    A phase needs two tasks to have a ``spread``, which is null if the fast ones took no time.
+    """
+    if not 0 <= fast_pct < slow_pct <= 100:
+        raise ValueError("the percentiles must rise and lie between 0 and 100")
+
+    def millis_at(percent: int, extreme: int) -> Column:
+        wanted = F.when(F.col("n") < LEAST_TASKS_FOR_PERCENTILES, extreme).otherwise(percent)
+        return F.max(F.when(F.col("pct") == wanted, F.col("millis")))
 
     by = ["job_id", "phase"]
+    return (
+        percentiles(_phase_spans(events), by, "millis", [0, fast_pct, slow_pct, 100])
+        .where("n > 1")
+        .groupBy(*by, F.col("n").alias("tasks"))
+        .agg(millis_at(fast_pct, 0).alias("fast_ms"), millis_at(slow_pct, 100).alias("slow_ms"))
+        .withColumn("spread", F.try_divide("slow_ms", "fast_ms"))
+    )
+
+
+def phase_summary(events: DataFrame) -> DataFrame:
+    """Each successful job's map, shuffle and reduce phase: average, best task and worst tasks."""
+    spans, by = _phase_spans(events), ["job_id", "phase"]
     figures = spans.groupBy(*by).agg(
         F.count("*").alias("tasks"),
         quotient(F.sum("millis"), F.count("*")).alias("avg_ms"),

@@ -77,6 +77,11 @@ def _product_ranges(stores: DataFrame) -> DataFrame:
     return stores.select("state_code", parsed.alias("range")).where(F.size("range") > 0)
 
 
+def _blocks_needed(quota: int) -> int:
+    """A run averages 4.75 rows, so these blocks fill the quota with over 25 deviations to spare."""
+    return math.ceil(min(quota, quota // 4 + 2000) / CUSTOMERS_PER_BLOCK)
+
+
 def _customer_runs(spark: SparkSession, quotas: Mapping[str, int], seed: int) -> DataFrame:
     """Every ``txn_no`` of every state with the ``customer_no`` that it belongs to.
 
@@ -85,9 +90,7 @@ def _customer_runs(spark: SparkSession, quotas: Mapping[str, int], seed: int) ->
     """
 
     def blocks_of(state: str, quota: int) -> DataFrame:
-        # A run averages 4.75 rows, so these fill the quota with over 25 deviations to spare.
-        customers = min(quota, quota // 4 + 2000)
-        count = -(-customers // CUSTOMERS_PER_BLOCK)
+        count = _blocks_needed(quota)
         numbers = spark.range(0, count, 1, task_count(spark, count, 2_000, 100_000))
         return numbers.select(F.lit(state), F.lit(quota).cast("bigint"), "id").toDF(
             "state_code", "quota", "block_no"
@@ -104,9 +107,12 @@ def _customer_runs(spark: SparkSession, quotas: Mapping[str, int], seed: int) ->
 
     records = sum(quotas.values())
     blocks = union_all(blocks_of(*quota) for quota in quotas.items()).withColumn("size", size)
+    block_count = sum(map(_blocks_needed, quotas.values()))
+    placed = with_running(
+        blocks, ["block_no"], ["state_code"], block_count, before=total("size", Frame.BEFORE)
+    )
     return (
-        with_running(blocks, ["block_no"], ["state_code"], before=total("size", Frame.BEFORE))
-        .repartition(task_count(spark, records, 20_000, 5_000_000), "state_code", "block_no")
+        placed.repartition(task_count(spark, records, 20_000, 5_000_000), "state_code", "block_no")
         .select("state_code", "quota", "before", F.posexplode(runs).alias("at", "customer_no"))
         .withColumn("txn_no", F.col("before") + F.col("at") + 1)
         .where("txn_no <= quota")

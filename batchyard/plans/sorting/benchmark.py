@@ -2,21 +2,17 @@
 
 from __future__ import annotations
 
-import json
 import string
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from batchyard.errors import verify
 from batchyard.functions.columns import array_literal
 from batchyard.functions.numbers import quotient
-from batchyard.operators.audits import audit_files, compare_fingerprints
-from batchyard.runtime.parallel import concurrently
+from batchyard.plans.sorting.validation import validate_sort
 from batchyard.runtime.session import task_count
-from batchyard.runtime.storage import require_new, write_note
-from batchyard.runtime.workspace import store_report
-from batchyard.sources.file_order import number_in_file_order, part_number
+from batchyard.runtime.storage import require_new
+from batchyard.sources.file_order import number_in_file_order
 from batchyard.sources.text import read_lines, write_lines
 
 # Keys come from x -> (MULTIPLIER * x + INCREMENT) mod 2^32, started at 0, three values per row.
@@ -97,29 +93,14 @@ def run_sort(spark: SparkSession, input: str, output: str) -> None:
     write_lines(lines.orderBy("line"), "line", output, line_break=LINE_BREAK)
 
 
-def run_validate(spark: SparkSession, input: str, output: str, report: str) -> None:
+def run_validate(spark: SparkSession, input: str, output: str, report: str) -> DataFrame:
     """Check the order and content of a sort's part files, write the report, fail on any error."""
-
-    def count_misorders() -> int:
-        keys = _side(spark, "output", output).withColumns(
-            {"file_no": part_number(), "sort_key": F.substring("line", 1, KEY_LENGTH)}
-        )
-        _, violations = audit_files(keys, ["side"], "file_no", "sort_key")
-        return store_report(violations, f"{report}/violations").count()
-
-    def compare_content() -> Row:
-        both = _side(spark, "input", input).union(_side(spark, "output", output))
-        return compare_fingerprints(both, [], F.octet_length("line"), F.xxhash64("line")).first()
-
-    require_new(spark, report)
-    misorders, content = concurrently(spark, count_misorders, compare_content)
-    totals = {**content.asDict(), "misorders": misorders}
-    write_note(spark, f"{report}/totals.json", json.dumps(totals))
-    verify(content.intact and not misorders, f"the sort is invalid, see {report}: {totals}")
-
-
-def _side(spark: SparkSession, side: str, path: str) -> DataFrame:
-    return read_lines(spark, path).withColumn("side", F.lit(side))
+    pair = {
+        "rec_key": F.substring("line", 1, KEY_LENGTH),
+        "rec_value": F.substr("line", F.lit(KEY_LENGTH + 1)),
+    }
+    before, after = (read_lines(spark, path).withColumns(pair) for path in (input, output))
+    return validate_sort(before, after, report)
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from batchyard.operators import sampling
 from batchyard.operators.rows import union_all
-from batchyard.plans.sorting import benchmark, cuts, dumps, secondary
+from batchyard.plans.sorting import benchmark, cuts, dumps, secondary, sort, validation
 from batchyard.runtime.workspace import scratch_path
+from batchyard.sources.sequence import export_pairs
 from batchyard.sources.tables import load_table
 from batchyard.sources.text import export_lines
 
@@ -37,6 +38,14 @@ def sorted_benchmark_records(spark: SparkSession, sf_dir: str) -> DataFrame:
     return benchmark.read_records(spark, ordered)
 
 
+def validated_parts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The files of a hash sort, once their order, their keys and their content were checked."""
+    unsorted = export_pairs(load_table(spark, sf_dir, "sort_records"))
+    ordered, report = scratch_path(spark, "sorted"), scratch_path(spark, "report")
+    sort.run_hash_sort(spark, unsorted, ordered)
+    return validation.run_sort_validation(spark, unsorted, ordered, report, sort.DEFAULT_PARTS)
+
+
 def order_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether each dumped file is in order, within itself and after the file before."""
     output = scratch_path(spark, "misorders")

@@ -76,3 +76,9 @@ UNION ALL
 SELECT 'interval', record_id, rec_key FROM sort_records
 QUALIFY row_number() OVER (ORDER BY file_name, record_id) % 10 = 1
 """
+
+VALIDATED_PARTS = f"""
+SELECT (({bytes_hash_sql("rec_key")} & 2147483647) % 64)::INT AS file_no, count(*) AS records,
+       min(rec_key) AS first_key, max(rec_key) AS last_key, 0::BIGINT AS misorders
+FROM sort_records GROUP BY 1
+"""

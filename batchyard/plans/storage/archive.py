@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import posixpath
 from collections.abc import Iterable, Iterator
 from itertools import chain, groupby
 
@@ -22,6 +23,7 @@ from batchyard.sources.trees import (
     for_each_row,
     list_tree,
     measure,
+    run_for_each,
     spread_files,
     writable_tree,
 )
@@ -61,6 +63,20 @@ class Archive:
 
         return for_each_row(spread_files(self.index, "rel_path"), confirm, INDEX_SCHEMA)
 
+    def extract(self, target: str, folder: str = "") -> None:
+        """Restore the packed files, or those below ``folder``, into the new tree ``target``."""
+        spark, data = self.index.sparkSession, self._data
+        storage.require_new(spark, target)
+        wanted = self.index.where(F.col("rel_path").startswith(posixpath.join(folder, "")))
+        with writable_tree(spark, target) as tree:
+
+            def restore(rel_path: str, size: int, md5: str, data_file: str, start: int) -> None:
+                with data.open(data_file) as file:
+                    found = tree.write(rel_path, byte_range(file, start, size))
+                verify(found == (size, md5), f"{rel_path} is damaged in {data_file}")
+
+            run_for_each(spread_files(wanted, "rel_path"), restore)
+
 
 def run_archive(
     spark: SparkSession, source: str, archive: str, data_file_bytes: int = DATA_FILE_BYTES
@@ -94,6 +110,11 @@ def run_archive(
     return confirmed
 
 
+def run_extract(spark: SparkSession, archive: str, target: str, folder: str = "") -> None:
+    """Restore an archive's files, or those below one of its folders, into a new tree."""
+    Archive(spark, archive).extract(target, folder)
+
+
 def _pack(origin: Tree, rel_paths: Iterable[str], data: Tree, data_file: str) -> list[tuple]:
     """Write files back to back into one data file and return their index entries."""
     entries = []

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from batchyard.operators.aggregates import Aggregate, aggregate_by_spec
 from batchyard.plans.logs.queries import log_files
-from batchyard.plans.storage import archive, planning, usage
-from batchyard.runtime.workspace import scratch_path
+from batchyard.plans.storage import archive, folders, planning, usage
+from batchyard.runtime.workspace import scratch_path, store_table
 from batchyard.sources.tables import load_table
 from batchyard.sources.trees import write_tree
 
@@ -48,6 +48,18 @@ def usage_by_owner(spark: SparkSession, sf_dir: str) -> DataFrame:
     return usage.usage_by_owner(load_table(spark, sf_dir, "file_listings"))
 
 
+def folder_usage(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What lies at or below each folder of each root."""
+    return folders.folder_usage(load_table(spark, sf_dir, "file_listings"))
+
+
+def ownership_plan(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The changes that would give each top-level folder's owner everything below it."""
+    listing = load_table(spark, sf_dir, "file_listings")
+    top_level = listing.where("is_dir AND NOT contains(rel_path, '/')")
+    return store_table(folders.ownership_changes(listing, top_level), scratch_path(spark, "owners"))
+
+
 def owner_aggregates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Nine declared aggregates of each owner's entries."""
     listings = load_table(spark, sf_dir, "file_listings")

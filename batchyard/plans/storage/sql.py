@@ -79,3 +79,23 @@ FROM (SELECT host_name || '/' || file_name AS rel_path,
              string_agg(line || chr(10), '' ORDER BY line_id) AS content
       FROM node_logs GROUP BY 1)
 """
+
+FOLDER_USAGE = """
+SELECT side, root_dir, folder, count(*) FILTER (is_dir) AS folders,
+       count(*) FILTER (NOT is_dir) AS files,
+       coalesce(sum(size_bytes) FILTER (NOT is_dir), 0)::BIGINT AS total_bytes,
+       coalesce(sum(size_bytes * replicas) FILTER (NOT is_dir), 0)::BIGINT AS space_bytes
+FROM (SELECT *, unnest(list_distinct([coalesce(array_to_string(names[:depth], '/'), '')
+                                      FOR depth IN range(len(names) + is_dir::INT)])) AS folder
+      FROM (SELECT *, string_split(rel_path, '/') AS names FROM file_listings))
+GROUP BY ALL
+"""
+
+OWNERSHIP_PLAN = """
+SELECT side, root_dir, entry.rel_path, entry.owner_name AS old_owner,
+       arg_max(top.owner_name, top.rel_path) AS new_owner, max(top.rel_path) AS rule_path
+FROM (SELECT *, unnest(['', split_part(rel_path, '/', 1)]) AS above FROM file_listings) entry
+JOIN (SELECT *, rel_path AS above FROM file_listings) top USING (side, root_dir, above)
+WHERE top.is_dir AND top.owner_name IS NOT NULL
+GROUP BY ALL HAVING old_owner IS DISTINCT FROM new_owner
+"""

@@ -30,7 +30,7 @@ def write_bucketed(pairs: DataFrame, path: str, buckets: int) -> DataFrame:
     )
     layout = {"buckets": buckets, "columns": pairs.schema.toDDL()}
     storage.write_note(spark, f"{path}/{LAYOUT_NOTE}", json.dumps(layout))
-    return spark.table(table)
+    return _detach(spark, table)
 
 
 def is_bucketed(spark: SparkSession, path: str) -> bool:
@@ -52,12 +52,19 @@ def read_bucketed(spark: SparkSession, path: str) -> DataFrame:
         "LOCATION {location}",
         location=storage.full_path(spark, path),
     )
-    return spark.table(table)
+    return _detach(spark, table)
 
 
 def _layout(spark: SparkSession, path: str) -> dict:
     return json.loads(storage.read_note(spark, f"{path}/{LAYOUT_NOTE}"))
 
 
+def _detach(spark: SparkSession, table: str) -> DataFrame:
+    """A table's rows, leaving no entry in the catalog. It is external, so its files stay."""
+    rows = spark.table(table)
+    spark.sql(f"DROP TABLE {table}")
+    return rows
+
+
 def _table_name() -> str:
     return storage.unique_name("bucketed").replace("-", "_")

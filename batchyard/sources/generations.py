@@ -32,12 +32,18 @@ class Generation:
     notes: dict = field(default_factory=dict)
 
 
+def _name_after(name: str | None) -> str:
+    number = int(_GENERATION.fullmatch(name)[1]) + 1 if name else 0
+    return f"generation-{number:010d}"
+
+
 class Generations:
     """A folder of generations."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
+        self._own_commit: Generation | None = None
 
     def names(self) -> list[str]:
         """All generations from oldest to newest, committed or not."""
@@ -45,6 +51,8 @@ class Generations:
 
     def latest(self) -> Generation | None:
         """The newest committed generation."""
+        if self._own_commit_is_newest():
+            return self._own_commit
         for name in reversed(self.names()):
             folder = f"{self.path}/{name}"
             if storage.exists(self.spark, f"{folder}/{COMMIT_NOTE}"):
@@ -54,15 +62,15 @@ class Generations:
 
     def begin(self) -> Generation:
         """The next generation, for the caller to fill."""
-        taken = self.names()
-        number = int(_GENERATION.fullmatch(taken[-1])[1]) + 1 if taken else 0
-        name = f"generation-{number:010d}"
+        taken = [self._own_commit.name] if self._own_commit_is_newest() else self.names()
+        name = _name_after(max(taken, default=None))
         return Generation(name, f"{self.path}/{name}")
 
     def commit(self, generation: Generation) -> None:
         """Make a filled generation the one that readers follow."""
         notes = json.dumps(generation.notes)
         storage.write_note(self.spark, f"{generation.path}/{COMMIT_NOTE}", notes)
+        self._own_commit = Generation(generation.name, generation.path, json.loads(notes))
 
     @contextmanager
     def publish(self) -> Iterator[Generation]:
@@ -71,6 +79,11 @@ class Generations:
         yield generation
         self.commit(generation)
 
+    def _own_commit_is_newest(self) -> bool:
+        """If so, a writer that has run for months need not list all its generations."""
+        own = self._own_commit
+        return bool(own) and not storage.exists(self.spark, f"{self.path}/{_name_after(own.name)}")
+
 
 def current_path(spark: SparkSession, path: str) -> str:
     """The newest committed generation under ``path``, or ``path`` itself if it has none."""

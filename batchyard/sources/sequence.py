@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from batchyard.functions.text import to_hex
 from batchyard.runtime.storage import require_input, require_new
 from batchyard.runtime.workspace import scratch_path
-from batchyard.sources.text import decoded_path
 
 # The classes and settings by which Spark addresses the format.
 WRITABLES = {
@@ -74,7 +73,7 @@ def read_sequence(
         return F.substr(f"{name}.bytes", F.lit(1), f"{name}.length").cast(data_type).alias(name)
 
     return _record_buffers(spark, path, key_type, value_type).select(
-        decoded_path(F.input_file_name()).alias("file_path"),
+        F.input_file_name().alias("file_path"),
         F.input_file_block_start().alias("split_start"),
         F.monotonically_increasing_id().alias("read_no"),
         content("rec_key", key_type),

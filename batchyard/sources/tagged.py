@@ -8,8 +8,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from batchyard.functions.text import substring_before
+from batchyard.operators.running import Frame, total, with_running
 from batchyard.runtime.storage import require_input
-from batchyard.sources.text import source_file
+from batchyard.sources.file_order import number_in_file_order
+from batchyard.sources.text import read_lines, source_file
 
 
 def scan_tagged(df: DataFrame, text: str, begin: str, end: str, keep: Sequence[str]) -> DataFrame:
@@ -34,12 +37,38 @@ def scan_tagged(df: DataFrame, text: str, begin: str, end: str, keep: Sequence[s
 def read_tagged(spark: SparkSession, path: str, begin: str, end: str) -> DataFrame:
     """The records of the files at or below ``path``, with their ``file_path``.
 
-    Each file is read as one text. For well-formed XML files too large for that, use ``read_xml``.
+    Many tasks share a large file, which is cut at every begin mark. Only if the marks can overlap,
+    so that their meaning depends on all text before them, is each file read as one text.
     """
-    require_input(spark, path)
-    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
-    located = files.select(source_file(), "value")
-    return scan_tagged(located, "value", begin, end, keep=["file_path"])
+    if _can_overlap(begin, end):
+        require_input(spark, path)
+        files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
+        return scan_tagged(files.select(source_file(), "value"), "value", begin, end, ["file_path"])
+
+    text = F.col("line")
+    cut = {"closes": text.contains(end).cast("int"), "line": substring_before(text, end)}
+    pieces = read_lines(spark, path, line_break=begin).withColumns(cut)
+    # A file's first piece lies before any begin mark. A record runs through a piece that closes.
+    placed = with_running(
+        number_in_file_order(pieces, "piece_no", per_file=True).where("piece_no > 1"),
+        order=["piece_no"],
+        by=["file_path"],
+        earlier=total("closes", Frame.BEFORE),
+        records=total("closes", Frame.GROUP),
+    )
+    inside = F.array_join(F.sort_array(F.collect_list(F.struct("piece_no", "line")))["line"], begin)
+    return (
+        placed.where("earlier < records")
+        .groupBy("file_path", (F.col("earlier") + 1).alias("record_no"))
+        .agg(F.concat(F.lit(begin), inside, F.lit(end)).alias("record_text"))
+    )
+
+
+def _can_overlap(begin: str, end: str) -> bool:
+    """Whether a begin mark can share characters with an end mark or another begin mark."""
+    pairs = [(begin, end), (end, begin), (begin, begin)]
+    runs_into = (b.startswith(a[at:]) for a, b in pairs for at in range(1, len(a)))
+    return begin in end or end in begin or any(runs_into)
 
 
 def read_xml(spark: SparkSession, path: str, row_tag: str, schema: str) -> DataFrame:

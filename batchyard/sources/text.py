@@ -18,14 +18,10 @@ from batchyard.runtime.workspace import scratch_path
 COMPRESSIONS = ("none", "gzip", "deflate", "bzip2", "snappy")
 
 
-def decoded_path(uri: Column) -> Column:
-    """A file's URI as a plain path. Few have escapes, and looking for one is the cheaper step."""
-    return F.when(uri.contains("%"), percent_decode(uri)).otherwise(uri)
-
-
 def source_file() -> Column:
     """The ``file_path`` that a row of any file source was read from."""
-    return decoded_path(F.col("_metadata.file_path")).alias("file_path")
+    uri = F.col("_metadata.file_path")
+    return F.when(uri.contains("%"), percent_decode(uri)).otherwise(uri).alias("file_path")
 
 
 def read_lines(
@@ -33,15 +29,18 @@ def read_lines(
     path: str,
     name_glob: str | None = None,
     max_bytes: int | None = None,
+    line_break: str | None = None,
 ) -> DataFrame:
     """The lines of all files at or below ``path``, which may be a glob.
 
     Beside ``line`` stand ``file_path``, ``split_start`` and ``read_no``, which together give the
     lines' order; ``read_no`` alone is unique. ``name_glob`` chooses files by name, and lines
-    longer than ``max_bytes`` are skipped.
+    longer than ``max_bytes`` are skipped. A line ends at ``line_break``, or else at CRLF, LF or CR.
     """
     require_input(spark, path)
-    files = spark.read.text(path, pathGlobFilter=name_glob, recursiveFileLookup=True)
+    files = spark.read.text(
+        path, lineSep=line_break, pathGlobFilter=name_glob, recursiveFileLookup=True
+    )
     lines = files.select(
         source_file(),
         F.col("_metadata.file_block_start").alias("split_start"),

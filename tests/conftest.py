@@ -7,6 +7,7 @@ import pytest
 
 from batchyard.operators import skew, slicing
 from batchyard.runtime.session import get_session
+from batchyard.sources import file_order
 from tests import awkward_tables
 from tests.support import Tables
 
@@ -19,7 +20,6 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         # An odd zone with daylight saving exposes any dependence on the session's zone.
         "spark.sql.session.timeZone": "America/St_Johns",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     session = get_session("batchyard tests", "local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
@@ -60,3 +60,12 @@ def tiny_tasks(monkeypatch):
     monkeypatch.setattr(skew, "ROWS_PER_PIECE", 5)
     monkeypatch.setattr(skew, "SAMPLE_FRACTION", 1.0)
     monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 1)
+    monkeypatch.setattr(file_order, "MAX_COLLECTED_SPLITS", 1)
+
+
+@pytest.fixture
+def tiny_splits(spark):
+    """Make Spark read even a small file in many splits."""
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64")
+    yield
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")

@@ -3,9 +3,11 @@
 import json
 
 import pytest
+from pyspark.sql.types import StructType
 
 from batchyard.errors import VerificationError
-from batchyard.plans.history import diagnosis, queries, records, sql, trace
+from batchyard.plans.history import conversion, diagnosis, queries, records, sql, timings, trace
+from batchyard.plans.history.events import EVENT_SCHEMA
 from batchyard.sources.tables import load_table
 from tests.support import bag, lines_in, read_parquet_in_order, rows_of, write_files
 
@@ -76,3 +78,25 @@ def test_a_wide_job_continues_on_further_trace_records(events):
     sizes = {page.page: sum(len(task.attempts) for task in page.tasks) for page in pages}
     [whole] = trace.job_trace(events).where("job_id = 'j1'").collect()
     assert sizes == {0: 15, 1: 15, 2: sum(len(task.attempts) for task in whole.tasks) - 30}
+
+
+def test_raw_files_become_events_that_the_reports_can_read(spark, tmp_path):
+    # A history file made up for the test.
+    attempt = 'MapAttempt TASK_TYPE="MAP" TASKID="task_1_2_m_0" TASK_ATTEMPT_ID="attempt_0"'
+    history = [
+        'Job JOBID="job_1_2" SUBMIT_TIME="soon" LAUNCH_TIME="1000" TOTAL_MAPS="1" .',
+        f'{attempt} START_TIME="2000" .',
+        f'{attempt} TASK_STATUS="SUCCESS" FINISH_TIME="3000" .',
+        f'{attempt} TASK_STATUS="SUCCESS" FINISH_TIME="63000" ERROR="two\nlines" .',
+        'Job JOBID="job_1_2" FINISH_TIME="64000" JOB_STATUS="SUCCESS" '
+        r'COUNTERS="{(g)(G)[(a\\))(A)(-1)][(b)(B)(2)]}" .',
+    ]
+    source = write_files(tmp_path / "in", {"job": "\n".join(history)})
+    events = conversion.run_conversion(spark, source, str(tmp_path / "out"))
+
+    assert events.schema == StructType.fromDDL(EVENT_SCHEMA)
+    submitted, *_, finished = events.orderBy("event_no").collect()
+    assert (submitted.event_type, submitted.event_time) == ("JOB_SUBMITTED", None)
+    assert finished.counters == [("g", "a)", -1), ("g", "b", 2)]
+    summary = timings.phase_summary(events).select("job_id", "phase", "avg_text")
+    assert rows_of(summary) == [("job_1_2", "map", "1mins, 1sec")]

@@ -12,9 +12,11 @@ from batchyard.operators import sampling
 from batchyard.operators.audits import audit_order
 from batchyard.operators.distributions import percentiles
 from batchyard.operators.inversions import count_inversions
+from batchyard.operators.numbering import number_rows
 from batchyard.operators.partitioning import cut_points
 from batchyard.operators.rows import top_k
 from batchyard.operators.running import Frame, greatest, least, total, with_position, with_running
+from batchyard.operators.skew import spread_by
 from batchyard.operators.sorted_store import SortedStore
 from batchyard.runtime.small_tables import local_table
 from tests.support import bag, plan_of, rows_of
@@ -162,3 +164,19 @@ def test_closest_keys_are_found_across_slices(spark, tmp_path):
     )
     assert rows_of(store.get("031")) == [("031", "v1")]
     assert "EqualTo(rec_key,031)" in plan_of(store.get("031"))
+
+
+@pytest.mark.parametrize("rows", [0, 1, 200])
+def test_ordered_rows_are_numbered_across_empty_partitions(spark, rows):
+    kept = [number for number in range(rows) if number == 0 or 90 < number < 170]
+    ordered = spark.range(0, rows, 1, 20).where("id = 0 OR (id > 90 AND id < 170)")
+    assert rows_of(number_rows(ordered, "place")) == [(n, at) for at, n in enumerate(kept, 1)]
+
+
+def test_a_hot_key_is_spread_and_other_keys_stay_together(spark, tiny_tasks):
+    rows = spark.range(600).withColumn("key", F.expr("if(id % 3 = 0, NULL, id div 4)"))
+    spread = spread_by(rows, ["key"])
+    assert bag(spread) == bag(rows)
+    placed = spread.select("key", F.spark_partition_id()).distinct()
+    tasks = Counter(key for key, _ in rows_of(placed))
+    assert tasks.pop(None) > 2 and set(tasks.values()) == {1}

@@ -3,17 +3,29 @@
 import json
 import string
 from collections import Counter
-from itertools import groupby
+from itertools import groupby, pairwise
 from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
 from batchyard.errors import VerificationError
+from batchyard.operators.audits import audit_files
 from batchyard.plans.feeds import shaping
-from batchyard.plans.sorting import benchmark, cuts, dumps, queries, secondary, sort, sql
+from batchyard.plans.sorting import (
+    benchmark,
+    cuts,
+    dumps,
+    queries,
+    secondary,
+    sort,
+    sql,
+    validation,
+)
+from batchyard.sources.file_order import part_number
 from batchyard.sources.sequence import export_pairs
 from batchyard.sources.tables import load_table
+from batchyard.sources.text import read_lines
 from tests.support import (
     bag,
     lines_in,
@@ -108,6 +120,30 @@ def test_validation_fails_on_a_bad_sort(spark, tmp_path, files):
     assert totals["misorders"] == 1 if totals["intact"] else totals["misorders"] == 0
 
 
+def test_validation_finds_a_fall_at_any_seam_of_splits_or_batches(spark, tmp_path, tiny_splits):
+    random = Random(5)
+    keys = [f"{at + random.choice([0, 0, 3]):04}" for at in range(200)]
+    path = write_files(tmp_path, {"part-0": "\n".join(keys[:120]), "part-1": "\n".join(keys[120:])})
+    lines = read_lines(spark, path).withColumns({"run": F.lit(0), "file_no": part_number()})
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "5")
+    try:
+        files, violations = audit_files(lines, ["run"], "file_no", "line")
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    falls = [(before, key) for before, key in pairwise(keys) if key < before]
+    assert bag(violations.select("previous_key", "next_key")) == bag(falls)
+    extents = files.select("records", "first_key", "last_key")
+    assert bag(extents) == bag([(120, keys[0], keys[119]), (80, keys[120], keys[-1])])
+
+
+def test_validation_knows_which_part_a_key_belongs_to(spark, records, tmp_path):
+    source, output = export_pairs(records), str(tmp_path / "out")
+    sort.run_hash_sort(spark, source, output, parts=4)
+    validation.run_sort_validation(spark, source, output, str(tmp_path / "right"), hash_parts=4)
+    with pytest.raises(VerificationError, match="'misorders': 0, 'misplaced': [1-9]"):
+        validation.run_sort_validation(spark, source, output, str(tmp_path / "wrong"), hash_parts=3)
+
+
 def test_violations_in_output_files_name_both_keys(spark, awkward, tmp_path):
     dumps.store_order_audit(load_table(spark, awkward.path, "sort_dumps"), str(tmp_path / "out"))
     assert sorted(lines_in(tmp_path / "out")) == [

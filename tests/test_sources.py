@@ -1,7 +1,10 @@
 """Readers and writers: what goes in comes out, and nothing half-written is ever seen."""
 
+import gzip
+import re
 import struct
 from pathlib import Path
+from random import Random
 from types import SimpleNamespace
 
 import pytest
@@ -11,7 +14,7 @@ from pyspark.sql import functions as F
 from batchyard.errors import TooLargeError
 from batchyard.runtime import workspace
 from batchyard.runtime.small_tables import collect_bounded, local_table
-from batchyard.sources import delimited, routes, sequence, tagged, text, trees
+from batchyard.sources import delimited, file_order, routes, sequence, tagged, text, trees
 from batchyard.sources.file_order import read_numbered_lines
 from batchyard.sources.generations import Generations, IncrementalTable, current_path
 from batchyard.streaming.job import summed
@@ -82,12 +85,50 @@ def test_sequence_files_are_read_typed_as_text_or_as_bytes(spark):
     assert rows_of(sequence.as_bytes(pairs)) == [(struct.pack(">i", -2), struct.pack(">d", 1.5))]
 
 
+def test_text_pairs_keep_their_own_length_and_know_their_file(spark, tmp_path):
+    pairs = [("a long first key", "and a long value"), ("é", ""), ("", "\0")]
+    rows = local_table(spark, pairs, "rec_key string, rec_value string").coalesce(1)
+    sequence.write_sequence(rows, str(tmp_path / "100% odd+name"))
+    read = sequence.read_sequence(spark, str(tmp_path), "string", "string").orderBy("read_no")
+    assert rows_of(read.select("rec_key", "rec_value")) == pairs
+    assert read.first().file_path.endswith("/100% odd+name/part-r-00000")
+    with pytest.raises(ValueError, match="read_typed_sequence"):
+        sequence.read_sequence(spark, str(tmp_path), "int")
+
+
 def test_marks_are_literal_text(spark, tmp_path):
     path = write_files(tmp_path, {"a": "x[*one\n*]*][*]", "b": "[*two*]"})
     records = tagged.read_tagged(spark, path, "[*", "*]").select("record_no", "record_text")
     assert bag(records) == bag([(1, "[*one\n*]"), (1, "[*two*]")])
 
 
+@pytest.mark.parametrize(("begin", "end"), [("<p>", "</p>"), ("é", "ü"), ("|", "|"), ("aa", "b")])
+def test_records_are_found_across_splits(spark, tmp_path, tiny_splits, tiny_tasks, begin, end):
+    random = Random(3)
+    tokens = [begin, end, begin[:1], "x", "\n", " text\r\n"]
+    texts = {f"{at}.txt": "".join(random.choices(tokens, k=150)) for at in range(2)}
+    texts |= {"empty.txt": "", "open.txt": f"{end}{begin}a", "bare.txt": f"{begin}{begin}{end}"}
+    path = write_files(tmp_path, {**texts, "z.gz": gzip.compress(texts["0.txt"].encode())})
+
+    pattern = re.compile(f"{re.escape(begin)}.*?{re.escape(end)}", re.DOTALL)
+    expected = [
+        (f"file:{path}/{name}", number, record)
+        for name, content in {**texts, "z.gz": texts["0.txt"]}.items()
+        for number, record in enumerate(pattern.findall(content), 1)
+    ]
+    assert bag(tagged.read_tagged(spark, path, begin, end)) == bag(expected)
+
+
+@pytest.mark.parametrize("limit", [1, 1000])
+def test_lines_are_numbered_in_file_order(spark, tmp_path, tiny_splits, monkeypatch, limit):
+    monkeypatch.setattr(file_order, "MAX_COLLECTED_SPLITS", limit)
+    sizes = {"loose": 3, "part-99999": 40, "part-100000": 20}
+    files = {name: [f"{name} {at}" for at in range(size)] for name, size in sizes.items()}
+    path = write_files(tmp_path, {name: "\n".join(lines) for name, lines in files.items()})
+    numbered = file_order.read_numbered_lines(spark, path).select("line_id", "line")
+    assert bag(numbered) == bag(enumerate(sum(files.values(), []), 1))
+
+
 def test_xml_elements_become_rows(spark, tmp_path):
     path = write_files(tmp_path, {"a.xml": "<all><row><n>1</n></row><row><n>2</n></row></all>"})
     assert rows_of(tagged.read_xml(spark, path, "row", "n int")) == [(1,), (2,)]
@@ -172,3 +213,14 @@ def test_a_cluster_must_name_its_shared_folder():
 def test_collecting_fails_instead_of_truncating(spark):
     with pytest.raises(TooLargeError):
         collect_bounded(spark.range(4), 3, "numbers")
+
+
+def test_a_staged_batch_is_unseen_and_writers_may_take_turns(spark, tmp_path):
+    one, other = (IncrementalTable(spark, str(tmp_path), "id bigint") for _ in range(2))
+    one.add(spark.range(0, 1), batch_id=0)
+    assert one.stage(spark.range(7, 9), batch_id=1) is not None
+    assert rows_of(one.read()) == [(0,)]
+    other.add(spark.range(1, 2), batch_id=1)
+    assert one.stage(spark.range(7, 9), batch_id=1) is None
+    one.add(spark.range(2, 3), batch_id=2)
+    assert bag(one.read()) == bag(other.read()) == bag(spark.range(3))

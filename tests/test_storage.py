@@ -9,11 +9,11 @@ import pytest
 from pyspark.errors import PySparkException
 
 from batchyard.errors import VerificationError
-from batchyard.plans.storage import archive, planning, queries, sql, usage
+from batchyard.plans.storage import archive, folders, planning, queries, sql, usage
 from batchyard.plans.storage.mirror import run_mirror
 from batchyard.runtime.small_tables import local_table
 from batchyard.sources.tables import load_table
-from tests.support import lines_in, read_files, rows_of, write_files
+from tests.support import bag, lines_in, read_files, rows_of, write_files
 
 SOURCE = {
     "same": b"1",
@@ -125,3 +125,35 @@ def test_the_size_report_totals_each_side(spark, awkward, tmp_path):
         "SELECT side, count(*) FILTER (NOT is_dir), count(*) FILTER (is_dir), max(size_bytes) "
         "FROM file_listings GROUP BY 1 ORDER BY 1"
     )
+
+
+def owned(spark, owners):
+    rows = [("source", "/vol", path, owner) for path, owner in owners]
+    schema = "side string, root_dir string, rel_path string, owner_name string"
+    return local_table(spark, rows, schema)
+
+
+def test_the_deepest_ownership_rule_decides(spark, tiny_tasks):
+    paths = ["a", "a/x", "a/b", "a/b/c/y", "ab/z", *(f"a/many/{at}" for at in range(30))]
+    listing = owned(spark, [*((path, "ann") for path in paths), ("a/unowned", None)])
+    rules = owned(spark, [("a", "ann"), ("a/b", "bob"), ("ab", None)])
+    changes = folders.ownership_changes(listing, rules).drop("side", "root_dir")
+    assert bag(changes) == bag(
+        [
+            ("a/b", "ann", "bob", "a/b"),
+            ("a/b/c/y", "ann", "bob", "a/b"),
+            ("a/unowned", None, "ann", "a"),
+        ]
+    )
+    with pytest.raises(VerificationError, match="repeat"):
+        folders.ownership_changes(listing, owned(spark, [("a", "ann"), ("a", "bob")]))
+
+
+def test_an_archive_is_extracted_whole_or_by_folder(spark, tmp_path):
+    files = {"a/.one": b"\0\xff", "a/b/empty": b"", "ab/two": b"2\n"}
+    packed = str(tmp_path / "archive")
+    archive.run_archive(spark, write_files(tmp_path / "in", files), packed)
+    archive.run_extract(spark, packed, str(tmp_path / "all"))
+    archive.run_extract(spark, packed, str(tmp_path / "some"), folder="a")
+    assert read_files(tmp_path / "all") == files
+    assert read_files(tmp_path / "some").keys() == {"a/.one", "a/b/empty"}
