@@ -13,3 +13,10 @@ def verify(condition: bool, message: str) -> None:
     """Fail the job with ``message`` unless ``condition`` holds."""
     if not condition:
         raise VerificationError(message)
+
+
+def require_positive(**parameters: float) -> None:
+    """Reject a count or size of zero or less, before any work is spent."""
+    for name, value in parameters.items():
+        if value <= 0:
+            raise ValueError(f"{name} must be positive, not {value}")

@@ -13,6 +13,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
+from batchyard.errors import require_positive
+
 
 def text_hash(text: Column) -> Column:
     """The hash over UTF-16 code units, from 0: 'hello' gives 99162322."""
@@ -61,6 +63,7 @@ def _hash_all(values: pa.Array) -> pa.Array:
 
 def part_of(hash_code: Column, parts: int) -> Column:
     """The part that a hash selects: its low 31 bits modulo the number of parts."""
+    require_positive(parts=parts)
     return hash_code.bitwiseAND(0x7FFFFFFF) % parts
 
 

@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from batchyard.errors import require_positive
 from batchyard.functions.text import substring_before
 from batchyard.runtime.arrow import join_lines, stream_lines
 
@@ -73,6 +74,7 @@ def command_job(
     and reducer receive the lines unchanged and sorted by key. One reducer process sees all lines
     of a key, so give a combiner when a key can be hot: it runs on each mapper's output.
     """
+    require_positive(key_fields=key_fields)
     key = substring_before(F.col("line"), separator, key_fields)
     mapped = pipe(lines, mapper, environment)
     if reducer is None:

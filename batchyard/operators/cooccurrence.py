@@ -27,7 +27,7 @@ class MatrixShape(NamedTuple):
 
     def tasks(self, spark: SparkSession) -> int:
         """How many tasks should share the groups, whose work far exceeds their size."""
-        return task_count(spark, self.entries, 10_000, 2_000_000)
+        return task_count(spark, self.entries, least=10_000, most=2_000_000)
 
 
 def shared_sums(

@@ -7,6 +7,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from batchyard.errors import require_positive
 from batchyard.functions.columns import array_literal
 from batchyard.functions.numbers import ceil_div
 from batchyard.operators.running import Frame, total, with_running
@@ -74,4 +75,5 @@ def percentiles(df: DataFrame, by: Sequence[str], value: str, percents: Iterable
 
 def size_bucket(size: Column, step: int, max_size: int) -> Column:
     """``ceil(size / step)``: 0 only for size 0, and oversize values join the last bucket."""
+    require_positive(step=step, max_size=max_size)
     return F.least(ceil_div(size, step), F.lit(-(-max_size // step))).cast("int")

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from batchyard.errors import require_positive
 from batchyard.functions.numbers import bucket_of, quotient
 from batchyard.operators.distributions import value_counts
 from batchyard.operators.running import Frame, total, with_running
@@ -19,6 +20,7 @@ def cut_points(sample: DataFrame, key: str, parts: int) -> list:
 
     Of m keys, step i picks the one at place ``min(m - 1, round(m * i / parts))`` from 0.
     """
+    require_positive(parts=parts)
     counts = materialize(value_counts(sample, [], key), "key-sample")
     ranked = with_running(
         counts, [key], end=total("occurrences"), m=total("occurrences", Frame.GROUP)

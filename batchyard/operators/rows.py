@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
+from batchyard.errors import require_positive
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The bag union by column name; columns that a frame lacks are null."""
@@ -66,6 +68,7 @@ def top_k(
     Each task forwards only its own best ``k`` rows of a group, so a huge group is never shuffled
     whole. Spark does that by itself up to a limit on ``k``; above it, a salted pass stands in.
     """
+    require_positive(k=k)
     built_in = int(df.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
     groupings = [by] if k <= built_in else [[*by, F.pmod(F.xxhash64(*df.columns), 256)], by]
     for grouping in groupings:

@@ -8,6 +8,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from batchyard.errors import require_positive
 from batchyard.functions.draws import Draws
 from batchyard.functions.hashing import md5_long
 from batchyard.functions.numbers import ceil_div
@@ -16,6 +17,7 @@ from batchyard.operators.running import with_position
 
 def every_nth(df: DataFrame, n: int, order: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Each group's first row, and every ``n``-th after it."""
+    require_positive(n=n)
     return at_intervals(df, Fraction(1, n), order, by)
 
 
@@ -35,6 +37,7 @@ def at_intervals(
 
 def digest_divisible(key: Column, n: int) -> Column:
     """True for one key in ``n``, by its MD5: a key is chosen in every data set or in none."""
+    require_positive(n=n)
     return md5_long(key) % n == 0
 
 

@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from batchyard.errors import require_positive
 from batchyard.operators.cooccurrence import MatrixShape
 from batchyard.operators.rows import top_k
 from batchyard.operators.skew import skew_join
@@ -36,6 +37,7 @@ def best_unseen(
     against the broadcast links, with one shuffle of the profiles. A larger one is scored by joins.
     Both ways give the same result.
     """
+    require_positive(k=k)
     if shape.members <= MAX_MATRIX_ITEMS:
         return _by_matrix(profiles, links.toArrow(), shape, k, average)
     return _by_joins(profiles, materialize(links, "links"), k, average)

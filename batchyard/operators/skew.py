@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Sequence
 
@@ -11,6 +12,8 @@ from pyspark.sql import functions as F
 from batchyard.runtime.session import shuffle_width
 from batchyard.runtime.small_tables import collect_largest, local_table
 
+logger = logging.getLogger(__name__)
+
 # No key is split into pieces smaller than this.
 ROWS_PER_PIECE = 20_000
 PIECES_PER_TASK = 4
@@ -37,7 +40,7 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
-def hot_keys(df: DataFrame, on: Sequence[str]) -> DataFrame | None:
+def hot_keys(df: DataFrame, on: Sequence[Column | str]) -> DataFrame | None:
     """The keys that a sample shows to be too large for one task; None if there are none.
 
     A key is hot if it holds more than one piece's share of all rows, so there cannot be more hot
@@ -51,6 +54,7 @@ def hot_keys(df: DataFrame, on: Sequence[str]) -> DataFrame | None:
     hot = [(key, math.ceil(rows / per_piece)) for key, rows in counts.items() if rows > per_piece]
     if not hot:
         return None
+    logger.info("splitting %d hot keys of %s over several tasks", len(hot), list(on))
     return F.broadcast(local_table(df.sparkSession, hot, "_key_hash bigint, _pieces int"))
 
 

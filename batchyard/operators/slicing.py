@@ -25,7 +25,7 @@ def composite_key(columns: Sequence[Column | str]) -> Column:
 
 def slice_count(spark: SparkSession, rows: int) -> int:
     """How many slices suit a table of that many rows."""
-    wanted = task_count(spark, rows, LEAST_ROWS_PER_SLICE, MOST_ROWS_PER_SLICE)
+    wanted = task_count(spark, rows, least=LEAST_ROWS_PER_SLICE, most=MOST_ROWS_PER_SLICE)
     return min(MAX_SLICES, max(2, wanted))
 
 

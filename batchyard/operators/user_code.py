@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType, DataType, StructField, StructType
 
+from batchyard.errors import require_positive
 from batchyard.operators.running import Frame, greatest, row_count, with_running
 from batchyard.runtime.arrow import arrow_batch, arrow_batches, arrow_schema, batch_rows
 from batchyard.runtime.workspace import materialize
@@ -211,6 +212,7 @@ def threaded_map(
 
     Each task keeps up to ``threads`` calls in flight. An error in any call fails the task.
     """
+    require_positive(threads=threads)
     kept = [name for name in df.columns if name not in arguments]
     schema = StructType(
         [*(df.schema[name] for name in kept), StructField(result, DataType.fromDDL(result_type))]

@@ -38,7 +38,7 @@ def _bucket_count(spark: SparkSession, sources: Sequence[DataFrame | str]) -> in
         if isinstance(source, str):
             return bucket_count(spark, source)
     rows = union_all(source.select() for source in sources).count()
-    return task_count(spark, rows, 10_000, 5_000_000)
+    return task_count(spark, rows, least=10_000, most=5_000_000)
 
 
 def store_merge_join(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from batchyard.operators.bloom import BloomFilter, BloomShape
 from batchyard.operators.skew import skew_join
+from batchyard.runtime.parallel import concurrently
 from batchyard.runtime.storage import require_new
 from batchyard.runtime.workspace import store_table
 
@@ -49,10 +50,12 @@ def store_set_filters(keys: DataFrame, output: str, rate: float = DEFAULT_RATE)
     """
     require_new(keys.sparkSession, output)
     shape = BloomShape.for_rate(keys.count(), rate)
-    a, b = (
-        BloomFilter.build(keys.where(f"in_{name}"), "rec_key", shape).save(f"{output}/{name}")
-        for name in ("a", "b")
-    )
+
+    def store(name: str) -> BloomFilter:
+        members = keys.where(f"in_{name}")
+        return BloomFilter.build(members, "rec_key", shape).save(f"{output}/{name}")
+
+    a, b = concurrently(keys.sparkSession, lambda: store("a"), lambda: store("b"))
     for name, combined in {"a": a, "b": b, "or": a | b, "and": a & b}.items():
         keys = combined.probe(keys, "rec_key", f"maybe_{name}")
     return keys

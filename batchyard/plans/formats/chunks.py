@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from batchyard.errors import require_positive
 from batchyard.functions.numbers import quotient
 from batchyard.operators.running import Frame, row_count, total, with_running
 from batchyard.runtime.workspace import store_table
@@ -24,8 +25,7 @@ def line_offsets(lines: DataFrame) -> DataFrame:
 
 def line_chunks(lines: DataFrame, lines_per_chunk: int) -> DataFrame:
     """Each file's consecutive chunks with their byte ranges."""
-    if lines_per_chunk < 1:
-        raise ValueError("a chunk needs at least one line")
+    require_positive(lines_per_chunk=lines_per_chunk)
     placed = line_offsets(lines)
     chunk_no = quotient(F.col("line_no"), lines_per_chunk).alias("chunk_no")
     return placed.groupBy("file_name", chunk_no).agg(

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from batchyard.errors import require_positive
 from batchyard.functions.hashing import bytes_hash
 from batchyard.operators.running import Frame, row_count, with_running
 from batchyard.plans.index.changes import parse_changes, surviving_documents
@@ -23,6 +24,7 @@ def terms_of(content: Column | str) -> Column:
 
 def shard_of(doc_id: Column, shards: int) -> Column:
     """The shard that a document's id hashes to."""
+    require_positive(shards=shards)
     return (F.abs(bytes_hash(doc_id).cast("bigint")) % shards).cast("int")
 
 
@@ -68,6 +70,7 @@ def deal_to_shards(log: DataFrame, shards: int = DEFAULT_SHARDS) -> DataFrame:
 
     Every change removes its document from all shards, so only the last write's shard holds it.
     """
+    require_positive(shards=shards)
     writes = parse_changes(log)[0].where("NOT deleted").select("op_no")
     turns = with_running(writes, ["op_no"], turn=row_count(Frame.BEFORE))
     placed = turns.select("op_no", (F.col("turn") % shards).cast("int").alias("shard_no"))

@@ -71,7 +71,7 @@ class ShardedIndex:
         changes = parse_changes(batch)[0].withColumn("shard_no", shard_no)
         sizes = dict(changes.groupBy("shard_no").count().collect())
         tasks = [
-            task_count(self._spark, sizes.get(shard, 0), 2_000, 200_000)
+            task_count(self._spark, sizes.get(shard, 0), least=2_000, most=200_000)
             for shard in range(self._shards)
         ]
         first_task, own_tasks = (

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,8 @@ from batchyard.runtime.parallel import concurrently
 from batchyard.runtime.storage import is_complete
 from batchyard.sources.generations import Generations
 
+logger = logging.getLogger(__name__)
+
 
 def _write_rating_view(spark: SparkSession, cleaned: str, output: str) -> None:
     write_ratings(rating_view(read_cleaned(spark, cleaned)), output)
@@ -32,8 +35,10 @@ def run_retail_flow(spark: SparkSession, raw: str, base: str) -> DataFrame:
         attempts = Generations(spark, f"{base}/{name}")
         last = attempts.latest()
         if last and last.notes["inputs"] == list(inputs) and is_complete(spark, last.path):
+            logger.info("stage %s is finished; keeping %s", name, last.path)
             return last.path
         with attempts.publish() as attempt:
+            logger.info("stage %s writes %s", name, attempt.path)
             job(spark, *inputs, attempt.path)
             verify(is_complete(spark, attempt.path), f"stage {name} left its output incomplete")
             attempt.notes["inputs"] = inputs

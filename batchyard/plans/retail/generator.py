@@ -91,7 +91,7 @@ def _customer_runs(spark: SparkSession, quotas: Mapping[str, int], seed: int) ->
 
     def blocks_of(state: str, quota: int) -> DataFrame:
         count = _blocks_needed(quota)
-        numbers = spark.range(0, count, 1, task_count(spark, count, 2_000, 100_000))
+        numbers = spark.range(0, count, 1, task_count(spark, count, least=2_000, most=100_000))
         return numbers.select(F.lit(state), F.lit(quota).cast("bigint"), "id").toDF(
             "state_code", "quota", "block_no"
         )
@@ -105,14 +105,14 @@ def _customer_runs(spark: SparkSession, quotas: Mapping[str, int], seed: int) ->
     size = F.aggregate(customers, F.lit(0), lambda rows, number: rows + run_length(number))
     runs = F.flatten(F.transform(customers, lambda n: F.array_repeat(n, run_length(n))))
 
-    records = sum(quotas.values())
     blocks = union_all(blocks_of(*quota) for quota in quotas.items()).withColumn("size", size)
     block_count = sum(map(_blocks_needed, quotas.values()))
     placed = with_running(
         blocks, ["block_no"], ["state_code"], block_count, before=total("size", Frame.BEFORE)
     )
+    tasks = task_count(spark, sum(quotas.values()), least=20_000, most=5_000_000)
     return (
-        placed.repartition(task_count(spark, records, 20_000, 5_000_000), "state_code", "block_no")
+        placed.repartition(tasks, "state_code", "block_no")
         .select("state_code", "quota", "before", F.posexplode(runs).alias("at", "customer_no"))
         .withColumn("txn_no", F.col("before") + F.col("at") + 1)
         .where("txn_no <= quota")

@@ -85,6 +85,8 @@ def run_recommender(
 
     ``users`` names a file of user ids, one per line, that limits who is served.
     """
+    if similar not in RECOMMENDERS:
+        raise ValueError(f"unknown recommender {similar!r}; choose from {list(RECOMMENDERS)}")
     require_new(spark, output)
     served = spark.read.csv(users, schema="user_id bigint", mode="FAILFAST") if users else None
     return store_table(RECOMMENDERS[similar](read_ratings(spark, input), served, k), output)

@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from batchyard.errors import require_positive
 from batchyard.functions.text import empty_as_null, matches_whole, named_fields
 from batchyard.operators.cooccurrence import shared_sums
 from batchyard.operators.kmeans import kmeans_from_products, weighted_kmeans
@@ -54,6 +55,7 @@ def geo_regions(
 
     The centres start at the busiest states. Distances are plain Euclidean ones in degrees.
     """
+    require_positive(regions=regions, max_iterations=max_iterations)
     located = _per_state(sales).join(store_sites(stores).drop("city").dropna(), "state_code")
     states = collect_bounded(
         located.orderBy(F.desc("transactions"), "state_code"), MAX_STATES, "states"
@@ -75,6 +77,7 @@ def taste_clusters(
     A state is the vector of each product's share of its sales. Only the dot products between
     states leave the cluster, so the number of products is not limited.
     """
+    require_positive(clusters=clusters)
     spark = sales.sparkSession
     counts = materialize(_per_state(sales, "product").join(stores, "state_code", "semi"), "mixes")
     totals = counts.groupBy("state_code").agg(F.sum("transactions")).orderBy("state_code")

@@ -69,7 +69,7 @@ def generate_records(spark: SparkSession, rows: int) -> DataFrame:
     filler = F.get(array_literal(map(_filler, range(13))), (row_id % 13).cast("int"))
     number = F.lpad((row_id % 10**ID_WIDTH).cast("string"), ID_WIDTH, " ")
     return (
-        spark.range(0, rows, 1, task_count(spark, rows, 20_000, 5_000_000))
+        spark.range(0, rows, 1, task_count(spark, rows, least=20_000, most=5_000_000))
         .withColumn("state", _state_before(row_id))
         .withColumns(draws)
         .select(

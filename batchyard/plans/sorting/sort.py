@@ -5,23 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from batchyard.errors import verify
-from batchyard.functions.hashing import bytes_hash, part_of
+from batchyard.errors import require_positive, verify
+from batchyard.functions.hashing import bulk_bytes_hash, part_of
 from batchyard.operators.slicing import Slicing, composite_key
 from batchyard.runtime.storage import require_new
 from batchyard.sources.file_order import number_in_file_order
-from batchyard.sources.sequence import read_sequence, write_sequence
+from batchyard.sources.sequence import read_sequence
+from batchyard.sources.sorted_parts import write_sorted_parts
 
 DEFAULT_PARTS = 64
-_PAIR = ["rec_key", "rec_value"]
 
 
 def run_hash_sort(spark: SparkSession, input: str, output: str, parts: int = DEFAULT_PARTS) -> None:
     """Write one sorted file per non-empty part, choosing each record's part by its key's hash."""
-    require_new(spark, output)
-    part_no = part_of(bytes_hash(F.col("rec_key")), parts).alias("part_no")
-    placed = read_sequence(spark, input).select(*_PAIR, part_no).repartitionById(parts, "part_no")
-    write_sequence(placed.sortWithinPartitions(*_PAIR), output)
+    part_no = part_of(bulk_bytes_hash("rec_key"), parts)
+    write_sorted_parts(read_sequence(spark, input), part_no, parts, output)
 
 
 def run_total_sort(
@@ -36,12 +34,13 @@ def run_total_sort(
     Equal keys share a file, so a hot key makes a large one. With ``split_equal_keys`` a key may
     continue in the next file instead, which keeps the files even.
     """
+    require_positive(parts=parts)
     require_new(spark, output)
     pairs = read_sequence(spark, input)
     records = pairs.count()
-    key = composite_key(_PAIR) if split_equal_keys else F.col("rec_key")
-    placed = Slicing.sample(pairs, key, parts, records).distribute(pairs, "part_no")
-    write_sequence(placed.sortWithinPartitions(*_PAIR), output)
+    key = composite_key(["rec_key", "rec_value"]) if split_equal_keys else F.col("rec_key")
+    placed = Slicing.sample(pairs, key, parts, records).assign(pairs, "part_no")
+    write_sorted_parts(placed, F.col("part_no"), parts, output)
     written = read_sequence(spark, output).count()
     verify(written == records, f"read {records} records but wrote {written}")
 

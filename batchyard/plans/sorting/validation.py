@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from batchyard.errors import verify
-from batchyard.functions.hashing import bytes_hash, part_of
+from batchyard.functions.hashing import bulk_bytes_hash, part_of
 from batchyard.operators.audits import audit_files, compare_fingerprints
 from batchyard.operators.rows import union_all
 from batchyard.runtime.parallel import concurrently
@@ -47,7 +47,7 @@ def validate_sort(
     def count_misplaced() -> int:
         if not hash_parts:
             return 0
-        belongs = F.col("file_no").eqNullSafe(part_of(bytes_hash(key), hash_parts))
+        belongs = F.col("file_no").eqNullSafe(part_of(bulk_bytes_hash(key), hash_parts))
         return after.where(~belongs).count()
 
     (files, misorders), content, misplaced = concurrently(

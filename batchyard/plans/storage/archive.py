@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from batchyard.errors import verify
+from batchyard.errors import require_positive, verify
 from batchyard.functions.numbers import quotient
 from batchyard.operators.running import Frame, total, with_running
 from batchyard.runtime import storage
@@ -82,6 +82,7 @@ def run_archive(
     spark: SparkSession, source: str, archive: str, data_file_bytes: int = DATA_FILE_BYTES
 ) -> DataFrame:
     """Pack every file of a tree into a new archive, read them all back, and return the index."""
+    require_positive(data_file_bytes=data_file_bytes)
     storage.require_new(spark, archive)
     origin = Tree.at(spark, source)
     files = list_tree(spark, source).where("NOT is_dir")

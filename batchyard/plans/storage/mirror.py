@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchyard.errors import verify
+from batchyard.runtime.parallel import concurrently
+from batchyard.runtime.storage import require_input
 from batchyard.runtime.workspace import materialize, scratch_path, store_table
 from batchyard.sources.trees import (
     Tree,
@@ -40,9 +42,13 @@ def run_mirror(
     The job never removes anything that it did not make: those rows of the report, which is stored
     in the folder ``report`` if one is given, are the list for the mirror's owner to act on.
     """
-    origin, wanted = Tree.at(spark, source), list_tree(spark, source)
+    require_input(spark, source)
+    origin = Tree.at(spark, source)
     with writable_tree(spark, target) as mirror:
-        by_size = _plan_by_size(wanted, list_tree(spark, target), update, delete)
+        wanted, present = concurrently(
+            spark, lambda: list_tree(spark, source), lambda: list_tree(spark, target)
+        )
+        by_size = _plan_by_size(wanted, present, update, delete)
         # The plan is stored before anything changes, so a retried copy reports the same action.
         plan = materialize(_compare_contents(by_size, origin, mirror), "plan")
         conflict = plan.where("action = 'conflict'").first()

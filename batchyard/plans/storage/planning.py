@@ -7,6 +7,7 @@ from bisect import bisect_right
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from batchyard.errors import require_positive
 from batchyard.functions.numbers import bucket_of
 from batchyard.operators.running import row_count, total, with_running
 from batchyard.runtime.storage import require_new
@@ -55,6 +56,7 @@ def copy_batches(files: DataFrame, workers: int = 20) -> DataFrame:
     A file joins the current batch unless that would push a non-empty batch over an even share of
     the total. So there are at most about twice as many batches as workers.
     """
+    require_positive(workers=workers)
     [(count, all_bytes)] = files.agg(F.count("*"), F.zeroifnull(F.sum("size_bytes"))).collect()
     placed = with_running(
         files, ["rel_path", "root_dir"], rows=count, file_no=row_count(), end=total("size_bytes")

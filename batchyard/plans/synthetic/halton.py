@@ -32,7 +32,7 @@ def radical_inverse(index: Column, base: int, greatest: int) -> Column:
 def estimate_pi(spark: SparkSession, points: int, workers: int | None = None) -> DataFrame:
     """Count how many of the first Halton points, bases 2 and 3, lie in the unit square's circle."""
     x, y = (radical_inverse(F.col("id"), base, points) - 0.5 for base in (2, 3))
-    tasks = workers or task_count(spark, points, 200_000, 1_000_000_000)
+    tasks = workers or task_count(spark, points, least=200_000, most=1_000_000_000)
     return (
         spark.range(1, points + 1, 1, tasks)
         .select(x.alias("x"), y.alias("y"))

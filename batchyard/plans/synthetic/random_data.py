@@ -73,7 +73,7 @@ def _generate(
             for writer_no in batch["id"].to_pylist():
                 yield from records_of(writer_no)
 
-    tasks = task_count(spark, writers * bytes_per_writer, 1 << 20, BYTES_PER_WRITER)
+    tasks = task_count(spark, writers * bytes_per_writer, least=1 << 20, most=BYTES_PER_WRITER)
     schema = f"writer_no bigint, record_no bigint, rec_key {data_type}, rec_value {data_type}"
     return spark.range(0, writers, 1, max(1, min(writers, tasks))).mapInArrow(run, schema)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -39,7 +40,7 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(task_slots(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def task_count(spark: SparkSession, work: int, least_per_task: int, most_per_task: int) -> int:
-    """Tasks for ``work`` units: one per slot, unless each would get too little or too much."""
-    worthwhile = min(task_slots(spark), -(-work // least_per_task))
-    return max(1, worthwhile, -(-work // most_per_task))
+def task_count(spark: SparkSession, work: int, *, least: int, most: int) -> int:
+    """Tasks for ``work`` units: one per slot, provided each gets from ``least`` to ``most``."""
+    worthwhile = min(task_slots(spark), math.ceil(work / least))
+    return max(1, worthwhile, math.ceil(work / most))

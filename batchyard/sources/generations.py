@@ -9,6 +9,7 @@ writer at a time.
 from __future__ import annotations
 
 import json
+import logging
 import re
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -19,6 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from batchyard.runtime import storage
 from batchyard.runtime.small_tables import local_table
 
+logger = logging.getLogger(__name__)
+
 COMMIT_NOTE = "_COMMITTED"
 _GENERATION = re.compile(r"generation-(\d{10})")
 
@@ -71,6 +74,7 @@ class Generations:
         notes = json.dumps(generation.notes)
         storage.write_note(self.spark, f"{generation.path}/{COMMIT_NOTE}", notes)
         self._own_commit = Generation(generation.name, generation.path, json.loads(notes))
+        logger.info("committed %s", generation.path)
 
     @contextmanager
     def publish(self) -> Iterator[Generation]:

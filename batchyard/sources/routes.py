@@ -99,7 +99,7 @@ def write_routed_sequences(pairs: DataFrame, path: str) -> None:
     sizes = collect_bounded(pairs.groupBy("route").count(), MAX_SEQUENCE_ROUTES, "routes")
     shares, owners = [], []
     for route, rows in sizes:
-        parts = task_count(spark, rows, 10_000, 2_000_000)
+        parts = task_count(spark, rows, least=10_000, most=2_000_000)
         shares.append((route, len(owners), parts))
         owners += [route] * parts
 

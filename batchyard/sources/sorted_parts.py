@@ -1,0 +1,91 @@
+"""Binary pairs written as one sorted sequence file per part, however large a part is."""
+
+from __future__ import annotations
+
+from collections import Counter
+from collections.abc import Iterator, Sequence
+from itertools import accumulate, pairwise
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from batchyard.operators.skew import hot_keys
+from batchyard.operators.slicing import Slicing, composite_key
+from batchyard.runtime import storage
+from batchyard.runtime.small_tables import local_table
+from batchyard.sources.sequence import WRITABLES, write_sequence
+from batchyard.sources.trees import Tree, byte_range, run_for_each, writable_tree
+
+_PAIR = ["rec_key", "rec_value"]
+# An uncompressed file begins with a version, two class names, two flags and a count of notes. Then
+# comes its own random marker, which recurs between the records so that readers can start anywhere.
+MARKER_BYTES = 16
+HEADER_BYTES = 4 + 2 * (1 + len(WRITABLES["binary"])) + 2 + 4 + MARKER_BYTES
+
+
+def write_sorted_parts(pairs: DataFrame, part_no: Column, parts: int, path: str) -> None:
+    """Write the pairs of each non-empty ``part_no`` below ``parts``, by key and then by value.
+
+    If a part is too large for one task, as that of a hot key is, many tasks sort and write it in
+    pieces, which are then joined byte by byte. ``read_no`` lets even equal pairs be divided.
+    """
+    storage.require_new(pairs.sparkSession, path)
+    if hot_keys(pairs, [part_no]) is None:
+        _write_sorted(pairs, part_no, parts, path)
+    else:
+        _write_in_pieces(pairs, part_no, parts, path)
+
+
+def _file_name(number: int) -> str:
+    return f"part-r-{number:05d}"
+
+
+def _write_sorted(pairs: DataFrame, file_no: Column, files: int, path: str) -> None:
+    placed = pairs.select(*_PAIR, file_no).toDF(*_PAIR, "file_no").repartitionById(files, "file_no")
+    write_sequence(placed.sortWithinPartitions(*_PAIR), path)
+
+
+def _write_in_pieces(pairs: DataFrame, part_no: Column, parts: int, path: str) -> None:
+    """A piece is a part's share of one even slice. Both numbers rise, so their sum names it."""
+    spark = pairs.sparkSession
+    slicing = Slicing.sample(pairs, composite_key([part_no, *_PAIR, "read_no"]))
+    [(cut_parts,)] = spark.range(1).select(slicing.cuts()["k0"]).collect()
+    cuts_within = Counter(cut_parts)
+    first_pieces = accumulate((1 + cuts_within[part] for part in range(parts)), initial=0)
+
+    with (
+        writable_tree(spark, path) as output,
+        storage.temporary_folder(spark, f"{path}/_pieces") as work,
+    ):
+        folder, piece_no = f"{work}/sorted", part_no + F.col("slice")
+        _write_sorted(slicing.assign(pairs, "slice"), piece_no, parts + len(cut_parts), folder)
+        written, divided = set(storage.list_names(spark, folder)), []
+        for part, numbers in enumerate(pairwise(first_pieces)):
+            names = [name for name in map(_file_name, range(*numbers)) if name in written]
+            if len(names) == 1:
+                storage.rename(spark, f"{folder}/{names[0]}", f"{path}/{_file_name(part)}")
+            elif names:
+                divided.append((len(divided), _file_name(part), names))
+
+        pieces = Tree.at(spark, folder)
+        joins = local_table(spark, divided, "task int, name string, pieces array<string>")
+        run_for_each(
+            joins.repartitionById(max(1, len(divided)), "task").drop("task"),
+            lambda name, names: output.write(name, _joined(pieces, names)),
+        )
+    storage.mark_complete(spark, path)
+
+
+def _joined(pieces: Tree, names: Sequence[str]) -> Iterator[bytes]:
+    """The records of several files as one file, under the header and the marker of the first."""
+    with pieces.open(names[0]) as first:
+        header = first.read(HEADER_BYTES)
+    yield header
+    for name in names:
+        with pieces.open(name) as file:
+            own_marker, held_back = file.read(HEADER_BYTES)[-MARKER_BYTES:], b""
+            for block in byte_range(file, HEADER_BYTES, file.size() - HEADER_BYTES):
+                data = (held_back + block).replace(own_marker, header[-MARKER_BYTES:])
+                yield data[:-MARKER_BYTES]
+                held_back = data[-MARKER_BYTES:]
+            yield held_back

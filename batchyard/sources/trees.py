@@ -159,15 +159,20 @@ def for_each_row(df: DataFrame, action: Callable[..., Iterable[tuple]], schema:
     return df.mapInArrow(run, schema)
 
 
-def run_for_each(df: DataFrame, action: Callable[..., None]) -> None:
+def run_for_each(df: DataFrame, action: Callable[..., object]) -> None:
     """Call ``action`` with each row's values now, for its effect. It may be repeated on a retry."""
-    for_each_row(df, lambda *values: action(*values) or (), "nothing int").collect()
+
+    def no_rows(*values: object) -> tuple:
+        action(*values)
+        return ()
+
+    for_each_row(df, no_rows, "nothing int").collect()
 
 
 def spread_files(files: DataFrame, *identity: str) -> DataFrame:
     """Deal rows with a ``size_bytes`` out to as many tasks as their files' volume calls for."""
     [(cost,)] = files.agg(F.sum(F.zeroifnull("size_bytes") + OPEN_COST_BYTES)).collect()
-    tasks = task_count(files.sparkSession, cost or 0, BLOCK_BYTES, 4 * SPLIT_BYTES)
+    tasks = task_count(files.sparkSession, cost or 0, least=BLOCK_BYTES, most=4 * SPLIT_BYTES)
     return files.repartition(tasks, *identity)
 
 
@@ -177,7 +182,7 @@ def list_tree(spark: SparkSession, path: str) -> DataFrame:
     tree = Tree.at(spark, path)
     folders, count, levels = local_table(spark, [("",)], "rel_path string"), 1, []
     while count:
-        folders = folders.repartition(task_count(spark, count, 8, 1000), "rel_path")
+        folders = folders.repartition(task_count(spark, count, least=8, most=1000), "rel_path")
         levels.append(materialize(for_each_row(folders, tree.entries, LISTING_SCHEMA), "listing"))
         folders = levels[-1].where("is_dir").select("rel_path")
         count = folders.count()

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from batchyard.errors import require_positive
 from batchyard.operators.slicing import Slicing
 from batchyard.runtime import storage
 from batchyard.runtime.workspace import scratch_path
@@ -17,6 +18,7 @@ def replay(table: DataFrame, job: StreamJob, order: str, deliveries: int = 3) ->
     The table is cut into about equal deliveries by the column ``order``. They are moved into the
     job's inbox one by one, and the job resumes from its checkpoint for each.
     """
+    require_positive(deliveries=deliveries)
     spark = table.sparkSession
     base = scratch_path(spark, "replay")
     pending, inbox = f"{base}/pending", f"{base}/inbox"

@@ -7,6 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from batchyard.errors import require_positive
 from batchyard.functions.numbers import floor_div
 from batchyard.plans.retail.cleaning import DETAIL_FIELDS, HEAD_FIELDS, clean_transactions
 from batchyard.plans.retail.statistics import state_product_counts
@@ -55,6 +56,7 @@ class SlidingSales(StreamJob):
         length: timedelta = timedelta(days=1),
         step: timedelta = timedelta(hours=1),
     ):
+        require_positive(length=length.total_seconds(), step=step.total_seconds())
         super().__init__(spark, path)
         self._length, self._step = length // _MICROSECOND, step // _MICROSECOND
         self._by_window = summed(["store_code", "window_start", "window_end"])

@@ -21,7 +21,8 @@ def spark(tmp_path_factory):
         # An odd zone with daylight saving exposes any dependence on the session's zone.
         "spark.sql.session.timeZone": "America/St_Johns",
     }
-    session = get_session("batchyard tests", "local[*]", settings)
+    # Each task gets a second attempt, as on a cluster.
+    session = get_session("batchyard tests", "local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
