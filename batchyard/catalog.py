@@ -25,9 +25,10 @@ from batchyard.plans.synthetic import halton, random_data
 from batchyard.plans.text import counting
 from batchyard.sources.tagged import read_tagged
 from batchyard.streaming.documents import DocumentUpsert
-from batchyard.streaming.history import LateEventFilter, RollingTaskCounters
+from batchyard.streaming.late_events import LateEventFilter
 from batchyard.streaming.logs import LogCollector
 from batchyard.streaming.retail import RetailIngest, SlidingSales
+from batchyard.streaming.task_counters import HourlyAttempts, RollingTaskCounters
 
 # Jobs that write their own output.
 BATCH_JOBS = {
@@ -130,6 +131,7 @@ CONTINUOUS_JOBS = {
     "stream-retail": RetailIngest,
     "stream-sliding-sales": SlidingSales,
     "stream-task-counters": RollingTaskCounters,
+    "stream-hourly-attempts": HourlyAttempts,
     "stream-late-events": LateEventFilter,
     "stream-documents": DocumentUpsert,
     "stream-logs": LogCollector,

@@ -47,6 +47,12 @@ def folder_usage(listing: DataFrame) -> DataFrame:
     )
 
 
+def home_folder_rules(listing: DataFrame) -> DataFrame:
+    """Ownership rules by which each top-level folder belongs to the user that it is named after."""
+    homes = listing.where("is_dir AND rel_path != '' AND NOT contains(rel_path, '/')")
+    return homes.select(*_ROOT, "rel_path", F.col("rel_path").alias("owner_name"))
+
+
 def ownership_changes(listing: DataFrame, rules: DataFrame) -> DataFrame:
     """The entries that must change hands for each rule's owner to own all below the rule's path.
 

@@ -54,10 +54,10 @@ def folder_usage(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def ownership_plan(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The changes that would give each top-level folder's owner everything below it."""
+    """The changes that would give each user everything in their home folder."""
     listing = load_table(spark, sf_dir, "file_listings")
-    top_level = listing.where("is_dir AND NOT contains(rel_path, '/')")
-    return store_table(folders.ownership_changes(listing, top_level), scratch_path(spark, "owners"))
+    changes = folders.ownership_changes(listing, folders.home_folder_rules(listing))
+    return store_table(changes, scratch_path(spark, "owners"))
 
 
 def owner_aggregates(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -92,10 +92,9 @@ GROUP BY ALL
 """
 
 OWNERSHIP_PLAN = """
-SELECT side, root_dir, entry.rel_path, entry.owner_name AS old_owner,
-       arg_max(top.owner_name, top.rel_path) AS new_owner, max(top.rel_path) AS rule_path
-FROM (SELECT *, unnest(['', split_part(rel_path, '/', 1)]) AS above FROM file_listings) entry
-JOIN (SELECT *, rel_path AS above FROM file_listings) top USING (side, root_dir, above)
-WHERE top.is_dir AND top.owner_name IS NOT NULL
-GROUP BY ALL HAVING old_owner IS DISTINCT FROM new_owner
+SELECT side, root_dir, rel_path, owner_name AS old_owner, home AS new_owner, home AS rule_path
+FROM (SELECT *, split_part(rel_path, '/', 1) AS home FROM file_listings)
+JOIN (SELECT side, root_dir, rel_path AS home FROM file_listings WHERE is_dir)
+    USING (side, root_dir, home)
+WHERE home <> '' AND owner_name IS DISTINCT FROM home
 """

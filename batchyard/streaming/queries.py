@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from batchyard.runtime.session import task_slots
 from batchyard.runtime.workspace import scratch_path
 from batchyard.sources.tables import load_table
 from batchyard.streaming.backfill import replay
 from batchyard.streaming.documents import DocumentUpsert
-from batchyard.streaming.history import LateEventFilter, RollingTaskCounters
+from batchyard.streaming.late_events import LateEventFilter
 from batchyard.streaming.logs import LogCollector
 from batchyard.streaming.retail import RetailIngest, SlidingSales
+from batchyard.streaming.task_counters import FINISH_SCHEMA, HourlyAttempts, RollingTaskCounters
 
 
 def ingested_sales(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -27,12 +29,24 @@ def sliding_sales(spark: SparkSession, sf_dir: str) -> DataFrame:
     return replay(sales, job, order="txn_no")
 
 
+def _finish_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
+    events = load_table(spark, sf_dir, "history_events")
+    return events.select(StructType.fromDDL(FINISH_SCHEMA).names)
+
+
 def rolling_task_counters(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each node's last published counters of finished attempts."""
     job = RollingTaskCounters(spark, scratch_path(spark, "counters"))
-    columns = StructType.fromDDL(job.input_schema).names
-    events = load_table(spark, sf_dir, "history_events").select(columns)
-    return replay(events, job, order="event_no")
+    return replay(_finish_columns(spark, sf_dir), job, order="event_no")
+
+
+def hourly_attempts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each node's attempts per hour, of the events that come at most three days late."""
+    # Spark keeps one state store per shuffle partition and never merges small ones.
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", task_slots(spark))
+    job = HourlyAttempts(session, scratch_path(spark, "hours"))
+    return replay(_finish_columns(session, sf_dir), job, order="event_no")
 
 
 def event_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -58,3 +58,14 @@ SELECT host_name, file_name, count(*) AS stored_lines,
 FROM (SELECT host_name, file_name, byte_pos, line, count(*) AS sent FROM node_logs GROUP BY ALL)
 GROUP BY ALL
 """
+
+# This holds as long as no event comes later than the job's delay allows.
+HOURLY_ATTEMPTS = """
+SELECT regexp_extract(host_path, '[^/]*$') AS node_name,
+       outcome IS NOT DISTINCT FROM 'SUCCESS' AS succeeded,
+       to_timestamp(floor(epoch(event_time) / 3600) * 3600) AS window_start,
+       count(DISTINCT event_no) AS attempts
+FROM history_events
+WHERE event_type = 'ATTEMPT_FINISHED' AND event_time IS NOT NULL AND node_name <> ''
+GROUP BY ALL
+"""

@@ -1,7 +1,7 @@
 """Stream operators with bounded state, for when rows that come too late may be dropped.
 
-The jobs in this package count every row however late it is, and keep their state in tables. These
-operators trade that for state that Spark expires by itself.
+Most jobs in this package count every row however late it is, and keep their state in tables.
+These operators trade that for state that Spark expires by itself.
 """
 
 from __future__ import annotations
@@ -12,13 +12,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def window_counts(df: DataFrame, time: str, by: Sequence[str], length: str, step: str) -> DataFrame:
+    """Rows per key in windows of ``length`` that start every ``step``, such as '1 hour'."""
+    bounds = [F.col(f"window.{side}").alias(f"window_{side}") for side in ("start", "end")]
+    return df.groupBy(*by, F.window(time, length, step)).count().select(*by, *bounds, "count")
+
+
 def rolling_counts(
     stream: DataFrame, time: str, by: Sequence[str], length: str, step: str, max_delay: str
 ) -> DataFrame:
-    """Rows per key in windows of ``length`` that start every ``step``, such as '1 hour'."""
-    windows = stream.withWatermark(time, max_delay).groupBy(*by, F.window(time, length, step))
-    bounds = [F.col(f"window.{side}").alias(f"window_{side}") for side in ("start", "end")]
-    return windows.count().select(*by, *bounds, "count")
+    """``window_counts`` that closes a window once it lies ``max_delay`` behind the latest row."""
+    return window_counts(stream.withWatermark(time, max_delay), time, by, length, step)
 
 
 def timely_and_once(

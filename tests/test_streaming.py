@@ -8,13 +8,14 @@ from pyspark.errors import StreamingQueryException
 from batchyard.runtime.small_tables import local_table
 from batchyard.sources.generations import Generations
 from batchyard.sources.tables import load_table
-from batchyard.streaming import sql, watermarks
+from batchyard.streaming import queries, sql, watermarks
 from batchyard.streaming.backfill import replay
 from batchyard.streaming.documents import DocumentUpsert
-from batchyard.streaming.history import LateEventFilter, RollingTaskCounters
 from batchyard.streaming.job import arriving_rows
+from batchyard.streaming.late_events import LateEventFilter
 from batchyard.streaming.logs import LogCollector
 from batchyard.streaming.retail import RetailIngest, SlidingSales
+from batchyard.streaming.task_counters import FINISH_SCHEMA, HourlyAttempts, RollingTaskCounters
 from tests.support import bag, rows_of, write_files
 
 # Per job: its table, its result, and which rows arrive first and second.
@@ -108,3 +109,28 @@ def test_watermarks_bound_what_is_kept(spark, tmp_path, operator, expected):
         writer = stream.writeStream.trigger(availableNow=True)
         writer.start(output, checkpointLocation=str(tmp_path / "checkpoint")).awaitTermination()
     assert bag(spark.read.parquet(output)) == bag(expected)
+
+
+def test_hourly_attempts_count_every_event_that_comes_in_time(spark, sample):
+    sample.assert_matches(queries.hourly_attempts(spark, sample.path), sql.HOURLY_ATTEMPTS)
+
+
+def test_hourly_attempts_survive_a_replay_and_close_old_hours(spark, tmp_path, monkeypatch):
+    inbox, process = str(tmp_path / "inbox"), HourlyAttempts.process
+
+    def deliver(name, *arrivals):
+        rows = [(no, minutes(at), "ATTEMPT_FINISHED", None, "/rack/node") for no, at in arrivals]
+        local_table(spark, rows, FINISH_SCHEMA).write.parquet(f"{inbox}/{name}")
+        job = HourlyAttempts(spark, str(tmp_path / "job"), max_delay=timedelta(hours=1))
+        job.watch(inbox).awaitTermination()
+        return job.result().select("window_start", "attempts")
+
+    def process_and_stop(*arguments):
+        process(*arguments)
+        raise RuntimeError("stopped on purpose")
+
+    deliver("first", (1, 5), (1, 5), (2, 300))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="on purpose"):
+        patch.setattr(HourlyAttempts, "process", process_and_stop)
+        deliver("second", (2, 300), (3, 310), (4, 6))
+    assert bag(deliver("third", (3, 310), (5, 320))) == bag([(minutes(0), 1), (minutes(300), 3)])
