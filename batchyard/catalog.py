@@ -1,8 +1,8 @@
 """The jobs that the command line offers, by name."""
 
-from batchyard.plans.custom import external
+from batchyard.plans.custom import declared, external
 from batchyard.plans.database import imports, page_views, referrers
-from batchyard.plans.feeds import joins, shaping
+from batchyard.plans.feeds import joins, lookups, shaping
 from batchyard.plans.formats import census, chunks
 from batchyard.plans.history import conversion, diagnosis, records, timings, trace
 from batchyard.plans.index import build, changes, incremental
@@ -65,6 +65,8 @@ BATCH_JOBS = {
     "benchmark-validate": benchmark.run_validate,
     "join": joins.run_merge_join,
     "join-tagged": joins.run_tagged_join,
+    "keys-store": lookups.run_key_set,
+    "pairs-store": lookups.run_sorted_store,
     "select-fields": shaping.run_field_select,
     "partition-fields": shaping.run_key_field_partition,
     "command-job": external.run_command_job,
@@ -108,6 +110,9 @@ REPORTS = {
     "pi": halton.estimate_pi,
     "sort-fingerprints": dumps.fingerprints,
     "join-counters": joins.run_join_counters,
+    "keys-check": lookups.run_key_check,
+    "pairs-closest": lookups.run_closest_keys,
+    "aggregate": declared.run_declared_aggregates,
     "record-counts": census.run_record_counts,
     "tagged-records": read_tagged,
     "history-runtimes": timings.runtime_distributions,

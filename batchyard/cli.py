@@ -96,7 +96,7 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
-    """Run the job that the arguments name, and leave no intermediate data behind."""
+    """Run the job that the arguments name, and remove its intermediate tables afterwards."""
     options = build_parser().parse_args(argv)
     logging.basicConfig(format="%(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)

@@ -8,7 +8,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from batchyard.operators.skew import lookup_join
 from batchyard.runtime.session import task_count
+from batchyard.runtime.workspace import materialize
 
 MEMBERS_PER_TILE = 2048
 
@@ -68,6 +70,22 @@ def shared_sums(
     )
 
 
+def correlatable(entries: DataFrame, member: str, value: str) -> tuple[DataFrame, MatrixShape]:
+    """Enough of the entries to find every correlation exactly, and their shape.
+
+    A member whose value never varies correlates with nothing. That is true of most rare members, so
+    once the members exceed a tile, leaving those out spares most of the products.
+    """
+    shape = MatrixShape.of(entries, member)
+    if shape.members <= MEMBERS_PER_TILE:
+        return entries, shape
+    varies = (F.min(value) < F.max(value)).alias("varies")
+    varying = entries.groupBy(member).agg(varies).where("varies").select(member)
+    kept = lookup_join(entries, varying, [member], shape.members, "left_semi")
+    kept = materialize(kept, "varying-entries")
+    return kept, MatrixShape.of(kept, member)
+
+
 def pearson_similarity(
     entries: DataFrame, group: str, member: str, count: str, shape: MatrixShape | None = None
 ) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
@@ -28,7 +29,10 @@ def inverse(pairs: DataFrame) -> DataFrame:
 
 def tokenize(df: DataFrame, text: str, keep: Sequence[Column | str] = ()) -> DataFrame:
     """One ``word`` row per run of characters other than space, tab, LF, CR and form feed."""
-    pieces = F.split(F.regexp_replace(text, r"[\t\n\r\f]", " "), " ")
+    # Splitting at one plain character is much quicker than a pattern, and most lines need no more.
+    has_other = reduce(or_, (F.col(text).contains(blank) for blank in "\t\n\r\f"))
+    spaced = F.when(has_other, F.regexp_replace(text, r"[\t\n\r\f]", " ")).otherwise(F.col(text))
+    pieces = F.split(spaced, " ")
     return df.select(*keep, F.explode(pieces).alias("word")).where("word != ''")
 
 

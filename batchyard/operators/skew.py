@@ -77,7 +77,11 @@ def skew_join(
 
 
 def lookup_join(
-    facts: DataFrame, side: DataFrame, on: Sequence[str], side_rows: int | None = None
+    facts: DataFrame,
+    side: DataFrame,
+    on: Sequence[str],
+    side_rows: int | None = None,
+    how: str = "left",
 ) -> DataFrame:
     """Attach side data to each fact: on the map side if it is small enough, else by a skew join.
 
@@ -86,8 +90,8 @@ def lookup_join(
     if side_rows is None:
         side_rows = side.count()
     if side_rows <= MAX_BROADCAST_ROWS:
-        return join_null_safe(facts, F.broadcast(side), on, "left")
-    return skew_join(facts, side, on, "left")
+        return join_null_safe(facts, F.broadcast(side), on, how)
+    return skew_join(facts, side, on, how)
 
 
 def split_hot(df: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:

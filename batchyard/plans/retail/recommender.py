@@ -5,7 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from batchyard.operators.cooccurrence import MatrixShape, both_ways, pearson_similarity, shared_sums
+from batchyard.operators.cooccurrence import (
+    MatrixShape,
+    both_ways,
+    correlatable,
+    pearson_similarity,
+    shared_sums,
+)
 from batchyard.operators.scoring import best_unseen
 from batchyard.plans.retail.cleaning import CUSTOMER, customer_purchases
 from batchyard.plans.retail.ratings import read_ratings
@@ -20,7 +26,8 @@ def product_similarity(sales: DataFrame, threshold: float = MIN_SIMILARITY) -> D
     """Pairs of products, by name, that the same customers buy in correlated amounts."""
     weights = customer_purchases(sales).groupBy(*CUSTOMER, "product").count()
     baskets = materialize(weights, "weights").withColumn("customer", F.struct(*CUSTOMER))
-    pairs = pearson_similarity(baskets, "customer", "product", "count")
+    baskets, shape = correlatable(baskets, "product", "count")
+    pairs = pearson_similarity(baskets, "customer", "product", "count", shape)
     similar = pairs.where(F.col("similarity") >= threshold)
     return similar.toDF("product_a", "product_b", "customers", "similarity")
 
@@ -42,7 +49,7 @@ def recommend_by_items(
     """
     if threshold <= 0:
         raise ValueError("the similarity threshold must be positive")
-    shape = MatrixShape.of(ratings, "item_id")
+    ratings, shape = correlatable(ratings, "item_id", "weight")
     pairs = pearson_similarity(ratings, "user_id", "item_id", "weight", shape)
     links = both_ways(pairs.where(F.col("similarity") >= threshold), "similarity")
     return best_unseen(_served(ratings, users), links, shape, k, average=True)

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from batchyard.functions.draws import SYLLABLES
 from batchyard.runtime.session import task_count
-from batchyard.sources.sequence import write_sequence
-from batchyard.sources.text import write_fields
+from batchyard.sources.sequence import read_sequence, write_sequence
+from batchyard.sources.text import read_key_values, write_fields
 
 logger = logging.getLogger(__name__)
 
@@ -115,9 +115,10 @@ def random_bytes(
     return _generate(spark, writers, bytes_per_writer, seed, ranges, blobs, "binary")
 
 
-def _report(records: DataFrame, output: str) -> None:
+def _report(stored: DataFrame, output: str) -> None:
+    """Log how many records and bytes the written files hold."""
     size = F.octet_length("rec_key") + F.octet_length("rec_value")
-    [(count, volume)] = records.agg(F.count("*"), F.zeroifnull(F.sum(size))).collect()
+    [(count, volume)] = stored.agg(F.count("*"), F.zeroifnull(F.sum(size))).collect()
     logger.info("wrote %d records of %d bytes to %s", count, volume, output)
 
 
@@ -133,7 +134,7 @@ def run_random_text(
     """Write a chosen volume of random sentences as 'key TAB value' lines."""
     records = random_text(spark, writers, bytes_per_writer, key_words, value_words, seed)
     write_fields(records, ["rec_key", "rec_value"], output)
-    _report(records, output)
+    _report(read_key_values(spark, output), output)
     return records
 
 
@@ -149,5 +150,5 @@ def run_random_bytes(
     """Write a chosen volume of random binary records as sequence files."""
     records = random_bytes(spark, writers, bytes_per_writer, key_bytes, value_bytes, seed)
     write_sequence(records, output)
-    _report(records, output)
+    _report(read_sequence(spark, output), output)
     return records

@@ -58,12 +58,13 @@ def require_new(spark: SparkSession, path: str) -> None:
         raise FileExistsError(f"output already exists: {path}")
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder; none if there is no such folder."""
+def list_names(spark: SparkSession, folder: str, glob: str) -> list[str]:
+    """The sorted names in a folder that fit ``glob``; none if there is no such folder."""
     filesystem, location = _locate(spark, folder)
     if not filesystem.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in filesystem.listStatus(location))
+    wanted = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(glob)
+    return sorted(status.getPath().getName() for status in filesystem.listStatus(location, wanted))
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:

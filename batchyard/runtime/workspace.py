@@ -70,7 +70,10 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
-    """Like ``materialize``, but the rows keep their partitions and their order."""
+    """Like ``materialize``, but the rows keep their partitions and their order.
+
+    The files belong to Spark, whose cleaner may remove them; a ``scratch_scope`` does not.
+    """
     spark = df.sparkSession
     folder = shared_folder(spark)
     if spark.sparkContext.getCheckpointDir() is None:

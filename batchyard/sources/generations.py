@@ -50,7 +50,8 @@ class Generations:
 
     def names(self) -> list[str]:
         """All generations from oldest to newest, committed or not."""
-        return list(filter(_GENERATION.fullmatch, storage.list_names(self.spark, self.path)))
+        names = storage.list_names(self.spark, self.path, "generation-*")
+        return list(filter(_GENERATION.fullmatch, names))
 
     def latest(self) -> Generation | None:
         """The newest committed generation."""

@@ -109,8 +109,7 @@ def write_routed_sequences(pairs: DataFrame, path: str) -> None:
     )
     with storage.temporary_folder(spark, f"{path}/_unrouted") as work:
         write_sequence(placed.repartitionById(max(1, len(owners)), "_part"), f"{work}/parts")
-        for name in storage.list_names(spark, f"{work}/parts"):
-            if name.startswith("part-"):
-                folder = f"route={quote(owners[int(name.rpartition('-')[2])], safe='')}"
-                storage.rename(spark, f"{work}/parts/{name}", f"{path}/{folder}/{name}")
+        for name in storage.list_names(spark, f"{work}/parts", "part-*"):
+            folder = f"route={quote(owners[int(name.rpartition('-')[2])], safe='')}"
+            storage.rename(spark, f"{work}/parts/{name}", f"{path}/{folder}/{name}")
     storage.mark_complete(spark, path)

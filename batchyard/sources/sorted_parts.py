@@ -59,7 +59,7 @@ def _write_in_pieces(pairs: DataFrame, part_no: Column, parts: int, path: str) -
     ):
         folder, piece_no = f"{work}/sorted", part_no + F.col("slice")
         _write_sorted(slicing.assign(pairs, "slice"), piece_no, parts + len(cut_parts), folder)
-        written, divided = set(storage.list_names(spark, folder)), []
+        written, divided = set(storage.list_names(spark, folder, "part-*")), []
         for part, numbers in enumerate(pairwise(first_pieces)):
             names = [name for name in map(_file_name, range(*numbers)) if name in written]
             if len(names) == 1:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from batchyard.operators import cooccurrence, scoring
 from batchyard.operators.kmeans import kmeans_from_products
+from batchyard.operators.rows import union_all
 from batchyard.plans.retail import (
     cleaning,
     flow,
@@ -127,6 +128,25 @@ def test_a_large_catalogue_is_scored_alike(spark, sample, monkeypatch, query, st
     sample.assert_matches(query(spark, sample.path), statement)
 
 
+def test_one_customers_long_tail_changes_no_similarity_and_is_not_multiplied(spark, sample):
+    purchases = load_table(spark, sample.path, "purchases")
+    oddments = spark.range(200_000).selectExpr(
+        "'storeCode_ZZ' store_code", "'walk' first_name", "'in' last_name", "string(id) product"
+    )
+    pairs = recommender.product_similarity(union_all([purchases, oddments]))
+    sample.assert_matches(pairs, sql.PRODUCT_SIMILARITY)
+
+
+def test_as_many_sales_are_generated_as_the_ledger_holds(spark, sample):
+    [(rows,)] = sample.sql("SELECT count(*) FROM purchases")
+    numbers = queries.generated_transactions(spark, sample.path).select("state_code", "txn_no")
+    quotas = {
+        state: sample.sql(f"SELECT ceil({rows}::FLOAT * {share}::FLOAT)::INT")[0][0]
+        for state, share in generator.STATE_SHARES.items()
+    }
+    assert bag(numbers) == bag((state, n + 1) for state in quotas for n in range(quotas[state]))
+
+
 def test_a_user_list_limits_who_is_served(spark, sample, tmp_path):
     everyone = sample.sql(sql.ITEM_RECOMMENDATIONS)
     user = everyone[0][0]

@@ -101,6 +101,7 @@ def test_benchmark_records_match_the_stepped_generator(spark, tmp_path):
 
 def test_the_benchmark_sorts_all_its_records(spark, sample):
     [(rows,)] = sample.sql("SELECT count(*) FROM purchases")
+    assert bag(queries.benchmark_records(spark, sample.path)) == bag(stepped_records(rows))
     ordered = sorted((key, row) for row, key, _ in stepped_records(rows))
     expected = [(row, key, place) for place, (key, row) in enumerate(ordered, 1)]
     assert bag(queries.sorted_benchmark_records(spark, sample.path)) == bag(expected)
