@@ -14,7 +14,7 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from batchyard.operators import skew
+from batchyard.operators.skew import TableSize, lookup_join
 from batchyard.runtime import storage
 
 WORD_BITS = 64
@@ -97,10 +97,7 @@ class BloomFilter:
         """Add the column ``verdict``: false only if the key is certainly not in the filter."""
         words = self.words.toDF("_word_no", "_bits")
         probes = df.withColumn("_word_no", self.shape.word_of(key))
-        if self.shape.words <= skew.MAX_BROADCAST_ROWS:
-            found = probes.join(F.broadcast(words), "_word_no", "left")
-        else:
-            found = skew.skew_join(probes, words, ["_word_no"], "left")
+        found = lookup_join(probes, words, ["_word_no"], side_size=TableSize(self.shape.words))
         unset = self.shape.mask_of(key).bitwiseAND(F.bitwise_not(F.zeroifnull("_bits")))
         return found.select(*df.columns, (unset == 0).alias(verdict))
 

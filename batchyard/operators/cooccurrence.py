@@ -81,7 +81,7 @@ def correlatable(entries: DataFrame, member: str, value: str) -> tuple[DataFrame
         return entries, shape
     varies = (F.min(value) < F.max(value)).alias("varies")
     varying = entries.groupBy(member).agg(varies).where("varies").select(member)
-    kept = lookup_join(entries, varying, [member], shape.members, "left_semi")
+    kept = lookup_join(entries, materialize(varying, "varying-members"), [member], "left_semi")
     kept = materialize(kept, "varying-entries")
     return kept, MatrixShape.of(kept, member)
 

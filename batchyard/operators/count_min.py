@@ -13,7 +13,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from batchyard.operators.skew import broadcast_if_small
+from batchyard.operators.skew import TableSize, broadcast_if_small
 from batchyard.runtime import storage
 
 SHAPE_NOTE = "_SHAPE"
@@ -64,7 +64,7 @@ class CountMinSketch:
 
     def estimate(self, df: DataFrame, key: str, name: str = "estimate") -> DataFrame:
         """Add each row's estimate: the least of its key's counters."""
-        counters = broadcast_if_small(self.counters, self.width * self.depth)
+        counters = broadcast_if_small(self.counters, TableSize(self.width * self.depth))
         tallies = [f"_tally_{row}" for row in range(self.depth)]
         asked = df
         for tally, cell in zip(tallies, _cells(key, self.width, self.depth)):

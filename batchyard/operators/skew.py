@@ -5,9 +5,11 @@ from __future__ import annotations
 import logging
 import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from batchyard.runtime.session import shuffle_width
 from batchyard.runtime.small_tables import collect_largest, local_table
@@ -19,11 +21,32 @@ ROWS_PER_PIECE = 20_000
 PIECES_PER_TASK = 4
 SAMPLE_FRACTION = 0.01
 MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_BYTES = 32 << 20
 
 
-def broadcast_if_small(df: DataFrame, rows: int) -> DataFrame:
-    """Mark a table of narrow rows for broadcasting if their known number allows it."""
-    return F.broadcast(df) if rows <= MAX_BROADCAST_ROWS else df
+class TableSize(NamedTuple):
+    """A table's rows, and the bytes in those of its columns that have no fixed width."""
+
+    rows: int
+    bytes: int = 0
+
+    @classmethod
+    def of(cls, df: DataFrame) -> TableSize:
+        """Measure both in one pass."""
+        open_ended = StringType | BinaryType | ArrayType | MapType | StructType
+        names = [field.name for field in df.schema if isinstance(field.dataType, open_ended)]
+        size = F.octet_length(F.concat_ws("", *(F.col(name).cast("string") for name in names)))
+        return cls(*df.agg(F.count("*"), F.zeroifnull(F.sum(size))).first())
+
+    @property
+    def fits_broadcast(self) -> bool:
+        """Whether every executor can be given a copy."""
+        return self.rows <= MAX_BROADCAST_ROWS and self.bytes <= MAX_BROADCAST_BYTES
+
+
+def broadcast_if_small(df: DataFrame, size: TableSize) -> DataFrame:
+    """Mark a table for broadcasting if a known upper bound on its size allows it."""
+    return F.broadcast(df) if size.fits_broadcast else df
 
 
 def row_salt(df: DataFrame, pieces: Column) -> Column:
@@ -80,16 +103,14 @@ def lookup_join(
     facts: DataFrame,
     side: DataFrame,
     on: Sequence[str],
-    side_rows: int | None = None,
     how: str = "left",
+    side_size: TableSize | None = None,
 ) -> DataFrame:
     """Attach side data to each fact: on the map side if it is small enough, else by a skew join.
 
-    ``side_rows`` is a known upper bound on the side's size, and saves counting it.
+    ``side_size`` is a known upper bound, and saves measuring the side.
     """
-    if side_rows is None:
-        side_rows = side.count()
-    if side_rows <= MAX_BROADCAST_ROWS:
+    if (side_size or TableSize.of(side)).fits_broadcast:
         return join_null_safe(facts, F.broadcast(side), on, how)
     return skew_join(facts, side, on, how)
 

@@ -21,6 +21,8 @@ SEGMENT_SCHEMA = (
     "term string, op_no bigint, doc_id string, batch_no int, deleted boolean, replaces boolean, "
     "terms bigint, term_freq bigint, shard_no int"
 )
+# With more segments than this, an update also merges them into one.
+MAX_SEGMENTS = 32
 _CHANGE = ["op_no", "doc_id", "batch_no", "deleted", "replaces", "terms", "shard_no"]
 
 
@@ -44,6 +46,8 @@ class ShardedIndex:
         state = self._state()
         if state["batch_no"] is None or batch_no > state["batch_no"]:
             self._commit(self._segment(batch), state["segments"], batch_no)
+            if len(state["segments"]) >= MAX_SEGMENTS:
+                self.optimize()
 
     def optimize(self) -> None:
         """Commit a generation with a single segment that holds only the live copies."""
@@ -66,22 +70,10 @@ class ShardedIndex:
         return rows.select("term", "op_no", "doc_id", "shard_no", "term_freq")
 
     def _segment(self, batch: DataFrame) -> DataFrame:
-        """Shuffle the texts once, to as many tasks as each shard needs; count terms there."""
+        """The texts are shuffled once; their terms are then counted where they lie."""
         shard_no = shard_of(F.col("doc_id"), self._shards)
-        changes = parse_changes(batch)[0].withColumn("shard_no", shard_no)
-        sizes = dict(changes.groupBy("shard_no").count().collect())
-        tasks = [
-            task_count(self._spark, sizes.get(shard, 0), least=2_000, most=200_000)
-            for shard in range(self._shards)
-        ]
-        first_task, own_tasks = (
-            F.get(array_literal(per_shard), "shard_no")
-            for per_shard in (accumulate(tasks, initial=0), tasks)
-        )
-        task = first_task + F.pmod(F.hash("op_no"), own_tasks)
         return (
-            changes.withColumn("task", task.cast("int"))
-            .repartitionById(sum(tasks), "task")
+            self._dealt_to_tasks(parse_changes(batch)[0].withColumn("shard_no", shard_no))
             .withColumn("words", F.coalesce(terms_of("content"), F.array()))
             .withColumn("terms", F.size(F.array_distinct("words")).cast("bigint"))
             .withColumn("term", F.explode(F.array_append("words", F.lit(None).cast("string"))))
@@ -90,6 +82,17 @@ class ShardedIndex:
             .drop("task")
         )
 
+    def _dealt_to_tasks(self, changes: DataFrame) -> DataFrame:
+        """Give each shard as many tasks as its changes call for, and each change its ``task``."""
+        sizes = dict(changes.groupBy("shard_no").count().collect())
+        tasks = [
+            task_count(self._spark, sizes.get(shard_no, 0), least=2_000, most=200_000)
+            for shard_no in range(self._shards)
+        ]
+        first_task = F.get(array_literal(accumulate(tasks, initial=0)), "shard_no")
+        task = first_task + F.pmod(F.hash("op_no"), F.get(array_literal(tasks), "shard_no"))
+        return changes.withColumn("task", task.cast("int")).repartitionById(sum(tasks), "task")
+
     def _commit(self, segment: DataFrame, earlier: list[str], batch_no: int | None) -> None:
         ordered = segment.sortWithinPartitions("shard_no", "term")
         with self._generations.publish() as generation:

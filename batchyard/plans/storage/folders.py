@@ -62,9 +62,8 @@ def ownership_changes(listing: DataFrame, rules: DataFrame) -> DataFrame:
     """
     key = [*_ROOT, "rule_path"]
     rules = rules.select(*_ROOT, "rel_path", "owner_name").toDF(*key, "new_owner").dropna()
-    per_path = rules.groupBy(*key).count()
-    paths, rule_count = per_path.agg(F.count("*"), F.zeroifnull(F.sum("count"))).first()
-    verify(paths == rule_count, f"{rule_count - paths} rules repeat the path of another")
+    repeated = rules.groupBy(*key).count().where("count > 1").first()
+    verify(repeated is None, f"the rules repeat a path: {repeated}")
 
     reach = listing.select(
         *_ROOT,
@@ -72,7 +71,7 @@ def ownership_changes(listing: DataFrame, rules: DataFrame) -> DataFrame:
         F.col("owner_name").alias("old_owner"),
         F.posexplode(lineage_of(F.col("rel_path"))).alias("depth", "rule_path"),
     )
-    ruled = lookup_join(reach, rules, key, rule_count).where(F.isnotnull("new_owner"))
+    ruled = lookup_join(reach, rules, key).where(F.isnotnull("new_owner"))
     return (
         latest(ruled, [*_ROOT, "rel_path"], "depth")
         .where("old_owner IS DISTINCT FROM new_owner")

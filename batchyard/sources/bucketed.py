@@ -3,34 +3,34 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from batchyard.operators.skew import hot_keys, spread_by
 from batchyard.runtime import storage
 
 LAYOUT_NOTE = "_BUCKETS"
 
 
 def write_bucketed(pairs: DataFrame, path: str, buckets: int) -> DataFrame:
-    """Store pairs in a new folder, bucketed and sorted by ``rec_key``, and return the table.
+    """Store pairs in a new folder, bucketed and sorted by ``rec_key``, and return them from there.
 
     A bucket is one file, unless it is so large that several tasks share the writing.
     """
     spark = pairs.sparkSession
     storage.require_new(spark, path)
-    table = _table_name()
-    (
-        pairs.withColumn("_bucket", F.pmod(F.hash("rec_key"), buckets))
-        .hint("rebalance", "_bucket")
-        .drop("_bucket")
-        .write.bucketBy(buckets, "rec_key")
-        .sortBy("rec_key")
-        .saveAsTable(table, format="parquet", path=storage.full_path(spark, path))
-    )
-    layout = {"buckets": buckets, "columns": pairs.schema.toDDL()}
+    is_skewed = hot_keys(pairs, ["rec_key"]) is not None
+    placed = pairs.withColumn("_bucket", F.pmod(F.hash("rec_key"), buckets))
+    spread = spread_by(placed, ["_bucket"]) if is_skewed else placed.hint("rebalance", "_bucket")
+    with _passing_table(spark) as table:
+        writer = spread.drop("_bucket").write.bucketBy(buckets, "rec_key").sortBy("rec_key")
+        writer.saveAsTable(table, format="parquet", path=storage.full_path(spark, path))
+    layout = {"buckets": buckets, "columns": pairs.schema.toDDL(), "is_skewed": is_skewed}
     storage.write_note(spark, f"{path}/{LAYOUT_NOTE}", json.dumps(layout))
-    return _detach(spark, table)
+    return read_bucketed(spark, path)
 
 
 def is_bucketed(spark: SparkSession, path: str) -> bool:
@@ -44,27 +44,35 @@ def bucket_count(spark: SparkSession, path: str) -> int:
 
 
 def read_bucketed(spark: SparkSession, path: str) -> DataFrame:
-    """A stored data set, entered in the catalog because only there can Spark learn of buckets."""
-    layout, table = _layout(spark, path), _table_name()
-    spark.sql(
-        f"CREATE TABLE {table} ({layout['columns']}) USING parquet "
-        f"CLUSTERED BY (rec_key) SORTED BY (rec_key) INTO {int(layout['buckets'])} BUCKETS "
-        "LOCATION {location}",
-        location=storage.full_path(spark, path),
-    )
-    return _detach(spark, table)
+    """A stored data set, bucket by bucket.
+
+    One with a hot key is read as plain files instead, since Spark gives each bucket to one task.
+    """
+    layout = _layout(spark, path)
+    if layout["is_skewed"]:
+        return spark.read.schema(layout["columns"]).parquet(path)
+    with _passing_table(spark) as table:
+        spark.sql(
+            f"CREATE TABLE {table} ({layout['columns']}) USING parquet "
+            f"CLUSTERED BY (rec_key) SORTED BY (rec_key) INTO {int(layout['buckets'])} BUCKETS "
+            "LOCATION {location}",
+            location=storage.full_path(spark, path),
+        )
+        return spark.table(table)
 
 
 def _layout(spark: SparkSession, path: str) -> dict:
     return json.loads(storage.read_note(spark, f"{path}/{LAYOUT_NOTE}"))
 
 
-def _detach(spark: SparkSession, table: str) -> DataFrame:
-    """A table's rows, leaving no entry in the catalog. It is external, so its files stay."""
-    rows = spark.table(table)
-    spark.sql(f"DROP TABLE {table}")
-    return rows
+@contextmanager
+def _passing_table(spark: SparkSession) -> Iterator[str]:
+    """A name in the catalog, where alone Spark can learn of buckets, for the length of the block.
 
-
-def _table_name() -> str:
-    return storage.unique_name("bucketed").replace("-", "_")
+    The table is external, so dropping it leaves its files and any DataFrame that reads them.
+    """
+    table = storage.unique_name("bucketed").replace("-", "_")
+    try:
+        yield table
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {table}")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from batchyard.errors import verify
 from batchyard.functions.times import span_millis
 from batchyard.operators.running import Frame, greatest, with_running
-from batchyard.operators.skew import broadcast_if_small, lookup_join
+from batchyard.operators.skew import TableSize, broadcast_if_small, lookup_join
 from batchyard.plans.history.events import EVENT_SCHEMA
 from batchyard.streaming.job import StreamJob, cached
 
@@ -60,16 +60,16 @@ class LateEventFilter(StreamJob):
 
     def _judge(self, batch: DataFrame) -> DataFrame:
         """Each new event once, judged by the stored marks and the batch's earlier events."""
-        rows = batch.count()
+        size = TableSize.of(batch.select("job_id"))
         in_order = with_running(
             batch.withColumn("arrival", F.monotonically_increasing_id()),
             order=["event_no", "arrival"],
             by=["job_id"],
-            rows=rows,
+            rows=size.rows,
             mark_in_batch=greatest("event_time", Frame.BEFORE),
             last_no_in_batch=greatest("event_no", Frame.BEFORE),
         )
-        jobs = broadcast_if_small(batch.select("job_id").distinct(), rows)
+        jobs = broadcast_if_small(batch.select("job_id").distinct(), size)
         stored = self.marks.read().join(jobs, "job_id", "left_semi")
 
         time, behind = F.col("event_time"), F.col("behind_ms")
@@ -77,7 +77,7 @@ class LateEventFilter(StreamJob):
         lag = F.zeroifnull(span_millis(time, F.greatest("mark", "mark_in_batch")))
         verdict = F.when(behind > self._tolerance_ms, "late").when(behind >= 0, "accepted")
         return (
-            lookup_join(in_order, stored, ["job_id"], side_rows=rows)
+            lookup_join(in_order, stored, ["job_id"], side_size=size)
             .where(F.coalesce(is_new, F.lit(True)))
             .select(*batch.columns, F.when(time.isNotNull(), lag).alias("behind_ms"))
             .withColumn("verdict", verdict.otherwise("no_time"))

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from batchyard.operators.skew import broadcast_if_small
+from batchyard.operators.skew import TableSize, broadcast_if_small
 from batchyard.streaming.job import StreamJob, summed
 
+DIGEST_BITS = 256
 _FILE = ["host_name", "file_name"]
 _LINE = [*_FILE, "byte_pos", "line"]
 
@@ -30,8 +31,9 @@ class LogCollector(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         # Host and file names hold no slash, so joining the fields with one is unambiguous.
-        digest = F.unhex(F.sha2(F.concat_ws("/", *_LINE), 256)).alias("digest")
-        asked = broadcast_if_small(batch.select(digest), batch.count())
+        digest = F.unhex(F.sha2(F.concat_ws("/", *_LINE), DIGEST_BITS)).alias("digest")
+        rows = batch.count()
+        asked = broadcast_if_small(batch.select(digest), TableSize(rows, rows * DIGEST_BITS // 8))
         stored = self.lines.read().join(asked, "digest", "left_semi")
         fresh = batch.select(*_LINE, digest).distinct().join(stored, "digest", "left_anti")
         self.add(batch_id, {self.received: batch.groupBy(*_FILE).count(), self.lines: fresh})

@@ -3,6 +3,7 @@
 import pytest
 
 from batchyard.plans.index import build, changes, incremental, sql
+from batchyard.sources.generations import Generations
 from batchyard.sources.tables import load_table, table_path
 from tests.support import bag, read_parquet_in_order, write_files
 
@@ -42,3 +43,10 @@ def test_a_stopped_update_resumes_without_applying_a_batch_twice(spark, awkward,
     assert bag(index.postings()) == postings
     awkward.assert_matches(index.copies(), sql.INDEXED_COPIES)
     assert {term for term, _, doc_id, *_ in postings if doc_id == "a"} == {"new"}
+
+
+def test_many_segments_are_merged_along_the_way(spark, awkward, tmp_path, monkeypatch):
+    monkeypatch.setattr(incremental, "MAX_SEGMENTS", 1)
+    copies = incremental.run_index_update(spark, table_path(awkward.path, "doc_ops"), str(tmp_path))
+    awkward.assert_matches(copies, sql.INDEXED_COPIES)
+    assert len(Generations(spark, str(tmp_path)).latest().notes["segments"]) == 1

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from batchyard.operators import merge_join, skew
 from batchyard.plans.feeds import joins
 from batchyard.runtime.small_tables import local_table
-from batchyard.sources.bucketed import read_bucketed
+from batchyard.sources.bucketed import read_bucketed, write_bucketed
 from tests.support import bag, lines_in, plan_of, rows_of, write_files
 
 # Per key, how many rows each of three sources has.
@@ -116,3 +116,20 @@ def test_the_tagged_join_caps_in_input_order_and_applies_the_users_rule(spark, t
     output = str(tmp_path / "joined")
     joins.run_tagged_join(spark, inputs, output, 3, lambda tags, values: F.array_join(values, "+"))
     assert sorted(lines_in(output)) == ["k\ta+c", "k\tb+c", "lone\tz"]
+
+
+def test_few_but_wide_rows_are_not_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 1000)
+    side = spark.range(2).select("id", F.repeat(F.lit("é"), 300).alias("text"))
+    assert skew.TableSize.of(side) == (2, 1200)
+    assert not skew.TableSize.of(side).fits_broadcast
+    assert skew.TableSize.of(side.drop("text")).fits_broadcast
+
+
+def test_a_hot_keys_bucket_is_written_and_read_by_several_tasks(spark, tmp_path, tiny_tasks):
+    pairs = spark.range(600).selectExpr("if(id % 3 = 0, 'hot', string(id)) rec_key", "id rec_value")
+    stored = write_bucketed(pairs, str(tmp_path / "pairs"), buckets=4)
+    assert bag(stored) == bag(pairs)
+    assert "Bucketed: true" not in plan_of(stored.groupBy("rec_key").count())
+    assert stored.where("rec_key = 'hot'").select(F.spark_partition_id()).distinct().count() > 1
+    assert not [table for table in spark.catalog.listTables() if not table.isTemporary]
