@@ -71,9 +71,12 @@ def hot_keys(df: DataFrame, on: Sequence[Column | str]) -> DataFrame | None:
     ``_key_hash`` and the number of ``_pieces`` to split it into.
     """
     all_pieces = PIECES_PER_TASK * shuffle_width(df.sparkSession)
+    least_piece = ROWS_PER_PIECE * SAMPLE_FRACTION
     sampled = df.sample(SAMPLE_FRACTION, seed=0).select(F.xxhash64(*on).alias("key_hash"))
-    counts = dict(collect_largest(sampled.rollup("key_hash").count(), "count", all_pieces + 1))
-    per_piece = max(counts.pop(None, 0) / all_pieces, ROWS_PER_PIECE * SAMPLE_FRACTION)
+    # The row without a key holds the size of the whole sample.
+    frequent = sampled.rollup("key_hash").count().where(F.col("count") > least_piece)
+    counts = dict(collect_largest(frequent, "count", all_pieces + 1))
+    per_piece = max(counts.pop(None, 0) / all_pieces, least_piece)
     hot = [(key, math.ceil(rows / per_piece)) for key, rows in counts.items() if rows > per_piece]
     if not hot:
         return None

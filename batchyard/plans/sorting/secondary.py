@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from batchyard.functions.columns import computed_once
 from batchyard.operators.rows import union_all
 from batchyard.operators.running import with_position
 from batchyard.operators.skew import split_hot
@@ -21,11 +22,15 @@ GROUP_SEPARATOR = "-" * 48
 
 def parse_pairs(lines: DataFrame) -> DataFrame:
     """A line's first two numbers. A blank line gives nothing, and a missing second number is 0."""
-    numbers = F.split(F.trim(F.replace("line", F.lit("\t"), F.lit(" "))), " +", 3)
-    return lines.where(F.col("line").rlike(r"[^ \t]")).select(
-        "line_id",
-        F.get(numbers, 0).cast("bigint").alias("first_no"),
-        F.zeroifnull(F.get(numbers, 1).cast("bigint")).alias("second_no"),
+    numbers = F.array_remove(F.split(F.replace("line", F.lit("\t"), F.lit(" ")), " "), "")
+    return (
+        lines.withColumn("numbers", computed_once(numbers))
+        .where(F.size("numbers") > 0)
+        .select(
+            "line_id",
+            F.get("numbers", 0).cast("bigint").alias("first_no"),
+            F.zeroifnull(F.get("numbers", 1).cast("bigint")).alias("second_no"),
+        )
     )
 
 

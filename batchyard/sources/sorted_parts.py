@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator, Sequence
+from dataclasses import replace
 from itertools import accumulate, pairwise
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +18,7 @@ from batchyard.sources.sequence import WRITABLES, write_sequence
 from batchyard.sources.trees import Tree, byte_range, run_for_each, writable_tree
 
 _PAIR = ["rec_key", "rec_value"]
+CUT_VALUE_BYTES = 256
 # An uncompressed file begins with a version, two class names, two flags and a count of notes. Then
 # comes its own random marker, which recurs between the records so that readers can start anywhere.
 MARKER_BYTES = 16
@@ -45,10 +47,17 @@ def _write_sorted(pairs: DataFrame, file_no: Column, files: int, path: str) -> N
     write_sequence(placed.sortWithinPartitions(*_PAIR), path)
 
 
+def _even_slices(pairs: DataFrame, part_no: Column) -> Slicing:
+    """Slices in the order of the whole pairs. Any point can be a cut, so short ones are sampled."""
+    short_value = F.substring("rec_value", 1, CUT_VALUE_BYTES)
+    slicing = Slicing.sample(pairs, composite_key([part_no, "rec_key", short_value, "read_no"]))
+    return replace(slicing, key=composite_key([part_no, *_PAIR, "read_no"]))
+
+
 def _write_in_pieces(pairs: DataFrame, part_no: Column, parts: int, path: str) -> None:
     """A piece is a part's share of one even slice. Both numbers rise, so their sum names it."""
     spark = pairs.sparkSession
-    slicing = Slicing.sample(pairs, composite_key([part_no, *_PAIR, "read_no"]))
+    slicing = _even_slices(pairs, part_no)
     [(cut_parts,)] = spark.range(1).select(slicing.cuts()["k0"]).collect()
     cuts_within = Counter(cut_parts)
     first_pieces = accumulate((1 + cuts_within[part] for part in range(parts)), initial=0)
