@@ -4,36 +4,28 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from batchyard.errors import require_positive
-from batchyard.functions.numbers import bucket_of, quotient
-from batchyard.operators.distributions import value_counts
-from batchyard.operators.running import Frame, total, with_running
+from batchyard.functions.numbers import bucket_of
+from batchyard.operators.numbering import number_rows
 from batchyard.runtime.small_tables import local_table
-from batchyard.runtime.workspace import materialize
 
 
 def cut_points(sample: DataFrame, key: str, parts: int) -> list:
     """The fewer than ``parts`` distinct keys at even steps through the sorted sample.
 
-    Of m keys, step i picks the one at place ``min(m - 1, round(m * i / parts))`` from 0.
+    Of m keys, step i picks the one at place ``min(m - 1, round(m * i / parts))`` from 0, with
+    halves rounded up. The sample's other columns let the sort spread a hot key over many tasks.
     """
     require_positive(parts=parts)
-    counts = materialize(value_counts(sample, [], key), "key-sample")
-    ranked = with_running(
-        counts, [key], end=total("occurrences"), m=total("occurrences", Frame.GROUP)
-    )
-    m, end = F.col("m"), F.col("end")
-
-    def steps_before(place: Column) -> Column:
-        """How many of the steps land on a place below ``place``."""
-        landed = F.least(quotient((2 * place - 1) * parts - 1, 2 * m), F.lit(parts - 1))
-        return F.when(place == 0, 0).when(place == m, parts - 1).otherwise(landed)
-
-    picked = ranked.where(steps_before(end) > steps_before(end - F.col("occurrences")))
-    return sorted(cut for (cut,) in picked.select(key).collect())
+    others = [name for name in sample.columns if name != key]
+    ranked = number_rows(sample.orderBy(key, *others).select(key), "_rank")
+    m = ranked.count()
+    places = {min(m - 1, (2 * m * step + parts) // (2 * parts)) for step in range(1, parts)}
+    picked = ranked.where((F.col("_rank") - 1).isin(places)).select(key).distinct()
+    return sorted(cut for (cut,) in picked.collect())
 
 
 def part_sizes(df: DataFrame, key: str, cuts: Sequence) -> DataFrame:
