@@ -84,22 +84,36 @@ def hot_keys(df: DataFrame, on: Sequence[Column | str]) -> DataFrame | None:
     return F.broadcast(local_table(df.sparkSession, hot, "_key_hash bigint, _pieces int"))
 
 
-def skew_join(
-    facts: DataFrame, other: DataFrame, on: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """``join_null_safe`` for ``facts`` with hot keys, against few rows per key in ``other``.
+def salt_hot_keys(
+    facts: DataFrame, other: DataFrame, on: Sequence[str], identity: Sequence[str] = ()
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both tables and the columns on which they now meet: ``on``, and ``_salt`` if a key is hot.
 
-    A hot key's fact rows are dealt out over several pieces, and only its partners are repeated
-    for each piece. Identical fact rows share a piece, so give them an id. This also covers the
-    joins that adaptive execution leaves alone, such as those with an aggregate on one side.
+    A hot key's fact rows are dealt out over several pieces by their ``identity`` columns, by
+    default all, and only its partners are repeated for each piece.
     """
     hot = hot_keys(facts, on)
     if hot is None:
-        return join_null_safe(facts, other, on, how)
+        return facts, other, list(on)
     pieces = F.coalesce("_pieces", F.lit(1))
-    salted_facts = _salted(facts, on, hot, row_salt(facts, pieces))
+    salted_facts = _salted(facts, on, hot, row_salt(facts.select(*identity or "*"), pieces))
     partners = _salted(other, on, hot, F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return join_null_safe(salted_facts, partners, [*on, "_salt"], how).drop("_salt")
+    return salted_facts, partners, [*on, "_salt"]
+
+
+def skew_join(
+    facts: DataFrame,
+    other: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    identity: Sequence[str] = (),
+) -> DataFrame:
+    """``join_null_safe`` for ``facts`` with hot keys, against few rows per key in ``other``.
+
+    Identical fact rows share a task, so give them an id; see ``salt_hot_keys``. This also covers
+    the joins that adaptive execution leaves alone, such as those with an aggregate on one side.
+    """
+    return join_null_safe(*salt_hot_keys(facts, other, on, identity), how).drop("_salt")
 
 
 def lookup_join(
