@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchyard.functions.text import split_on
 from batchyard.operators.rows import latest, split_faulty
-from batchyard.runtime.small_tables import collect_bounded
+from batchyard.runtime.storage import list_names
+from batchyard.runtime.workspace import scratch_path
 from batchyard.sources.generations import IncrementalTable
 
 # Every other op, known or not, inserts.
 DELETE_OPS = ["d", "del", "delete"]
 UPDATE_OPS = ["u", "upd", "update"]
 REJECTED_SCHEMA = "op_no bigint, line string, fault string"
-MAX_BATCHES = 100_000
 
 
 def parse_changes(log: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -48,10 +50,14 @@ def surviving_documents(log: DataFrame) -> DataFrame:
     return last_changes(parse_changes(log)[0]).where("NOT deleted").drop("deleted")
 
 
-def batches_of(log: DataFrame) -> list[tuple[int, DataFrame]]:
-    """The log's batches in ascending ``batch_no``."""
-    numbers = collect_bounded(log.select("batch_no").distinct(), MAX_BATCHES, "batches")
-    return [(number, log.where(F.col("batch_no") == number)) for (number,) in sorted(numbers)]
+def batches_of(log: DataFrame) -> Iterator[tuple[int, DataFrame]]:
+    """The log's batches in ascending ``batch_no``. It is read once, however many there are."""
+    spark, folder = log.sparkSession, scratch_path(log.sparkSession, "batches")
+    keyed = log.withColumn("batch", F.col("batch_no")).hint("rebalance", "batch")
+    keyed.write.parquet(folder, partitionBy="batch")
+    names = list_names(spark, folder, "batch=*")
+    for number in sorted(int(name.removeprefix("batch=")) for name in names):
+        yield number, spark.read.schema(log.schema).parquet(f"{folder}/batch={number}")
 
 
 class DocumentTable:

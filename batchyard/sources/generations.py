@@ -107,6 +107,10 @@ class IncrementalTable:
     Adding a batch costs only that batch. ``merge`` says how rows of the same key combine, which
     turns additions into upserts; it is applied on reading and whenever pieces are compacted, so
     it must accept its own output. Without it the table is append-only.
+
+    Pieces are compacted in tiers: sixteen of one tier become one of the next. A row is therefore
+    rewritten once each time the number of batches grows sixteenfold. Every file is sorted by the
+    column ``cluster_by``, if given, so that filters on it skip most pages.
     """
 
     MAX_FRESH_PIECES = 16
@@ -117,17 +121,20 @@ class IncrementalTable:
         path: str,
         schema: str,
         merge: Callable[[DataFrame], DataFrame] | None = None,
+        cluster_by: str | None = None,
     ):
         self._spark = spark
         self._generations = Generations(spark, path)
         self._schema = schema
         self._merge = merge
+        self._cluster_by = cluster_by
 
     def read(self) -> DataFrame:
         """The table as of its last commit."""
         state = self._state()
         rows = self._pieces(state["compacted"] + state["fresh"])
-        return self._merge(rows) if self._merge and state["fresh"] else rows
+        is_merged = not state["fresh"] and len(state["compacted"]) <= 1
+        return self._merge(rows) if self._merge and not is_merged else rows
 
     def stage(self, rows: DataFrame, batch_id: int | None = None) -> Generation | None:
         """Write a batch that stays unseen until its ``commit``; None if it was added before."""
@@ -157,18 +164,24 @@ class IncrementalTable:
             return
         with self._generations.publish() as piece:
             self._write(rows, piece)
-            piece.notes = {"compacted": [piece.name], "fresh": [], "batch_id": batch_id}
+            piece.notes = dict(compacted=[piece.name], tiers=[1], fresh=[], batch_id=batch_id)
 
     def compact(self) -> None:
         """Rewrite the recent pieces as few large files. The table's content does not change."""
         state = self._state()
         if not state["fresh"]:
             return
-        rows = self.read() if self._merge else self._pieces(state["fresh"]).hint("rebalance")
-        untouched = [] if self._merge else state["compacted"]
+        older, tiers, recent, tier = state["compacted"], state["tiers"], state["fresh"], 1
+        peers = self.MAX_FRESH_PIECES - 1
+        while tiers[-peers:] == [tier] * peers:
+            older, tiers, recent = older[:-peers], tiers[:-peers], older[-peers:] + recent
+            tier += 1
+        rows = self._pieces(recent)
+        rows = self._merge(rows) if self._merge else rows.hint("rebalance")
         with self._generations.publish() as piece:
             self._write(rows, piece)
-            piece.notes = {**state, "compacted": [*untouched, piece.name], "fresh": []}
+            compacted = {"compacted": [*older, piece.name], "tiers": [*tiers, tier]}
+            piece.notes = {**state, **compacted, "fresh": []}
 
     def superseded(self) -> list[str]:
         """Folders that the table no longer reads, for its owner to archive or delete."""
@@ -179,7 +192,7 @@ class IncrementalTable:
 
     def _state(self) -> dict:
         latest = self._generations.latest()
-        return latest.notes if latest else {"compacted": [], "fresh": [], "batch_id": None}
+        return latest.notes if latest else dict(compacted=[], tiers=[], fresh=[], batch_id=None)
 
     @staticmethod
     def _is_replay(state: dict, batch_id: int | None) -> bool:
@@ -191,6 +204,6 @@ class IncrementalTable:
         paths = [f"{self._generations.path}/{name}" for name in names]
         return self._spark.read.schema(self._schema).parquet(*paths)
 
-    @staticmethod
-    def _write(rows: DataFrame, piece: Generation) -> None:
+    def _write(self, rows: DataFrame, piece: Generation) -> None:
+        rows = rows.sortWithinPartitions(self._cluster_by) if self._cluster_by else rows
         rows.write.parquet(piece.path, compression="zstd")

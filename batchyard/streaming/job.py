@@ -29,16 +29,15 @@ class StreamJob(ABC):
     input_schema: str
     """The columns of the arriving files, as DDL."""
 
-    output_mode = "append"
-    """Which rows of the prepared stream make up a batch."""
-
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
 
-    def table(self, name: str, schema: str, merge: Merge | None = None) -> IncrementalTable:
+    def table(
+        self, name: str, schema: str, merge: Merge | None = None, cluster_by: str | None = None
+    ) -> IncrementalTable:
         """One of the job's stored tables."""
-        return IncrementalTable(self.spark, f"{self.path}/{name}", schema, merge)
+        return IncrementalTable(self.spark, f"{self.path}/{name}", schema, merge, cluster_by)
 
     def add(self, batch_id: int, additions: Mapping[IncrementalTable, DataFrame]) -> None:
         """Write a batch's rows to several tables side by side, then commit them in that order."""
@@ -46,10 +45,6 @@ class StreamJob(ABC):
         for table, piece in zip(additions, concurrently(self.spark, *writes)):
             table.commit(piece)
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        """Steps on the stream itself, such as those whose state Spark keeps."""
-        return stream
-
     @abstractmethod
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Apply one batch. A table that this reads must be the last one that it commits."""
@@ -69,9 +64,8 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Process the stream every ``interval``; without one, process what has arrived and stop."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writer = self.prepare(stream).writeStream.foreachBatch(self.process).trigger(**trigger)
-        checkpoint = f"{self.path}/checkpoint"
-        return writer.start(outputMode=self.output_mode, checkpointLocation=checkpoint)
+        writer = stream.writeStream.foreachBatch(self.process).trigger(**trigger)
+        return writer.start(checkpointLocation=f"{self.path}/checkpoint")
 
 
 def arriving_rows(spark: SparkSession, inbox: str, schema: str | StructType) -> DataFrame:

@@ -9,6 +9,8 @@ from batchyard.operators.skew import TableSize, broadcast_if_small
 from batchyard.streaming.job import StreamJob, summed
 
 DIGEST_BITS = 256
+STRETCH_BITS = 18
+MAX_LISTED_STRETCHES = 2_000
 _FILE = ["host_name", "file_name"]
 _LINE = [*_FILE, "byte_pos", "line"]
 
@@ -17,8 +19,9 @@ class LogCollector(StreamJob):
     """Stores each line once in ``lines``, however late a repeat comes.
 
     A line is known by its file, offset and text together, so new text at an old offset is kept as
-    part of a rotated file. Of the store, a batch reads only the lines' digests, and it shuffles
-    them only if the batch itself is too large to broadcast.
+    part of a rotated file. The store is clustered by stretches of 256 KB of a file, and a batch
+    reads only the digests in its own stretches, however long the history is. A batch with more
+    stretches than a filter can list, such as a backfill, reads all digests instead.
     """
 
     input_schema = "host_name string, file_name string, byte_pos bigint, line string"
@@ -27,15 +30,21 @@ class LogCollector(StreamJob):
         super().__init__(spark, path)
         per_file = "host_name string, file_name string, count bigint"
         self.received = self.table("received", per_file, summed(_FILE))
-        self.lines = self.table("lines", f"{self.input_schema}, digest binary")
+        stored = f"{self.input_schema}, digest binary, stretch bigint"
+        self.lines = self.table("lines", stored, cluster_by="stretch")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         # Host and file names hold no slash, so joining the fields with one is unambiguous.
         digest = F.unhex(F.sha2(F.concat_ws("/", *_LINE), DIGEST_BITS)).alias("digest")
-        rows = batch.count()
-        asked = broadcast_if_small(batch.select(digest), TableSize(rows, rows * DIGEST_BITS // 8))
-        stored = self.lines.read().join(asked, "digest", "left_semi")
-        fresh = batch.select(*_LINE, digest).distinct().join(stored, "digest", "left_anti")
+        stretch = F.xxhash64(*_FILE, F.shiftright("byte_pos", STRETCH_BITS)).alias("stretch")
+        lines, stored = batch.select(*_LINE, digest, stretch), self.lines.read()
+        sizes = dict(lines.groupBy("stretch").count().take(MAX_LISTED_STRETCHES + 1))
+        if len(sizes) <= MAX_LISTED_STRETCHES:
+            rows = sum(sizes.values())
+            size = TableSize(rows, rows * DIGEST_BITS // 8)
+            nearby = stored.where(F.expr(f"stretch IN ({', '.join(map(str, sizes)) or 'NULL'})"))
+            stored = nearby.join(broadcast_if_small(batch.select(digest), size), "digest", "semi")
+        fresh = lines.distinct().join(stored, "digest", "left_anti")
         self.add(batch_id, {self.received: batch.groupBy(*_FILE).count(), self.lines: fresh})
 
     def result(self) -> DataFrame:

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from batchyard.runtime.session import task_slots
 from batchyard.runtime.workspace import scratch_path
 from batchyard.sources.tables import load_table
 from batchyard.streaming.backfill import replay
@@ -41,12 +40,9 @@ def rolling_task_counters(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def hourly_attempts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each node's attempts per hour, of the events that come at most three days late."""
-    # Spark keeps one state store per shuffle partition and never merges small ones.
-    session = spark.newSession()
-    session.conf.set("spark.sql.shuffle.partitions", task_slots(spark))
-    job = HourlyAttempts(session, scratch_path(spark, "hours"))
-    return replay(_finish_columns(session, sf_dir), job, order="event_no")
+    """Each node's successful and other attempts per hour."""
+    job = HourlyAttempts(spark, scratch_path(spark, "hours"))
+    return replay(_finish_columns(spark, sf_dir), job, order="event_no")
 
 
 def event_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,9 +9,7 @@ from batchyard.functions.numbers import floor_div
 from batchyard.operators.rows import union_all
 from batchyard.plans.history.events import node_name
 from batchyard.runtime.parallel import concurrently
-from batchyard.sources.text import discard
-from batchyard.streaming.job import StreamJob, cached, summed, unseen
-from batchyard.streaming.watermarks import timely_and_once, window_counts
+from batchyard.streaming.job import StreamJob, summed, unseen
 
 # Each rolling window's length and the step by which it moves, in seconds.
 ROLLING_WINDOWS = {
@@ -23,6 +19,7 @@ ROLLING_WINDOWS = {
     "week": (604_800, 3600),
 }
 SINCE_START = "since_start"
+SECONDS_PER_HOUR = 3600
 FINISH_SCHEMA = (
     "event_no bigint, event_time timestamp, event_type string, outcome string, host_path string"
 )
@@ -114,38 +111,33 @@ def _window_totals(buckets: DataFrame, now: int) -> DataFrame:
 class HourlyAttempts(StreamJob):
     """Keeps each node's successful and other attempts per hour, as a series for charts.
 
-    Unlike the other jobs, this one leaves its state to Spark, which forgets an hour and its event
-    numbers once they are ``max_delay`` behind. An event that comes later still is not counted.
+    Each event counts once in its own hour, however late it comes. There is no watermark, so one
+    node's wrong clock cannot close the hours of all others.
     """
 
     input_schema = FINISH_SCHEMA
-    output_mode = "update"
 
-    def __init__(self, spark: SparkSession, path: str, max_delay: timedelta = timedelta(days=3)):
+    def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self._max_delay = f"{max_delay.total_seconds():.0f} seconds"
+        self._per_hour = summed(["node_name", "succeeded", "window_start"])
         self.hours = self.table(
             "hours",
             "node_name string, succeeded boolean, window_start timestamp, attempts bigint",
-            self._newest_counts,
+            self._per_hour,
         )
-
-    @staticmethod
-    def _newest_counts(hours: DataFrame) -> DataFrame:
-        """Spark sends an hour's whole count whenever it changes, and a count only grows."""
-        by_hour = hours.groupBy("node_name", "succeeded", "window_start")
-        return by_hour.agg(F.max("attempts").alias("attempts"))
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        once = timely_and_once(_finishes(stream), "event_time", ["event_no"], self._max_delay)
-        counts = window_counts(once, "event_time", ["node_name", "succeeded"], "1 hour", "1 hour")
-        return counts.drop("window_end").withColumnRenamed("count", "attempts")
+        self.counted = self.table("counted", "event_no bigint")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        # Spark saves its state only as the batch is computed, so a replay must be computed too.
-        with cached(batch) as changed:
-            discard(changed)
-            self.hours.add(changed, batch_id)
+        finishes = _finishes(batch)
+        hour = floor_div(F.unix_seconds("event_time"), SECONDS_PER_HOUR) * SECONDS_PER_HOUR
+        fresh = unseen(finishes, self.counted, "event_no").select(
+            "node_name",
+            "succeeded",
+            F.timestamp_seconds(hour).alias("window_start"),
+            F.lit(1).alias("attempts"),
+        )
+        numbers = finishes.select("event_no")
+        self.add(batch_id, {self.hours: self._per_hour(fresh), self.counted: numbers})
 
     def result(self) -> DataFrame:
         return self.hours.read()

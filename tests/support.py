@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from batchyard.runtime.small_tables import local_table
+from batchyard.runtime.storage import unique_name
 
 
 def _comparable(value):
@@ -45,6 +46,22 @@ def plan_of(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_read_by(spark, action):
+    """How many input rows Spark's tasks read during a call."""
+    context = spark.sparkContext._jsc.sc()
+    group = unique_name("counted")
+    spark.sparkContext.setJobGroup(group, "counting input rows")
+    try:
+        action()
+    finally:
+        context.clearJobGroup()
+    context.listenerBus().waitUntilEmpty()
+    tracker = spark.sparkContext.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 class Tables:
     """A folder of Parquet tables, which DuckDB can query by name."""
 

@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 from batchyard.runtime.small_tables import local_table
 from batchyard.sources.generations import Generations
 from batchyard.sources.tables import load_table
-from batchyard.streaming import queries, sql, watermarks
+from batchyard.streaming import sql
 from batchyard.streaming.backfill import replay
 from batchyard.streaming.documents import DocumentUpsert
 from batchyard.streaming.job import arriving_rows
@@ -16,7 +16,7 @@ from batchyard.streaming.late_events import LateEventFilter
 from batchyard.streaming.logs import LogCollector
 from batchyard.streaming.retail import RetailIngest, SlidingSales
 from batchyard.streaming.task_counters import FINISH_SCHEMA, HourlyAttempts, RollingTaskCounters
-from tests.support import bag, rows_of, write_files
+from tests.support import bag, rows_of, rows_read_by, write_files
 
 # Per job: its table, its result, and which rows arrive first and second.
 CASES = {
@@ -86,42 +86,13 @@ def test_strict_mode_fails_on_a_late_event(spark, awkward, tmp_path):
     assert job.result().count() == 0
 
 
-@pytest.mark.parametrize(
-    ("operator", "expected"),
-    [
-        (
-            lambda rows: watermarks.timely_and_once(rows, "at", ["id"], "10 minutes"),
-            [(1, minutes(1)), (2, minutes(60)), (3, minutes(55)), (5, minutes(120))],
-        ),
-        (
-            lambda df: watermarks.rolling_counts(df, "at", [], "1 hour", "1 hour", "10 minutes"),
-            [(minutes(0), minutes(60), 4)],
-        ),
-    ],
-    ids=["once", "counts"],
-)
-def test_watermarks_bound_what_is_kept(spark, tmp_path, operator, expected):
-    schema, inbox, output = "id int, at timestamp", str(tmp_path / "inbox"), str(tmp_path / "out")
-    for number, arrivals in enumerate([[(1, 1), (1, 1), (2, 60)], [(3, 55)], [(4, 2), (5, 120)]]):
-        rows = [(identity, minutes(at)) for identity, at in arrivals]
-        local_table(spark, rows, schema).write.parquet(f"{inbox}/{number}")
-        stream = operator(arriving_rows(spark, inbox, schema))
-        writer = stream.writeStream.trigger(availableNow=True)
-        writer.start(output, checkpointLocation=str(tmp_path / "checkpoint")).awaitTermination()
-    assert bag(spark.read.parquet(output)) == bag(expected)
-
-
-def test_hourly_attempts_count_every_event_that_comes_in_time(spark, sample):
-    sample.assert_matches(queries.hourly_attempts(spark, sample.path), sql.HOURLY_ATTEMPTS)
-
-
-def test_hourly_attempts_survive_a_replay_and_close_old_hours(spark, tmp_path, monkeypatch):
+def test_hourly_attempts_survive_a_replay_and_a_wrong_clock(spark, tmp_path, monkeypatch):
     inbox, process = str(tmp_path / "inbox"), HourlyAttempts.process
 
     def deliver(name, *arrivals):
         rows = [(no, minutes(at), "ATTEMPT_FINISHED", None, "/rack/node") for no, at in arrivals]
         local_table(spark, rows, FINISH_SCHEMA).write.parquet(f"{inbox}/{name}")
-        job = HourlyAttempts(spark, str(tmp_path / "job"), max_delay=timedelta(hours=1))
+        job = HourlyAttempts(spark, str(tmp_path / "job"))
         job.watch(inbox).awaitTermination()
         return job.result().select("window_start", "attempts")
 
@@ -129,8 +100,22 @@ def test_hourly_attempts_survive_a_replay_and_close_old_hours(spark, tmp_path, m
         process(*arguments)
         raise RuntimeError("stopped on purpose")
 
-    deliver("first", (1, 5), (1, 5), (2, 300))
+    deliver("first", (1, 5), (1, 5), (2, 300), (9, 600_000))
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="on purpose"):
         patch.setattr(HourlyAttempts, "process", process_and_stop)
         deliver("second", (2, 300), (3, 310), (4, 6))
-    assert bag(deliver("third", (3, 310), (5, 320))) == bag([(minutes(0), 1), (minutes(300), 3)])
+    expected = [(minutes(0), 2), (minutes(300), 3), (minutes(600_000), 1)]
+    assert bag(deliver("third", (3, 310), (5, 320))) == bag(expected)
+
+
+def test_a_batch_of_logs_reads_no_more_because_other_files_have_a_history(spark, tmp_path):
+    def lines(host, count):
+        fields = f"'{host}' host_name", "'f' file_name", "id * 99 byte_pos", "'text' line"
+        return spark.range(count).selectExpr(*fields)
+
+    job = LogCollector(spark, str(tmp_path))
+    job.process(lines("a", 10), 0)
+    before = rows_read_by(spark, lambda: job.process(lines("a", 10), 1))
+    job.process(lines("b", 50_000), 2)
+    assert 0 < rows_read_by(spark, lambda: job.process(lines("a", 10), 3)) <= before
+    assert job.lines.read().count() == 50_010
