@@ -6,7 +6,7 @@ import argparse
 import inspect
 import logging
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from datetime import datetime, timedelta
 from types import NoneType, UnionType
 from typing import Any, get_args, get_origin
@@ -52,11 +52,11 @@ def _option(parameter: inspect.Parameter) -> dict[str, Any]:
     return settings
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable] = JOBS) -> argparse.ArgumentParser:
     """A parser with one subcommand per job."""
     parser = argparse.ArgumentParser(prog="batchyard")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in sorted(JOBS.items()):
+    for name, job in sorted(jobs.items()):
         about = inspect.getdoc(job)
         command = commands.add_parser(
             name,
@@ -75,14 +75,14 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _run(spark: SparkSession, options: argparse.Namespace) -> None:
+def _run(spark: SparkSession, job: Callable, options: argparse.Namespace, is_report: bool) -> None:
     def argument(parameter: inspect.Parameter) -> Any:
         if parameter.annotation is SparkSession:
             return spark
         value = getattr(options, parameter.name)
-        return spark.read.parquet(value) if parameter.annotation is DataFrame else value
+        is_table = parameter.annotation in (DataFrame, DataFrame | None)
+        return spark.read.parquet(value) if is_table and value is not None else value
 
-    job = JOBS[options.job]
     result = job(**{name: argument(parameter) for name, parameter in _parameters(job).items()})
     if options.job in CONTINUOUS_JOBS:
         result.watch(options.inbox, options.interval).awaitTermination()
@@ -91,15 +91,20 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
         return
     if options.save:
         result.write.parquet(options.save)
-    if options.show or (options.job in REPORTS and not options.save):
+    if options.show or (is_report and not options.save):
         result.show(options.show or DEFAULT_ROWS_SHOWN, truncate=False)
 
 
-def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+def main(
+    argv: Sequence[str] | None = None,
+    spark: SparkSession | None = None,
+    jobs: Mapping[str, Callable] = JOBS,
+    reports: Collection[str] = REPORTS,
+) -> None:
     """Run the job that the arguments name, and remove its intermediate tables afterwards."""
-    options = build_parser().parse_args(argv)
+    options = build_parser(jobs).parse_args(argv)
     logging.basicConfig(format="%(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     spark = spark or get_session(f"batchyard {options.job}")
     with scratch_scope(spark):
-        _run(spark, options)
+        _run(spark, jobs[options.job], options, options.job in reports)

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from batchyard.functions.numbers import bucket_of, quotient
 
 BYTE_UNITS = ["KB", "MB", "GB", "TB", "PB"]
-COUNT_SUFFIXES = ["", "k", "m", "g"]
 # Applied in this order; the last entry keeps runs of spaces visible in a browser.
 HTML_ESCAPES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", '"': "&quot;", "  ": " &nbsp;"}
 
@@ -36,14 +35,6 @@ def byte_size_text(size: Column) -> Column:
     return F.concat(_scaled(size, unit, 2), F.lit(" "), F.get(F.lit(BYTE_UNITS), level))
 
 
-def short_count_text(count: Column) -> Column:
-    """A number in powers of 1024 with at most one decimal: '512', '1.5k', '-3g'."""
-    level = bucket_of(F.abs(count), [1024**power for power in range(1, len(COUNT_SUFFIXES))])
-    digits = _scaled(F.abs(count), F.pow(1024, level).cast("bigint"), 1)
-    sign = F.when(count < 0, "-").otherwise("")
-    return F.concat(sign, digits, F.get(F.lit(COUNT_SUFFIXES), level))
-
-
 def percent_text(part: Column, whole: Column, decimals: int = 2) -> Column:
     """A share as a percentage, cut rather than rounded: '7.30%'. A share of nothing is zero."""
     shifted = part.cast("decimal(20,0)") * 10 ** (decimals + 2)

@@ -61,23 +61,47 @@ def comma_list(text: Column) -> Column:
     return F.array_remove(entries, "")
 
 
-def escape(text: Column, special: str = ",") -> Column:
-    """Put a backslash before every backslash and every character in ``special``."""
-    return F.regexp_replace(text, rf"[\\{re.escape(special)}]", r"\\$0")
+def escape(text: Column, special: str = ",", mark: str = "\\") -> Column:
+    """Put the escape character ``mark`` before itself and before every character in ``special``."""
+    return F.regexp_replace(text, f"[{re.escape(mark + special)}]", rf"\{mark}$0")
 
 
-def unescape(text: Column) -> Column:
-    """Remove each backslash and keep the character after it as it is."""
-    return F.regexp_replace(text, r"(?s)\\(.)", "$1")
+def unescape(text: Column, mark: str = "\\") -> Column:
+    """Remove each escape character and keep the character after it as it is."""
+    return F.regexp_replace(text, f"(?s){re.escape(mark)}(.)", "$1")
 
 
-def split_unescaped(text: Column, separator: str = ",") -> Column:
-    """Split at a character unless a backslash escapes it. Trailing empty pieces are dropped."""
-    mark = re.escape(separator)
-    pattern = rf"(?s)\G(?!{mark}*+\z)((?:[^\\{mark}]++|\\.?)*+){mark}?"
+def split_unescaped(text: Column, separator: str = ",", mark: str = "\\") -> Column:
+    """Split at a character unless it is escaped. Trailing empty pieces are dropped."""
+    cut, mark = re.escape(separator), re.escape(mark)
+    pattern = rf"(?s)\G(?!{cut}*+\z)((?:[^{mark}{cut}]++|{mark}.?)*+){cut}?"
     return F.regexp_extract_all(text, F.lit(pattern), 1)
 
 
+def pack_list(items: Column, separator: str = ",", mark: str = "\\") -> Column:
+    """Texts as one field, joined by a separator that is escaped within them."""
+    _require_two_characters(separator, mark)
+    return F.array_join(F.transform(items, lambda item: escape(item, separator, mark)), separator)
+
+
+def unpack_list(packed: Column, separator: str = ",", mark: str = "\\") -> Column:
+    """The texts that ``pack_list`` joined, without trailing empty ones.
+
+    An escape character at the end or before an ordinary character fails the job.
+    """
+    _require_two_characters(separator, mark)
+    cut, escaping = re.escape(separator), re.escape(mark)
+    is_sound = matches_whole(packed, f"(?:[^{escaping}]++|{escaping}[{escaping}{cut}])*+")
+    complaint = F.concat(F.lit("misplaced escape character in: "), F.left(packed, F.lit(200)))
+    items = F.transform(split_unescaped(packed, separator, mark), lambda item: unescape(item, mark))
+    return F.when(~is_sound, F.raise_error(complaint)).otherwise(items)
+
+
+def _require_two_characters(separator: str, mark: str) -> None:
+    if len(separator) != 1 or len(mark) != 1 or separator == mark:
+        raise ValueError("the separator and the escape must be two different single characters")
+
+
 def ascii_lower(text: Column) -> Column:
     """Lower-case A to Z and nothing else."""
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)

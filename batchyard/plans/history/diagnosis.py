@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from batchyard.functions.numbers import quotient
+from batchyard.functions.text import pack_list
 from batchyard.operators.running import Frame, total, with_running
 from batchyard.operators.skew import skew_join
 from batchyard.plans.history import events as history
@@ -43,15 +44,29 @@ def failures_by_host(events: DataFrame) -> DataFrame:
     return skew_join(per_job, per_node, node)
 
 
+def packed_errors(events: DataFrame, separator: str = ",", escape: str = "\\") -> DataFrame:
+    """Each job's error messages in order of arrival, packed into one field for a flat report."""
+    errors = events.select("job_id", "event_no", "error_text").dropna(subset="error_text")
+    in_order = F.sort_array(F.collect_set(F.struct("event_no", "error_text")))["error_text"]
+    per_job = errors.groupBy("job_id").agg(in_order.alias("texts"))
+    return per_job.select(
+        "job_id",
+        F.size("texts").cast("bigint").alias("item_count"),
+        pack_list(F.col("texts"), separator, escape).alias("packed"),
+    )
+
+
 def tries_to_succeed(events: DataFrame) -> DataFrame:
-    """How many of each job's successful map attempts were a task's first try, second, and so on."""
+    """How many of each job's successful map attempts were a task's first try, second, and so on.
+
+    Attempts whose id does not end in their number are counted under a null ``try_no``.
+    """
     try_no = F.regexp_extract("attempt_id", r"_(\d{1,9})\z", 1).try_cast("int") + 1
     tries = (
         history.attempts(events)
         .where("task_type = 'MAP' AND outcome = 'SUCCESS'")
         .groupBy("job_id", try_no.alias("try_no"))
         .agg(F.count("*").alias("maps"))
-        .dropna()
     )
     return tries.withColumn("share", F.expr("maps / sum(maps) OVER (PARTITION BY job_id)"))
 

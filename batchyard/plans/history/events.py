@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from batchyard.functions.text import empty_as_null, matches_whole, piece
+from batchyard.functions.text import comma_list, empty_as_null, matches_whole, piece
 
 EVENT_SCHEMA = (
     "event_no bigint, event_time timestamp, event_type string, job_id string, task_id string, "
@@ -59,18 +59,56 @@ def task_finishes(events: DataFrame) -> DataFrame:
     return _fold(events, ["job_id", "task_id"], last=wanted).select("job_id", "task_id", "last.*")
 
 
-def attempts(events: DataFrame) -> DataFrame:
-    """Each attempt with its ``start_time`` and what its finish says; null for a lost event."""
-    finish = ["event_time", "task_id", "task_type", "outcome", "host_path", "shuffle_end"]
+def tasks(events: DataFrame) -> DataFrame:
+    """Each task with what its start and its finish say; null for a lost event."""
     folded = _fold(
         events,
-        ["job_id", "attempt_id"],
-        started=["ATTEMPT_STARTED", "event_time"],
-        finished=["ATTEMPT_FINISHED", *finish],
+        ["job_id", "task_id"],
+        started=["TASK_STARTED", "event_time", "task_type", "split_hosts"],
+        finished=["TASK_FINISHED", "event_time", "task_type", "outcome", "counters"],
+    )
+    return folded.select(
+        "job_id",
+        "task_id",
+        _from_either_event("task_type"),
+        "finished.outcome",
+        F.col("started.event_time").alias("start_time"),
+        F.col("finished.event_time").alias("finish_time"),
+        comma_list(F.col("started.split_hosts")).alias("preferred_hosts"),
+        "finished.counters",
     )
+
+
+def _from_either_event(name: str) -> Column:
+    return F.coalesce(f"finished.{name}", f"started.{name}").alias(name)
+
+
+def attempts(events: DataFrame) -> DataFrame:
+    """Each attempt with its ``start_time`` and what its finish says; null for a lost event."""
     start_time = F.col("started.event_time").alias("start_time")
-    return folded.select("job_id", "attempt_id", start_time, "finished.*").withColumnRenamed(
-        "event_time", "finish_time"
+    flat = _attempt_events(events).select("job_id", "attempt_id", start_time, "finished.*")
+    return flat.withColumnRenamed("event_time", "finish_time")
+
+
+def attempts_with_tasks(events: DataFrame) -> DataFrame:
+    """Like ``attempts``, but where the finish does not name the task, the start does."""
+    return _attempt_events(events).select(
+        "job_id",
+        "attempt_id",
+        *map(_from_either_event, ("task_id", "task_type")),
+        *(f"finished.{name}" for name in ("outcome", "host_path", "shuffle_end")),
+        F.col("started.event_time").alias("start_time"),
+        F.col("finished.event_time").alias("finish_time"),
+    )
+
+
+def _attempt_events(events: DataFrame) -> DataFrame:
+    start = ["event_time", "task_id", "task_type"]
+    return _fold(
+        events,
+        ["job_id", "attempt_id"],
+        started=["ATTEMPT_STARTED", *start],
+        finished=["ATTEMPT_FINISHED", *start, "outcome", "host_path", "shuffle_end"],
     )
 
 

@@ -7,6 +7,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from batchyard.functions.text import unpack_list
 from batchyard.plans.history import conversion, diagnosis, records, timings, trace
 from batchyard.runtime.workspace import scratch_path, store_report, store_table
 from batchyard.sources.tables import load_table
@@ -102,10 +103,34 @@ def deskewed_events(spark: SparkSession, sf_dir: str) -> DataFrame:
     return trace.store_deskewed(events, scratch_path(spark, "deskewed"))
 
 
-def traced_attempts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The stored job trace, unfolded again to one row per attempt or per job without any."""
+def _store_trace(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
     events = load_table(spark, sf_dir, "history_events")
-    jobs = trace.store_job_trace(events, scratch_path(spark, "trace"))
-    job = ["job_id", "user_name", "priority"]
-    tasks = jobs.select(*job, F.inline_outer("tasks"))
-    return tasks.select(*job, "task_id", "task_type", F.inline_outer("attempts"))
+    return trace.store_job_trace(events, output, load_table(spark, sf_dir, "attempt_reports"))
+
+
+def traced_attempts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The stored job trace, unfolded to a row per attempt, or per task or job without any."""
+    job = ["job_id", "user_name", "priority", "submit_time", "total_reduces"]
+    jobs = _store_trace(spark, sf_dir, scratch_path(spark, "trace"))
+    of_both = ("outcome", "start_time", "finish_time", "counters")
+    return jobs.select(*job, F.inline_outer("tasks")).select(
+        *job,
+        "task_id",
+        "task_type",
+        "preferred_hosts",
+        *(F.col(name).alias(f"task_{name}") for name in of_both),
+        F.inline_outer("attempts"),
+    )
+
+
+def replay_workload(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each map and reduce task's bytes, records, processor time and memory, from a stored trace."""
+    stored = scratch_path(spark, "trace")
+    _store_trace(spark, sf_dir, stored)
+    return trace.replay_workload(spark, stored)
+
+
+def packed_errors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each job's error messages as one escaped field, and the list recovered from that field."""
+    packed = diagnosis.packed_errors(load_table(spark, sf_dir, "history_events"))
+    return packed.withColumn("items", unpack_list(F.col("packed")))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchyard.functions.columns import computed_once
-from batchyard.functions.numbers import quotient
+from batchyard.functions.numbers import ceil_div, quotient
 from batchyard.functions.text import comma_list, matches_whole, substring_before, unescape
 from batchyard.operators.rows import latest
 from batchyard.operators.running import Frame, least, row_count, with_running
@@ -195,7 +195,8 @@ def task_summary(lines: DataFrame) -> DataFrame:
 def store_topology(lines: DataFrame, output: str) -> DataFrame:
     """Write the racks and nodes where attempts ran or input lay as JSON, and return the nodes.
 
-    A line holds a rack with its nodes nested inside; a very large rack continues on further lines.
+    A line holds one ``page`` of a rack, counted from 0, with up to 10,000 nodes nested inside, and
+    says how many ``pages`` the rack has.
     """
     require_new(lines.sparkSession, output)
     value, of_task = F.col("attr_value"), F.col("record_type") == "Task"
@@ -215,7 +216,8 @@ def store_topology(lines: DataFrame, output: str) -> DataFrame:
         rack_nodes=row_count(Frame.GROUP),
     )
     page = quotient(F.col("earlier"), NODES_PER_JSON_LINE).alias("page")
-    racks = nodes.groupBy("rack_name", "rack_nodes", page).agg(
+    pages = ceil_div(F.col("rack_nodes"), NODES_PER_JSON_LINE).alias("pages")
+    racks = nodes.groupBy("rack_name", "rack_nodes", page, pages).agg(
         F.sort_array(F.collect_list("node_name")).alias("nodes")
     )
     stored = store_report(racks, output)

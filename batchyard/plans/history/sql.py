@@ -190,23 +190,83 @@ FROM (SELECT job_id, outcome, nullif(string_split(host_path, '/')[-1], '') AS no
 """
 
 TRIES_TO_SUCCEED = f"""
-SELECT job_id, string_split(attempt_id, '_')[-1]::INT + 1 AS try_no, count(*) AS maps,
-       maps / sum(maps) OVER (PARTITION BY job_id) AS share
+SELECT job_id, try_cast(regexp_extract(attempt_id, '_([0-9]{{1,9}})$', 1) AS INT) + 1 AS try_no,
+       count(*) AS maps, maps / sum(maps) OVER (PARTITION BY job_id) AS share
 FROM {_last("ATTEMPT_FINISHED", "attempt_id")}
-WHERE task_type = 'MAP' AND outcome = 'SUCCESS' AND regexp_matches(attempt_id, '_[0-9]{{1,9}}$')
+WHERE task_type = 'MAP' AND outcome = 'SUCCESS'
 GROUP BY 1, 2
 """
 
 TRACED_ATTEMPTS = f"""
+WITH attempts AS (
+    SELECT job_id, attempt_id, coalesce(f.task_id, s.task_id) AS task_id,
+           coalesce(f.task_type, s.task_type) AS task_type, f.outcome, f.host_path,
+           s.event_time AS start_time, f.shuffle_end, r.sort_end, f.event_time AS finish_time,
+           r.counters
+    FROM (SELECT DISTINCT job_id, attempt_id FROM history_events WHERE attempt_id IS NOT NULL)
+    LEFT JOIN {_last("ATTEMPT_STARTED", "attempt_id")} s USING (job_id, attempt_id)
+    LEFT JOIN {_last("ATTEMPT_FINISHED", "attempt_id")} f USING (job_id, attempt_id)
+    LEFT JOIN (SELECT DISTINCT ON (job_id, attempt_id) * FROM attempt_reports
+               ORDER BY report_no DESC) r USING (job_id, attempt_id)
+), tasks AS (
+    SELECT job_id, task_id, coalesce(f.task_type, s.task_type) AS task_type,
+           [trim(host, ' ') FOR host IN string_split(s.split_hosts, ',') IF trim(host, ' ') <> '']
+               AS preferred_hosts,
+           f.outcome AS task_outcome, s.event_time AS task_start_time,
+           f.event_time AS task_finish_time, f.counters AS task_counters
+    FROM {_last("TASK_STARTED", "task_id")} s
+    FULL JOIN {_last("TASK_FINISHED", "task_id")} f USING (job_id, task_id)
+), below_jobs AS (
+    SELECT job_id, task_id, coalesce(t.task_type, min(a.task_type) OVER (
+               PARTITION BY job_id, task_id, if(task_id IS NULL, attempt_id, NULL))) AS task_type,
+           t.* EXCLUDE (job_id, task_id, task_type), a.* EXCLUDE (job_id, task_id, task_type)
+    FROM tasks t FULL JOIN attempts a USING (job_id, task_id)
+)
 SELECT job_id, j.job_info.user_name, coalesce(p.job_info.priority, j.job_info.priority) AS priority,
-       f.task_id, f.task_type, f.attempt_id, f.outcome, f.host_path, f.start_time,
-       f.event_time AS finish_time
-FROM (SELECT DISTINCT job_id FROM history_events WHERE starts_with(event_type, 'JOB_'))
+       j.event_time AS submit_time, l.job_info.total_reduces, b.* EXCLUDE (job_id)
+FROM (SELECT DISTINCT job_id FROM history_events)
 LEFT JOIN {_last("JOB_SUBMITTED")} j USING (job_id)
+LEFT JOIN {_last("JOB_INITED")} l USING (job_id)
 LEFT JOIN {_last("JOB_PRIORITY_CHANGED")} p USING (job_id)
-LEFT JOIN (SELECT f.*, s.event_time AS start_time FROM {_last("ATTEMPT_FINISHED", "attempt_id")} f
-           LEFT JOIN {_last("ATTEMPT_STARTED", "attempt_id")} s USING (job_id, attempt_id)
-           WHERE f.task_id IS NOT NULL) f USING (job_id)
+LEFT JOIN below_jobs b USING (job_id)
+"""
+
+
+def _first_amount(name: str) -> str:
+    spelled = "upper(regexp_replace(c.counter_name, '[ .-]', '_', 'g'))"
+    return f"[c.amount FOR c IN best.counters IF {spelled} = '{name}'][1]"
+
+
+REPLAY_WORKLOAD = f"""
+SELECT job_id, task_id, task_type, submit_time AS submitted_at, best.attempt_id,
+       if(task_type = 'MAP', {_first_amount("HDFS_BYTES_READ")},
+          {_first_amount("REDUCE_SHUFFLE_BYTES")}) AS input_bytes,
+       if(task_type = 'MAP', {_first_amount("MAP_INPUT_RECORDS")},
+          {_first_amount("REDUCE_INPUT_RECORDS")}) AS input_records,
+       if(task_type = 'MAP' AND total_reduces > 0, {_first_amount("MAP_OUTPUT_BYTES")},
+          {_first_amount("HDFS_BYTES_WRITTEN")}) AS output_bytes,
+       if(task_type = 'MAP', {_first_amount("MAP_OUTPUT_RECORDS")},
+          {_first_amount("REDUCE_OUTPUT_RECORDS")}) AS output_records,
+       {_first_amount("CPU_MILLISECONDS")} AS cpu_ms,
+       {_first_amount("PHYSICAL_MEMORY_BYTES")} AS physical_bytes,
+       {_first_amount("VIRTUAL_MEMORY_BYTES")} AS virtual_bytes,
+       {_first_amount("COMMITTED_HEAP_BYTES")} AS heap_bytes
+FROM (SELECT job_id, task_id, if(task_id IS NULL, attempt_id, NULL), task_type, submit_time,
+             total_reduces,
+             arg_min(struct_pack(attempt_id, counters), attempt_id)
+                 FILTER (outcome = 'SUCCESS') AS best
+      FROM ({TRACED_ATTEMPTS}) WHERE task_type IN ('MAP', 'REDUCE') GROUP BY ALL)
+"""
+
+PACKED_ERRORS = r"""
+SELECT job_id, count(*) AS item_count,
+       string_agg(replace(replace(error_text, '\', '\\'), ',', '\,'), ',' ORDER BY event_no)
+           AS packed,
+       coalesce(list(error_text ORDER BY event_no) FILTER (event_no <= last_text), []) AS items
+FROM (SELECT *, max(event_no) FILTER (error_text <> '') OVER (PARTITION BY job_id) AS last_text
+      FROM (SELECT DISTINCT job_id, event_no, error_text FROM history_events
+            WHERE error_text IS NOT NULL))
+GROUP BY job_id
 """
 
 
@@ -304,8 +364,8 @@ FROM (SELECT *, unnest(range(101)) AS pct FROM sorted)
 """
 
 PHASE_SPREADS = f"""
-SELECT job_id, phase, tasks, ms[if(tasks < 10, 1, tasks // 10)] AS fast_ms,
-       ms[if(tasks < 10, tasks, 9 * tasks // 10)] AS slow_ms, slow_ms / nullif(fast_ms, 0) AS spread
+SELECT job_id, phase, tasks, ms[1] AS least_ms, ms[greatest(1, tasks // 10)] AS fast_ms,
+       ms[9 * tasks // 10] AS slow_ms, ms[-1] AS most_ms, slow_ms / nullif(fast_ms, 0) AS spread
 FROM (SELECT job_id, phase, count(*) AS tasks, list(ms ORDER BY ms) AS ms
       FROM ({_PHASE_SPANS}) GROUP BY ALL)
 WHERE tasks > 1

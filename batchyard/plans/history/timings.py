@@ -21,8 +21,6 @@ from batchyard.runtime.workspace import materialize
 STREAMING_JOB_NAME = r"streamjob[0-9]+\.jar"
 SAME_NODE, SAME_RACK, OTHER_RACK, UNKNOWN_DISTANCE = range(4)
 WORST_TASKS = 10
-# With fewer tasks than this, a phase's spread is taken between its extremes.
-LEAST_TASKS_FOR_PERCENTILES = 10
 AGE_CUTS = (timedelta(minutes=60), timedelta(minutes=300), timedelta(minutes=1440))
 
 
@@ -121,21 +119,23 @@ def phase_distributions(events: DataFrame) -> DataFrame:
 def phase_spreads(events: DataFrame, fast_pct: int = 10, slow_pct: int = 90) -> DataFrame:
     """How many times longer than its fast tasks each job's slow tasks took, phase by phase.
 
-    A phase needs two tasks to have a ``spread``, which is null if the fast ones took no time.
+    Of n tasks, however few, the p-th percentile is the k-th shortest, k = max(1, floor(p * n /
+    100)). ``spread`` is null if the fast ones took no time. The extremes stand beside it, since
+    among a handful of tasks the percentiles leave out the slowest. A phase needs two tasks.
     """
     if not 0 <= fast_pct < slow_pct <= 100:
         raise ValueError("the percentiles must rise and lie between 0 and 100")
 
-    def millis_at(percent: int, extreme: int) -> Column:
-        wanted = F.when(F.col("n") < LEAST_TASKS_FOR_PERCENTILES, extreme).otherwise(percent)
-        return F.max(F.when(F.col("pct") == wanted, F.col("millis")))
+    def millis_at(name: str, percent: int) -> Column:
+        return F.max(F.when(F.col("pct") == percent, F.col("millis"))).alias(name)
 
     by = ["job_id", "phase"]
+    points = {"least_ms": 0, "fast_ms": fast_pct, "slow_ms": slow_pct, "most_ms": 100}
     return (
-        percentiles(_phase_spans(events), by, "millis", [0, fast_pct, slow_pct, 100])
+        percentiles(_phase_spans(events), by, "millis", points.values())
         .where("n > 1")
         .groupBy(*by, F.col("n").alias("tasks"))
-        .agg(millis_at(fast_pct, 0).alias("fast_ms"), millis_at(slow_pct, 100).alias("slow_ms"))
+        .agg(*(millis_at(*point) for point in points.items()))
         .withColumn("spread", F.try_divide("slow_ms", "fast_ms"))
     )
 

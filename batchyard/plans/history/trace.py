@@ -4,21 +4,50 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from batchyard.errors import verify
-from batchyard.functions.numbers import quotient
+from batchyard.functions.numbers import ceil_div, quotient
+from batchyard.functions.text import ascii_lower
 from batchyard.operators.inversions import count_inversions
 from batchyard.operators.numbering import number_rows
-from batchyard.operators.rows import union_all
+from batchyard.operators.rows import latest, union_all
 from batchyard.operators.running import Frame, row_count, with_running
 from batchyard.plans.history import events as history
-from batchyard.runtime.storage import require_new, write_note
+from batchyard.runtime.small_tables import local_table
+from batchyard.runtime.storage import require_input, require_new, write_note
 from batchyard.runtime.workspace import materialize, store_report, store_table
 
 DEFAULT_BUFFER = 25
-ATTEMPTS_PER_RECORD = 10_000
+TASKS_PER_RECORD = 5_000
+
+_COUNTERS = "counters array<struct<group_name string, counter_name string, amount bigint>>"
+_ATTEMPT = (
+    "attempt_id string, outcome string, host_path string, start_time timestamp, "
+    f"shuffle_end timestamp, sort_end timestamp, finish_time timestamp, {_COUNTERS}"
+)
+_TASK = (
+    "task_id string, task_type string, outcome string, start_time timestamp, "
+    f"finish_time timestamp, preferred_hosts array<string>, {_COUNTERS}, "
+    f"attempts array<struct<{_ATTEMPT}>>"
+)
+TRACE_SCHEMA = (
+    "job_id string, job_name string, user_name string, queue_name string, priority string, "
+    "outcome string, submit_time timestamp, launch_time timestamp, finish_time timestamp, "
+    f"total_maps int, total_reduces int, page bigint, pages bigint, tasks array<struct<{_TASK}>>"
+)
+REPORT_SCHEMA = (
+    f"report_no bigint, job_id string, attempt_id string, sort_end timestamp, {_COUNTERS}"
+)
+# The counters that tell what an attempt used.
+RESOURCE_COUNTERS = {
+    "cpu_ms": "CPU_MILLISECONDS",
+    "physical_bytes": "PHYSICAL_MEMORY_BYTES",
+    "virtual_bytes": "VIRTUAL_MEMORY_BYTES",
+    "heap_bytes": "COMMITTED_HEAP_BYTES",
+}
 
 
 def buffer_needs(events: DataFrame, buffer: int = DEFAULT_BUFFER) -> DataFrame:
@@ -61,24 +90,55 @@ def store_deskewed(
     return judged.select("event_no", "needed_buffer", "kept", "out_pos")
 
 
-def job_trace(events: DataFrame, attempts_per_record: int = ATTEMPTS_PER_RECORD) -> DataFrame:
-    """One record per job, with its ``tasks`` and their finished attempts nested inside.
+def _nested(schema: str) -> Column:
+    """A group's rows as a sorted list."""
+    return F.sort_array(F.collect_list(F.struct(*StructType.fromDDL(schema).names)))
 
-    A job with more attempts than a record takes continues in further records, numbered by ``page``.
+
+def _tasks_with_attempts(events: DataFrame, reports: DataFrame) -> DataFrame:
+    ids = ["job_id", "attempt_id"]
+    reported = latest(reports, ids, "report_no")
+    attempts = history.attempts_with_tasks(events).join(reported, ids, "left")
+    orphan = F.when(F.isnull("task_id"), F.col("attempt_id")).alias("orphan")
+    tried = attempts.groupBy("job_id", "task_id", orphan).agg(
+        _nested(_ATTEMPT).alias("attempts"), F.min("task_type").alias("attempted_type")
+    )
+    return (
+        history.tasks(events)
+        .withColumn("orphan", F.lit(None).cast("string"))
+        .unionByName(tried, allowMissingColumns=True)
+        .groupBy("job_id", "task_id", "orphan")
+        .agg(
+            F.coalesce(F.max("task_type"), F.max("attempted_type")).alias("task_type"),
+            *(F.max(name).alias(name) for name in ("outcome", "start_time", "finish_time")),
+            *(F.max(name).alias(name) for name in ("preferred_hosts", "counters")),
+            F.coalesce(F.max("attempts"), F.array()).alias("attempts"),
+        )
+    )
+
+
+def job_trace(
+    events: DataFrame, reports: DataFrame | None = None, tasks_per_record: int = TASKS_PER_RECORD
+) -> DataFrame:
+    """Every job with all its ``tasks`` and their attempts nested inside; see ``TRACE_SCHEMA``.
+
+    Whatever a lost event would have said is null, and an attempt that names no task stands under a
+    task of its own without an id. An attempt's latest report gives its counters and ``sort_end``.
+    A record is one ``page`` of whole tasks, from 0, and says how many ``pages`` its job has.
     """
-    finished = materialize(history.attempts(events).dropna(subset="task_id"), "attempts")
+    reports = local_table(events.sparkSession, [], REPORT_SCHEMA) if reports is None else reports
     numbered = with_running(
-        finished, ["task_id", "attempt_id"], ["job_id"], earlier=row_count(Frame.BEFORE)
-    )
-    page = quotient(F.col("earlier"), attempts_per_record).alias("page")
-    attempt = F.struct("attempt_id", "outcome", "host_path", "start_time", "finish_time")
-    task = F.struct("task_id", "task_type", "attempts")
-    pages = (
-        numbered.groupBy("job_id", page, "task_id", "task_type")
-        .agg(F.sort_array(F.collect_list(attempt)).alias("attempts"))
-        .groupBy("job_id", "page")
-        .agg(F.sort_array(F.collect_list(task)).alias("tasks"))
+        materialize(_tasks_with_attempts(events, reports), "tasks"),
+        order=["task_id", "orphan"],
+        by=["job_id"],
+        earlier=row_count(Frame.BEFORE),
+        job_tasks=row_count(Frame.GROUP),
     )
+    pages = numbered.groupBy(
+        "job_id",
+        quotient(F.col("earlier"), tasks_per_record).alias("page"),
+        ceil_div(F.col("job_tasks"), tasks_per_record).alias("pages"),
+    ).agg(_nested(_TASK).alias("tasks"))
     jobs = history.jobs(events).select(
         "job_id",
         *(f"submitted.job_info.{name}" for name in ("job_name", "user_name", "queue_name")),
@@ -87,12 +147,53 @@ def job_trace(events: DataFrame, attempts_per_record: int = ATTEMPTS_PER_RECORD)
         F.col("submitted.event_time").alias("submit_time"),
         F.col("launched.event_time").alias("launch_time"),
         F.col("finished.event_time").alias("finish_time"),
+        "launched.total_maps",
+        "launched.total_reduces",
     )
-    defaults = {"page": F.zeroifnull("page"), "tasks": F.coalesce("tasks", F.array())}
-    return jobs.join(pages, "job_id", "left").withColumns(defaults)
+    traced = jobs.join(pages, "job_id", "full").fillna({"page": 0, "pages": 1})
+    return traced.withColumn("tasks", F.coalesce("tasks", F.array()))
 
 
-def store_job_trace(events: DataFrame, output: str) -> DataFrame:
-    """Write each job with its tasks and attempts as a JSON line."""
+def store_job_trace(events: DataFrame, output: str, reports: DataFrame | None = None) -> DataFrame:
+    """Write each job with its tasks and attempts as JSON lines."""
     require_new(events.sparkSession, output)
-    return store_report(job_trace(events), output)
+    return store_report(job_trace(events, reports), output)
+
+
+def replay_workload(spark: SparkSession, trace: str) -> DataFrame:
+    """What each map and reduce task of a stored trace read, wrote and used.
+
+    The amounts are those that the first of its successful attempts reported, and null without
+    one. Counter names are compared without case, and with space, hyphen and dot as underscores.
+    """
+    require_input(spark, trace)
+    jobs = spark.read.schema(TRACE_SCHEMA).json(trace, mode="FAILFAST")
+    tasks = jobs.select("job_id", "submit_time", "total_reduces", F.inline("tasks"))
+    best = F.array_min(F.filter("attempts", lambda attempt: attempt["outcome"] == "SUCCESS"))
+    names = F.transform(
+        "best.counters.counter_name", lambda name: F.translate(ascii_lower(name), " -.", "___")
+    )
+
+    def amount(counter: str) -> Column:
+        place = F.array_position("names", counter.lower()).cast("int")
+        return F.get("best.counters.amount", place - 1)
+
+    def by_kind(of_map: Column, of_reduce: str) -> Column:
+        return F.when(F.col("task_type") == "MAP", of_map).otherwise(amount(of_reduce))
+
+    # The maps of a job without reduces write its final output.
+    map_output = F.when(F.col("total_reduces") > 0, amount("MAP_OUTPUT_BYTES"))
+    map_output = map_output.otherwise(amount("HDFS_BYTES_WRITTEN"))
+    replayed = tasks.where("task_type IN ('MAP', 'REDUCE')").withColumn("best", best)
+    return replayed.withColumn("names", names).select(
+        "job_id",
+        "task_id",
+        "task_type",
+        F.col("submit_time").alias("submitted_at"),
+        "best.attempt_id",
+        by_kind(amount("HDFS_BYTES_READ"), "REDUCE_SHUFFLE_BYTES").alias("input_bytes"),
+        by_kind(amount("MAP_INPUT_RECORDS"), "REDUCE_INPUT_RECORDS").alias("input_records"),
+        by_kind(map_output, "HDFS_BYTES_WRITTEN").alias("output_bytes"),
+        by_kind(amount("MAP_OUTPUT_RECORDS"), "REDUCE_OUTPUT_RECORDS").alias("output_records"),
+        *(amount(counter).alias(name) for name, counter in RESOURCE_COUNTERS.items()),
+    )

@@ -8,6 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from batchyard.plans.history.events import EVENT_SCHEMA
+from batchyard.plans.history.trace import REPORT_SCHEMA
 from batchyard.runtime.arrow import arrow_batch, arrow_schema
 
 START = datetime(2025, 3, 9, 4, 59, 58, tzinfo=UTC)
@@ -131,6 +132,7 @@ def _history_events():
     add("JOB_INITED", "j4", None)
     hosts = cycle(["/r1/n1", "/r2/n1", "/r1/n2", "/r3/n3", "bare", "", None, "/r1/"])
     outcomes = cycle(["SUCCESS", "SUCCESS", "FAILED", "SUCCESS", "KILLED", "SUCCESS", None])
+    errors = cycle([*ODD_TEXTS, None, ",", "\\,", ""])
     lengths = cycle([0, 0.0009, -0.0001, 3725, 61, None, 600.0005, 7, 90_000, 3600, 700_000])
     for at in range(60):
         job, kind = ("j1" if at % 5 else "j2"), ("MAP", "MAP", "REDUCE", "SETUP")[at // 2 % 4]
@@ -141,6 +143,7 @@ def _history_events():
             add("ATTEMPT_STARTED", job, 0, **attempt)
         for _ in range(1 if at % 7 else 2):
             result = dict(outcome=next(outcomes), host_path=next(hosts), shuffle_end=_at(at % 9))
+            result["error_text"] = next(errors)
             add("ATTEMPT_FINISHED", job, next(lengths), **attempt, **result)
         amounts = counters(REDUCE_INPUT_RECORDS=at * at - 30, HDFS_BYTES_READ=9, MAP_INPUT_BYTES=8)
         amounts += counters(MAP_OUTPUT_BYTES=at % 5, FILE_BYTES_WRITTEN=9, MAP_INPUT_BYTES=None)
@@ -153,6 +156,16 @@ def _history_events():
     return [tuple(map(event.get, names)) for event in events + events[::4] + events[12:13] * 40]
 
 
+def _attempt_reports():
+    names = ["hdfs.bytes-read", "HDFS_BYTES_READ", "Map output bytes", "HDFS_BYTES_WRITTEN", None]
+    reports = []
+    for at in [*range(0, 70, 2), *range(0, 70, 3)]:
+        counters = [("g", name, at + no if at % 4 else None) for no, name in enumerate(names)]
+        attempt = "j1" if at % 5 else "j2", f"t{at // 2}_{at % 2}"
+        reports.append((*attempt, _at(len(reports)), counters[at % 3 :] if at % 7 else None))
+    return _numbered(reports)
+
+
 def _node_logs():
     daemon, system = "2025-03-07 20:53:43,027 WARN a.B+c: ", "Mar  7 21:05:01 n1 "
     messages = [
@@ -293,6 +306,7 @@ TABLES = {
     "till_lines": (_till_lines, "line_id bigint, file_name string, line string"),
     "history_lines": (_history_lines, "line_id bigint, file_name string, line string"),
     "history_events": (_history_events, EVENT_SCHEMA),
+    "attempt_reports": (_attempt_reports, REPORT_SCHEMA),
     "node_logs": (
         _node_logs,
         "line_id bigint, host_name string, file_name string, log_kind string, byte_pos bigint, "

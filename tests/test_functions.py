@@ -4,11 +4,13 @@ import hashlib
 import re
 from datetime import datetime
 from decimal import Decimal
+from functools import partial
 from random import Random
 
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from batchyard.functions import fields, formatting, hashing, keyspec, numbers, text, times
@@ -67,7 +69,6 @@ def test_text_functions(spark, function, cases):
         (formatting.byte_size_text, {0: "0 KB", 10 << 20: "10 MB"}),
         (formatting.byte_size_text, {1152: "1.12 KB", 1408: "1.38 KB"}),
         (formatting.byte_size_text, {3 << 29: "1.5 GB", 2**20 - 1: "1024 KB", 2**62: "4096 PB"}),
-        (formatting.short_count_text, {100: "100", 1536: "1.5k", -3 << 30: "-3g"}),
         (lambda c: formatting.percent_text(c, F.lit(3000)), {219: "7.30%", 2000: "66.66%"}),
         (lambda c: formatting.percent_text(c, c, 0), {0: "0%", 2**62: "100%"}),
         (formatting.duration_text, {999: "0sec", 3_723_999: "1hrs, 2mins, 3sec"}),
@@ -151,3 +152,23 @@ def test_numeric_keys_are_exact_at_any_length(spark, reverse):
 def test_malformed_key_specifications_are_rejected(spec):
     with pytest.raises(ValueError, match="malformed"):
         keyspec.parse_key_spec(spec)
+
+
+@pytest.mark.parametrize(
+    ("separator", "mark", "packed"),
+    [(",", "\\", r"a\,b,,\\$|," + "\n,"), ("|", "$", r"a,b||\$$$||" + "\n|")],
+)
+def test_a_packed_list_comes_back_without_trailing_empty_texts(spark, separator, mark, packed):
+    items = ["a,b", "", "\\$|", "\n", ""]
+    pack, unpack = (
+        partial(function, separator=separator, mark=mark)
+        for function in (text.pack_list, text.unpack_list)
+    )
+    assert evaluate(spark, pack, [items], "array<string>") == [packed]
+    assert evaluate(spark, unpack, [packed, "", None]) == [items[:-1], [], None]
+
+
+@pytest.mark.parametrize("packed", ["a\\", r"a\b", "\\" * 3])
+def test_a_misplaced_escape_character_is_refused(spark, packed):
+    with pytest.raises(PySparkException, match="misplaced escape"):
+        evaluate(spark, text.unpack_list, [packed])

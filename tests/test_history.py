@@ -1,6 +1,8 @@
 """What the history jobs write beside their results."""
 
 import json
+from datetime import UTC, datetime
+from itertools import chain
 
 import pytest
 from pyspark.sql.types import StructType
@@ -8,6 +10,7 @@ from pyspark.sql.types import StructType
 from batchyard.errors import VerificationError
 from batchyard.plans.history import conversion, diagnosis, queries, records, sql, timings, trace
 from batchyard.plans.history.events import EVENT_SCHEMA
+from batchyard.runtime.small_tables import local_table
 from batchyard.sources.tables import load_table
 from tests.support import bag, lines_in, read_parquet_in_order, rows_of, write_files
 
@@ -73,11 +76,87 @@ def test_the_diagnosis_follows_its_configuration(events, tmp_path):
     assert report["j2"] == [{**shared, "impact": 0.0, "severity": 0.0, "verdict": "pass"}]
 
 
-def test_a_wide_job_continues_on_further_trace_records(events):
-    pages = trace.job_trace(events, attempts_per_record=15).where("job_id = 'j1'").collect()
-    sizes = {page.page: sum(len(task.attempts) for task in page.tasks) for page in pages}
-    [whole] = trace.job_trace(events).where("job_id = 'j1'").collect()
-    assert sizes == {0: 15, 1: 15, 2: sum(len(task.attempts) for task in whole.tasks) - 30}
+def made_up_events(spark, *events):
+    """Events of one job from their type, their second and their other fields."""
+    rows = [
+        {"job_id": "j", "event_no": no, "event_type": kind, "event_time": at(second), **fields}
+        for no, (kind, second, fields) in enumerate(events)
+    ]
+    names = StructType.fromDDL(EVENT_SCHEMA).names
+    return local_table(spark, [tuple(map(row.get, names)) for row in rows], EVENT_SCHEMA)
+
+
+def at(second):
+    return datetime.fromtimestamp(second, UTC)
+
+
+def successful_map(attempt_id, seconds, **fields):
+    ids = {"task_id": attempt_id.split("_")[0], "attempt_id": attempt_id, "task_type": "MAP"}
+    finish = {**ids, **fields, "outcome": "SUCCESS"}
+    return [("ATTEMPT_STARTED", 0, ids | fields), ("ATTEMPT_FINISHED", seconds, finish)]
+
+
+def test_a_wide_job_is_paged_between_its_tasks(events):
+    events = events.where("job_id = 'j1'")
+    pages = trace.job_trace(events, tasks_per_record=15).sort("page").collect()
+    [whole] = trace.job_trace(events).collect()
+    assert [(page.page, page.pages) for page in (whole, *pages)] == [(0, 1), (0, 3), (1, 3), (2, 3)]
+    assert [task for page in pages for task in page.tasks] == whole.tasks
+
+
+def test_the_trace_keeps_what_never_finished_and_what_has_no_parent(spark):
+    events = made_up_events(
+        spark,
+        ("TASK_STARTED", 1, {"task_id": "idle", "task_type": "MAP", "split_hosts": "/r/a, /r/b"}),
+        ("ATTEMPT_STARTED", 2, {"task_id": "open", "attempt_id": "o_0", "task_type": "REDUCE"}),
+        ("ATTEMPT_FINISHED", 3, {"attempt_id": "stray", "outcome": "FAILED"}),
+        ("TASK_FINISHED", 4, {"task_id": "idle", "outcome": "KILLED"}),
+    )
+    [job] = trace.job_trace(events).collect()
+    assert [
+        (task.task_id, task.task_type, task.outcome, task.preferred_hosts, len(task.attempts))
+        for task in job.tasks
+    ] == [
+        (None, None, None, None, 1),
+        ("idle", "MAP", "KILLED", ["/r/a", "/r/b"], 0),
+        ("open", "REDUCE", None, None, 1),
+    ]
+
+
+def test_every_id_of_the_events_is_in_the_trace(spark, sample):
+    traced = queries.traced_attempts(spark, sample.path)
+    for name in ("job_id", "task_id", "attempt_id"):
+        ids = sample.sql(f"SELECT DISTINCT {name} FROM history_events WHERE {name} IS NOT NULL")
+        assert bag(traced.select(name).dropna().distinct()) == bag(ids)
+
+
+def test_a_tasks_workload_is_what_its_first_success_last_reported(spark, tmp_path):
+    attempts = [event for name in ("a_1", "a_0", "b_0") for event in successful_map(name, 5)]
+    events = made_up_events(spark, ("JOB_SUBMITTED", 7, {}), *attempts)
+    counters = [("x", "Hdfs bytes-read", 1), ("y", "HDFS_BYTES_READ", 2)]
+    counters += [("x", "MAP_OUTPUT_BYTES", 3), ("x", "HDFS_BYTES_WRITTEN", 4)]
+    reports = [(1, "j", "a_0", None, []), (2, "j", "a_0", None, counters)]
+    reports.append((3, "j", "a_1", None, []))
+    stored = str(tmp_path / "trace")
+    trace.store_job_trace(events, stored, local_table(spark, reports, trace.REPORT_SCHEMA))
+    columns = ("task_id", "submitted_at", "attempt_id", "input_bytes", "output_bytes")
+    assert bag(trace.replay_workload(spark, stored).select(*columns)) == bag(
+        [("a", at(7), "a_0", 1, 4), ("b", at(7), "b_0", None, None)]
+    )
+
+
+def test_nine_and_ten_tasks_are_spread_by_one_rule(spark):
+    maps = [successful_map(f"t{k}", k + 1, job_id=str(n)) for n in (9, 10) for k in range(n)]
+    spreads = timings.phase_spreads(made_up_events(spark, *chain.from_iterable(maps)))
+    assert bag(spreads.drop("job_id", "phase")) == bag(
+        [(9, 1000, 1000, 8000, 9000, 8.0), (10, 1000, 1000, 9000, 10_000, 9.0)]
+    )
+
+
+def test_unnumbered_attempts_are_a_group_of_their_own(spark):
+    maps = [event for name in ("a_0", "b_0", "c_2", "d_x") for event in successful_map(name, 1)]
+    tries = diagnosis.tries_to_succeed(made_up_events(spark, *maps)).drop("job_id")
+    assert bag(tries) == bag([(1, 2, 0.5), (3, 1, 0.25), (None, 1, 0.25)])
 
 
 def test_raw_files_become_events_that_the_reports_can_read(spark, tmp_path):
