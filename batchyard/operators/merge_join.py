@@ -3,12 +3,17 @@
 A source has the columns ``rec_key`` and ``rec_value``, and so has every result, which lets joins
 nest: ``outer(inner(a, b), c)``. A user's operator is any function of the same shape. Further
 columns of a source, such as a line id, help to spread repeated rows of a hot key.
+
+A join must know its sources' frequent keys. Given DataFrames it counts them; a ``Source`` brings
+them along, so that a stored or nested operand is read only for the join itself.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,13 +21,48 @@ from pyspark.sql import functions as F
 from batchyard.functions.numbers import quotient
 from batchyard.operators import skew
 from batchyard.operators.rows import union_all
+from batchyard.runtime.parallel import concurrently
 from batchyard.runtime.session import shuffle_width
 from batchyard.runtime.small_tables import collect_largest, local_table
+from batchyard.runtime.workspace import materialize
 
 JoinOperator = Callable[..., DataFrame]
+MAX_FREQUENT_KEYS = 1_000
+
+
+@dataclass(frozen=True)
+class Source:
+    """Key/value rows, and how many of them the most frequent keys have, by the key's hash.
+
+    The rows of the keys ``apart`` are kept in ``hot`` and not among the ``ordinary`` ones.
+    """
+
+    ordinary: DataFrame
+    frequent: Mapping[int, int]
+    apart: frozenset[int] = frozenset()
+    hot: DataFrame | None = None
+
+    @classmethod
+    def of(cls, source: DataFrame | Source) -> Source:
+        """The source with its keys counted, unless they are already."""
+        return source if isinstance(source, Source) else cls(source, key_profile(source)[1])
+
+    @property
+    def rows(self) -> DataFrame:
+        """All rows."""
+        return self.ordinary if self.hot is None else self.ordinary.unionByName(self.hot)
+
+
+def key_profile(pairs: DataFrame) -> tuple[int, dict[int, int]]:
+    """The number of rows, and that of each of the most frequent repeated keys, in one pass."""
+    # The row without a key holds the total.
+    counts = pairs.select(F.xxhash64("rec_key").alias("key_hash")).rollup("key_hash").count()
+    repeated = counts.where("count > 1 OR key_hash IS NULL")
+    frequent = dict(collect_largest(repeated, "count", MAX_FREQUENT_KEYS + 1))
+    return frequent.pop(None, 0), frequent
 
 
-def inner(*sources: DataFrame) -> DataFrame:
+def inner(*sources: DataFrame | Source) -> DataFrame:
     """For each key that all sources have, every combination of one value from each.
 
     The value is a struct of ``has_0``, ``has_1``, ... and ``value_0``, ``value_1``, ...
@@ -30,7 +70,7 @@ def inner(*sources: DataFrame) -> DataFrame:
     return _combinations(sources, keep_partial=False)
 
 
-def outer(*sources: DataFrame) -> DataFrame:
+def outer(*sources: DataFrame | Source) -> DataFrame:
     """Like ``inner`` for every key, combining the values of those sources that have it."""
     return _combinations(sources, keep_partial=True)
 
@@ -43,11 +83,19 @@ def override(*sources: DataFrame) -> DataFrame:
 OPERATORS: dict[str, JoinOperator] = {"inner": inner, "outer": outer, "override": override}
 
 
-def merge_join(sources: Sequence[DataFrame], kind: str | JoinOperator) -> DataFrame:
+def merge_join(sources: Sequence[DataFrame | Source], kind: str | JoinOperator) -> DataFrame:
     """Apply a built-in operator, given by name, or the caller's own."""
     if isinstance(kind, str) and kind not in OPERATORS:
         raise ValueError(f"unknown join kind {kind!r}; choose from {list(OPERATORS)}")
-    return OPERATORS.get(kind, kind)(*sources)
+    operator = OPERATORS.get(kind, kind)
+    if operator in (inner, outer):
+        return operator(*sources)
+    return operator(*(source.rows if isinstance(source, Source) else source for source in sources))
+
+
+def operand(sources: Sequence[DataFrame | Source], kind: str | JoinOperator) -> Source:
+    """A ``merge_join`` that is to be nested in another, computed and stored once."""
+    return Source.of(materialize(merge_join(sources, kind), "operand"))
 
 
 def tag_sources(*sources: DataFrame) -> DataFrame:
@@ -71,30 +119,40 @@ def key_counts(*sources: DataFrame) -> DataFrame:
     return keys.groupBy("rec_key").agg(F.array(*counts).alias("counts"))
 
 
-def _combinations(sources: Sequence[DataFrame], keep_partial: bool) -> DataFrame:
+def _counted(sources: Sequence[DataFrame | Source]) -> list[Source]:
+    first = sources[0].ordinary if isinstance(sources[0], Source) else sources[0]
+    return concurrently(first.sparkSession, *(partial(Source.of, source) for source in sources))
+
+
+def _combined_counts(sources: Sequence[Source]) -> dict[int, float]:
+    """How many combinations the frequent keys give, where an uncounted key has one row."""
+    return {
+        key: math.prod(float(source.frequent.get(key, 1)) for source in sources)
+        for key in set().union(*(source.frequent for source in sources))
+    }
+
+
+def _combinations(sources: Sequence[DataFrame | Source], keep_partial: bool) -> DataFrame:
     """Join ordinary keys in place, and lay each hot key's combinations out over a grid of tasks."""
-    hot = _hot_keys(sources)
+    sources = _counted(sources)
+    spark, hot = sources[0].ordinary.sparkSession, _hot_keys(sources)
     if not hot:
-        return _join(sources, ["rec_key"], keep_partial).select("rec_key", "rec_value")
+        return _join([source.ordinary for source in sources], ["rec_key"], keep_partial)
 
-    spark = sources[0].sparkSession
-    grids = F.broadcast(local_table(spark, hot, "_key_hash bigint, _sides array<int>"))
+    grids = F.broadcast(local_table(spark, hot.items(), "_key_hash bigint, _sides array<int>"))
     is_hot = F.xxhash64("rec_key") == F.col("_key_hash")
-    ordinary = [source.join(grids, is_hot, "left_anti") for source in sources]
+    ordinary = [source.ordinary.join(grids, is_hot, "left_anti") for source in sources]
+    candidates = [source.hot if hot.keys() <= source.apart else source.rows for source in sources]
     spread = [
-        _over_grid(source.join(grids, is_hot), axis, len(sources)).repartition(
+        _over_grid(rows.join(grids, is_hot), axis, len(sources)).repartition(
             shuffle_width(spark), "rec_key", "_cell"
         )
-        for axis, source in enumerate(sources)
-    ]
-    # A cell that by chance got no row of a source must not report that source as absent.
-    truthful = F.array(*(f"rec_value.has_{at}" for at in range(len(sources)))) == F.transform(
-        "_sides", lambda side: side > 0
-    )
-    parts = [
-        _join(ordinary, ["rec_key"], keep_partial),
-        _join(spread, ["rec_key", "_cell"], keep_partial).join(grids, is_hot).where(truthful),
+        for axis, rows in enumerate(candidates)
     ]
+    # A cell that by chance got no row of a divided source must not report that source as absent.
+    truthful = [f"(rec_value.has_{at} OR _sides[{at}] = 1)" for at in range(len(sources))]
+    cells = _join(spread, ["rec_key", "_cell"], keep_partial).join(grids, is_hot)
+    parts = [_join(ordinary, ["rec_key"], keep_partial), cells.where(" AND ".join(truthful))]
     return union_all(part.select("rec_key", "rec_value") for part in parts)
 
 
@@ -103,38 +161,43 @@ def _join(sources: Sequence[DataFrame], keys: list[str], keep_partial: bool) ->
         source.select(*keys, F.lit(True), "rec_value").toDF(*keys, f"has_{at}", f"value_{at}")
         for at, source in enumerate(sources)
     ]
-    if keep_partial:
+    how = "full" if keep_partial else "inner"
+    if keep_partial and len(sources) > 2:
         # Left joins onto the list of keys keep their partitioning; chained full joins would not.
         sides.insert(0, union_all(source.select(*keys) for source in sources).distinct())
+        how = "left"
     joined = sides[0]
     for side in sides[1:]:
-        joined = joined.join(side, keys, "left" if keep_partial else "inner")
+        joined = joined.join(side, keys, how)
     flags = [F.isnotnull(f"has_{at}").alias(f"has_{at}") for at in range(len(sources))]
     values = [f"value_{at}" for at in range(len(sources))]
     return joined.select(*keys, F.struct(*flags, *values).alias("rec_value"))
 
 
-def _hot_keys(sources: Sequence[DataFrame]) -> list[tuple[int, list[int]]]:
+def _hot_keys(sources: Sequence[Source]) -> dict[int, list[int]]:
     """The hashes of the keys that give the most rows, each with the side lengths of its grid.
 
-    There are a few of them per task, so any other key gives less than one task's share.
+    There are a few of them per task, beside those that a source keeps apart.
     """
-    hashed = [source.select(F.xxhash64("rec_key").alias("rec_key")) for source in sources]
-    rows_out = F.aggregate("counts", F.lit(1.0), lambda rows, n: rows * F.greatest(n, F.lit(1)))
-    heavy = key_counts(*hashed).withColumn("rows", rows_out).where(rows_out > skew.ROWS_PER_PIECE)
-    most_cells = skew.PIECES_PER_TASK * shuffle_width(sources[0].sparkSession)
-    return [
-        (key_hash, _grid_sides(counts, min(most_cells, rows / skew.ROWS_PER_PIECE)))
-        for key_hash, counts, rows in collect_largest(heavy, "rows", most_cells)
-    ]
+    rows = _combined_counts(sources)
+    most_cells = skew.PIECES_PER_TASK * shuffle_width(sources[0].ordinary.sparkSession)
+    largest = sorted(rows, key=rows.get)[-most_cells:]
+    heavy = {key for key in largest if rows[key] > skew.ROWS_PER_PIECE}
+    return {
+        key: _grid_sides(
+            [source.frequent.get(key, 0) for source in sources],
+            min(most_cells, rows[key] / skew.ROWS_PER_PIECE),
+        )
+        for key in heavy.union(*(source.apart for source in sources))
+    }
 
 
 def _grid_sides(counts: list[int], cells: float) -> list[int]:
-    """Keep halving the source with the most rows per cell. An absent source has side 0."""
+    """Keep halving the source with the most rows per cell."""
     sides = [1] * len(counts)
     while math.prod(sides) < cells:
         sides[max(range(len(counts)), key=lambda at: counts[at] / sides[at])] *= 2
-    return [side if count else 0 for side, count in zip(sides, counts)]
+    return sides
 
 
 def _over_grid(rows: DataFrame, axis: int, axes: int) -> DataFrame:
@@ -142,7 +205,7 @@ def _over_grid(rows: DataFrame, axis: int, axes: int) -> DataFrame:
 
     Every combination of rows then meets in exactly one ``_cell``.
     """
-    sides = [F.greatest(F.get("_sides", at), F.lit(1)) for at in range(axes)]
+    sides = [F.get("_sides", at) for at in range(axes)]
     below = math.prod(sides[:axis], start=F.lit(1))
     above = math.prod(sides[axis + 1 :], start=F.lit(1))
     other = F.col("_other")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchyard.functions.text import key_value
-from batchyard.operators.merge_join import JoinOperator, key_counts, merge_join
+from batchyard.operators.merge_join import JoinOperator, Source, key_counts, key_profile, merge_join
 from batchyard.operators.rows import union_all
 from batchyard.operators.tagged_join import (
     DEFAULT_CAP,
@@ -21,7 +21,7 @@ from batchyard.operators.tagged_join import (
 from batchyard.runtime.parallel import concurrently
 from batchyard.runtime.session import task_count
 from batchyard.runtime.storage import require_new
-from batchyard.runtime.workspace import store_table
+from batchyard.runtime.workspace import materialize, store_table
 from batchyard.sources.bucketed import bucket_count, is_bucketed, read_bucketed, write_bucketed
 from batchyard.sources.file_order import read_numbered_lines
 from batchyard.sources.text import read_identified_lines, write_fields
@@ -32,15 +32,6 @@ def as_pairs(lines: DataFrame) -> DataFrame:
     return lines.select("*", *key_value(F.col("line"))).drop("line")
 
 
-def _bucket_count(spark: SparkSession, sources: Sequence[DataFrame | str]) -> int:
-    """As many buckets as a stored source has, or else as many as suit the sources' size."""
-    for source in sources:
-        if isinstance(source, str):
-            return bucket_count(spark, source)
-    rows = union_all(source.select() for source in sources).count()
-    return task_count(spark, rows, least=10_000, most=5_000_000)
-
-
 def store_merge_join(
     spark: SparkSession,
     sources: Sequence[DataFrame | str],
@@ -54,12 +45,17 @@ def store_merge_join(
     can name such a folder as its source and then needs no shuffle for it.
     """
     require_new(spark, output)
-    buckets = buckets or _bucket_count(spark, sources)
-
-    def in_buckets(number: int, source: DataFrame | str) -> DataFrame:
+    fresh = {at: source for at, source in enumerate(sources) if not isinstance(source, str)}
+    profiling = [partial(key_profile, source) for source in fresh.values()]
+    profiles = dict(zip(fresh, concurrently(spark, *profiling)))
+    rows = sum(rows for rows, _ in profiles.values())
+    existing = (bucket_count(spark, source) for source in sources if isinstance(source, str))
+    buckets = buckets or next(existing, task_count(spark, rows, least=10_000, most=5_000_000))
+
+    def in_buckets(number: int, source: DataFrame | str) -> Source:
         if isinstance(source, str):
             return read_bucketed(spark, source)
-        return write_bucketed(source, f"{output}/source-{number}", buckets)
+        return write_bucketed(source, f"{output}/source-{number}", buckets, profiles[number])
 
     stored = concurrently(spark, *(partial(in_buckets, *source) for source in enumerate(sources)))
     return store_table(merge_join(stored, kind), f"{output}/joined")
@@ -90,7 +86,8 @@ def store_tagged_join(
     lines: DataFrame, output: str, cap: int = DEFAULT_CAP, combine: CombineRule = join_two_or_more
 ) -> DataFrame:
     """Join tagged lines and write 'key TAB joined' lines."""
-    joined = tagged_join(lines, combine, cap)
+    require_new(lines.sparkSession, output)
+    joined = materialize(tagged_join(lines, combine, cap), "joined")
     write_fields(joined, ["rec_key", "joined"], output)
     return joined
 

@@ -31,6 +31,14 @@ def _feeds(spark: SparkSession, sf_dir: str) -> list[DataFrame]:
     return [pairs.where(F.col("feed_no") == feed).drop("feed_no") for feed in FEEDS]
 
 
+def _feeds_apart(spark: SparkSession, sf_dir: str) -> list[DataFrame]:
+    """``_feeds`` for jobs that read each several times: one pass stores them in separate files."""
+    pairs, folder = _pairs(spark, sf_dir), scratch_path(spark, "feeds")
+    pairs.write.parquet(folder, partitionBy="feed_no")
+    stored = spark.read.schema(pairs.schema).parquet(folder)
+    return [stored.where(F.col("feed_no") == feed).drop("feed_no") for feed in FEEDS]
+
+
 def _tagged(spark: SparkSession, sf_dir: str) -> DataFrame:
     return load_table(spark, sf_dir, "feed_lines").withColumnRenamed("feed_no", "tag")
 
@@ -38,13 +46,13 @@ def _tagged(spark: SparkSession, sf_dir: str) -> DataFrame:
 def inner_join(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every combination of lines for the keys that all three feeds have."""
     output = scratch_path(spark, "join")
-    joined = joins.store_merge_join(spark, _feeds(spark, sf_dir), "inner", output)
+    joined = joins.store_merge_join(spark, _feeds_apart(spark, sf_dir), "inner", output)
     return joined.select("rec_key", *(f"rec_value.value_{feed}" for feed in FEEDS))
 
 
 def outer_join(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every key's combinations of lines, and which feeds have it."""
-    return merge_join.outer(*_feeds(spark, sf_dir)).select("rec_key", "rec_value.*")
+    return merge_join.outer(*_feeds_apart(spark, sf_dir)).select("rec_key", "rec_value.*")
 
 
 def overlaid_feeds(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -67,10 +75,10 @@ def greatest_value(*sources: DataFrame) -> DataFrame:
 
 def nested_join(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Master and movement lines in pairs, beside the greatest value of each corrected key."""
-    master, movements, corrections = _feeds(spark, sf_dir)
+    master, movements, corrections = _feeds_apart(spark, sf_dir)
     joined = merge_join.outer(
-        merge_join.inner(master, movements),
-        merge_join.merge_join([movements, corrections], greatest_value),
+        merge_join.operand([master, movements], "inner"),
+        merge_join.operand([movements, corrections], greatest_value),
     )
     return joined.select(
         "rec_key",

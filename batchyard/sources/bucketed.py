@@ -1,4 +1,8 @@
-"""Key/value data sets stored sorted and divided alike, so that joining them needs no shuffle."""
+"""Key/value data sets stored sorted and divided alike, so that joining them needs no shuffle.
+
+Spark gives each bucket to one task, so the rows of hot keys lie beside the buckets in plain files.
+The keys are counted once, when the data set is written, and the counts are stored with it.
+"""
 
 from __future__ import annotations
 
@@ -9,26 +13,41 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from batchyard.operators.skew import hot_keys, spread_by
+from batchyard.operators import skew
+from batchyard.operators.merge_join import Source, key_profile
 from batchyard.runtime import storage
+from batchyard.runtime.session import shuffle_width
 
 LAYOUT_NOTE = "_BUCKETS"
 
 
-def write_bucketed(pairs: DataFrame, path: str, buckets: int) -> DataFrame:
+def write_bucketed(
+    pairs: DataFrame, path: str, buckets: int, profile: tuple[int, dict[int, int]] | None = None
+) -> Source:
     """Store pairs in a new folder, bucketed and sorted by ``rec_key``, and return them from there.
 
-    A bucket is one file, unless it is so large that several tasks share the writing.
+    ``profile`` is their ``key_profile``, if the caller has it already.
     """
     spark = pairs.sparkSession
     storage.require_new(spark, path)
-    is_skewed = hot_keys(pairs, ["rec_key"]) is not None
-    placed = pairs.withColumn("_bucket", F.pmod(F.hash("rec_key"), buckets))
-    spread = spread_by(placed, ["_bucket"]) if is_skewed else placed.hint("rebalance", "_bucket")
+    rows, frequent = profile or key_profile(pairs)
+    most_rows = max(skew.ROWS_PER_PIECE, rows / max(buckets, shuffle_width(spark)))
+    apart = [key for key, count in frequent.items() if count > most_rows]
+    is_apart = F.xxhash64("rec_key").isin(apart)
+    if apart:
+        pairs.where(is_apart).write.parquet(f"{path}/hot")
+    placed = pairs.where(~is_apart).withColumn("_bucket", F.pmod(F.hash("rec_key"), buckets))
     with _passing_table(spark) as table:
-        writer = spread.drop("_bucket").write.bucketBy(buckets, "rec_key").sortBy("rec_key")
-        writer.saveAsTable(table, format="parquet", path=storage.full_path(spark, path))
-    layout = {"buckets": buckets, "columns": pairs.schema.toDDL(), "is_skewed": is_skewed}
+        writer = placed.hint("rebalance", "_bucket").drop("_bucket").write
+        writer.bucketBy(buckets, "rec_key").sortBy("rec_key").saveAsTable(
+            table, format="parquet", path=storage.full_path(spark, f"{path}/buckets")
+        )
+    layout = {
+        "buckets": buckets,
+        "columns": pairs.schema.toDDL(),
+        "frequent": list(frequent.items()),
+        "apart": apart,
+    }
     storage.write_note(spark, f"{path}/{LAYOUT_NOTE}", json.dumps(layout))
     return read_bucketed(spark, path)
 
@@ -43,22 +62,18 @@ def bucket_count(spark: SparkSession, path: str) -> int:
     return _layout(spark, path)["buckets"]
 
 
-def read_bucketed(spark: SparkSession, path: str) -> DataFrame:
-    """A stored data set, bucket by bucket.
-
-    One with a hot key is read as plain files instead, since Spark gives each bucket to one task.
-    """
+def read_bucketed(spark: SparkSession, path: str) -> Source:
+    """A stored data set: its ordinary keys bucket by bucket, and its hot keys apart."""
     layout = _layout(spark, path)
-    if layout["is_skewed"]:
-        return spark.read.schema(layout["columns"]).parquet(path)
+    hot = spark.read.schema(layout["columns"]).parquet(f"{path}/hot") if layout["apart"] else None
     with _passing_table(spark) as table:
         spark.sql(
             f"CREATE TABLE {table} ({layout['columns']}) USING parquet "
             f"CLUSTERED BY (rec_key) SORTED BY (rec_key) INTO {int(layout['buckets'])} BUCKETS "
             "LOCATION {location}",
-            location=storage.full_path(spark, path),
+            location=storage.full_path(spark, f"{path}/buckets"),
         )
-        return spark.table(table)
+        return Source(spark.table(table), dict(layout["frequent"]), frozenset(layout["apart"]), hot)
 
 
 def _layout(spark: SparkSession, path: str) -> dict:

@@ -126,10 +126,14 @@ def test_few_but_wide_rows_are_not_broadcast(spark, monkeypatch):
     assert skew.TableSize.of(side.drop("text")).fits_broadcast
 
 
-def test_a_hot_keys_bucket_is_written_and_read_by_several_tasks(spark, tmp_path, tiny_tasks):
+def test_a_hot_key_is_stored_apart_and_the_others_stay_bucketed(spark, tmp_path, tiny_tasks):
     pairs = spark.range(600).selectExpr("if(id % 3 = 0, 'hot', string(id)) rec_key", "id rec_value")
     stored = write_bucketed(pairs, str(tmp_path / "pairs"), buckets=4)
-    assert bag(stored) == bag(pairs)
-    assert "Bucketed: true" not in plan_of(stored.groupBy("rec_key").count())
-    assert stored.where("rec_key = 'hot'").select(F.spark_partition_id()).distinct().count() > 1
+    assert bag(stored.rows) == bag(pairs)
+    assert "Exchange" not in plan_of(stored.ordinary.groupBy("rec_key").count())
+    assert bag(stored.hot) == bag(pairs.where("rec_key = 'hot'"))
+    assert stored.hot.select(F.spark_partition_id()).distinct().count() > 1
+    labels = local_table(spark, [("hot", "h"), ("1", "i")], "rec_key string, rec_value string")
+    joined = merge_join.inner(stored, labels).select("rec_value.value_0", "rec_value.value_1")
+    assert bag(joined) == bag([(1, "i"), *((n, "h") for n in range(0, 600, 3))])
     assert not [table for table in spark.catalog.listTables() if not table.isTemporary]
