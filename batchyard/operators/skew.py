@@ -132,22 +132,19 @@ def lookup_join(
     return skew_join(facts, side, on, how)
 
 
-def split_hot(df: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of the ordinary keys, and those of the hot keys if there are any."""
-    hot = hot_keys(df, on)
-    if hot is None:
-        return df, None
-    is_hot = F.xxhash64(*on) == F.col("_key_hash")
-    return df.join(hot, is_hot, "left_anti"), df.join(hot, is_hot, "left_semi")
-
+def spread_by(df: DataFrame, on: Sequence[str], task: str | None = None) -> DataFrame:
+    """Bring each key's rows together in one task, but deal a hot key's out over several.
 
-def spread_by(df: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Bring each key's rows together in one task, but deal a hot key's out over several."""
+    The number of each row's task is added as the column ``task``, if one is named.
+    """
     tasks, hot = shuffle_width(df.sparkSession), hot_keys(df, on)
     if hot is None:
-        return df.repartition(tasks, *on)
-    salted = _salted(df, on, hot, row_salt(df, F.coalesce("_pieces", F.lit(1))))
-    return salted.repartition(tasks, *on, "_salt").drop("_salt")
+        salted = df.withColumn("_salt", F.lit(0))
+    else:
+        salted = _salted(df, on, hot, row_salt(df, F.coalesce("_pieces", F.lit(1))))
+    number = F.pmod(F.hash(*on).cast("bigint") + F.col("_salt"), F.lit(tasks)).cast("int")
+    spread = salted.withColumn("_salt", number).repartitionById(tasks, "_salt")
+    return spread.withColumnRenamed("_salt", task) if task else spread.drop("_salt")
 
 
 def _salted(df: DataFrame, on: Sequence[str], hot: DataFrame, salt: Column) -> DataFrame:

@@ -36,13 +36,22 @@ def line_chunks(lines: DataFrame, lines_per_chunk: int) -> DataFrame:
     )
 
 
+def _lines_with_carriage_returns(spark: SparkSession, path: str) -> DataFrame:
+    """Lines end at LF only, so that the CR of a CRLF is counted among a line's bytes."""
+    return read_numbered_lines(spark, path, line_break="\n")
+
+
 def run_line_chunks(
     spark: SparkSession, input: str, output: str, lines_per_chunk: int
 ) -> DataFrame:
     """List the work units of exactly that many lines in a folder of text files."""
-    return store_table(line_chunks(read_numbered_lines(spark, input), lines_per_chunk), output)
+    lines = _lines_with_carriage_returns(spark, input)
+    return store_table(line_chunks(lines, lines_per_chunk), output)
 
 
 def run_line_offsets(spark: SparkSession, input: str, output: str) -> DataFrame:
-    """List the byte offset of every line in a folder of text files, to seek to it later."""
-    return store_table(line_offsets(read_numbered_lines(spark, input)), output)
+    """List the byte offset of every line in a folder of text files, to seek to it later.
+
+    Offsets count uncompressed bytes, from after a file's byte order mark if it has one.
+    """
+    return store_table(line_offsets(_lines_with_carriage_returns(spark, input)), output)

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchyard.functions.text import to_hex
-from batchyard.plans.formats import census, chunks
+from batchyard.plans.formats import census, chunks, handoff
 from batchyard.runtime.parallel import concurrently
 from batchyard.runtime.workspace import scratch_path
+from batchyard.sources.file_order import number_in_file_order
 from batchyard.sources.routes import Input, write_routed, write_routed_sequences
-from batchyard.sources.sequence import export_pairs, read_sequence
+from batchyard.sources.sequence import export_pairs, read_sequence, read_typed_sequence, with_origin
 from batchyard.sources.tables import load_table
 from batchyard.sources.tagged import scan_tagged
 from batchyard.sources.text import read_key_values, write_fields
@@ -32,6 +33,20 @@ def pairs_through_sequence_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     return copies.select(to_hex(F.col("rec_key")).alias("key_hex"), "rec_value", "copies")
 
 
+def customer_figures(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each customer's sales, rank, revenue and top price, as read from two jobs' sequence files."""
+    figures, ranked = scratch_path(spark, "figures"), scratch_path(spark, "ranked")
+    handoff.store_customer_figures(load_table(spark, sf_dir, "purchases"), figures)
+    handoff.run_rank_counts(spark, f"{figures}/sales", ranked)
+
+    swapped = read_typed_sequence(spark, ranked, "bigint", "string").toDF("sales", "customer")
+    customers = number_in_file_order(with_origin(swapped), "sort_pos")
+    for name in ("revenue", "top_price"):
+        amounts = read_typed_sequence(spark, f"{figures}/{name}", "string", handoff.FIGURES[name])
+        customers = customers.join(amounts.toDF("customer", name), "customer", "left")
+    return customers.select("customer", "sales", "sort_pos", "revenue", "top_price")
+
+
 def page_paragraphs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The paragraphs of the raw web pages."""
     return scan_tagged(load_table(spark, sf_dir, "pages"), "html", "<p>", "</p>", keep=["page_id"])

@@ -44,3 +44,13 @@ SELECT file_name, line_id, (strlen(line) + 1)::INT AS byte_count,
        (sum(strlen(line) + 1) OVER so_far - byte_count)::BIGINT AS start_byte
 FROM till_lines WINDOW so_far AS (PARTITION BY file_name ORDER BY line_id)
 """
+
+CUSTOMER_FIGURES = """
+SELECT customer, count(*) AS sales, row_number() OVER (ORDER BY sales DESC, customer) AS sort_pos,
+       sum(usable) AS revenue, max(usable)::FLOAT AS top_price
+FROM (SELECT store_code || ',' || first_name || ',' || last_name AS customer,
+             if(price > 0 AND price < 1e15, price, NULL) AS usable
+      FROM purchases)
+WHERE customer IS NOT NULL
+GROUP BY customer
+"""

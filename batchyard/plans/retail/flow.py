@@ -16,6 +16,7 @@ from batchyard.plans.retail.statistics import run_summary
 from batchyard.runtime.parallel import concurrently
 from batchyard.runtime.storage import is_complete
 from batchyard.sources.generations import Generations
+from batchyard.sources.text import listing_digest
 
 logger = logging.getLogger(__name__)
 
@@ -28,23 +29,24 @@ def run_retail_flow(spark: SparkSession, raw: str, base: str) -> DataFrame:
     """Clean raw files, summarize and rate them, recommend, and return the customers' pages.
 
     Every stage has a folder under ``base``. A stage is kept if it finished with the inputs that
-    it would get now; otherwise it is done again, and so is everything that depends on it.
+    it would get now; otherwise it is done again, and so is everything that depends on it. The raw
+    files count as changed if any of their names, sizes or times is.
     """
 
-    def stage(name: str, job: Callable[..., object], *inputs: str) -> str:
+    def stage(name: str, job: Callable[..., object], *inputs: str, version: str = "") -> str:
         attempts = Generations(spark, f"{base}/{name}")
-        last = attempts.latest()
-        if last and last.notes["inputs"] == list(inputs) and is_complete(spark, last.path):
+        last, notes = attempts.latest(), {"inputs": list(inputs), "version": version}
+        if last and last.notes == notes and is_complete(spark, last.path):
             logger.info("stage %s is finished; keeping %s", name, last.path)
             return last.path
         with attempts.publish() as attempt:
             logger.info("stage %s writes %s", name, attempt.path)
             job(spark, *inputs, attempt.path)
             verify(is_complete(spark, attempt.path), f"stage {name} left its output incomplete")
-            attempt.notes["inputs"] = inputs
+            attempt.notes = notes
         return attempt.path
 
-    cleaned = stage("cleaned", run_cleaner, raw)
+    cleaned = stage("cleaned", run_cleaner, raw, version=listing_digest(spark, raw))
     _, ratings = concurrently(
         spark,
         lambda: stage("summary", run_summary, cleaned),

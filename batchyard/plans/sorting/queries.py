@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchyard.operators import sampling
 from batchyard.operators.rows import union_all
+from batchyard.operators.running import with_position
 from batchyard.plans.sorting import benchmark, cuts, dumps, secondary, sort, validation
-from batchyard.runtime.workspace import scratch_path
+from batchyard.runtime.workspace import scratch_path, scratch_scope
 from batchyard.sources.sequence import export_pairs
 from batchyard.sources.tables import load_table
 from batchyard.sources.text import export_lines
@@ -38,6 +41,37 @@ def sorted_benchmark_records(spark: SparkSession, sf_dir: str) -> DataFrame:
     return benchmark.read_records(spark, ordered)
 
 
+def _sorted_records(
+    spark: SparkSession, sf_dir: str, job: Callable[..., None], position: str, per_part: bool
+) -> DataFrame:
+    """Sort the records as files, and find each again in the output.
+
+    The files hold no ids. The sort is stable, so a key's n-th record there is its n-th by id.
+    """
+    records, output = load_table(spark, sf_dir, "sort_records"), scratch_path(spark, "sorted")
+    with scratch_scope(spark):
+        job(spark, export_pairs(records.orderBy("record_id")), output)
+    written = sort.read_sorted(spark, output, position, per_part).drop("rec_value")
+    rows = records.count()
+    given, found = (
+        with_position(side, "copy_no", [order], ["rec_key"], rows)
+        for side, order in [(records, "record_id"), (written, position)]
+    )
+    return given.join(found, ["rec_key", "copy_no"])
+
+
+def hash_sorted_records(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each record's part by its key's hash and its place there, as found in the written files."""
+    placed = _sorted_records(spark, sf_dir, sort.run_hash_sort, "part_pos", per_part=True)
+    return placed.select("record_id", "rec_key", "part_no", "part_pos")
+
+
+def totally_sorted_records(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each record's place in the total order and its part, as found in the written files."""
+    placed = _sorted_records(spark, sf_dir, sort.run_total_sort, "sort_pos", per_part=False)
+    return placed.select("record_id", "rec_key", "sort_pos", "part_no")
+
+
 def validated_parts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The files of a hash sort, once their order, their keys and their content were checked."""
     unsorted = export_pairs(load_table(spark, sf_dir, "sort_records"))

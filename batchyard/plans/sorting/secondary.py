@@ -2,18 +2,15 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from batchyard.functions.columns import computed_once
-from batchyard.operators.rows import union_all
 from batchyard.operators.running import with_position
-from batchyard.operators.skew import split_hot
-from batchyard.runtime.parallel import concurrently
-from batchyard.runtime.storage import mark_complete, require_new
-from batchyard.runtime.workspace import materialize
+from batchyard.operators.skew import hot_keys
+from batchyard.runtime import storage
+from batchyard.runtime.session import shuffle_width
+from batchyard.runtime.workspace import checkpoint, materialize
 from batchyard.sources.text import read_identified_lines, write_lines
 from batchyard.sources.trees import write_tree
 
@@ -40,35 +37,47 @@ def _group_lines() -> Column:
     return F.concat_ws("\n", separator, F.concat("first_no", F.lit("\t"), "second_no"))
 
 
-def _store_small_groups(pairs: DataFrame, output: str) -> DataFrame:
-    """Each task sorts and writes its own share of the groups."""
-    position = F.row_number().over(Window.partitionBy("first_no").orderBy("second_no"))
-    ranked = pairs.withColumn("group_pos", position.cast("bigint"))
-    write_lines(ranked.sortWithinPartitions("first_no", "second_no"), _group_lines(), output)
+def _store_parts(pairs: DataFrame, parts: int, output: str) -> DataFrame:
+    """One task ranks and writes each part."""
+    position = F.row_number().over(Window.partitionBy("first_no", "part_no").orderBy("second_no"))
+    placed = pairs.repartitionById(parts, "part_no")
+    ranked = placed.select("first_no", position.cast("bigint").alias("group_pos"), "second_no")
+    ranked = checkpoint(ranked)
+    write_lines(ranked, _group_lines(), output)
     return ranked
 
 
-def _store_large_groups(pairs: DataFrame, output: str) -> DataFrame:
-    """Many tasks sort each group, and their pieces are joined into a file of its own."""
+def _add_hot_parts(pairs: DataFrame, output: str) -> DataFrame:
+    """Many tasks rank each part, and their pieces of text are joined into its file."""
+    spark = pairs.sparkSession
     ranked = with_position(pairs, "group_pos", ["second_no", "line_id"], ["first_no"])
-    ranked = materialize(ranked.drop("line_id"), "large-groups")
-    files = {"rel_path": F.concat("first_no", F.lit(".txt")), "line": _group_lines()}
-    write_tree(ranked.withColumns(files), output, order=["group_pos"])
-    return ranked
-
-
-def run_secondary_sort(spark: SparkSession, input: str, output: str) -> DataFrame:
+    ranked = materialize(ranked.drop("line_id"), "hot-parts")
+    files = {"rel_path": F.format_string("part-%05d.txt", "part_no"), "line": _group_lines()}
+    with storage.temporary_folder(spark, f"{output}/_hot") as work:
+        write_tree(ranked.withColumns(files), f"{work}/parts", order=["first_no", "group_pos"])
+        for name in storage.list_names(spark, f"{work}/parts", "part-*"):
+            storage.rename(spark, f"{work}/parts/{name}", f"{output}/{name}")
+    return ranked.drop("part_no")
+
+
+def run_secondary_sort(
+    spark: SparkSession, input: str, output: str, parts: int | None = None
+) -> DataFrame:
     """Sort text lines of integer pairs into groups, each whole and in order within one file.
 
-    The files lie under ``small``, except those of groups too large for one task, which lie under
-    ``large``. Returns each pair with its ``group_pos`` from 1.
+    A group of any size lies in the file ``part-N`` that the hash of its first number selects.
+    Returns each pair with its ``group_pos`` from 1.
     """
-    require_new(spark, output)
+    storage.require_new(spark, output)
+    parts = parts or shuffle_width(spark)
     pairs = materialize(parse_pairs(read_identified_lines(spark, input)), "pairs")
-    small, large = split_hot(pairs, ["first_no"])
-    steps = [partial(_store_small_groups, small, f"{output}/small")]
-    if large is not None:
-        steps.append(partial(_store_large_groups, large, f"{output}/large"))
-    ranked = union_all(concurrently(spark, *steps))
-    mark_complete(spark, output)
-    return ranked.select("first_no", "group_pos", "second_no")
+    hot = hot_keys(pairs, ["first_no"])
+    pairs = pairs.withColumn("part_no", F.pmod(F.xxhash64("first_no"), F.lit(parts)).cast("int"))
+    if hot is None:
+        return _store_parts(pairs, parts, output)
+    is_hot = F.col("part_no").isin({key_hash % parts for key_hash, _ in hot.collect()})
+    with storage.temporary_folder(spark, f"{output.rstrip('/')}.draft") as work:
+        ranked = _store_parts(pairs.where(~is_hot), parts, f"{work}/parts")
+        ranked = ranked.unionByName(_add_hot_parts(pairs.where(is_hot), f"{work}/parts"))
+        storage.rename(spark, f"{work}/parts", output)
+    return ranked

@@ -1,4 +1,8 @@
-"""Sorting sequence files of binary pairs. Equal keys are ordered by value, so reruns agree."""
+"""Sorting sequence files of binary pairs. Equal keys stay in the order of the input files.
+
+A part is one file, and the format has one writer per file. So one task sorts and writes a part,
+spilling if need be; a total sort can split a hot key over several parts.
+"""
 
 from __future__ import annotations
 
@@ -9,17 +13,26 @@ from batchyard.errors import require_positive, verify
 from batchyard.functions.hashing import bulk_bytes_hash, part_of
 from batchyard.operators.slicing import Slicing, composite_key
 from batchyard.runtime.storage import require_new
-from batchyard.sources.file_order import number_in_file_order
-from batchyard.sources.sequence import read_sequence
-from batchyard.sources.sorted_parts import write_sorted_parts
+from batchyard.sources.file_order import number_in_file_order, part_number
+from batchyard.sources.sequence import read_sequence, write_sequence
 
 DEFAULT_PARTS = 64
+_STABLE_ORDER = ["rec_key", "file_no", "file_path", "split_start", "read_no"]
+
+
+def _read_in_order(spark: SparkSession, path: str) -> DataFrame:
+    return read_sequence(spark, path).withColumn("file_no", part_number())
+
+
+def _write_parts(pairs: DataFrame, parts: int, output: str) -> None:
+    placed = pairs.repartitionById(parts, "part_no")
+    write_sequence(placed.sortWithinPartitions(*_STABLE_ORDER), output)
 
 
 def run_hash_sort(spark: SparkSession, input: str, output: str, parts: int = DEFAULT_PARTS) -> None:
     """Write one sorted file per non-empty part, choosing each record's part by its key's hash."""
     part_no = part_of(bulk_bytes_hash("rec_key"), parts)
-    write_sorted_parts(read_sequence(spark, input), part_no, parts, output)
+    _write_parts(_read_in_order(spark, input).withColumn("part_no", part_no), parts, output)
 
 
 def run_total_sort(
@@ -36,11 +49,11 @@ def run_total_sort(
     """
     require_positive(parts=parts)
     require_new(spark, output)
-    pairs = read_sequence(spark, input)
+    pairs = _read_in_order(spark, input)
     records = pairs.count()
-    key = composite_key(["rec_key", "rec_value"]) if split_equal_keys else F.col("rec_key")
+    key = composite_key(_STABLE_ORDER) if split_equal_keys else F.col("rec_key")
     placed = Slicing.sample(pairs, key, parts, records).assign(pairs, "part_no")
-    write_sorted_parts(placed, F.col("part_no"), parts, output)
+    _write_parts(placed, parts, output)
     written = read_sequence(spark, output).count()
     verify(written == records, f"read {records} records but wrote {written}")
 

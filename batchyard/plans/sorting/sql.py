@@ -82,3 +82,14 @@ SELECT (({bytes_hash_sql("rec_key")} & 2147483647) % 64)::INT AS file_no, count(
        min(rec_key) AS first_key, max(rec_key) AS last_key, 0::BIGINT AS misorders
 FROM sort_records GROUP BY 1
 """
+
+HASH_SORTED_RECORDS = f"""
+SELECT *, row_number() OVER (PARTITION BY part_no ORDER BY rec_key, record_id) AS part_pos
+FROM (SELECT record_id, rec_key, (({bytes_hash_sql("rec_key")} & 2147483647) % 64)::INT AS part_no
+      FROM sort_records)
+"""
+
+TOTAL_ORDER = """
+SELECT record_id, rec_key, row_number() OVER (ORDER BY rec_key, record_id) AS sort_pos
+FROM sort_records
+"""

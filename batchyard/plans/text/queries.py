@@ -38,7 +38,7 @@ def document_word_histogram(spark: SparkSession, sf_dir: str) -> DataFrame:
 def log_words(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The words of the nodes' visible '*.log' and 'messages*' files."""
     tree, output = scratch_path(spark, "logs"), scratch_path(spark, "words")
-    write_tree(log_files(spark, sf_dir), tree)
+    write_tree(log_files(spark, sf_dir), tree, for_read_lines=True)
     return counting.run_multi_file_word_count(spark, tree, output, "{*.log,messages*}")
 
 

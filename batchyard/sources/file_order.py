@@ -74,7 +74,7 @@ def _offsets_of_many(splits: DataFrame, per_file: bool) -> DataFrame:
     return placed.select(*_SPLIT, "part_no", F.expr("passed - first + 1").alias("_offset"))
 
 
-def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_numbered_lines(spark: SparkSession, path: str, line_break: str | None = None) -> DataFrame:
     """``line_id``, ``file_name`` and ``line`` of text files, for jobs that need their order."""
-    lines = number_in_file_order(read_lines(spark, path), "line_id")
+    lines = number_in_file_order(read_lines(spark, path, line_break=line_break), "line_id")
     return lines.select("line_id", F.col("file_path").alias("file_name"), "line")

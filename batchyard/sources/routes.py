@@ -6,19 +6,22 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from urllib.parse import quote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from batchyard.functions.numbers import ceil_div
 from batchyard.functions.text import percent_decode
 from batchyard.operators.rows import union_all
-from batchyard.operators.skew import join_null_safe, row_salt, spread_by
+from batchyard.operators.running import Frame, total, with_running
+from batchyard.operators.skew import lookup_join, row_salt, spread_by
 from batchyard.runtime import storage
 from batchyard.runtime.session import task_count
-from batchyard.runtime.small_tables import collect_bounded, local_table
+from batchyard.runtime.workspace import materialize
 from batchyard.sources.sequence import read_sequence, write_sequence
-from batchyard.sources.text import read_lines, source_file
+from batchyard.sources.text import guard_first_line, read_lines, source_file
+from batchyard.sources.trees import Tree, run_for_each
 
-MAX_SEQUENCE_ROUTES = 200_000
+PAIRS_PER_FILE = 2_000_000
 Reader = Callable[[SparkSession, str], DataFrame]
 READERS: dict[str, Reader] = {
     "text": read_lines,
@@ -71,9 +74,13 @@ def write_routed(
     spread equal rows over those tasks.
     """
     storage.require_new(rows.sparkSession, path)
-    spread = spread_by(rows, ["route"])
-    stored = spread.select(*columns, "route") if columns else spread
-    stored.write.save(path, format, partitionBy="route", **options)
+    columns = columns or rows.drop("route").columns
+    spread = spread_by(rows, ["route"], task="_task")
+    if format == "text":
+        [line] = columns
+        place = F.row_number().over(Window.partitionBy("route", "_task").orderBy("route"))
+        spread = spread.withColumn(line, guard_first_line(F.col(line), place == 1))
+    spread.select(*columns, "route").write.save(path, format, partitionBy="route", **options)
 
 
 def read_routed(spark: SparkSession, path: str, schema: str, format: str = "parquet") -> DataFrame:
@@ -91,25 +98,27 @@ def route_of(file_path: Column | str) -> Column:
 def write_routed_sequences(pairs: DataFrame, path: str) -> None:
     """``write_routed`` for sequence files, which Spark can only write as one file per partition.
 
-    Each route is given partitions in proportion to its size, and their files are then moved into
-    its folder. The session handles one name per file, as it does when it commits any other write.
+    Each route is given partitions in proportion to its size, and tasks then move their files into
+    its folder. Only the number of partitions reaches the session.
     """
     spark = pairs.sparkSession
     storage.require_new(spark, path)
-    sizes = collect_bounded(pairs.groupBy("route").count(), MAX_SEQUENCE_ROUTES, "routes")
-    shares, owners = [], []
-    for route, rows in sizes:
-        parts = task_count(spark, rows, least=10_000, most=2_000_000)
-        shares.append((route, len(owners), parts))
-        owners += [route] * parts
-
-    layout = F.broadcast(local_table(spark, shares, "route string, _first int, _parts int"))
-    placed = join_null_safe(pairs, layout, ["route"]).withColumn(
-        "_part", F.col("_first") + row_salt(pairs, F.col("_parts"))
-    )
+    sizes = pairs.groupBy("route").agg(ceil_div(F.count("*"), PAIRS_PER_FILE).alias("_parts"))
+    sizes = materialize(sizes, "route-sizes")
+    [(routes, parts)] = sizes.agg(F.count("*"), F.zeroifnull(F.sum("_parts"))).collect()
+    layout = with_running(sizes, ["route"], rows=routes, _first=total("_parts", Frame.BEFORE))
+    layout = materialize(layout, "route-layout")
+    part = (F.col("_first") + row_salt(pairs, F.col("_parts"))).cast("int")
+    placed = lookup_join(pairs, layout, ["route"], "inner").withColumn("_part", part)
+
     with storage.temporary_folder(spark, f"{path}/_unrouted") as work:
-        write_sequence(placed.repartitionById(max(1, len(owners)), "_part"), f"{work}/parts")
-        for name in storage.list_names(spark, f"{work}/parts", "part-*"):
-            folder = f"route={quote(owners[int(name.rpartition('-')[2])], safe='')}"
-            storage.rename(spark, f"{work}/parts/{name}", f"{path}/{folder}/{name}")
+        write_sequence(placed.repartitionById(max(1, parts), "_part"), f"{work}/parts")
+        written, routed = Tree.at(spark, f"{work}/parts"), Tree.at(spark, path)
+
+        def move_files(route: str, count: int, first: int) -> None:
+            for name in map("part-r-{:05d}".format, range(first, first + count)):
+                written.move_if_present(name, routed, f"route={quote(route, safe='')}/{name}")
+
+        tasks = task_count(spark, parts, least=1_000, most=100_000)
+        run_for_each(layout.repartition(tasks, "route"), move_files)
     storage.mark_complete(spark, path)

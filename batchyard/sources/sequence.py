@@ -1,7 +1,12 @@
-"""Sequence files: the splittable binary key/value format that Spark reads through its RDD API."""
+"""Sequence files: the splittable binary key/value format that Spark knows only in its RDD API.
+
+Records are read and written by way of Spark's Java API, which spares them a trip to Python. That
+also keeps their types, where Python would pick a number's width by its size.
+"""
 
 from __future__ import annotations
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +20,8 @@ WRITABLES = {
     "string": "org.apache.hadoop.io.Text",
     "boolean": "org.apache.hadoop.io.BooleanWritable",
     "int": "org.apache.hadoop.io.IntWritable",
+    "bigint": "org.apache.hadoop.io.LongWritable",
+    "float": "org.apache.hadoop.io.FloatWritable",
     "double": "org.apache.hadoop.io.DoubleWritable",
 }
 INPUT_FORMAT = "org.apache.hadoop.mapreduce.lib.input.SequenceFileInputFormat"
@@ -36,17 +43,20 @@ def write_sequence(pairs: DataFrame, path: str, compression: str = "none") -> No
     types = [data_type for _, data_type in pairs.dtypes]
     if not set(types) <= WRITABLES.keys():
         raise ValueError(f"cannot write {types}; cast to one of {list(WRITABLES)}")
-    require_new(pairs.sparkSession, path)
-    pairs.rdd.map(tuple).saveAsNewAPIHadoopFile(
+    spark = pairs.sparkSession
+    require_new(spark, path)
+    settings = {
+        LAZY_FORMAT_SETTING: OUTPUT_FORMAT,
+        COMPRESS_SETTING: str(compression != "none").lower(),
+        COMPRESS_TYPE_SETTING: compression.upper(),
+    }
+    api = spark._jvm.org.apache.spark.api
+    values = getattr(pairs._jdf, "as")(_pair_encoder(spark, *types)).rdd()
+    records = _converted(spark, values, api.python.JavaToWritableConverter())
+    api.java.JavaPairRDD.fromJavaRDD(records.toJavaRDD()).saveAsNewAPIHadoopFile(
         path,
-        LAZY_OUTPUT_FORMAT,
-        keyClass=WRITABLES[types[0]],
-        valueClass=WRITABLES[types[1]],
-        conf={
-            LAZY_FORMAT_SETTING: OUTPUT_FORMAT,
-            COMPRESS_SETTING: str(compression != "none").lower(),
-            COMPRESS_TYPE_SETTING: compression.upper(),
-        },
+        *_classes(spark, *map(WRITABLES.get, types), LAZY_OUTPUT_FORMAT),
+        _configuration(spark, settings),
     )
 
 
@@ -72,37 +82,71 @@ def read_sequence(
         """A reader reuses one buffer, of which only the start belongs to the current record."""
         return F.substr(f"{name}.bytes", F.lit(1), f"{name}.length").cast(data_type).alias(name)
 
-    return _record_buffers(spark, path, key_type, value_type).select(
+    encoders = spark._jvm.org.apache.spark.sql.Encoders
+    classes = _classes(spark, WRITABLES[key_type], WRITABLES[value_type])
+    records = _records(spark, path, key_type, value_type)
+    buffers = _as_table(spark, records, encoders.tuple(*map(encoders.bean, classes)))
+    pairs = buffers.select(content("rec_key", key_type), content("rec_value", value_type))
+    return with_origin(pairs)
+
+
+def read_typed_sequence(
+    spark: SparkSession, path: str, key_type: str, value_type: str
+) -> DataFrame:
+    """``rec_key`` and ``rec_value`` of files that hold numbers, booleans or maps as well.
+
+    Only maps pass through Python. For the other types, ``with_origin`` adds the pairs' order.
+    """
+    require_input(spark, path)
+    if not {key_type, value_type} <= WRITABLES.keys():
+        pairs = spark.sparkContext.sequenceFile(path)
+        return spark.createDataFrame(pairs, f"rec_key {key_type}, rec_value {value_type}")
+    to_values = spark._jvm.org.apache.spark.api.python.WritableToJavaConverter(None)
+    values = _converted(spark, _records(spark, path, key_type, value_type), to_values)
+    return _as_table(spark, values, _pair_encoder(spark, key_type, value_type))
+
+
+def with_origin(pairs: DataFrame) -> DataFrame:
+    """Put ``file_path``, ``split_start`` and ``read_no`` before pairs that were just read."""
+    return pairs.select(
         F.input_file_name().alias("file_path"),
         F.input_file_block_start().alias("split_start"),
         F.monotonically_increasing_id().alias("read_no"),
-        content("rec_key", key_type),
-        content("rec_value", value_type),
+        "*",
     )
 
 
-def _record_buffers(spark: SparkSession, path: str, *types: str) -> DataFrame:
-    """The records by way of Spark's Java API, which spares every byte a round trip to Python."""
-    java = spark._jvm
-    settings = java.org.apache.hadoop.conf.Configuration(spark._jsc.hadoopConfiguration())
-    settings.set(RECURSIVE_SETTING, "true")
-    input_format, *classes = map(
-        java.java.lang.Class.forName, [INPUT_FORMAT, *(WRITABLES[name] for name in types)]
-    )
-    pairs = spark._jsc.newAPIHadoopFile(path, input_format, *classes, settings)
-    encoders = java.org.apache.spark.sql.Encoders
-    as_structs = encoders.tuple(*map(encoders.bean, classes))
-    records = spark._jsparkSession.createDataset(pairs.rdd(), as_structs)
-    return DataFrame(records.toDF(), spark).toDF("rec_key", "rec_value")
+def _classes(spark: SparkSession, *names: str) -> list[JavaObject]:
+    return list(map(spark._jvm.java.lang.Class.forName, names))
 
 
-def read_typed_sequence(
-    spark: SparkSession, path: str, key_type: str, value_type: str
-) -> DataFrame:
-    """``rec_key`` and ``rec_value`` of files that hold numbers, booleans or maps as well."""
-    require_input(spark, path)
-    pairs = spark.sparkContext.sequenceFile(path)
-    return spark.createDataFrame(pairs, f"rec_key {key_type}, rec_value {value_type}")
+def _configuration(spark: SparkSession, settings: dict[str, str]) -> JavaObject:
+    copy = spark._jvm.org.apache.hadoop.conf.Configuration(spark._jsc.hadoopConfiguration())
+    for name, value in settings.items():
+        copy.set(name, value)
+    return copy
+
+
+def _records(spark: SparkSession, path: str, *types: str) -> JavaObject:
+    classes = _classes(spark, INPUT_FORMAT, *map(WRITABLES.get, types))
+    settings = _configuration(spark, {RECURSIVE_SETTING: "true"})
+    return spark._jsc.newAPIHadoopFile(path, *classes, settings).rdd()
+
+
+def _converted(spark: SparkSession, pairs: JavaObject, converter: JavaObject) -> JavaObject:
+    helper = spark._jvm.org.apache.spark.api.python.PythonHadoopUtil
+    return helper.convertRDD(pairs, converter, converter)
+
+
+def _pair_encoder(spark: SparkSession, *types: str) -> JavaObject:
+    encoders = spark._jvm.org.apache.spark.sql.Encoders
+    names = ["LONG" if name == "bigint" else name.upper() for name in types]
+    return encoders.tuple(*(getattr(encoders, name)() for name in names))
+
+
+def _as_table(spark: SparkSession, pairs: JavaObject, encoder: JavaObject) -> DataFrame:
+    records = spark._jsparkSession.createDataset(pairs, encoder)
+    return DataFrame(records.toDF(), spark).toDF("rec_key", "rec_value")
 
 
 def as_text(pairs: DataFrame) -> DataFrame:

@@ -11,11 +11,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from batchyard.functions.columns import computed_once
 from batchyard.functions.text import key_value, percent_decode, substring_after, substring_before
 from batchyard.runtime.storage import require_input, require_new
 from batchyard.runtime.workspace import scratch_path
 
 COMPRESSIONS = ("none", "gzip", "deflate", "bzip2", "snappy")
+BYTE_ORDER_MARK = "\ufeff"
+# The low bits of ``monotonically_increasing_id`` count the rows of a partition.
+_ROWS_IN_PARTITION = 1 << 33
 
 
 def source_file() -> Column:
@@ -66,6 +70,12 @@ def read_key_values(spark: SparkSession, path: str, separator: str = "\t") -> Da
     return read_lines(spark, path).select(*key_value(F.col("line"), separator))
 
 
+def guard_first_line(line: Column, is_first: Column) -> Column:
+    """Readers drop one U+FEFF from a file's start, so a first line with its own gets another."""
+    needs_guard = is_first & line.startswith(BYTE_ORDER_MARK)
+    return F.when(needs_guard, F.concat(F.lit(BYTE_ORDER_MARK), line)).otherwise(line)
+
+
 def write_lines(
     df: DataFrame,
     line: Column | str,
@@ -77,7 +87,11 @@ def write_lines(
     if compression not in COMPRESSIONS:
         raise ValueError(f"unknown compression {compression!r}; choose from {COMPRESSIONS}")
     require_new(df.sparkSession, path)
-    df.select(line).toDF("line").write.text(path, compression=compression, lineSep=line_break)
+    is_first = F.monotonically_increasing_id() % _ROWS_IN_PARTITION == 0
+    # Without the generator, the rows of a local table would be numbered before they are divided.
+    lines = df.select(line).toDF("line").withColumn("line", computed_once(F.col("line")))
+    guarded = lines.withColumn("line", guard_first_line(F.col("line"), is_first))
+    guarded.write.text(path, compression=compression, lineSep=line_break)
 
 
 def write_fields(
@@ -106,3 +120,13 @@ def export_lines(df: DataFrame, line: Column | str = "line", numbered: bool = Fa
 def discard(df: DataFrame) -> None:
     """Compute every row and store none, for the sake of counters or timing."""
     df.write.format("noop").mode("append").save()
+
+
+def listing_digest(spark: SparkSession, path: str) -> str:
+    """A short text that changes when a file at or below ``path`` is added, removed or rewritten."""
+    require_input(spark, path)
+    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    [figures] = files.selectExpr(
+        "count(*)", "bit_xor(xxhash64(path, length, modificationTime))"
+    ).collect()
+    return "{} files, {}".format(*figures)

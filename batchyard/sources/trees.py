@@ -6,14 +6,16 @@ reading. Mirrors, archives and log collections need exact names and every file.
 
 from __future__ import annotations
 
+import bz2
 import hashlib
 import io
 import posixpath
 import uuid
+import zlib
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 from itertools import chain, groupby
 from operator import itemgetter
 
@@ -37,6 +39,7 @@ from batchyard.runtime.arrow import (
 from batchyard.runtime.session import task_count
 from batchyard.runtime.small_tables import local_table
 from batchyard.runtime.workspace import materialize
+from batchyard.sources.text import BYTE_ORDER_MARK
 
 LISTING_SCHEMA = "rel_path string, is_dir boolean, size_bytes bigint"
 SPLIT_BYTES = 128 << 20
@@ -44,6 +47,12 @@ SPLIT_BYTES = 128 << 20
 OPEN_COST_BYTES = 64 << 10
 # URI schemes that Arrow spells differently from Spark.
 ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+# The compression that text readers expect of a file, by the end of its name.
+COMPRESSORS = {
+    ".gz": partial(zlib.compressobj, wbits=zlib.MAX_WBITS + 16),
+    ".deflate": zlib.compressobj,
+    ".bz2": bz2.BZ2Compressor,
+}
 
 
 @dataclass(frozen=True)
@@ -91,6 +100,13 @@ class Tree:
         filesystem, path = self.locate(rel_path)
         filesystem.create_dir(path)
 
+    def move_if_present(self, rel_path: str, target: Tree, new_path: str) -> None:
+        """Move a file into another tree, unless it is gone because an earlier attempt did so."""
+        filesystem, path = self.locate(rel_path)
+        if filesystem.get_file_info(path).is_file:
+            target.make_folder(posixpath.dirname(new_path))
+            filesystem.move(path, target.locate(new_path)[1])
+
     def write(self, rel_path: str, blocks: Iterable[bytes], check: bool = False) -> tuple[int, str]:
         """Write a file that appears only when complete, and return its size and MD5.
 
@@ -189,11 +205,27 @@ def list_tree(spark: SparkSession, path: str) -> DataFrame:
     return union_all(levels)
 
 
-def write_tree(lines: DataFrame, path: str, order: Sequence[str] = ("line_id",)) -> None:
+def _as_readers_expect(rel_path: str, blocks: Iterator[bytes]) -> Iterator[bytes]:
+    first, mark = next(blocks), BYTE_ORDER_MARK.encode()
+    blocks = chain([mark] if bytes(first[: len(mark)]) == mark else [], [first], blocks)
+    if new_compressor := COMPRESSORS.get(posixpath.splitext(rel_path)[1]):
+        compressor = new_compressor()
+        yield from map(compressor.compress, blocks)
+        yield compressor.flush()
+    else:
+        yield from blocks
+
+
+def write_tree(
+    lines: DataFrame, path: str, order: Sequence[str] = ("line_id",), for_read_lines: bool = False
+) -> None:
     """Make a new tree with a text file per ``rel_path``, holding its ``line`` rows in ``order``.
 
     The lines are sorted and written in even slices. A file that crosses a cut, as any huge one
     does, is written in pieces that are then joined byte by byte.
+
+    With ``for_read_lines``, files are laid out so that ``read_lines`` gives the same lines back:
+    compressed if their name says so, and with a leading U+FEFF guarded.
     """
     spark = lines.sparkSession
     storage.require_new(spark, path)
@@ -205,19 +237,22 @@ def write_tree(lines: DataFrame, path: str, order: Sequence[str] = ("line_id",))
     with writable_tree(spark, path) as tree:
         pieces = Tree(tree.drafts.uri, tree.drafts)
 
+        def write(rel_path: str, blocks: Iterator[bytes]) -> None:
+            tree.write(rel_path, _as_readers_expect(rel_path, blocks) if for_read_lines else blocks)
+
         def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             runs = equal_runs(batches, ["rel_path", "piece_no"])
             for (rel_path, number), parts in groupby(runs, itemgetter(0)):
                 texts = (join_lines(part["line"]) for _, part in parts)
                 if number is None:
-                    tree.write(rel_path, texts)
+                    write(rel_path, texts)
                 else:
                     pieces.write(f"{number}/{rel_path}", texts)
                     yield pa.record_batch({"rel_path": [rel_path], "piece_no": [number]})
 
         def join_pieces(rel_path: str, numbers: list[int]) -> None:
             blocks = (pieces.blocks(f"{number}/{rel_path}") for number in sorted(numbers))
-            tree.write(rel_path, chain.from_iterable(blocks))
+            write(rel_path, chain.from_iterable(blocks))
 
         cut = (
             in_order.select("rel_path", piece_no, "line")

@@ -69,6 +69,12 @@ def test_history_counters_and_attempts(run, tmp_path):
     assert rows_of(tasks.select("task_type", "attempts", "failed")) == [("MAP", 1, 1)]
 
 
+def test_line_offsets_count_both_bytes_of_a_crlf(run, tmp_path):
+    source = write_files(tmp_path / "in", {"a": "ab\r\ncd\r\ne\nf"})
+    offsets = run("line-offsets", input=source, output=tmp_path / "offsets")
+    assert sorted(rows_of(offsets.select("start_byte"))) == [(0,), (4,), (8,), (10,)]
+
+
 def test_line_offsets_and_chunks(run, tmp_path):
     source = write_files(tmp_path / "in", {"a": "é\n\nabc\n"})
     offsets = run("line-offsets", input=source, output=tmp_path / "offsets")

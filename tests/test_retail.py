@@ -200,6 +200,13 @@ def test_a_stopped_flow_redoes_only_unfinished_stages(spark, sample, tmp_path, m
     assert attempts == {"cleaned": 1, "summary": 1, "ratings": 1, "recommendations": 2, "pages": 1}
 
 
+def test_a_flow_takes_up_a_raw_file_that_was_added(spark, tmp_path):
+    raw, base = write_files(tmp_path / "raw", {"a": f"{SALE}\n"}), str(tmp_path / "flow")
+    assert flow.run_retail_flow(spark, raw, base).count() == 1
+    write_files(raw, {"b": SALE.replace("\t", "\tother ") + "\n"})
+    assert flow.run_retail_flow(spark, raw, base).count() == 2
+
+
 def test_customer_estimates_are_close(spark, tables):
     exact = tables.sql(
         """

@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 
 from batchyard.operators.numbering import number_rows
 from batchyard.operators.running import with_position
-from batchyard.plans.sorting import sort
 from batchyard.plans.storage import archive, mirror
-from batchyard.sources.sequence import export_pairs
+from batchyard.sources.sequence import export_pairs, read_typed_sequence
 from batchyard.sources.trees import Tree
-from tests.support import bag, part_files, read_files, rows_of, write_files
+from tests.support import bag, read_files, rows_of, write_files
 
 FILES = {f"folder-{at % 3}/file-{at}": bytes([at]) * at for at in range(12)}
 
@@ -68,13 +67,7 @@ def test_an_archive_lists_each_file_once(spark, tmp_path, flaky_writes):
     assert bag(index.select("rel_path", "size_bytes")) == bag(sizes)
 
 
-def test_a_part_joined_from_pieces_is_whole_and_can_be_split(spark, tmp_path, flaky_writes):
-    key = F.expr("if(id % 3 = 0, string(id), 'hot')").cast("binary").alias("rec_key")
-    value = F.expr("if(id % 3 = 1, 'a copy', md5(string(id)))").cast("binary").alias("rec_value")
-    pairs, output = spark.range(45_000).select(key, value), tmp_path / "out"
-    sort.run_hash_sort(spark, export_pairs(pairs), str(output), parts=1)
-    assert [file.name for file in part_files(tmp_path)] == ["part-r-00000"]
-
-    splits = spark.sparkContext.sequenceFile(str(output), minSplits=6).glom().collect()
-    assert all(splits)
-    assert [(bytes(k), bytes(v)) for split in splits for k, v in split] == sorted(rows_of(pairs))
+def test_a_sequence_file_holds_each_record_once(spark):
+    pairs = spark.range(0, 300, 1, 3).selectExpr("id rec_key", "string(id) rec_value")
+    stored = read_typed_sequence(spark, export_pairs(flaky(pairs)), "bigint", "string")
+    assert bag(stored) == bag(pairs)

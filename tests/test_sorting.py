@@ -4,6 +4,7 @@ import json
 import string
 from collections import Counter
 from itertools import groupby, pairwise
+from operator import itemgetter
 from random import Random
 
 import pytest
@@ -62,7 +63,8 @@ def stepped_records(rows):
 def test_hash_parts_are_sorted_files_without_empty_ones(spark, records, tmp_path):
     sort.run_hash_sort(spark, export_pairs(records), str(tmp_path / "out"), parts=100)
     pairs = rows_of(records.select("rec_key", "rec_value"))
-    expected = sorted((polynomial_hash(key) % 2**31 % 100, key, value) for key, value in pairs)
+    expected = [(polynomial_hash(key) % 2**31 % 100, key, value) for key, value in pairs]
+    expected.sort(key=itemgetter(0, 1))
     assert written_pairs(spark, str(tmp_path / "out")) == expected
     assert len(part_files(tmp_path / "out")) == len({part for part, _, _ in expected}) < 100
 
@@ -71,12 +73,35 @@ def test_hash_parts_are_sorted_files_without_empty_ones(spark, records, tmp_path
 def test_a_total_sort_orders_its_files(spark, records, tmp_path, split_equal_keys):
     sort.run_total_sort(spark, export_pairs(records), str(tmp_path / "out"), 9, split_equal_keys)
     written = written_pairs(spark, str(tmp_path / "out"))
-    assert [row[1:] for row in written] == sorted(rows_of(records.select("rec_key", "rec_value")))
+    pairs = rows_of(records.select("rec_key", "rec_value"))
+    assert [row[1:] for row in written] == sorted(pairs, key=itemgetter(0))
     hot_parts = {part for part, key, _ in written if key == b"hot"}
     assert (len(hot_parts) > 1) == split_equal_keys
     assert max(Counter(part for part, key, _ in written if key != b"hot").values()) <= 21
 
 
+def test_a_hot_part_is_one_file_in_stable_order_that_readers_can_split(spark, tmp_path):
+    key = F.expr("if(id % 3 = 0, string(id), 'hot')").cast("binary").alias("rec_key")
+    value = F.expr("if(id % 3 = 1, 'a copy', md5(string(id)))").cast("binary").alias("rec_value")
+    pairs, output = spark.range(45_000).select(key, value), tmp_path / "out"
+    sort.run_hash_sort(spark, export_pairs(pairs), str(output), parts=1)
+    assert [file.name for file in part_files(tmp_path)] == ["part-r-00000"]
+
+    splits = spark.sparkContext.sequenceFile(str(output), minSplits=6).glom().collect()
+    assert all(splits)
+    expected = sorted(rows_of(pairs), key=itemgetter(0))
+    assert [(bytes(k), bytes(v)) for split in splits for k, v in split] == expected
+
+
+def test_the_total_order_query_has_rising_even_parts(spark, tables):
+    result = queries.totally_sorted_records(spark, tables.path)
+    tables.assert_matches(result.drop("part_no"), sql.TOTAL_ORDER)
+    keys, parts = zip(*rows_of(result.orderBy("sort_pos").select("rec_key", "part_no")))
+    assert list(parts) == sorted(parts) and 0 <= parts[0] <= parts[-1] <= 63
+    assert len(set(zip(keys, parts))) == len(set(keys))
+    assert max(Counter(parts).values()) <= len(keys) / 10 + max(Counter(keys).values())
+
+
 def test_groups_lie_whole_and_in_order_in_one_file(spark, tmp_path, tiny_tasks):
     random = Random(1)
     pairs = [(random.choice([7, 7, at]), random.randint(-20, 20)) for at in range(150)]
@@ -84,7 +109,8 @@ def test_groups_lie_whole_and_in_order_in_one_file(spark, tmp_path, tiny_tasks):
     source = write_files(tmp_path / "in", {"a": text})
     secondary.run_secondary_sort(spark, source, str(tmp_path / "out"))
 
-    files = [*part_files(tmp_path / "out/small"), tmp_path / "out/large/7.txt"]
+    files = part_files(tmp_path / "out")
+    assert {file.parent for file in files} == {tmp_path / "out"}
     separator = f"{secondary.GROUP_SEPARATOR}\n"
     blocks = [block for file in files for block in file.read_text().split(separator)[1:]]
     groups = groupby(sorted([*pairs, (-1, 0)]), lambda pair: pair[0])

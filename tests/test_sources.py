@@ -224,3 +224,39 @@ def test_a_staged_batch_is_unseen_and_writers_may_take_turns(spark, tmp_path):
     assert one.stage(spark.range(7, 9), batch_id=1) is None
     one.add(spark.range(2, 3), batch_id=2)
     assert bag(one.read()) == bag(other.read()) == bag(spark.range(3))
+
+
+def test_compaction_leaves_older_tiers_alone(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(IncrementalTable, "MAX_FRESH_PIECES", 2)
+    table = IncrementalTable(spark, str(tmp_path), "k bigint, n bigint", summed(["k"]))
+    for batch in range(6):
+        table.add(local_table(spark, [(batch, 1), (-1, 1)], "k bigint, n bigint"))
+    assert bag(table.read()) == bag([(-1, 6), *((batch, 1) for batch in range(6))])
+    last_written = spark.read.parquet(current_path(spark, str(tmp_path)))
+    assert bag(last_written) == bag([(-1, 2), (4, 1), (5, 1)])
+
+
+@pytest.mark.parametrize(
+    ("types", "pairs", "declared"),
+    [
+        (("bigint", "float"), [(1, 0.5), (-(2**63), 2.0**100)], (b"Long", b"FloatWritable")),
+        (("string", "bigint"), [("é", 0), ("", 2**53 + 1)], (b"Text", b"LongWritable")),
+        (("boolean", "binary"), [(True, b"long"), (False, b"")], (b"Boolean", b"BytesWritable")),
+    ],
+)
+def test_typed_pairs_keep_their_values_and_declare_their_types(spark, types, pairs, declared):
+    schema = "rec_key {}, rec_value {}".format(*types)
+    path = sequence.export_pairs(local_table(spark, pairs, schema))
+    assert sorted(rows_of(sequence.read_typed_sequence(spark, path, *types))) == sorted(pairs)
+    assert sorted(spark.sparkContext.sequenceFile(path).collect()) == sorted(pairs)
+    assert all(name in file.read_bytes() for file in part_files(path) for name in declared)
+
+
+def test_a_line_keeps_its_leading_mark_even_at_the_start_of_a_file(spark, tmp_path):
+    names = ["plain", "a.gz", "a.bz2", "a.deflate"]
+    rows = [(name, name, at, "\ufeffword") for name in names for at in range(3)]
+    lines = local_table(spark, rows, "route string, rel_path string, line_id int, line string")
+    text.write_lines(lines, "line", str(tmp_path / "lines"))
+    routes.write_routed(lines, str(tmp_path / "routed"), "text", ["line"])
+    trees.write_tree(lines, str(tmp_path / "tree"), for_read_lines=True)
+    assert bag(text.read_lines(spark, str(tmp_path)).select("line")) == bag([["\ufeffword"]] * 36)
