@@ -55,19 +55,23 @@ def shared_sums(
         entries.withColumn("tile", F.pmod(F.xxhash64(member), tiles))
         .repartition(tasks, group, "tile")
         .groupBy(group, "tile")
-        .agg(F.collect_list(entry).alias("left"))
+        .agg(F.sort_array(F.collect_list(entry)).alias("left"))
     )
-    blocks = shares.withColumn("right", F.col("left"))
-    if tiles > 1:
+    # Within a tile, an entry meets only those after it, so each pair arises once.
+    later = F.slice("left", F.col("pos") + 2, F.size("left"))
+    if tiles == 1:
+        rows = shares.select("left", F.posexplode("left"))
+        pairs = rows.select("col.*", F.inline(later)).toDF("a", "x", "b", "y")
+    else:
         partners = shares.toDF(group, "other_tile", "right")
-        blocks = shares.join(partners, group).repartition(tasks, group, "tile", "other_tile")
-    return (
-        blocks.select(F.inline("left").alias("a", "x"), "right")
-        .select("a", "x", F.inline("right").alias("b", "y"))
-        .where("a < b")
-        .groupBy("a", "b")
-        .agg(*(aggregate.alias(name) for name, aggregate in sums.items()))
-    )
+        blocks = shares.join(partners, group).where("tile <= other_tile")
+        blocks = blocks.repartition(tasks, group, "tile", "other_tile")
+        rows = blocks.select("*", F.posexplode("left"))
+        others = F.when(F.col("tile") == F.col("other_tile"), later).otherwise(F.col("right"))
+        met = rows.select("col", F.explode(others).alias("other"))
+        in_order = met.selectExpr("least(col, other) AS low", "greatest(col, other) AS high")
+        pairs = in_order.select("low.*", "high.*").toDF("a", "x", "b", "y")
+    return pairs.groupBy("a", "b").agg(*(total.alias(name) for name, total in sums.items()))
 
 
 def correlatable(entries: DataFrame, member: str, value: str) -> tuple[DataFrame, MatrixShape]:

@@ -16,6 +16,7 @@ from batchyard.operators.rows import union_all
 from batchyard.operators.running import Frame, total, with_running
 from batchyard.runtime.session import task_count
 from batchyard.runtime.storage import require_new
+from batchyard.runtime.workspace import checkpoint
 from batchyard.sources.text import write_lines
 
 APP_NAME = "TillFeed"
@@ -137,5 +138,6 @@ def run_generator(
         raise ValueError("the number of records is required and cannot be negative")
     require_new(spark, output)
     transactions = generate_transactions(spark.read.parquet(stores), records, seed)
+    transactions = checkpoint(transactions)
     write_till_lines(transactions, output)
     return transactions

@@ -28,8 +28,10 @@ def item_id() -> Column:
 
 def rating_view(sales: DataFrame) -> DataFrame:
     """One row per user and item. The weight is the number of purchases, so that it can vary."""
-    ids = customer_purchases(sales).select(user_id(), item_id())
-    return ids.groupBy("user_id", "item_id").agg(F.count("*").alias("weight"))
+    # Hashing is the slow step, so it waits until repeated purchases have become one row.
+    bought = customer_purchases(sales).groupBy(*CUSTOMER, "product").count()
+    ids = bought.select(user_id(), item_id(), "count")
+    return ids.groupBy("user_id", "item_id").agg(F.sum("count").alias("weight"))
 
 
 def write_ratings(ratings: DataFrame, path: str) -> None:
