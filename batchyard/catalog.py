@@ -1,9 +1,9 @@
 """The jobs that the command line offers, by name."""
 
-from batchyard.plans.custom import declared, external
+from batchyard.plans.custom import counted, declared, external
 from batchyard.plans.database import imports, page_views, referrers
 from batchyard.plans.feeds import joins, lookups, shaping
-from batchyard.plans.formats import census, chunks
+from batchyard.plans.formats import census, chunks, handoff
 from batchyard.plans.history import conversion, diagnosis, records, timings, trace
 from batchyard.plans.index import build, changes, incremental
 from batchyard.plans.logs import events, masking
@@ -23,7 +23,7 @@ from batchyard.plans.sorting import benchmark, cuts, dumps, secondary, sort, val
 from batchyard.plans.storage import archive, folders, mirror, planning, usage
 from batchyard.plans.synthetic import halton, random_data
 from batchyard.plans.text import counting
-from batchyard.sources.tagged import read_tagged
+from batchyard.sources.tagged import read_tagged, read_xml
 from batchyard.streaming.documents import DocumentUpsert
 from batchyard.streaming.late_events import LateEventFilter
 from batchyard.streaming.logs import LogCollector
@@ -71,6 +71,9 @@ BATCH_JOBS = {
     "partition-fields": shaping.run_key_field_partition,
     "command-job": external.run_command_job,
     "command-aggregate": external.run_command_aggregate,
+    "counted-map": counted.store_counted_map,
+    "customer-figures": handoff.store_customer_figures,
+    "rank-counts": handoff.run_rank_counts,
     "value-histogram": referrers.store_value_histogram,
     "line-chunks": chunks.run_line_chunks,
     "line-offsets": chunks.run_line_offsets,
@@ -115,6 +118,9 @@ REPORTS = {
     "aggregate": declared.run_declared_aggregates,
     "record-counts": census.run_record_counts,
     "tagged-records": read_tagged,
+    "xml-records": read_xml,
+    "history-workload": trace.replay_workload,
+    "history-errors": diagnosis.packed_errors,
     "history-runtimes": timings.runtime_distributions,
     "history-attempt-times": timings.attempt_distributions,
     "history-phases": timings.phase_summary,

@@ -17,11 +17,6 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
-def chain(df: DataFrame, *steps: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Apply transformations in turn. Those between two shuffles run in one pass."""
-    return reduce(lambda result, step: step(result), steps, df)
-
-
 def inverse(pairs: DataFrame) -> DataFrame:
     """Swap ``rec_key`` and ``rec_value``."""
     return pairs.withColumns({"rec_key": F.col("rec_value"), "rec_value": F.col("rec_key")})

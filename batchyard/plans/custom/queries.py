@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import hashlib
+import re
 import shlex
+from collections.abc import Iterator
 from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +13,7 @@ from pyspark.sql import functions as F
 
 from batchyard.functions.text import piece, substring_after
 from batchyard.operators.user_code import threaded_map
-from batchyard.plans.custom import external, prices, visits
+from batchyard.plans.custom import counted, external, prices, visits
 from batchyard.runtime.workspace import scratch_path
 from batchyard.sources.tables import load_table
 from batchyard.sources.text import export_lines
@@ -69,3 +71,19 @@ def record_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every record's digest, fetched by ten concurrent calls per task."""
     records = load_table(spark, sf_dir, "sort_records").drop("file_name")
     return threaded_map(records, look_up_digest, ["rec_key", "rec_value"], "digest_hex", threads=10)
+
+
+def quantity_mapper(row: dict, count: counted.Count) -> Iterator[tuple[str, str]]:
+    """A user's mapper: emit a feed line's key and quantity, and count both by feed."""
+    key, _, _, quantity, *_ = row["line"].split("\t")
+    if not re.fullmatch("[0-9]{1,9}", quantity):
+        raise ValueError(f"not a quantity: {quantity!r}")
+    count("lines", str(row["feed_no"]), 1)
+    count("quantity", str(row["feed_no"]), int(quantity))
+    yield key, quantity
+
+
+def quantity_counters(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The counters of a run that maps the feeds to quantities and skips the lines without one."""
+    lines = load_table(spark, sf_dir, "feed_lines").select("feed_no", "line")
+    return counted.store_counted_map(lines, quantity_mapper, scratch_path(spark, "quantities"))

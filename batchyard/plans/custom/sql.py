@@ -42,3 +42,19 @@ QUALIFY visit_no > 1
 """
 
 RECORD_DIGESTS = "SELECT record_id, md5(rec_key || rec_value) AS digest_hex FROM sort_records"
+
+QUANTITY_COUNTERS = """
+WITH lines AS (
+    SELECT *, try_cast(regexp_extract(string_split(line, chr(9))[4], '^[0-9]{1,9}$') AS BIGINT)
+                  AS quantity
+    FROM feed_lines)
+SELECT 'job' AS group_name,
+       unnest(['MAP_INPUT_RECORDS', 'MAP_INPUT_BYTES', 'MAP_SKIPPED_RECORDS', 'MAP_OUTPUT_RECORDS'])
+           AS counter_name,
+       unnest([count(*), coalesce(sum(strlen(line) + 1), 0), count(*) - count(quantity),
+               count(quantity)]) AS amount
+FROM lines
+UNION ALL
+SELECT unnest(['lines', 'quantity']), feed_no::VARCHAR, unnest([count(*), sum(quantity)])
+FROM lines WHERE quantity IS NOT NULL GROUP BY feed_no
+"""

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import json
 import logging
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchyard.errors import verify
+from batchyard.plans.storage.attributes import carry_over, preservable
 from batchyard.runtime.parallel import concurrently
-from batchyard.runtime.storage import require_input
+from batchyard.runtime.storage import require_input, write_note
 from batchyard.runtime.workspace import materialize, scratch_path, store_table
 from batchyard.sources.trees import (
     Tree,
@@ -30,7 +32,8 @@ def run_mirror(
     source: str,
     target: str,
     update: bool = True,
-    delete: bool = False,
+    list_deletions: bool = False,
+    preserve: Sequence[str] = (),
     report: str | None = None,
 ) -> DataFrame:
     """Copy to ``target`` what it lacks of ``source``, and report what was done with every file.
@@ -38,31 +41,43 @@ def run_mirror(
     With ``update``, files whose length or content differs are copied again. Each copy is checked
     before it takes its name, so a rerun after a stop skips exactly what was finished.
 
-    With ``delete``, files that are gone from the source get the action 'delete' instead of 'keep'.
-    The job never removes anything that it did not make: those rows of the report, which is stored
-    in the folder ``report`` if one is given, are the list for the mirror's owner to act on.
+    With ``list_deletions``, files that are gone from the source get the action 'delete' instead of
+    'keep'. The job never removes anything that it did not make: those rows are the list for the
+    mirror's owner to act on.
+
+    ``preserve`` names which of permission, user, group, replication and block_size every file and
+    folder below the root gets from its source, whether or not it was copied.
+
+    The report is stored in the folder ``report`` if one is given, with the files and bytes per
+    action in ``_totals.json`` and the changes of attributes in ``_attributes``.
     """
     require_input(spark, source)
-    origin = Tree.at(spark, source)
+    origin, report = Tree.at(spark, source), report or scratch_path(spark, "report")
+    preserve = preservable(preserve, origin, Tree.at(spark, target))
     with writable_tree(spark, target) as mirror:
         wanted, present = concurrently(
             spark, lambda: list_tree(spark, source), lambda: list_tree(spark, target)
         )
-        by_size = _plan_by_size(wanted, present, update, delete)
+        by_size = _plan_by_size(wanted, present, update, list_deletions)
         # The plan is stored before anything changes, so a retried copy reports the same action.
         plan = materialize(_compare_contents(by_size, origin, mirror), "plan")
         conflict = plan.where("action = 'conflict'").first()
         verify(conflict is None, f"a file on one side is a folder on the other: {conflict}")
         outcome = _carry_out(plan, origin, mirror)
-        entries = store_table(outcome, report or scratch_path(spark, "report"))
-
-    totals = entries.groupBy("action").agg(F.count("*"), F.zeroifnull(F.sum("size_bytes")))
-    for figures in totals.collect():
-        logger.info("%s: %d files, %d bytes", *figures)
+        entries = store_table(outcome, report)
+    if preserve:
+        carry_over(wanted, preserve, origin, mirror).write.parquet(f"{report}/_attributes")
+
+    sums = entries.groupBy("action").agg(F.count("*"), F.zeroifnull(F.sum("size_bytes"))).collect()
+    totals = {action: {"files": files, "bytes": size} for action, files, size in sorted(sums)}
+    write_note(spark, f"{report}/_totals.json", json.dumps(totals))
+    logger.info("mirrored %s: %s", source, totals)
     return entries
 
 
-def _plan_by_size(wanted: DataFrame, present: DataFrame, update: bool, delete: bool) -> DataFrame:
+def _plan_by_size(
+    wanted: DataFrame, present: DataFrame, update: bool, list_deletions: bool
+) -> DataFrame:
     """What the listings alone can decide. Files of equal length get the action 'compare'."""
     both = wanted.join(present.toDF("rel_path", "was_dir", "old_size"), "rel_path", "full")
     is_gone = F.isnull("is_dir")
@@ -70,7 +85,7 @@ def _plan_by_size(wanted: DataFrame, present: DataFrame, update: bool, delete: b
         F.when(F.isnull("was_dir"), F.when(F.col("is_dir"), "mkdir").otherwise("copy"))
         .when(F.col("is_dir") != F.col("was_dir"), "conflict")
         .when(F.col("was_dir"), None)
-        .when(is_gone, "delete" if delete else "keep")
+        .when(is_gone, "delete" if list_deletions else "keep")
         .when(F.lit(not update), "skip")
         .when(F.col("size_bytes") == F.col("old_size"), "compare")
         .otherwise("update")

@@ -6,6 +6,7 @@ seed and its own number, so the data does not depend on which task runs it.
 
 from __future__ import annotations
 
+import json
 import logging
 from collections.abc import Callable, Iterator
 from itertools import product
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 
 from batchyard.functions.draws import SYLLABLES
 from batchyard.runtime.session import task_count
+from batchyard.runtime.storage import write_note
 from batchyard.sources.sequence import read_sequence, write_sequence
 from batchyard.sources.text import read_key_values, write_fields
 
@@ -116,9 +118,11 @@ def random_bytes(
 
 
 def _report(stored: DataFrame, output: str) -> None:
-    """Log how many records and bytes the written files hold."""
+    """Note in ``_report.json`` how many records and bytes the written files hold."""
     size = F.octet_length("rec_key") + F.octet_length("rec_value")
     [(count, volume)] = stored.agg(F.count("*"), F.zeroifnull(F.sum(size))).collect()
+    report = json.dumps({"records": count, "bytes": volume})
+    write_note(stored.sparkSession, f"{output}/_report.json", report)
     logger.info("wrote %d records of %d bytes to %s", count, volume, output)
 
 

@@ -10,10 +10,12 @@ from pyspark.errors import PySparkException
 
 from batchyard.errors import VerificationError
 from batchyard.plans.storage import archive, folders, planning, queries, sql, usage
+from batchyard.plans.storage.attributes import ATTRIBUTES, preservable
 from batchyard.plans.storage.mirror import run_mirror
 from batchyard.runtime.small_tables import local_table
 from batchyard.sources.tables import load_table
-from tests.support import bag, lines_in, read_files, rows_of, write_files
+from batchyard.sources.trees import Tree
+from tests.support import bag, lines_in, read_files, read_parquet_in_order, rows_of, write_files
 
 SOURCE = {
     "same": b"1",
@@ -33,7 +35,7 @@ def test_a_mirror_copies_only_what_changed_and_lists_what_is_gone(spark, tmp_pat
     source = write_files(tmp_path / "source", SOURCE)
     target = write_files(tmp_path / "target", STALE)
     (tmp_path / "source/bare").mkdir()
-    assert actions_of(run_mirror(spark, source, target, delete=True)) == {
+    assert actions_of(run_mirror(spark, source, target, list_deletions=True)) == {
         "same": "skip",
         "a/.hidden": "copy",
         "empty": "copy",
@@ -47,6 +49,32 @@ def test_a_mirror_copies_only_what_changed_and_lists_what_is_gone(spark, tmp_pat
     assert again == {**dict.fromkeys(SOURCE, "skip"), "gone": "keep"}
 
 
+def test_permissions_reach_skipped_files_and_folders_but_not_the_root(spark, tmp_path):
+    source, target = tmp_path / "source", tmp_path / "target"
+    trees = write_files(source, SOURCE), write_files(target, STALE)
+    modes = {"same": 0o600, "edited": 0o640, "a/b": 0o750}
+    for name, mode in {**modes, "": 0o700}.items():
+        (source / name).chmod(mode)
+    modes |= {name: (target / name).stat().st_mode & 0o777 for name in ("", "gone")}
+
+    for run in ("first", "second"):
+        run_mirror(spark, *trees, preserve=ATTRIBUTES, report=str(tmp_path / run))
+        assert {name: (target / name).stat().st_mode & 0o777 for name in modes} == modes
+    changes = read_parquet_in_order(tmp_path / "second/_attributes")
+    assert [entry["changed"] for entry in changes] == [[]] * 7
+    totals = json.loads((tmp_path / "second/_totals.json").read_text())
+    assert totals == {"keep": {"files": 1, "bytes": 1}, "skip": {"files": 5, "bytes": 9}}
+
+
+def test_attributes_that_cannot_be_set_are_an_error():
+    here = Tree("file:/a")
+    assert preservable(ATTRIBUTES, here, Tree("s3a://bucket/a")) == []
+    with pytest.raises(OSError, match="cannot carry"):
+        preservable(["user"], here, Tree("hdfs://cluster/a"))
+    with pytest.raises(ValueError, match="unknown"):
+        preservable(["colour"], here, here)
+
+
 def test_without_update_existing_files_stay(spark, tmp_path):
     source = write_files(tmp_path / "source", SOURCE)
     target = write_files(tmp_path / "target", STALE)

@@ -4,6 +4,7 @@ import threading
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -11,6 +12,7 @@ from batchyard.operators import rows, user_code
 from batchyard.operators.aggregates import Aggregate, aggregate_by_spec, aggregate_requests
 from batchyard.operators.commands import pipe
 from batchyard.plans.custom import external, queries, sql
+from batchyard.plans.custom.counted import store_counted_map
 from batchyard.plans.custom.prices import TopPrices
 from batchyard.plans.database.referrers import store_value_histogram
 from batchyard.runtime.small_tables import local_table
@@ -68,7 +70,7 @@ def test_a_histogram_takes_values_with_counts_of_their_own(spark, tmp_path):
 
 def test_chained_steps_report_their_counters(spark):
     pairs = local_table(spark, [("a", 1), ("b", 2)], "rec_key string, rec_value int")
-    swapped = rows.chain(pairs, rows.inverse, lambda df: df.where("rec_key > 1"))
+    swapped = pairs.transform(rows.inverse).where("rec_key > 1")
     observed, counters = rows.with_counters(swapped, records=F.count("*"), last=F.max("rec_value"))
     discard(observed)
     assert counters.get == {"records": 1, "last": "b"}
@@ -154,3 +156,31 @@ def test_a_command_can_count_words_through_requests(spark, tmp_path):
     external.run_command_aggregate(spark, source, str(tmp_path / "out"), mapper)
     counts = sorted(lines_in(tmp_path / "out"))
     assert counts == ["are\t2", "cats\t1", "fish\t1", "soft\t1", "wet\t1"]
+
+
+def test_a_counting_mapper_skips_exactly_the_lines_it_fails_on(spark, tmp_path):
+    def mapper(row, count):
+        count("seen", "lines", 1)
+        yield "line", row["line"]
+        count("sum", "numbers", int(row["line"]))
+        count("sum", "nothing", 0)
+        if row["line"] == "7" and TaskContext.get().attemptNumber() == 0:
+            raise MemoryError("lost on purpose")
+
+    lines = lines_table(spark, "5", "é", "5", "7", "").coalesce(1)
+    assert bag(store_counted_map(lines, mapper, str(tmp_path / "out"))) == bag(
+        [
+            ("job", "MAP_INPUT_RECORDS", 5),
+            ("job", "MAP_INPUT_BYTES", 10),
+            ("job", "MAP_SKIPPED_RECORDS", 2),
+            ("job", "MAP_OUTPUT_RECORDS", 3),
+            ("seen", "lines", 3),
+            ("sum", "numbers", 17),
+            ("sum", "nothing", 0),
+        ]
+    )
+    for kind, values in {"emitted": "557", "skipped": ["é", ""]}.items():
+        stored = spark.read.parquet(str(tmp_path / f"out/records/kind={kind}"))
+        assert bag(stored.select("rec_value")) == bag(zip(values))
+    with pytest.raises(PySparkException, match="invalid literal"):
+        store_counted_map(lines, mapper, str(tmp_path / "strict"), skip_errors=False)
