@@ -86,4 +86,5 @@ def test_the_query_returns_each_pages_article(spark, larger_sample):
         return page_id, url, text, len(text)
 
     pages = rows_of(load_table(spark, larger_sample.path, "pages"))
-    assert bag(queries.page_texts(spark, larger_sample.path)) == bag(expected(*row) for row in pages)
+    result = queries.page_texts(spark, larger_sample.path)
+    assert bag(result) == bag(expected(*row) for row in pages)
