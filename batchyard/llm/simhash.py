@@ -100,13 +100,15 @@ def drop_near_duplicates(
 
     Exactly one row of a group stays, even if its rows are repeated, share an id or have none.
     """
-    keyed = docs.select("doc_id", "text", row_key().alias("key"))
+    # As a struct, the key would be cast for the join, and the texts shuffled a second time.
+    identity = row_key().cast("string")
+    keyed = docs.select("doc_id", "text", identity.alias("key"))
     groups = near_duplicate_groups(keyed, shingle_words, max_distance)
     firsts = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
     key = unique_name("key")
     keepers = firsts.groupBy("component").agg(F.min("key").alias(key))
-    kept = docs.withColumn(key, row_key()).join(keepers, key, "left_semi")
-    return kept.dropDuplicates([key]).drop(key)
+    once = docs.withColumn(key, identity).dropDuplicates([key])
+    return once.join(keepers, key).drop(key)
 
 
 def spanning_links(
