@@ -106,7 +106,7 @@ def drop_near_duplicates(
     groups = near_duplicate_groups(keyed, shingle_words, max_distance)
     firsts = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
     key = unique_name("key")
-    keepers = firsts.groupBy("component").agg(F.min("key").alias(key))
+    keepers = firsts.groupBy("component").agg(F.min("key").alias(key)).select(key)
     once = docs.withColumn(key, identity).dropDuplicates([key])
     return once.join(keepers, key).drop(key)
 
