@@ -29,7 +29,7 @@ def test_every_shard_is_marked_done_and_ordered_by_term(spark, sample, tmp_path)
 def test_a_stopped_update_resumes_without_applying_a_batch_twice(spark, awkward, tmp_path):
     log, path = table_path(awkward.path, "doc_ops"), str(tmp_path)
     index = incremental.ShardedIndex(spark, path)
-    index.update(*changes.batches_of(spark.read.parquet(log))[0])
+    index.update(*next(changes.batches_of(spark.read.parquet(log))))
     before = bag(index.copies())
     write_files(tmp_path, {"generation-0000000001/shard_no=0/part-00000.parquet": "half written"})
     assert bag(index.copies()) == before
