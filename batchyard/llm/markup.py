@@ -10,7 +10,8 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Set
+from itertools import pairwise
 from typing import NamedTuple
 
 
@@ -51,8 +52,9 @@ _FURNITURE_WORDS = _names(
     "nav navbar navigation newsletter notice pagination popup promo related replies reply search "
     "share sidebar social sponsor sponsored subscribe toolbar widget"
 )
-# A class that starts so describes its surroundings, as in "has-sidebar".
+# A class that starts or ends so describes its surroundings, as in "has-sidebar" or "menu-open".
 _STATE_WORDS = _names("category has no tag with without")
+_STATE_ENDINGS = _names("closed disabled enabled open")
 
 _TOKEN = re.compile(
     r"""<(?: !--(?:-?>|.*?(?:-->|\Z))
@@ -79,9 +81,15 @@ class Line(NamedTuple):
 
 
 class _Scope(NamedTuple):
-    """An open element, and what holds for the text in it."""
+    """An open element, its ``number`` among the page's tags, and what holds for the text in it.
+
+    Text is ``silent`` in all that surrounds an article. It is ``barred`` as well where the kind of
+    element says so, and not just a name that its author chose.
+    """
 
     tag: str = ""
+    number: int = -1
+    barred: bool = False
     silent: bool = False
     in_header: bool = False
     in_heading: bool = False
@@ -116,7 +124,7 @@ def _marks(attributes: str) -> set[str]:
         if name in ("class", "id", "role"):
             for label in value.split():
                 words = [word.lower() for word in _NAME_WORD.findall(label)]
-                if _STATE_WORDS.isdisjoint(words[:-1]):
+                if _STATE_WORDS.isdisjoint(words[:-1]) and _STATE_ENDINGS.isdisjoint(words[-1:]):
                     marks.update(words)
         if name == "role":
             marks.add(f"<{value.lower()}>")
@@ -125,21 +133,27 @@ def _marks(attributes: str) -> set[str]:
     return marks
 
 
-def _entered(outer: _Scope, tag: str, attributes: str, inside_forms: bool) -> _Scope:
+def _entered(
+    outer: _Scope, tag: str, number: int, attributes: str, inside_forms: bool, wrappers: Set[int]
+) -> _Scope:
     marks = _marks(attributes) if attributes and tag not in ("html", "body", "main") else set()
     marks.add(f"<{tag}>")
     prominence = 2 if "<article>" in marks else 1 if "<main>" in marks else 0
+    holds_article = "<main>" in marks or number in wrappers
     is_header = tag == "header" or (tag == "div" and "header" in marks)
-    silent = (
-        (tag in _FURNITURE and not (inside_forms and tag == "form"))
+    barred = (
+        outer.barred
+        or (tag in _FURNITURE and not (inside_forms and tag == "form"))
+        or (tag == "header" and not outer.prominence)
         or "<hidden>" in marks
-        or not _FURNITURE_WORDS.isdisjoint(marks)
-        or (is_header and not outer.prominence)
     )
+    named_so = not _FURNITURE_WORDS.isdisjoint(marks) or (is_header and not outer.prominence)
     return _Scope(
         tag,
-        outer.silent or silent,
-        outer.in_header or is_header,
+        number,
+        barred,
+        barred or ((outer.silent or named_so) and not holds_article),
+        (outer.in_header or is_header) and not holds_article,
         outer.in_heading or tag in _HEADINGS,
         outer.in_link or (tag == "a" and "href" in attributes.lower()),
         max(outer.prominence, prominence),
@@ -151,18 +165,30 @@ def page_lines(page: str, inside_forms: bool = False) -> list[Line]:
 
     Any markup is accepted, in linear time: elements left open end with their parent, and end
     tags without a start are ignored. Of an article's own header, only the headings count.
+
+    A wrapper is often named for all that it holds, as in "content-sidebar". So no name silences the
+    page's main part, or the article with its headline unless the page shows another one.
     """
+    lines, wrappers = _read(page, inside_forms, frozenset())
+    if wrappers and not any(line.prominence and line.prose_chars for line in lines):
+        lines, _ = _read(page, inside_forms, wrappers)
+    return lines
+
+
+def _read(page: str, inside_forms: bool, wrappers: Set[int]) -> tuple[list[Line], Set[int]]:
+    """The lines and, if names silenced every headline, the elements around the first article's."""
     lines: list[Line] = []
     scopes, open_tags = [_Scope()], Counter()
     pieces: list[str] = []
     prose_chars = 0
+    has_headline, around_headline = False, set()
 
     def leave() -> str:
         tag = scopes.pop().tag
         open_tags[tag] -= 1
         return tag
 
-    for text, tag, is_end, attributes in _tokens(page):
+    for number, (text, tag, is_end, attributes) in enumerate(_tokens(page)):
         scope = scopes[-1]
         if text and not scope.silent and (scope.in_heading or not scope.in_header):
             pieces.append(_decoded(text))
@@ -180,8 +206,18 @@ def page_lines(page: str, inside_forms: bool = False) -> list[Line]:
             while tag in _ENDED_BY.get(scopes[-1].tag, ()):
                 leave()
             if tag not in _VOID and not f" {attributes}".endswith(('"/', "'/", " /")):
-                scopes.append(_entered(scopes[-1], tag, attributes, inside_forms))
+                inner = _entered(scopes[-1], tag, number, attributes, inside_forms, wrappers)
+                scopes.append(inner)
                 open_tags[tag] += 1
+                if tag == "h1" and not inner.barred:
+                    has_headline |= not inner.silent
+                    if inner.prominence == 2 and not around_headline:
+                        around_headline = _down_to_article(scopes)
         if tag in _LAYOUT or (scope.silent and tag in _TEXT_BLOCKS):
             lines.append(Line(prominence=min(scope.prominence, scopes[-1].prominence)))
-    return lines
+    return lines, set() if has_headline else around_headline
+
+
+def _down_to_article(scopes: list[_Scope]) -> set[int]:
+    """The numbers of the outermost open article and of the elements around it."""
+    return {inner.number for outer, inner in pairwise(scopes) if outer.prominence < 2}

@@ -30,6 +30,13 @@ LAYOUTS = {
     "advert within": "<article>"
     + STORY.replace("<p>No.", '<div><div><div class="ad">Buy</div></div></div><p>No.')
     + "<footer>Posted in Socks</footer></article>",
+    "wrapped main": f'<h1>Site</h1><div class="content-sidebar header-fixed"><main>{STORY}'
+    f'<div class="ad">{CHATTER}</div></main><div>{CHATTER}</div></div>',
+    "wrapped article": f'<div class="sidebar-right"><article class="post social">{STORY}'
+    f'</article><div class="comments"><article><h1>Reply</h1>{CHATTER}</article></div></div>',
+    "teaser first": f'<div class="related"><article><h1>Also</h1>{CHATTER}</article></div>'
+    f"<div>{STORY}</div>",
+    "state in a class": f'<div class="menu-open"><div class="menu">{CHATTER}</div>{STORY}</div>',
     "never closed": f"<title>Tab</title><style>p>a{{}}</style><article>{STORY}<!-- <p>draft",
 }
 
@@ -55,6 +62,9 @@ def test_text_lies_between_surges_and_dives():
         ('<p title="a>b">x<script>var t="</p><p>no";</script>y</span></p>', "xy"),
         ("<article><header><h1>Head</h1><p>By me</p></header>Body", "Head\nBody"),
         ('<article><p>See</p><p><a href="/">this</a></p></article>', "See\nthis"),
+        ("<aside><article><h1>Also</h1>Read this</article></aside>", ""),
+        ("<div hidden><main>Unseen</main></div>", ""),
+        ("<article class=social><header><h1>Head</h1>By me</header>Body", "Head\nBody"),
         ("<p class=ad>Buy<p>Read<svg/> on", "Read on"),
     ],
 )
