@@ -8,9 +8,9 @@ from batchyard.llm.bpe import decode_tokens, encode_texts
 from batchyard.llm.chat import format_conversations
 from batchyard.llm.decontamination import decontaminate
 from batchyard.llm.html_text import extract_main_text
-from batchyard.llm.language import identify_languages
+from batchyard.llm.language import MIN_MARGIN, LanguageModel, identify_languages
 from batchyard.llm.line_dedup import LineIndex, deduplicate_lines
-from batchyard.llm.quality_classifier import score_quality
+from batchyard.llm.quality_classifier import SAMPLE_DOCUMENTS, QualityClassifier, score_quality
 from batchyard.llm.quality_rules import judge_quality
 from batchyard.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from batchyard.llm.suffix_dedup import remove_repeated_passages
@@ -21,6 +21,31 @@ def format_chats(turns: DataFrame) -> DataFrame:
     return format_conversations(turns)
 
 
+def fit_languages(docs: DataFrame) -> DataFrame:
+    """Learn a language model from documents that have a ``lang``, as a table to be saved."""
+    return LanguageModel.fit(docs).to_table(docs.sparkSession)
+
+
+def apply_languages(docs: DataFrame, model: DataFrame, min_margin: float = MIN_MARGIN) -> DataFrame:
+    """Identify every document's language with a saved model."""
+    return LanguageModel.from_table(model).identify(docs, min_margin)
+
+
+def fit_quality(
+    docs: DataFrame,
+    labels: DataFrame,
+    label: str = "quality",
+    sample_documents: int = SAMPLE_DOCUMENTS,
+) -> DataFrame:
+    """Learn a quality classifier from labelled documents, as a table to be saved."""
+    return QualityClassifier.fit(docs, labels, label, sample_documents).to_table(docs.sparkSession)
+
+
+def apply_quality(docs: DataFrame, model: DataFrame) -> DataFrame:
+    """Score every document with a saved quality classifier."""
+    return QualityClassifier.from_table(model).score(docs)
+
+
 def insert_into_line_index(docs: DataFrame, index: str) -> None:
     """Add documents to a stored index of repeated lines, or replace them there."""
     LineIndex(docs.sparkSession, index).insert(docs)
@@ -39,8 +64,12 @@ def apply_line_index(docs: DataFrame, index: str) -> DataFrame:
 JOBS = {
     "html-text": extract_main_text,
     "language": identify_languages,
+    "language-fit": fit_languages,
+    "language-apply": apply_languages,
     "quality-rules": judge_quality,
     "quality-score": score_quality,
+    "quality-fit": fit_quality,
+    "quality-apply": apply_quality,
     "near-duplicates": near_duplicate_groups,
     "dedup-documents": drop_near_duplicates,
     "dedup-lines": deduplicate_lines,

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from batchyard.errors import require_positive
@@ -111,6 +111,20 @@ class LanguageModel:
             excerpts.setdefault(lang, []).append(excerpt)
         return cls({lang: b"".join(parts) for lang, parts in excerpts.items()})
 
+    @classmethod
+    def from_table(cls, table: DataFrame) -> LanguageModel:
+        """The model that ``to_table`` gave. Tables of different languages may be united first."""
+        rows = collect_bounded(table.select("lang", "dictionary"), MAX_LANGUAGES, "languages")
+        dictionaries = {lang: bytes(content) for lang, content in rows}
+        if len(dictionaries) < len(rows):
+            raise ValueError("a language has more than one dictionary")
+        return cls(dictionaries)
+
+    def to_table(self, spark: SparkSession) -> DataFrame:
+        """A row per ``lang`` with its ``dictionary``, to be stored and applied to other corpora."""
+        rows = sorted(self.dictionaries.items())
+        return local_table(spark, rows, "lang string, dictionary binary")
+
     def identify(self, docs: DataFrame, min_margin: float = MIN_MARGIN) -> DataFrame:
         """Add each whole text's ``lang_pred``, ``score``, ``margin`` and ``rejected``.
 

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from batchyard.errors import require_positive
@@ -19,6 +19,7 @@ from batchyard.llm.arrays import offsets_of
 from batchyard.llm.attention import GatedAttention, train
 from batchyard.llm.passages import FEATURES, PASSAGE_BYTES, encode_passages
 from batchyard.llm.tasks import annotate, row_key, utf8
+from batchyard.runtime.small_tables import collect_bounded, local_table
 from batchyard.runtime.workspace import materialize
 
 SAMPLE_DOCUMENTS = 10_000
@@ -80,6 +81,23 @@ class QualityClassifier:
         targets = np.array([row.label for row in rows], np.float32)
         return cls(train(instances.reshape(-1, FEATURES), sizes, targets, steps, seed))
 
+    @classmethod
+    def from_table(cls, table: DataFrame) -> QualityClassifier:
+        """The classifier that ``to_table`` gave. Layers of other names or shapes are refused."""
+        wanted = GatedAttention.untrained(FEATURES, np.random.default_rng(0))._asdict()
+        rows = collect_bounded(table.select("layer", "shape", "weights"), len(wanted), "layers")
+        layers = {row.layer: np.array(row.weights, np.float32).reshape(row.shape) for row in rows}
+        for name, weights in wanted.items():
+            if name not in layers or layers[name].shape != weights.shape:
+                raise ValueError(f"the model needs a layer {name!r} of shape {weights.shape}")
+        return cls(GatedAttention(**layers))
+
+    def to_table(self, spark: SparkSession) -> DataFrame:
+        """A row per ``layer`` with its ``shape`` and ``weights``, to be stored and used again."""
+        layers = self.network._asdict().items()
+        rows = [(name, list(weights.shape), weights.ravel().tolist()) for name, weights in layers]
+        return local_table(spark, rows, "layer string, shape array<int>, weights array<float>")
+
     def score(self, docs: DataFrame) -> DataFrame:
         """Add each whole text's ``score``, its ``attention`` and the ``predicted`` label.
 

@@ -1,7 +1,11 @@
 """The corpus operators on the command line."""
 
+import pytest
+
 from batchyard.cli import main
 from batchyard.llm.jobs import JOBS
+from batchyard.llm.language import LanguageModel
+from batchyard.llm.quality_classifier import QualityClassifier, score_quality
 from tests.llm.corpus import by_id, documents
 
 
@@ -10,3 +14,27 @@ def test_a_job_takes_its_options_and_saves_its_result(spark, tmp_path):
     documents(spark, ["abcdef", "xbcdey"]).write.parquet(docs)
     main(["dedup-passages", "--docs", docs, "--window", "4", "--save", saved], spark, JOBS)
     assert by_id(spark.read.parquet(saved), "kept_bytes") == {0: b"abcdef", 1: b"xy"}
+
+
+def test_a_saved_language_model_serves_a_corpus_without_labels(spark, sample, tmp_path):
+    labelled = f"{sample.path}/documents.parquet"
+    docs, model, saved = (str(tmp_path / name) for name in ("docs", "model", "saved"))
+    spark.read.parquet(labelled).select("doc_id", "text").write.parquet(docs)
+    main(["language-fit", "--docs", labelled, "--save", model], spark, JOBS)
+    main(["language-apply", "--docs", docs, "--model", model, "--save", saved], spark, JOBS)
+    direct = LanguageModel.fit(spark.read.parquet(labelled)).identify(spark.read.parquet(docs))
+    verdict = "lang_pred", "margin"
+    assert by_id(spark.read.parquet(saved), *verdict) == by_id(direct, *verdict)
+    with pytest.raises(ValueError, match="more than one dictionary"):
+        LanguageModel.from_table(spark.read.parquet(model).union(spark.read.parquet(model)))
+
+
+def test_a_saved_classifier_scores_like_a_fresh_one(spark, sample, tmp_path):
+    docs, labels = (f"{sample.path}/{name}.parquet" for name in ("documents", "labels"))
+    model, saved = str(tmp_path / "model"), str(tmp_path / "saved")
+    main(["quality-fit", "--docs", docs, "--labels", labels, "--save", model], spark, JOBS)
+    main(["quality-apply", "--docs", docs, "--model", model, "--save", saved], spark, JOBS)
+    direct = by_id(score_quality(spark.read.parquet(docs), spark.read.parquet(labels)), "score")
+    assert by_id(spark.read.parquet(saved), "score") == pytest.approx(direct, abs=1e-5)
+    with pytest.raises(ValueError, match="'gate'"):
+        QualityClassifier.from_table(spark.read.parquet(model).where("layer != 'gate'"))
