@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from batchyard.functions.columns import array_literal
 from batchyard.functions.numbers import quotient
-from batchyard.plans.sorting.validation import validate_sort
+from batchyard.operators.rows import with_counters
+from batchyard.plans.sorting.validation import fingerprint, validate_sort
 from batchyard.runtime.session import task_count
 from batchyard.runtime.storage import require_new
 from batchyard.sources.file_order import number_in_file_order
@@ -80,10 +81,22 @@ def generate_records(spark: SparkSession, rows: int) -> DataFrame:
     )
 
 
+def _write_records(records: DataFrame, path: str) -> None:
+    write_lines(records, F.concat("sort_key", "payload"), path, line_break=LINE_BREAK)
+
+
+def _read_pairs(spark: SparkSession, path: str) -> DataFrame:
+    pair = {
+        "rec_key": F.substring("line", 1, KEY_LENGTH),
+        "rec_value": F.substr("line", F.lit(KEY_LENGTH + 1)),
+    }
+    return read_lines(spark, path).withColumns(pair)
+
+
 def run_generate(spark: SparkSession, rows: int, output: str) -> DataFrame:
     """Write the benchmark's records: key, payload, CR and LF."""
     records = generate_records(spark, rows)
-    write_lines(records, F.concat("sort_key", "payload"), output, line_break=LINE_BREAK)
+    _write_records(records, output)
     return records
 
 
@@ -95,12 +108,7 @@ def run_sort(spark: SparkSession, input: str, output: str) -> None:
 
 def run_validate(spark: SparkSession, input: str, output: str, report: str) -> DataFrame:
     """Check the order and content of a sort's part files, write the report, fail on any error."""
-    pair = {
-        "rec_key": F.substring("line", 1, KEY_LENGTH),
-        "rec_value": F.substr("line", F.lit(KEY_LENGTH + 1)),
-    }
-    before, after = (read_lines(spark, path).withColumns(pair) for path in (input, output))
-    return validate_sort(before, after, report)
+    return validate_sort(_read_pairs(spark, input), _read_pairs(spark, output), report)
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
@@ -117,7 +125,9 @@ def run_benchmark(spark: SparkSession, rows: int, base: str) -> str:
     """Generate, sort and validate under the new folder ``base``; return the sorted folder."""
     require_new(spark, base)
     unsorted, ordered = f"{base}/generated", f"{base}/sorted"
-    run_generate(spark, rows, unsorted)
+    figures = fingerprint("sort_key", "payload")
+    records, written = with_counters(generate_records(spark, rows), **figures)
+    _write_records(records, unsorted)
     run_sort(spark, unsorted, ordered)
-    run_validate(spark, unsorted, ordered, f"{base}/report")
+    validate_sort(written.get, _read_pairs(spark, ordered), f"{base}/report")
     return ordered

@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchyard.errors import verify
 from batchyard.functions.hashing import bulk_bytes_hash, part_of
-from batchyard.operators.audits import audit_files, compare_fingerprints
-from batchyard.operators.rows import union_all
+from batchyard.operators.audits import audit_files
+from batchyard.operators.rows import with_counters
 from batchyard.runtime.parallel import concurrently
 from batchyard.runtime.storage import require_new, write_note
 from batchyard.runtime.workspace import store_report
@@ -18,20 +19,43 @@ from batchyard.sources.file_order import part_number
 from batchyard.sources.sequence import read_sequence
 
 
+def fingerprint(key: str = "rec_key", value: str = "rec_value") -> dict[str, Column]:
+    """The aggregates of pairs that no order changes: ``records``, ``bytes`` and ``checksum``."""
+    size = F.octet_length(key) + F.octet_length(value)
+    return {
+        "records": F.count(size),
+        "bytes": F.zeroifnull(F.sum(size)),
+        "checksum": F.zeroifnull(F.bit_xor(F.xxhash64(key, value))),
+    }
+
+
 def validate_sort(
-    before: DataFrame, after: DataFrame, report: str, hash_parts: int | None = None
+    before: DataFrame | Mapping[str, int],
+    after: DataFrame,
+    report: str,
+    hash_parts: int | None = None,
 ) -> DataFrame:
     """Check that ``after`` holds the pairs of ``before`` in order, and fail on any error.
 
-    Both come straight from a file reader, ``after`` from numbered part files. Those must be in one
-    total order or, if there are ``hash_parts``, each in order and with only the keys that hash to
-    it. The new folder ``report`` gets the ``violations`` and ``totals.json``. Returns each file's
-    figures. The checks run side by side and shuffle no record.
+    ``before`` is the input, or its ``fingerprint`` if that was taken while it was written.
+    ``after`` comes straight from a reader of numbered part files. Those must be in one total order
+    or, if there are ``hash_parts``, each in order and with only the keys that hash to it. The new
+    folder ``report`` gets the ``violations`` and ``totals.json``. Returns each file's figures.
+    One scan of the output serves all checks, and no record is shuffled.
     """
-    spark, key, value = before.sparkSession, F.col("rec_key"), F.col("rec_value")
+    spark, figures = after.sparkSession, fingerprint()
     require_new(spark, report)
-    before = before.withColumn("side", F.lit("input"))
-    after = after.withColumns({"side": F.lit("output"), "file_no": part_number()})
+    wanted_part = part_of(bulk_bytes_hash("rec_key"), hash_parts) if hash_parts else part_number()
+    after = after.withColumns(
+        {"side": F.lit("output"), "file_no": part_number(), "wanted_part": wanted_part}
+    )
+    is_misplaced = ~F.col("file_no").eqNullSafe(F.col("wanted_part"))
+    after, scanned = with_counters(after, misplaced=F.count_if(is_misplaced), **figures)
+
+    def measure_input() -> Mapping[str, int]:
+        if isinstance(before, Mapping):
+            return before
+        return before.agg(*figures.values()).toDF(*figures).first().asDict()
 
     def check_order() -> tuple[DataFrame, int]:
         files, violations = audit_files(after, ["side"], "file_no", "rec_key")
@@ -39,23 +63,14 @@ def validate_sort(
             files, violations = files.drop("boundary_ok"), violations.where("NOT at_boundary")
         return files.drop("side"), store_report(violations, f"{report}/violations").count()
 
-    def check_content() -> Row:
-        size = F.octet_length(key) + F.octet_length(value)
-        both = union_all([before, after])
-        return compare_fingerprints(both, [], size, F.xxhash64(key, value)).first()
-
-    def count_misplaced() -> int:
-        if not hash_parts:
-            return 0
-        belongs = F.col("file_no").eqNullSafe(part_of(bulk_bytes_hash(key), hash_parts))
-        return after.where(~belongs).count()
-
-    (files, misorders), content, misplaced = concurrently(
-        spark, check_order, check_content, count_misplaced
-    )
-    totals = {**content.asDict(), "misorders": misorders, "misplaced": misplaced}
+    given, (files, misorders) = concurrently(spark, measure_input, check_order)
+    found = scanned.get
+    sides = {"in": given, "out": found}
+    totals = {f"{name}_{way}": side[name] for name in figures for way, side in sides.items()}
+    intact = all(given[name] == found[name] for name in figures)
+    totals |= {"intact": intact, "misorders": misorders, "misplaced": found["misplaced"]}
     write_note(spark, f"{report}/totals.json", json.dumps(totals))
-    is_valid = content.intact and not misorders and not misplaced
+    is_valid = intact and not misorders and not found["misplaced"]
     verify(is_valid, f"the sort is invalid, see {report}: {totals}")
     return files
 

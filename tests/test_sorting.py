@@ -133,6 +133,16 @@ def test_the_benchmark_sorts_all_its_records(spark, sample):
     assert bag(queries.sorted_benchmark_records(spark, sample.path)) == bag(expected)
 
 
+@pytest.mark.parametrize("rows", [0, 7])
+def test_the_benchmark_reports_what_it_wrote_and_found(spark, tmp_path, rows):
+    benchmark.run_benchmark(spark, rows, str(tmp_path / "run"))
+    folders = (str(tmp_path / name) for name in ("run/generated", "run/sorted", "again"))
+    benchmark.run_validate(spark, *folders)
+    totals = json.loads((tmp_path / "run/report/totals.json").read_text())
+    assert totals == json.loads((tmp_path / "again/totals.json").read_text())
+    assert (totals["records_in"], totals["bytes_out"], totals["intact"]) == (rows, 98 * rows, True)
+
+
 @pytest.mark.parametrize(
     "files",
     [["b\na\n", "c\n"], ["a\nc\n", "b\n"], ["a\nb\n"], ["a\nb\n", "d\n"]],
