@@ -184,3 +184,11 @@ def test_a_counting_mapper_skips_exactly_the_lines_it_fails_on(spark, tmp_path):
         assert bag(stored.select("rec_value")) == bag(zip(values))
     with pytest.raises(PySparkException, match="invalid literal"):
         store_counted_map(lines, mapper, str(tmp_path / "strict"), skip_errors=False)
+
+
+def test_the_sample_combiner_also_reduces_lines_without_a_dot(spark):
+    lines = lines_table(spark, *[""] * 50, "a", "a", "a.", "a.none.xy", "a.none.z").coalesce(1)
+    combined = pipe(lines, queries.sample_command("combine_bins"))
+    assert rows_of(combined) == [(".NONE.50 0",), ("a.NONE.2 0",), ("a..1 0",), ("a.none.2 3",)]
+    totals = pipe(combined, queries.sample_command("total_bins"))
+    assert rows_of(totals) == [("50\t0\t",), ("2\t0\ta",), ("1\t0\ta.",), ("2\t3\ta.none",)]
