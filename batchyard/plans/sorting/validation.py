@@ -45,12 +45,13 @@ def validate_sort(
     """
     spark, figures = after.sparkSession, fingerprint()
     require_new(spark, report)
-    wanted_part = part_of(bulk_bytes_hash("rec_key"), hash_parts) if hash_parts else part_number()
-    after = after.withColumns(
-        {"side": F.lit("output"), "file_no": part_number(), "wanted_part": wanted_part}
+    belongs = F.lit(True)
+    if hash_parts:
+        belongs = F.col("file_no").eqNullSafe(part_of(bulk_bytes_hash("rec_key"), hash_parts))
+    after = after.withColumns({"side": F.lit("output"), "file_no": part_number()})
+    after, scanned = with_counters(
+        after.withColumn("is_misplaced", ~belongs), misplaced=F.count_if("is_misplaced"), **figures
     )
-    is_misplaced = ~F.col("file_no").eqNullSafe(F.col("wanted_part"))
-    after, scanned = with_counters(after, misplaced=F.count_if(is_misplaced), **figures)
 
     def measure_input() -> Mapping[str, int]:
         if isinstance(before, Mapping):
