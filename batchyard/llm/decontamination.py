@@ -2,11 +2,13 @@
 
 The test items become a suffix automaton that travels to the tasks, and each document's words
 stream through it once. The corpus is not shuffled. A test set too large for one automaton is cut
-into several, each of which takes one pass over the corpus; their hits are then joined.
+into several. A sieve then picks the documents that may hold a window at all, only those stream
+through every automaton, and their hits are joined to the corpus.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterable, Iterator
 from fractions import Fraction
@@ -18,12 +20,15 @@ from pyspark.sql import functions as F
 from batchyard.errors import require_positive
 from batchyard.llm.suffix_automaton import WindowMatcher
 from batchyard.llm.tasks import annotate_each, row_key, utf8
+from batchyard.llm.window_sieve import WindowSieve, probes
+from batchyard.operators.skew import TableSize, broadcast_if_small
 from batchyard.runtime.storage import unique_name
 from batchyard.runtime.workspace import materialize
 
 WINDOW_WORDS = 13
 MAX_COVERAGE = 0.05
 WORDS_PER_AUTOMATON = 250_000
+PROBES_PER_SIEVE = 4_000_000
 
 _WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]+")
 _FOLDED = bytes(byte if _WORD.match(bytes([byte])) else 32 for byte in range(256)).lower()
@@ -79,6 +84,28 @@ def _matchers(benchmark: DataFrame, window: int, most_words: int) -> Iterator[Wi
     yield WindowMatcher(items, window)
 
 
+def _sieves(benchmark: DataFrame, window: int) -> Iterator[WindowSieve]:
+    """At least one sieve, each of about ``PROBES_PER_SIEVE`` probes, that cover all items."""
+    items, schema = benchmark.select("text"), "length int, hashes array<bigint>"
+    probed = annotate_each(items, [utf8()], schema, lambda text: probes(_words(text), window))
+    distinct = probed.select("length", F.explode("hashes").alias("hash")).distinct()
+    distinct = materialize(distinct, "probes")
+    parts = max(1, math.ceil(distinct.count() / PROBES_PER_SIEVE))
+    for part in range(parts):
+        own = distinct.where(F.pmod("hash", F.lit(parts)) == part).toArrow()
+        yield WindowSieve(own["length"].unique().to_pylist(), own["hash"].to_numpy())
+
+
+def _stored_suspects(docs: DataFrame, sieve: WindowSieve) -> DataFrame:
+    """The documents that one sieve cannot clear."""
+
+    def is_suspect(text: bytes) -> tuple[bool]:
+        return (sieve.may_match(_words(text)),)
+
+    sifted = annotate_each(docs.select("doc_id", "text"), [utf8()], "suspect boolean", is_suspect)
+    return materialize(sifted.where("suspect"), "suspects")
+
+
 def _stored_hits(docs: DataFrame, matcher: WindowMatcher) -> DataFrame:
     """What one automaton finds, for the documents in which it finds anything."""
 
@@ -118,7 +145,10 @@ def decontaminate(
     matchers = _matchers(benchmark, window, words_per_automaton)
     last, earlier_hits = next(matchers), []
     for following in matchers:
-        earlier_hits.append(_stored_hits(docs, last))
+        if not earlier_hits:
+            sifted = (_stored_suspects(docs, sieve) for sieve in _sieves(benchmark, window))
+            suspects = reduce(DataFrame.union, sifted)
+        earlier_hits.append(_stored_hits(suspects, last))
         last = following
 
     def judge(text: bytes, earlier: dict | None = None) -> tuple:
@@ -139,7 +169,9 @@ def decontaminate(
     if earlier_hits:
         lists = [F.flatten(F.collect_set(name)).alias(name) for name in ("spans", "item_ids")]
         gathered = reduce(DataFrame.union, earlier_hits).groupBy("row").agg(F.struct(*lists))
-        docs = docs.join(gathered.toDF(row, found), row_key() == F.col(row), "left")
+        gathered = materialize(gathered.toDF(row, found), "gathered-hits")
+        gathered = broadcast_if_small(gathered, TableSize.of(gathered))
+        docs = docs.join(gathered, row_key() == F.col(row), "left")
         inputs.append(F.col(found))
     judged = annotate_each(docs, inputs, _RESULT, judge).drop(row, found)
     # An untouched text does not come back from Python.

@@ -1,15 +1,18 @@
 """The suffix automaton of test items and the removal of their passages."""
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from batchyard.llm import queries, sql
+from batchyard.llm import decontamination, queries, sql
 from batchyard.llm.decontamination import decontaminate
 from batchyard.llm.suffix_automaton import WindowMatcher
+from batchyard.llm.window_sieve import WindowSieve, probes
 from batchyard.runtime.small_tables import local_table
+from batchyard.runtime.workspace import materialize
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
-from tests.support import bag, plan_of
+from tests.support import bag, plan_of, rows_read_by
 
 WORDS = st.sampled_from([b"a", b"b", b"c"])
 
@@ -35,6 +38,18 @@ def test_the_automaton_finds_what_trying_every_window_finds(sequences, text, win
     assert item_ids == {item_id for _, item_id in hits}
 
 
+@given(st.integers(1, 40), st.integers(1, 20))
+def test_the_sieve_catches_every_window_and_clears_other_text(size, window):
+    item = [b"%d" % number for number in range(size)]
+    length, hashes = probes(item, window)
+    sieve = WindowSieve([length], hashes)
+    for start in range(max(1, size - window + 1)):
+        assert sieve.may_match([b"before", *item[start : start + window], b"after"])
+    assert not sieve.may_match([b"other"] * 50)
+    assert not sieve.may_match([])
+    assert not WindowSieve([], np.empty(0, np.int64)).may_match(item)
+
+
 def test_a_case_worked_by_hand(spark):
     benchmark = items(
         spark,
@@ -57,8 +72,9 @@ def test_a_twentieth_of_the_words_contaminates_even_a_very_long_text(spark):
     assert by_id(judged, "n_hit", "contaminated") == {0: (5_000, True), 1: (5_000, False)}
 
 
-@pytest.mark.parametrize("words_per_automaton", [25, 70])
-def test_several_automata_find_what_one_does(spark, words_per_automaton):
+@pytest.mark.parametrize("words_per_automaton, per_sieve", [(25, 1_000), (70, 10)])
+def test_several_automata_find_what_one_does(spark, monkeypatch, words_per_automaton, per_sieve):
+    monkeypatch.setattr(decontamination, "PROBES_PER_SIEVE", per_sieve)
     leaks = [prose(seed, size) for seed, size in enumerate([60, 5, 20, 13])]
     texts = [" x ".join(leaks), leaks[0][90:], leaks[2][:40], *ODD_TEXTS]
     docs = documents(spark, [*enumerate(texts), (0, texts[0]), (0, leaks[1]), (None, leaks[0])])
@@ -67,6 +83,19 @@ def test_several_automata_find_what_one_does(spark, words_per_automaton):
     assert bag(in_parts) == bag(decontaminate(docs, benchmark))
 
 
+def test_many_automata_read_the_corpus_twice_and_do_not_shuffle_it(spark):
+    leaks = [prose(seed, 20) for seed in range(6)]
+    texts = [*leaks, *(prose(seed, 20) for seed in range(6, 2_000))]
+    docs, benchmark = materialize(documents(spark, texts), "docs"), items(spark, enumerate(leaks))
+
+    def find_the_leaks():
+        judged = decontaminate(docs, benchmark, words_per_automaton=20)
+        assert "hashpartitioning" not in plan_of(judged)
+        assert by_id(judged.where("contaminated"), "item_ids") == {n: [str(n)] for n in range(6)}
+
+    assert rows_read_by(spark, find_the_leaks) < 2.1 * len(texts)
+
+
 def test_nothing_is_hit_without_items(spark):
     assert by_id(decontaminate(documents(spark, ["a b"]), items(spark, [])), "n_hit") == {0: 0}
 
