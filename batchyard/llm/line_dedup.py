@@ -11,6 +11,7 @@ come back.
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Iterator
 from functools import partial
 from hashlib import blake2b
@@ -38,6 +39,7 @@ logger = logging.getLogger(__name__)
 MIN_CHARS = 20
 MIN_DOCUMENTS = 3
 MAX_PIECES = 16
+KEYS_PER_SHARD = 500_000
 
 _SPACE = " \t\n\v\f\r"
 # A line's key is stored as its 128-bit BLAKE2 digest. One half picks the shard, and the filters
@@ -70,15 +72,19 @@ class LineIndex:
         min_documents: int = MIN_DOCUMENTS,
         shards: int | None = None,
     ):
-        """Open or begin an index. An existing one refuses settings other than its own."""
+        """Open or begin an index. An existing one refuses a rule other than its own.
+
+        A new one starts with ``shards`` filters. They are laid out again in greater number
+        whenever they come to hold more than ``KEYS_PER_SHARD`` keys each.
+        """
         self._spark = spark
         self._generations = Generations(spark, path)
         latest = self._generations.latest()
         stored = latest.notes["settings"] if latest else {}
-        self._shards = shards or stored.get("shards") or shuffle_width(spark)
+        self._first_shards = shards or shuffle_width(spark)
         self._min_chars, self._min_documents = min_chars, min_documents
-        self._settings = dict(min_chars=min_chars, min_documents=min_documents, shards=self._shards)
-        require_positive(**self._settings)
+        self._settings = dict(min_chars=min_chars, min_documents=min_documents)
+        require_positive(**self._settings, shards=self._first_shards)
         if stored and stored != self._settings:
             raise ValueError(f"the index in {path} was built with {stored}")
 
@@ -136,8 +142,10 @@ class LineIndex:
                 counts = self._recounted(self._references(pieces), ids, fresh)
             else:
                 counts = self._counted(fresh)
-            store("filters", self._updated_filters(store("counts", counts)))
-            generation.notes = {"settings": self._settings, "pieces": [*pieces, generation.name]}
+            counts = store("counts", counts)
+            shards = self._shards_for(counts.count())
+            store("filters", self._updated_filters(counts, shards))
+            generation.notes = self._notes([*pieces, generation.name], shards)
         if len(pieces) >= MAX_PIECES:
             self._compact()
 
@@ -147,7 +155,10 @@ class LineIndex:
             self._references(pieces).write.parquet(f"{generation.path}/references")
             for table in ("counts", "filters"):
                 self._read(table, pieces[-1:]).write.parquet(f"{generation.path}/{table}")
-            generation.notes = {"settings": self._settings, "pieces": [generation.name]}
+            generation.notes = self._notes([generation.name], self._shards())
+
+    def _notes(self, pieces: list[str], shards: int) -> dict:
+        return {"settings": self._settings, "pieces": pieces, "shards": shards}
 
     def _references(self, pieces: list[str]) -> DataFrame:
         """Those that no later generation has removed."""
@@ -170,10 +181,12 @@ class LineIndex:
         recounted = self._counted(by_key(live, touched, how="left_semi"))
         return by_key(self.counts(), touched, how="left_anti").unionByName(recounted)
 
-    def _updated_filters(self, counts: DataFrame) -> DataFrame:
-        before = self.counts().select(*_KEY, F.lit(False).alias("is_current"))
-        keys = before.union(counts.select(*_KEY, F.lit(True))).withColumn("shard", self._shard())
-        filters = self._read("filters", self._pieces()[-1:]).groupBy("shard")
+    def _updated_filters(self, counts: DataFrame, shards: int) -> DataFrame:
+        """The stored filters with what changed or, if their number changes, new ones."""
+        stored = self._pieces()[-1:] if shards == self._shards() else []
+        before = self._read("counts", stored).select(*_KEY, F.lit(False).alias("is_current"))
+        keys = before.union(counts.select(*_KEY, F.lit(True))).withColumn("shard", _shard(shards))
+        filters = self._read("filters", stored).groupBy("shard")
         return keys.groupBy("shard").cogroup(filters).applyInArrow(_adjust, _TABLES["filters"])
 
     def _candidates(self, docs: DataFrame) -> DataFrame:
@@ -182,20 +195,20 @@ class LineIndex:
         Filters of a checked, small size travel to the texts. Otherwise the lines' keys travel to
         their shards, and a shard with a very frequent line is dealt out over several tasks.
         """
-        filters = self._read("filters", self._pieces()[-1:])
+        filters, shards = self._read("filters", self._pieces()[-1:]), self._shards()
         if TableSize.of(filters).fits_broadcast:
             stored = dict(filters.collect())
-            shards = [bytes(stored.get(shard, b"")) for shard in range(self._shards)]
-            return self._lines(docs, ShardedFilter(shards))
+            copies = [bytes(stored.get(shard, b"")) for shard in range(shards)]
+            return self._lines(docs, ShardedFilter(copies))
         logger.info("the filters are too large to copy; sending line keys to their shards")
-        lines = materialize(self._lines(docs), "line-keys").withColumn("shard", self._shard())
+        lines = materialize(self._lines(docs), "line-keys").withColumn("shard", _shard(shards))
         lines, filters, on = salt_hot_keys(lines, filters, ["shard"])
         together = lines.unionByName(filters, allowMissingColumns=True).repartition(*on)
         filter_first = together.sortWithinPartitions("shard", F.col("filter").isNull())
         return filter_first.mapInArrow(_probe_shards, _LINES)
 
     def _lines(self, docs: DataFrame, sieve: ShardedFilter | None = None) -> DataFrame:
-        min_chars, shards = self._min_chars, self._shards
+        min_chars, shards = self._min_chars, self._shards()
 
         def keyed_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -207,8 +220,14 @@ class LineIndex:
         texts = docs.select(utf8().alias("text"), row_key().alias("row"))
         return texts.mapInArrow(keyed_lines, _LINES)
 
-    def _shard(self) -> Column:
-        return F.pmod("key_high", F.lit(self._shards))
+    def _shards(self) -> int:
+        latest = self._generations.latest()
+        return latest.notes["shards"] if latest else self._first_shards
+
+    def _shards_for(self, keys: int) -> int:
+        """The present number of shards if they can hold the keys, else enough to be half full."""
+        present, needed = self._shards(), math.ceil(keys / KEYS_PER_SHARD)
+        return present if needed <= present else 2 * needed
 
     def _pieces(self) -> list[str]:
         latest = self._generations.latest()
@@ -221,6 +240,10 @@ class LineIndex:
         return self._spark.read.schema(_TABLES[table]).parquet(*paths)
 
 
+def _shard(shards: int) -> Column:
+    return F.pmod("key_high", F.lit(shards))
+
+
 def _line_keys(texts: pa.Array, rows: pa.Array, min_chars: int) -> pa.RecordBatch:
     lines = pc.split_pattern(texts.cast(pa.large_binary()), b"\n")
     keys = pc.ascii_lower(pc.ascii_trim(lines.flatten().view(pa.large_string()), _SPACE))

@@ -109,6 +109,19 @@ def test_any_history_equals_an_index_built_at_once(spark, tmp_path, monkeypatch)
     assert bag(index.deduplicate(docs)) == bag(at_once.deduplicate(docs))
 
 
+def test_an_index_that_outgrows_its_shards_gets_more(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(line_dedup, "KEYS_PER_SHARD", 50)
+    many = "\n".join(prose(seed, 6) for seed in range(120))
+    docs = documents(spark, [NOTICE] * 3 + [many] * 3)
+    writer, reader = (LineIndex(spark, str(tmp_path), shards=1) for _ in range(2))
+    writer.insert(docs.where("doc_id < 3"))
+    writer.insert(docs.where("doc_id >= 3"))
+    filters = sorted(tmp_path.glob("generation-*/filters"))
+    assert [spark.read.parquet(str(path)).count() for path in filters] == [1, 6]
+    writer.delete(docs.where("doc_id = 2"))
+    assert by_id(reader.deduplicate(docs).where("n_dropped > 0"), "n_dropped") == {3: 120, 4: 120}
+
+
 def test_the_query_equals_its_sql(spark, larger_sample):
     result = queries.deduplicated_lines(spark, larger_sample.path)
     larger_sample.assert_matches(result, sql.DEDUPLICATED_LINES)
