@@ -5,7 +5,7 @@ from decimal import Decimal
 
 import pytest
 
-from batchyard.plans.database import imports, page_views
+from batchyard.plans.database import imports, page_views, referrers
 from batchyard.runtime.small_tables import local_table
 from batchyard.sources.database import embedded_database
 from batchyard.sources.splits import NULL_SPLIT, split_points
@@ -81,3 +81,9 @@ def test_page_views_do_not_depend_on_chunks_or_earlier_runs(spark, database, awk
     page_views.load_accesses(database, load_table(spark, awkward.path, "page_access"))
     first = bag(page_views.run_page_views(spark, database.url, chunks=1))
     assert bag(page_views.run_page_views(spark, database.url, chunks=13)) == first
+
+
+def test_followed_links_count_visits_and_leave_out_direct_ones(spark):
+    visits = [("/a", "/"), ("/a", "/"), ("/b", "/"), ("/", "/a"), ("/b", ""), ("/b", None)]
+    links = referrers.followed_links(local_table(spark, visits, "url string, referrer string"))
+    assert bag(links) == bag([("/", "/a", 2), ("/", "/b", 1), ("/a", "/", 1), ("", "/b", 1)])

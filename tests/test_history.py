@@ -153,6 +153,35 @@ def test_nine_and_ten_tasks_are_spread_by_one_rule(spark):
     )
 
 
+def test_phase_percentiles_take_the_tasks_of_finished_jobs(spark):
+    job = [("JOB_SUBMITTED", 0, {}), ("JOB_INITED", 0, {})]
+    job += [("JOB_FINISHED", 9, {"outcome": "KILLED"})]
+    maps = [event for seconds in (1, 2, 4, 8) for event in successful_map(f"t{seconds}", seconds)]
+    events = made_up_events(spark, *job, *maps, *successful_map("t", 99, job_id="running"))
+    points = timings.phase_distributions(events).where("pct IN (0, 49, 50, 99, 100)")
+    assert bag(points) == bag(
+        ("map", outcome, job_type, pct, 4, millis)
+        for outcome in ("FAILURE", "OVERALL")
+        for job_type in ("JAVA", "OVERALL")
+        for pct, millis in {0: 1000, 49: 1000, 50: 2000, 99: 4000, 100: 8000}.items()
+    )
+
+
+def test_an_attempt_is_summarized_by_its_latest_records(spark):
+    # A history file made up for the test.
+    history = [
+        'MapAttempt TASK_TYPE="MAP" TASK_ATTEMPT_ID="a" START_TIME="2000" .',
+        'MapAttempt TASK_ATTEMPT_ID="a" TASK_STATUS="SUCCESS" FINISH_TIME="9000" .',
+        'MapAttempt TASK_ATTEMPT_ID="a" TASK_STATUS="KILLED" FINISH_TIME="5000" .',
+        'MapAttempt TASK_TYPE="MAP" TASK_ATTEMPT_ID="b" START_TIME="1000" TASK_STATUS="FAILED" .',
+        'ReduceAttempt TASK_TYPE="REDUCE" TASK_ATTEMPT_ID="c" START_TIME="soon" .',
+    ]
+    lines = local_table(spark, enumerate(history), "line_id bigint, line string")
+    assert bag(records.task_summary(lines.selectExpr("*", "'f' AS file_name"))) == bag(
+        [("f", "MAP", 2, 0, 1, 1, at(1), at(5)), ("f", "REDUCE", 1, 0, 0, 0, None, None)]
+    )
+
+
 def test_unnumbered_attempts_are_a_group_of_their_own(spark):
     maps = [event for name in ("a_0", "b_0", "c_2", "d_x") for event in successful_map(name, 1)]
     tries = diagnosis.tries_to_succeed(made_up_events(spark, *maps)).drop("job_id")

@@ -161,6 +161,16 @@ def owned(spark, owners):
     return local_table(spark, rows, schema)
 
 
+def test_usage_reaches_every_folder_above_a_file_listed_or_not(spark):
+    entries = [("a", True, 9, 0), ("a/x", False, 5, 3), ("a/b/y", False, 7, 2)]
+    entries += [("z", False, 1, None)]
+    schema = "rel_path string, is_dir boolean, size_bytes bigint, replicas int"
+    listing = local_table(spark, entries, schema).selectExpr("*", "'source' side", "'/' root_dir")
+    assert bag(folders.folder_usage(listing).drop("side", "root_dir")) == bag(
+        [("", 1, 3, 13, 29), ("a", 1, 2, 12, 29), ("a/b", 0, 1, 7, 14)]
+    )
+
+
 def test_the_deepest_ownership_rule_decides(spark, tiny_tasks):
     paths = ["a", "a/x", "a/b", "a/b/c/y", "ab/z", *(f"a/many/{at}" for at in range(30))]
     listing = owned(spark, [*((path, "ann") for path in paths), ("a/unowned", None)])
