@@ -27,9 +27,10 @@ REPEAT_WINDOW = 5
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 MAX_RULES = 12
-# Each accuracy starts from this many imagined votes of this accuracy. That fixes which class is
-# the good one, and keeps estimates sane on a corpus that is tiny or has no bad documents.
-PRIOR_VOTES, PRIOR_ACCURACY = 10.0, 0.8
+# Each accuracy starts from imagined votes of this accuracy. That fixes which class is the good one,
+# and keeps estimates sane on a corpus without bad documents. They are a share of the corpus, since
+# a fixed number would outweigh a small one.
+PRIOR_SHARE, PRIOR_ACCURACY = 0.001, 0.8
 MAX_ITERATIONS, TOLERANCE = 500, 1e-9
 
 SIGNALS = (
@@ -171,17 +172,17 @@ class LabelModel:
     ) -> LabelModel:
         """Run expectation-maximisation on rows of votes that occur ``counts`` times each."""
         said_good, said_bad = (patterns == GOOD).astype(float), (patterns == BAD).astype(float)
-        voted = said_good + said_bad
+        voted, imagined = said_good + said_bad, PRIOR_SHARE * max(counts.sum(), 1)
 
         def accuracy(members: np.ndarray, right: np.ndarray) -> np.ndarray:
-            right_votes = members @ right + PRIOR_VOTES * PRIOR_ACCURACY
-            return right_votes / (members @ voted + PRIOR_VOTES)
+            right_votes = members @ right + imagined * PRIOR_ACCURACY
+            return right_votes / (members @ voted + imagined)
 
         # The first guess is that each bad vote halves a document's chances.
         posterior = 0.5 ** said_bad.sum(axis=1)
         for _ in range(MAX_ITERATIONS):
             good = counts * posterior
-            share = (good.sum() + 1) / (counts.sum() + 2)
+            share = (good.sum() + imagined) / (counts.sum() + 2 * imagined)
             on_good = accuracy(good, said_good)
             # At worst a rule is useless: its good vote never counts against a document.
             on_bad = np.maximum(accuracy(counts - good, said_bad), 1 - on_good)
@@ -227,3 +228,13 @@ def judge_quality(docs: DataFrame, min_quality: float = 0.5) -> DataFrame:
     """
     signals = materialize(with_signals(docs).drop("text"), "quality-signals")
     return LabelModel.fit(signals).judge(signals, min_quality)
+
+
+def drop_poor_documents(docs: DataFrame, min_quality: float = 0.5) -> DataFrame:
+    """Keep the documents that the weighted rules keep, with all their columns and no others.
+
+    The texts are read twice, to fit and to judge, rather than shuffled to meet their verdicts.
+    Null and empty texts go.
+    """
+    signals = with_signals(docs.select("text", F.struct("*").alias("row")))
+    return LabelModel.fit(signals).judge(signals, min_quality).where("kept").select("row.*")

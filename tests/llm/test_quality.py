@@ -9,7 +9,14 @@ import pytest
 
 from batchyard.llm import attention, passages, queries
 from batchyard.llm.quality_classifier import QualityClassifier
-from batchyard.llm.quality_rules import RULES, SIGNALS, LabelModel, judge_quality, with_signals
+from batchyard.llm.quality_rules import (
+    RULES,
+    SIGNALS,
+    LabelModel,
+    drop_poor_documents,
+    judge_quality,
+    with_signals,
+)
 from batchyard.runtime.small_tables import local_table
 from batchyard.sources.tables import load_table
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, texts_of
@@ -49,6 +56,14 @@ def test_accuracies_are_recovered_without_labels():
     assert model.accuracy_on_bad == pytest.approx(accuracies, abs=0.03)
 
 
+def test_the_estimates_depend_on_the_mix_of_documents_and_not_on_their_number():
+    patterns, counts = np.array([[1, 1, 1, 1], [-1, -1, -1, 1]]), np.array([20, 1])
+    small, large = (LabelModel.from_patterns(RULES[:4], patterns, counts * n) for n in (1, 10**9))
+    assert small.good_share == pytest.approx(large.good_share)
+    assert small.accuracy_on_good == pytest.approx(large.accuracy_on_good)
+    assert small.accuracy_on_bad == pytest.approx(large.accuracy_on_bad)
+
+
 def test_one_objection_is_outvoted_but_the_base_check_is_not(spark):
     refrain = prose(0, 5)
     odd = [
@@ -135,3 +150,12 @@ def test_held_out_labels_are_not_learned_from(spark, sample, tmp_path):
     (tmp_path / "documents.parquet").symlink_to(f"{sample.path}/documents.parquet")
     results = [bag(queries.quality_scores(spark, str(at))) for at in (tmp_path, sample.path)]
     assert results[0] == results[1]
+
+
+def test_filtering_by_the_rules_keeps_whole_rows(spark):
+    # The last text is junk made up for the test.
+    junk = " ".join(f"#{number}$$ BUY{number}!!" for number in range(40))
+    texts = [*(prose(seed, 60) for seed in range(20)), None, "", "too short", junk]
+    docs = documents(spark, texts).selectExpr("*", "'mine' AS kept", "'mine' AS row")
+    assert bag(drop_poor_documents(docs)) == bag(docs.where("doc_id < 20"))
+    assert drop_poor_documents(docs.limit(0)).collect() == []
