@@ -11,9 +11,9 @@ from batchyard.llm.html_text import extract_main_text
 from batchyard.llm.language import MIN_MARGIN, LanguageModel, identify_languages
 from batchyard.llm.line_dedup import LineIndex, deduplicate_lines
 from batchyard.llm.quality_classifier import SAMPLE_DOCUMENTS, QualityClassifier, score_quality
-from batchyard.llm.quality_rules import judge_quality
+from batchyard.llm.quality_rules import drop_poor_documents, judge_quality
 from batchyard.llm.simhash import drop_near_duplicates, near_duplicate_groups
-from batchyard.llm.suffix_dedup import remove_repeated_passages
+from batchyard.llm.suffix_dedup import deduplicate_passages, remove_repeated_passages
 
 
 def format_chats(turns: DataFrame) -> DataFrame:
@@ -67,6 +67,7 @@ JOBS = {
     "language-fit": fit_languages,
     "language-apply": apply_languages,
     "quality-rules": judge_quality,
+    "quality-filter": drop_poor_documents,
     "quality-score": score_quality,
     "quality-fit": fit_quality,
     "quality-apply": apply_quality,
@@ -74,6 +75,7 @@ JOBS = {
     "dedup-documents": drop_near_duplicates,
     "dedup-lines": deduplicate_lines,
     "dedup-passages": remove_repeated_passages,
+    "dedup-passages-text": deduplicate_passages,
     "line-index-insert": insert_into_line_index,
     "line-index-delete": delete_from_line_index,
     "line-index-apply": apply_line_index,

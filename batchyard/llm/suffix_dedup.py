@@ -28,7 +28,7 @@ from pyspark.sql.types import StructType
 from batchyard.errors import require_positive
 from batchyard.llm.arrays import offsets_of, ranges, run_heads
 from batchyard.llm.suffix_sort import PADDING, least_of_groups, repeated_windows
-from batchyard.llm.tasks import utf8
+from batchyard.llm.tasks import annotate_each, utf8
 from batchyard.llm.text_block import HOT, SHARED, UNIQUE, WINDOWS_PER_SORT, TextBlock
 from batchyard.runtime.arrow import arrow_schema
 from batchyard.runtime.session import shuffle_width
@@ -102,6 +102,27 @@ def remove_repeated_passages(
     return cut.select("row.*", *results.names)
 
 
+def deduplicate_passages(docs: DataFrame, window: int = WINDOW_BYTES) -> DataFrame:
+    """Remove the passages that a smaller ``doc_id`` has too, and give the rest as ``kept_text``.
+
+    This is ``remove_repeated_passages`` with text in place of its ``kept_bytes``. A character that
+    a span cuts in two goes whole, as do bytes that were no UTF-8. A null text becomes empty.
+    """
+    cut = remove_repeated_passages(docs, window)
+    inputs = [F.col("kept_bytes"), F.col("removed_spans")]
+    return annotate_each(cut, inputs, "kept_text string", _whole_characters).drop("kept_bytes")
+
+
+def _whole_characters(kept: bytes, spans: list[dict]) -> tuple[str]:
+    """Decode each stretch by itself, so that the halves around a span form no character."""
+    seams, removed = [0], 0
+    for span in spans:
+        seams.append(span["start"] - removed)
+        removed += span["end"] - span["start"]
+    stretches = (kept[start:end] for start, end in pairwise([*seams, len(kept)]))
+    return ("".join(stretch.decode(errors="ignore") for stretch in stretches),)
+
+
 def _ask_anchors(rows: pa.Table, window: int, shards: int) -> pa.Table:
     anchors, in_several, loads = _open(rows, window)[1].anchors()
     address, bounds = _addressed(rows, anchors, shards)

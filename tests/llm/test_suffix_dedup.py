@@ -11,7 +11,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from batchyard.llm import queries
-from batchyard.llm.suffix_dedup import remove_repeated_passages
+from batchyard.llm.suffix_dedup import deduplicate_passages, remove_repeated_passages
 from batchyard.llm.suffix_sort import PADDING, repeated_windows
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, texts_of
 from tests.support import bag, plan_of
@@ -51,6 +51,13 @@ def test_a_case_worked_by_hand(spark):
     }
 
 
+def test_the_kept_text_loses_cut_characters_whole(spark):
+    # In UTF-8, © and é end in the same byte, and ä and ö begin with the same.
+    docs = documents(spark, ["©abä", "xéaböy", None])
+    assert by_id(remove_repeated_passages(docs, window=4), "kept_bytes")[1] == "xöy".encode()
+    assert by_id(deduplicate_passages(docs, window=4), "kept_text") == {0: "©abä", 1: "xy", 2: ""}
+
+
 def test_fifty_bytes_are_a_repeat_and_forty_nine_are_not(spark):
     passage = prose(0, 30)
     docs = documents(spark, [passage, f"<{passage[7:56]}>", f"[{passage[7:57]}]"])
