@@ -2,24 +2,20 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from batchyard.errors import verify
 from batchyard.plans.retail.cleaning import read_cleaned, run_cleaner
 from batchyard.plans.retail.pages import read_pages, run_customer_pages
 from batchyard.plans.retail.ratings import rating_view, write_ratings
 from batchyard.plans.retail.recommender import run_recommender
 from batchyard.plans.retail.statistics import run_summary
 from batchyard.runtime.parallel import concurrently
-from batchyard.runtime.storage import is_complete
 from batchyard.sources.generations import Generations
 from batchyard.sources.text import listing_digest
 
-logger = logging.getLogger(__name__)
-
 
 def _write_rating_view(spark: SparkSession, cleaned: str, output: str) -> None:
     write_ratings(rating_view(read_cleaned(spark, cleaned)), output)
@@ -35,16 +31,8 @@ def run_retail_flow(spark: SparkSession, raw: str, base: str) -> DataFrame:
 
     def stage(name: str, job: Callable[..., object], *inputs: str, version: str = "") -> str:
         attempts = Generations(spark, f"{base}/{name}")
-        last, notes = attempts.latest(), {"inputs": list(inputs), "version": version}
-        if last and last.notes == notes and is_complete(spark, last.path):
-            logger.info("stage %s is finished; keeping %s", name, last.path)
-            return last.path
-        with attempts.publish() as attempt:
-            logger.info("stage %s writes %s", name, attempt.path)
-            job(spark, *inputs, attempt.path)
-            verify(is_complete(spark, attempt.path), f"stage {name} left its output incomplete")
-            attempt.notes = notes
-        return attempt.path
+        notes = {"inputs": list(inputs), "version": version}
+        return attempts.reuse_or_write(notes, partial(job, spark, *inputs))
 
     cleaned = stage("cleaned", run_cleaner, raw, version=listing_digest(spark, raw))
     _, ratings = concurrently(

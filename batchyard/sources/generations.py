@@ -17,6 +17,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
+from batchyard.errors import verify
 from batchyard.runtime import storage
 from batchyard.runtime.small_tables import local_table
 
@@ -84,6 +85,22 @@ class Generations:
         yield generation
         self.commit(generation)
 
+    def reuse_or_write(self, inputs: dict, write: Callable[[str], object]) -> str:
+        """The path of a whole output: the newest if it was made from ``inputs``, else a new one.
+
+        ``inputs`` says in plain JSON values what the output depends on. ``write`` gets a path.
+        """
+        last = self.latest()
+        if last and last.notes == inputs and storage.is_complete(self.spark, last.path):
+            logger.info("keeping the finished %s", last.path)
+            return last.path
+        with self.publish() as attempt:
+            logger.info("writing %s", attempt.path)
+            write(attempt.path)
+            verify(storage.is_complete(self.spark, attempt.path), f"{attempt.path} is incomplete")
+            attempt.notes = inputs
+        return attempt.path
+
     def _own_commit_is_newest(self) -> bool:
         """If so, a writer that has run for months need not list all its generations."""
         own = self._own_commit
