@@ -22,10 +22,15 @@ from batchyard.sources.tables import load_table
 TOKENIZER_FILE = "word_bpe_49k.json"
 
 
-def word_tokenizer(spark: SparkSession, folder: str | None = None) -> BpeTokenizer:
+def vocabulary_path(folder: str | None = None) -> str:
     """The word-end BPE vocabulary in a folder, by default the local one in ``TOKENIZER_DIR``."""
     folder = folder or f"file://{os.path.abspath(os.environ['TOKENIZER_DIR'])}"
-    return BpeTokenizer.from_file(spark, f"{folder}/{TOKENIZER_FILE}")
+    return f"{folder}/{TOKENIZER_FILE}"
+
+
+def word_tokenizer(spark: SparkSession, folder: str | None = None) -> BpeTokenizer:
+    """The tokenizer of that vocabulary."""
+    return BpeTokenizer.from_file(spark, vocabulary_path(folder))
 
 
 def _texts(spark: SparkSession, sf_dir: str) -> DataFrame:
