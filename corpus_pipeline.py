@@ -3,20 +3,31 @@
 Each stage takes ``(spark, docs, sf_dir)`` and works on everything that the stage before it kept.
 All but the last return the columns that they were given, extra ones included, and keep
 ``n_chars`` true where they change a text. An empty table passes through all of them.
+
+As a job that can be stopped and resumed: ``corpus_pipeline.py prepare --tables PATH --base PATH``.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from batchyard.cli import main
 from batchyard.llm.decontamination import decontaminate
 from batchyard.llm.language import LanguageModel
 from batchyard.llm.line_dedup import deduplicate_lines
-from batchyard.llm.queries import word_tokenizer
+from batchyard.llm.queries import vocabulary_path, word_tokenizer
 from batchyard.llm.simhash import drop_near_duplicates
-from batchyard.runtime.workspace import materialize
-from batchyard.sources.tables import load_table
+from batchyard.runtime.small_tables import local_table
+from batchyard.runtime.workspace import scratch_path, scratch_scope, store_table
+from batchyard.sources.generations import Generations
+from batchyard.sources.tables import load_table, table_path
+from batchyard.sources.text import listing_digest
+
+REPORT_SCHEMA = "stage string, documents_in bigint, documents_out bigint, path string"
 
 
 def _wrapped(docs: DataFrame) -> DataFrame:
@@ -90,9 +101,41 @@ STAGES = [
 ]
 
 
+def _store_stage(stage: Callable, docs: DataFrame, sf_dir: str, path: str) -> DataFrame:
+    """Write a stage's result, and remove the intermediate tables that it needed."""
+    with scratch_scope(docs.sparkSession):
+        return store_table(stage(docs.sparkSession, docs, sf_dir), path)
+
+
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's ``documents``, storing each result in the shared folder."""
     docs = load_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        docs = _store_stage(stage, docs, sf_dir, scratch_path(spark, name))
     return docs
+
+
+def prepare_corpus(spark: SparkSession, tables: str, base: str) -> DataFrame:
+    """Turn the ``documents`` in the folder ``tables`` into tokens, and report what each stage kept.
+
+    Every stage has a folder under ``base``, and the report has the ``path`` of its result. A stage
+    that finished with the files that it would read now is kept. So a stopped run goes on where it
+    was, and a changed ``benchmark`` repeats only the last two stages.
+    """
+    path, report = table_path(tables, "documents"), []
+    # Taken first, so that a missing input fails the run before any work is spent on it.
+    versions = {
+        keep_known_languages: listing_digest(spark, path),
+        remove_benchmark_text: listing_digest(spark, table_path(tables, "benchmark")),
+        encode_documents: listing_digest(spark, vocabulary_path()),
+    }
+    for name, stage in STAGES:
+        docs, inputs = spark.read.parquet(path), {"documents": path, "files": versions.get(stage)}
+        write = partial(_store_stage, stage, docs, tables)
+        path = Generations(spark, f"{base}/{name}").reuse_or_write(inputs, write)
+        report.append((name, docs.count(), spark.read.parquet(path).count(), path))
+    return local_table(spark, report, REPORT_SCHEMA)
+
+
+if __name__ == "__main__":
+    main(jobs={"prepare": prepare_corpus}, reports=["prepare"])
