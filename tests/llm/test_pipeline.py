@@ -69,3 +69,17 @@ def test_most_of_the_sample_is_encoded(spark, sample):
     total = load_table(spark, sample.path, "documents").count()
     assert 0.8 * total < len(tokens) < total
     assert all(count == len(ids) for count, ids in tokens.values())
+
+
+def test_a_second_run_repeats_only_what_a_new_test_item_changes(spark, folder, tmp_path):
+    texts = {n: prose(n, 300, LETTERS[n % 2]) for n in range(1, 21)}
+    texts |= {22: texts[2], 24: "12345", 26: LEAK}
+    table(spark, texts.items()).write.parquet(f"{folder}/documents.parquet")
+    first = corpus_pipeline.prepare_corpus(spark, folder, str(tmp_path / "base")).collect()
+    assert [row[1:3] for row in first] == [(23, 22), (22, 22), (22, 21), (21, 20), (20, 20)]
+
+    item = local_table(spark, [(2, texts[3])], "item_id bigint, text string")
+    item.write.parquet(f"{folder}/benchmark.parquet", mode="append")
+    second = corpus_pipeline.prepare_corpus(spark, folder, str(tmp_path / "base")).collect()
+    assert second[:3] == first[:3]
+    assert by_id(spark.read.parquet(second[-1].path), "n_tokens").keys() == {*range(1, 21)} - {3}
