@@ -23,6 +23,7 @@ from batchyard.plans.sorting import (
     sql,
     validation,
 )
+from batchyard.runtime.small_tables import local_table
 from batchyard.sources.file_order import part_number
 from batchyard.sources.sequence import export_pairs
 from batchyard.sources.tables import load_table
@@ -181,6 +182,16 @@ def test_validation_knows_which_part_a_key_belongs_to(spark, records, tmp_path):
         validation.run_sort_validation(spark, source, output, str(tmp_path / "wrong"), hash_parts=3)
 
 
+def test_validation_describes_each_part(spark, tmp_path):
+    # These keys hash to 132, 128, 129, 128 and 1.
+    pairs = [(key, b"value") for key in (b"e", b"a", b"b", b"a", b"")]
+    source = export_pairs(local_table(spark, pairs, "rec_key binary, rec_value binary"))
+    output, report = str(tmp_path / "out"), str(tmp_path / "report")
+    sort.run_hash_sort(spark, source, output, parts=4)
+    parts = validation.run_sort_validation(spark, source, output, report, hash_parts=4)
+    assert bag(parts) == bag([(0, 3, b"a", b"e", 0), (1, 2, b"", b"b", 0)])
+
+
 def test_violations_in_output_files_name_both_keys(spark, awkward, tmp_path):
     dumps.store_order_audit(load_table(spark, awkward.path, "sort_dumps"), str(tmp_path / "out"))
     assert sorted(lines_in(tmp_path / "out")) == [
