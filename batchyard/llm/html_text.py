@@ -2,12 +2,16 @@
 
 Once the markup is stripped, an article is a stretch of long lines close together, while the rest
 of a page is short lines far apart. Summed over a sliding window of lines, the text lengths surge
-where the article begins and dive to nothing where it ends.
+where the article begins and dive to nothing where it ends. The sums run over the whole page. What
+the page marks as an article or as its main part only weighs more in them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import math
+from collections import defaultdict
+from collections.abc import Iterator, Sequence, Set
+from itertools import groupby
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +25,16 @@ WINDOW_LINES = 3
 SURGE_SHARE = 0.5
 # And a window with this many characters is one in any case.
 SURGE_CHARS = 400
+# Next to a surge, a stretch needs only this share of those characters to continue it.
+SEQUEL_SHARE = 0.1
+# So many links without prose between them are a list of links.
+LIST_LINKS = 3
+# The weights of a marked part with a headline, and of unmarked text beside it or a main part.
+STORY_WEIGHT, BESIDE_STORY_WEIGHT = 2, 0.25
+# An article without a headline may be a mere teaser, so it says less against the text beside it.
+BESIDE_ARTICLE_WEIGHT = 0.5
+
+_Part = tuple[int, int | None]
 
 
 def dense_stretches(lengths: Sequence[int], window: int, surge_chars: int) -> Iterator[range]:
@@ -37,16 +51,116 @@ def dense_stretches(lengths: Sequence[int], window: int, surge_chars: int) -> It
             foot, has_surged = start, False
 
 
-def _candidates(lines: list[Line]) -> list[Line]:
-    """If the page marks its article or main part, only that has text, and its markup no gaps."""
-    top = max((line.prominence for line in lines if line.prose_chars), default=0)
-    if not top:
-        return lines
-    return [
-        line._replace(prose_chars=max(line.prose_chars, 1)) if line.prominence == top else Line()
-        for line in lines
-        if line.text or line.prominence != top
-    ]
+def _listed_links(lines: list[Line]) -> set[int]:
+    """The lines that belong to lists of links."""
+    listed = set()
+    texts = (at for at, line in enumerate(lines) if line.text)
+    for has_prose, group in groupby(texts, lambda at: lines[at].prose_chars > 0):
+        run = list(group)
+        if not has_prose and sum(lines[at].links for at in run) >= LIST_LINKS:
+            listed.update(run)
+    return listed
+
+
+def _between(one: range, other: range) -> range:
+    return range(min(one.stop, other.stop), max(one.start, other.start))
+
+
+class _Distribution:
+    """The lengths of a page's lines, and the stretches into which the dives cut them.
+
+    Each line is in one part of the page: in an article with a headline, among the articles without
+    one, elsewhere in the main part, or in the unmarked rest.
+    """
+
+    def __init__(self, lines: list[Line], window: int, surge_chars: int):
+        self._lines, self._window, self._surge_chars = lines, window, surge_chars
+        self._listed = _listed_links(lines)
+        self._lengths = [self._length(at) for at in range(len(lines))]
+        self._stretches = list(dense_stretches(self._lengths, window, surge_chars=1))
+        self._headlines = {at for at, line in enumerate(lines) if line.block == "h1"}
+        self._titled = {(lines[at].prominence, lines[at].article) for at in self._headlines}
+
+    def main_lines(self) -> list[Line]:
+        """The lines of the surges and of what continues them, with their headline."""
+        if not self._stretches:
+            return []
+        surges, by_part, kept = self._surges(), defaultdict(list), set()
+        for stretch in self._stretches:
+            by_part[self._part(stretch.start)].append(stretch)
+        for part, stretches in by_part.items():
+            kept.update(self._continued(part, stretches, surges))
+            kept.update(self._continued(part, stretches[::-1], surges))
+        if self._headlines.isdisjoint(kept):
+            kept.update(self._headline_above(min(kept)))
+        last = max(kept)
+        is_subheading = self._lines[last].is_heading and last not in self._headlines
+        if is_subheading and not self._listed.isdisjoint((last + 1, last + 2)):
+            # A closing heading belongs to the list of links below it.
+            kept.remove(last)
+        return [self._lines[at] for at in sorted(kept)]
+
+    def _length(self, at: int) -> int:
+        line = self._lines[at]
+        is_lone_link = line.prominence and not line.prose_chars and at not in self._listed
+        return len(line.text.replace(" ", "")) if is_lone_link else line.prose_chars
+
+    def _part(self, at: int) -> _Part:
+        part = self._lines[at].prominence, self._lines[at].article
+        return part if part in self._titled else (part[0], None)
+
+    def _surges(self) -> set[range]:
+        """The stretches where the weighted sums surge, and the one with the most weight of all."""
+        parts = {self._part(at) for at, length in enumerate(self._lengths) if length}
+        marked = parts - {(0, None)}
+        has_story = any(part[0] == 1 or part in self._titled for part in marked)
+        beside = BESIDE_STORY_WEIGHT if has_story else BESIDE_ARTICLE_WEIGHT if marked else 1
+        weighted = list(self._lengths)
+        for stretch in self._stretches:
+            unmarked = beside if self._headlines.isdisjoint(stretch) else 1
+            for at in stretch:
+                if not self._lines[at].prominence:
+                    weighted[at] = math.ceil(weighted[at] * unmarked)
+                elif self._part(at) in self._titled:
+                    weighted[at] *= STORY_WEIGHT
+        heaviest = max(self._stretches, key=lambda stretch: sum(weighted[at] for at in stretch))
+        return {heaviest, *dense_stretches(weighted, self._window, self._surge_chars)}
+
+    def _continued(self, part: _Part, stretches: list[range], surges: Set[range]) -> Iterator[int]:
+        """The lines of a part's surges and of their sequels, in the direction of ``stretches``.
+
+        A stretch too short for a sequel stays if one follows it before any list of links.
+        """
+        taken = skipped = None
+        for stretch in stretches:
+            if skipped and not self._listed.isdisjoint(_between(skipped, stretch)):
+                taken = None
+            if stretch in surges or (taken and self._is_sequel(stretch)):
+                passed = set(_between(taken or stretch, stretch)) - self._listed
+                yield from (at for at in passed if self._part(at) == part)
+                yield from stretch
+                taken, skipped = stretch, None
+            else:
+                skipped = stretch
+
+    def _is_sequel(self, stretch: range) -> bool:
+        """Whether it is long enough, or else is text of an article or a main part's paragraph."""
+        lines = self._lines[stretch.start : stretch.stop]
+        if not lines[0].prominence:
+            return False
+        if sum(line.prose_chars for line in lines) >= SEQUEL_SHARE * self._surge_chars:
+            return True
+        return any(line.prominence == 2 or not line.is_loose for line in lines if line.prominence)
+
+    def _headline_above(self, first: int) -> range:
+        """The nearest stretch with a headline above the text that begins in line ``first``."""
+        opening = self._lines[first]
+        for stretch in reversed(self._stretches):
+            if stretch.stop <= first and not self._headlines.isdisjoint(stretch):
+                # Outside a marked text that has a heading of its own, it is the site's name.
+                is_outside = opening.prominence and not self._lines[stretch.start].prominence
+                return range(0) if is_outside and opening.is_heading else stretch
+        return range(0)
 
 
 def main_text(page: str, window: int = WINDOW_LINES, surge_chars: int = SURGE_CHARS) -> str:
@@ -56,9 +170,8 @@ def main_text(page: str, window: int = WINDOW_LINES, surge_chars: int = SURGE_CH
         # Some sites wrap the whole page in a form.
         lines = page_lines(page, inside_forms=True)
         lines = lines if any(line.prominence for line in lines) else []
-    lines = _candidates(lines)
-    stretches = dense_stretches([line.prose_chars for line in lines], window, surge_chars)
-    return "\n".join(lines[at].text for stretch in stretches for at in stretch if lines[at].text)
+    chosen = _Distribution(lines, window, surge_chars).main_lines()
+    return "\n".join(line.text for line in chosen if line.text)
 
 
 def extract_main_text(

@@ -2,7 +2,8 @@
 
 What is no prose leaves a blank line: scripts, and elements that say of themselves that they are
 menus, adverts, comments and the like. So does each tag that lays the page out. The more markup
-lies between two texts, the further apart their lines are.
+lies between two texts, the further apart their lines are. The edge of an article or of the page's
+main part is a wide gap by itself.
 """
 
 from __future__ import annotations
@@ -14,6 +15,8 @@ from collections.abc import Iterator, Set
 from itertools import pairwise
 from typing import NamedTuple
 
+EDGE_LINES = 3
+
 
 def _names(text: str) -> frozenset[str]:
     return frozenset(text.split())
@@ -73,11 +76,24 @@ class Line(NamedTuple):
     """The text of one block, how many of its characters lie outside links, and where it stands.
 
     ``prominence`` is 2 in an article, 1 elsewhere in the page's main part, and otherwise 0.
+    ``article`` numbers the outermost article around the text, and ``block`` is its block's tag.
     """
 
     text: str = ""
     prose_chars: int = 0
     prominence: int = 0
+    article: int | None = None
+    block: str = ""
+    links: int = 0
+
+    @property
+    def is_heading(self) -> bool:
+        return self.block in _HEADINGS
+
+    @property
+    def is_loose(self) -> bool:
+        """Whether the text stands bare in the layout, and not in a paragraph or the like."""
+        return self.block not in _TEXT_BLOCKS
 
 
 class _Scope(NamedTuple):
@@ -95,6 +111,8 @@ class _Scope(NamedTuple):
     in_heading: bool = False
     in_link: bool = False
     prominence: int = 0
+    article: int | None = None
+    block: str = ""
 
 
 def _tokens(page: str) -> Iterator[tuple[str, str, bool, str]]:
@@ -157,6 +175,8 @@ def _entered(
         outer.in_heading or tag in _HEADINGS,
         outer.in_link or (tag == "a" and "href" in attributes.lower()),
         max(outer.prominence, prominence),
+        number if prominence == 2 and outer.article is None else outer.article,
+        tag if (tag in _LAYOUT or tag in _TEXT_BLOCKS) and not outer.in_heading else outer.block,
     )
 
 
@@ -180,7 +200,7 @@ def _read(page: str, inside_forms: bool, wrappers: Set[int]) -> tuple[list[Line]
     lines: list[Line] = []
     scopes, open_tags = [_Scope()], Counter()
     pieces: list[str] = []
-    prose_chars = 0
+    prose_chars = links = gap = 0
     has_headline, around_headline = False, set()
 
     def leave() -> str:
@@ -192,12 +212,16 @@ def _read(page: str, inside_forms: bool, wrappers: Set[int]) -> tuple[list[Line]
         scope = scopes[-1]
         if text and not scope.silent and (scope.in_heading or not scope.in_header):
             pieces.append(_decoded(text))
-            if not scope.in_link or (scope.in_heading and scope.prominence):
+            is_article_cell = scope.prominence == 2 and scope.block in ("td", "th")
+            if not scope.in_link or (scope.in_heading and scope.prominence) or is_article_cell:
                 prose_chars += sum(map(len, pieces[-1].split()))
         if tag in _LAYOUT or tag in _TEXT_BLOCKS:
             if block := " ".join("".join(pieces).split()):
-                lines.append(Line(block, prose_chars, scope.prominence))
-            pieces, prose_chars = [], 0
+                line = Line(block, prose_chars, scope.prominence, scope.article, scope.block, links)
+                lines += [Line()] * _blank_lines(lines[-1], line, gap) if lines else []
+                lines.append(line)
+                gap = 0
+            pieces, prose_chars, links = [], 0, 0
 
         if is_end:
             while open_tags[tag] and leave() != tag:
@@ -209,15 +233,23 @@ def _read(page: str, inside_forms: bool, wrappers: Set[int]) -> tuple[list[Line]
                 inner = _entered(scopes[-1], tag, number, attributes, inside_forms, wrappers)
                 scopes.append(inner)
                 open_tags[tag] += 1
+                links += tag == "a" and inner.in_link and not inner.silent
                 if tag == "h1" and not inner.barred:
                     has_headline |= not inner.silent
                     if inner.prominence == 2 and not around_headline:
                         around_headline = _down_to_article(scopes)
         if tag in _LAYOUT or (scope.silent and tag in _TEXT_BLOCKS):
-            lines.append(Line(prominence=min(scope.prominence, scopes[-1].prominence)))
+            gap += 1
     return lines, set() if has_headline else around_headline
 
 
+def _blank_lines(above: Line, below: Line, gap: int) -> int:
+    """How far apart two texts stand that have ``gap`` pieces of markup between them."""
+    if (above.prominence, above.article) != (below.prominence, below.article):
+        return max(gap, EDGE_LINES)
+    return gap
+
+
 def _down_to_article(scopes: list[_Scope]) -> set[int]:
     """The numbers of the outermost open article and of the elements around it."""
     return {inner.number for outer, inner in pairwise(scopes) if outer.prominence < 2}

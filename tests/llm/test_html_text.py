@@ -17,6 +17,7 @@ BLOCKS = ["A title", prose(1, 60), "Short.", "Yes.", "No.", "Well.", prose(2, 40
 STORY = f"<h1>{BLOCKS[0]}</h1>" + "".join(f"<p>{block}</p>\n" for block in BLOCKS[1:])
 LINKS = "<ul>" + '<li><a href="/x">Elsewhere</a>' * 6 + "</ul>"
 CHATTER = f"<p>{prose(3, 200)}</p>"
+TEASER = f"<section><article><p>{prose(4, 15)}</p></article></section>"
 
 LAYOUTS = {
     "elements": f"<header>Site</header><nav>{LINKS}</nav><article>{STORY}</article>"
@@ -38,6 +39,15 @@ LAYOUTS = {
     f"<div>{STORY}</div>",
     "state in a class": f'<div class="menu-open"><div class="menu">{CHATTER}</div>{STORY}</div>',
     "never closed": f"<title>Tab</title><style>p>a{{}}</style><article>{STORY}<!-- <p>draft",
+    "teaser beside main": f"<main>{STORY}</main>{TEASER}",
+    "teaser in main": f"<main>{TEASER}{STORY}{TEASER}</main>",
+    "teaser beside an unmarked story": f"<div>{STORY}</div>{TEASER}",
+    "teaser beside an article": f"<article>{STORY}</article>{TEASER}",
+    "teaser with a headline": f"<article><h1>Also</h1><p>Read this</article><div>{STORY}</div>",
+    "links in main": f"<main>{LINKS}{STORY}<h2>More</h2>{LINKS}</main>",
+    "links within": "<article>" + STORY.replace("<p>The end", f"{LINKS}<p>The end") + "</article>",
+    "main without the story": f"<main><p>Welcome</p></main><div>{STORY}</div>",
+    "headline above the article": STORY.replace("</h1>", "</h1><article>") + "</article>",
 }
 
 
@@ -46,6 +56,20 @@ def test_the_article_is_found_in_any_layout(layout):
     assert main_text(f"<!DOCTYPE html><html><body>{LAYOUTS[layout]}") == "\n".join(BLOCKS)
 
 
+def test_the_sums_also_decide_on_a_page_with_marks():
+    assert main_text(f"<main>{LAYOUTS['no hints']}</main>") == "\n".join(BLOCKS)
+    assert "Elsewhere" in main_text(LAYOUTS["links within"], window=7)
+    assert main_text(LAYOUTS["teaser beside main"], surge_chars=20).endswith(prose(4, 15))
+
+
+def test_short_entries_and_linked_cells_of_articles_stay():
+    entries = [prose(5, 200), "Half time.", prose(6, 20)]
+    page = "".join(f"<article><p>{entry}</p></article>" for entry in entries)
+    assert main_text(page).splitlines() == entries
+    cells = "".join(f'<td><a href="/x">{cell}</a>' for cell in "abc")
+    assert main_text(f"<article>{STORY}<table><tr>{cells}").splitlines() == [*BLOCKS, *"abc"]
+
+
 def test_text_lies_between_surges_and_dives():
     lengths = [9, 0, 0, 0, 5, 80, 0, 0, 60, 2, 0, 0, 0, 12, 0, 0, 0, 70]
     assert list(dense_stretches(lengths, 3, 400)) == [range(4, 10), range(17, 18)]
@@ -65,6 +89,7 @@ def test_text_lies_between_surges_and_dives():
         ("<aside><article><h1>Also</h1>Read this</article></aside>", ""),
         ("<div hidden><main>Unseen</main></div>", ""),
         ("<article class=social><header><h1>Head</h1>By me</header>Body", "Head\nBody"),
+        ("<main><h1>T</h1><p>long story</p></main><article><p>Teaser</article>", "T\nlong story"),
         ("<p class=ad>Buy<p>Read<svg/> on", "Read on"),
     ],
 )
