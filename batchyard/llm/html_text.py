@@ -146,8 +146,6 @@ class _Distribution:
     def _is_sequel(self, stretch: range) -> bool:
         """Whether it is long enough, or else is text of an article or a main part's paragraph."""
         lines = self._lines[stretch.start : stretch.stop]
-        if not lines[0].prominence:
-            return False
         if sum(line.prose_chars for line in lines) >= SEQUEL_SHARE * self._surge_chars:
             return True
         return any(line.prominence == 2 or not line.is_loose for line in lines if line.prominence)

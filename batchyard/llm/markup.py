@@ -2,8 +2,8 @@
 
 What is no prose leaves a blank line: scripts, and elements that say of themselves that they are
 menus, adverts, comments and the like. So does each tag that lays the page out. The more markup
-lies between two texts, the further apart their lines are. The edge of an article or of the page's
-main part is a wide gap by itself.
+lies between two texts, the further apart their lines are, but markup alone parts two paragraphs by
+one line at most. The edge of an article or of the page's main part is a wide gap by itself.
 """
 
 from __future__ import annotations
@@ -238,7 +238,8 @@ def _read(page: str, inside_forms: bool, wrappers: Set[int]) -> tuple[list[Line]
                     has_headline |= not inner.silent
                     if inner.prominence == 2 and not around_headline:
                         around_headline = _down_to_article(scopes)
-        if tag in _LAYOUT or (scope.silent and tag in _TEXT_BLOCKS):
+        # A silenced element counts once, by its start tag, whatever it holds.
+        if not scope.silent and (tag in _LAYOUT or (scopes[-1].silent and tag in _TEXT_BLOCKS)):
             gap += 1
     return lines, set() if has_headline else around_headline
 
@@ -247,7 +248,8 @@ def _blank_lines(above: Line, below: Line, gap: int) -> int:
     """How far apart two texts stand that have ``gap`` pieces of markup between them."""
     if (above.prominence, above.article) != (below.prominence, below.article):
         return max(gap, EDGE_LINES)
-    return gap
+    are_paragraphs = all(line.prose_chars and not line.is_loose for line in (above, below))
+    return min(gap, 1) if are_paragraphs else gap
 
 
 def _down_to_article(scopes: list[_Scope]) -> set[int]:

@@ -18,6 +18,12 @@ STORY = f"<h1>{BLOCKS[0]}</h1>" + "".join(f"<p>{block}</p>\n" for block in BLOCK
 LINKS = "<ul>" + '<li><a href="/x">Elsewhere</a>' * 6 + "</ul>"
 CHATTER = f"<p>{prose(3, 200)}</p>"
 TEASER = f"<section><article><p>{prose(4, 15)}</p></article></section>"
+ADVERT = "<div class=ad><p>Buy</p></div>"
+GAPS = {
+    "advert": ADVERT,
+    "wrapped adverts": f"<div>{ADVERT}</div>" * 3,
+    "layout": "</div></div><div><div>",
+}
 
 LAYOUTS = {
     "elements": f"<header>Site</header><nav>{LINKS}</nav><article>{STORY}</article>"
@@ -70,6 +76,31 @@ def test_short_entries_and_linked_cells_of_articles_stay():
     assert main_text(f"<article>{STORY}<table><tr>{cells}").splitlines() == [*BLOCKS, *"abc"]
 
 
+def test_an_advert_within_a_story_that_is_no_article():
+    assert main_text(LAYOUTS["advert within"].replace("article>", "div>")) == "\n".join(BLOCKS)
+
+
+@pytest.mark.parametrize("gap", GAPS)
+@pytest.mark.parametrize("wrapper", ["div", "main", "article"])
+def test_markup_between_paragraphs_cuts_none_off(wrapper, gap):
+    paragraphs = ["A lead.", prose(5, 200), prose(6, 50), "The end."]
+    story = GAPS[gap].join(["<h1>Title</h1>", *(f"<p>{text}</p>" for text in paragraphs)])
+    assert main_text(f"<{wrapper}><div><div>{story}").splitlines() == ["Title", *paragraphs]
+
+
+@pytest.mark.parametrize("gap", [*GAPS.values(), LINKS], ids=[*GAPS, "links"])
+def test_weaker_stretches_continue_a_surge_on_both_sides(gap):
+    texts = [prose(5, 15), prose(6, 200), prose(7, 50), prose(8, 15)]
+    story = gap.join(["<h1>Title</h1>", *(f"<div>{text}</div>" for text in texts)])
+    assert main_text(f"<div><div>{story}").splitlines() == ["Title", *texts]
+
+
+def test_a_short_stretch_amid_the_story_stays():
+    texts = [prose(5, 200), "Yes.", prose(6, 15)]
+    page = "".join(f"<div><div>{text}</div></div>" for text in texts)
+    assert main_text(page).splitlines() == texts
+
+
 def test_text_lies_between_surges_and_dives():
     lengths = [9, 0, 0, 0, 5, 80, 0, 0, 60, 2, 0, 0, 0, 12, 0, 0, 0, 70]
     assert list(dense_stretches(lengths, 3, 400)) == [range(4, 10), range(17, 18)]
