@@ -2,8 +2,8 @@
 
 The test items become a suffix automaton that travels to the tasks, and each document's words
 stream through it once. The corpus is not shuffled. A test set too large for one automaton is cut
-into several. A sieve then picks the documents that may hold a window at all, only those stream
-through every automaton, and their hits are joined to the corpus.
+into several, which tasks build and store as a table. A sieve then picks the documents that may hold
+a window at all, only those stream through every automaton, and their hits are joined to the corpus.
 """
 
 from __future__ import annotations
@@ -14,13 +14,15 @@ from collections.abc import Iterable, Iterator
 from fractions import Fraction
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from batchyard.errors import require_positive
 from batchyard.llm.suffix_automaton import WindowMatcher
 from batchyard.llm.tasks import annotate_each, row_key, utf8
 from batchyard.llm.window_sieve import WindowSieve, probes
+from batchyard.operators.running import Frame, total, with_running
 from batchyard.operators.skew import TableSize, broadcast_if_small
 from batchyard.runtime.storage import unique_name
 from batchyard.runtime.workspace import materialize
@@ -28,11 +30,19 @@ from batchyard.runtime.workspace import materialize
 WINDOW_WORDS = 13
 MAX_COVERAGE = 0.05
 WORDS_PER_AUTOMATON = 250_000
+WORDS_PER_STRETCH = 10_000
 PROBES_PER_SIEVE = 4_000_000
+BYTES_PER_BUNDLE = 16 << 20
 
 _WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]+")
 _FOLDED = bytes(byte if _WORD.match(bytes([byte])) else 32 for byte in range(256)).lower()
 _SPANS = "array<struct<start: bigint, end: bigint>>"
+_HITS = (
+    "hits array<struct<row: struct<id: bigint, text: bigint>, "
+    f"spans: {_SPANS}, item_ids: array<string>>>"
+)
+# About what Python needs for a document in a bundle, besides its text.
+_BYTES_PER_MEMBER = 500
 _RESULT = (
     f"n_words bigint, n_hit bigint, hit_spans {_SPANS}, item_ids array<string>, "
     "contaminated boolean, clean_text string"
@@ -64,24 +74,46 @@ def _without(text: bytes, spans: list[tuple[int, int]]) -> str:
     return b"".join([*kept, text[resume:]]).decode(errors="replace")
 
 
-def _matchers(benchmark: DataFrame, window: int, most_words: int) -> Iterator[WindowMatcher]:
-    """At least one automaton, each of about ``most_words`` words, that cover all items.
+def _stored_stretches(benchmark: DataFrame, window: int, most_words: int) -> DataFrame:
+    """The items as stretches of ``words``, each with its ``size`` and a ``number`` of its own.
 
-    Only one partition of the items is in the session at a time. An item too long for an automaton
-    is cut into stretches that overlap by all but one word of a window.
+    A long item is cut every ``most_words`` words, with an overlap of all but one word of a window.
     """
-    items, size = [], 0
-    rows = benchmark.select(F.col("item_id").cast("string"), utf8())
-    for item_id, text in rows.toLocalIterator():
-        words = _words(bytes(text))
-        for start in range(0, max(1, len(words) - window + 1), most_words):
-            stretch = words[start : start + most_words + window - 1]
-            if items and size + len(stretch) > most_words:
-                yield WindowMatcher(items, window)
-                items, size = [], 0
-            items.append((item_id, stretch))
-            size += max(1, len(stretch))
-    yield WindowMatcher(items, window)
+
+    def cut(text: bytes) -> tuple[list]:
+        words = _words(text)
+        starts = range(0, max(1, len(words) - window + 1), most_words)
+        stretches = (words[start : start + most_words + window - 1] for start in starts)
+        return ([(len(stretch), b" ".join(stretch)) for stretch in stretches if stretch],)
+
+    items = benchmark.select(F.col("item_id").cast("string"), "text")
+    items = annotate_each(items, [utf8()], "cut array<struct<size: bigint, words: binary>>", cut)
+    stretches = items.select("item_id", F.inline("cut"))
+    return materialize(stretches.withColumn("number", F.monotonically_increasing_id()), "stretches")
+
+
+def _packed(rows: DataFrame, group: Column, groups: int, *columns: str) -> DataFrame:
+    """One row, in a partition of its own, with the ``members`` of each group numbered from 0."""
+    dealt = rows.withColumn("group", group.cast("int")).repartitionById(groups, "group")
+    return dealt.groupBy("group").agg(F.collect_list(F.struct(*columns)).alias("members"))
+
+
+def _matcher(stretches: Iterable, window: int) -> WindowMatcher:
+    items = ((stretch["item_id"], bytes(stretch["words"]).split()) for stretch in stretches)
+    return WindowMatcher(items, window)
+
+
+def _stored_matchers(stretches: DataFrame, window: int, size: int, most_words: int) -> DataFrame:
+    """A table of pickled automata, each of about ``most_words`` of all ``size`` words."""
+
+    def build(members: list[dict]) -> tuple[bytes]:
+        return (cloudpickle.dumps(_matcher(members, window)),)
+
+    placed = with_running(stretches, ["number"], before=total("size", Frame.BEFORE))
+    group, groups = F.expr(f"before div {most_words}"), math.ceil(size / most_words)
+    grouped = _packed(placed, group, groups, "item_id", "words")
+    built = annotate_each(grouped, [F.col("members")], "matcher binary", build)
+    return materialize(built.select("matcher"), "automata")
 
 
 def _sieves(benchmark: DataFrame, window: int) -> Iterator[WindowSieve]:
@@ -106,17 +138,31 @@ def _stored_suspects(docs: DataFrame, sieve: WindowSieve) -> DataFrame:
     return materialize(sifted.where("suspect"), "suspects")
 
 
-def _stored_hits(docs: DataFrame, matcher: WindowMatcher) -> DataFrame:
-    """What one automaton finds, for the documents in which it finds anything."""
+def _stored_bundles(suspects: DataFrame) -> DataFrame:
+    """Each suspect once, in rows with enough text to be worth the loading of an automaton."""
+    distinct = suspects.select(row_key().alias("row"), utf8().alias("text")).distinct()
+    distinct = materialize(distinct, "distinct-suspects")
+    [(size,)] = distinct.agg(F.sum(F.length("text") + _BYTES_PER_MEMBER)).collect()
+    bundles = math.ceil((size or 1) / BYTES_PER_BUNDLE)
+    bundle = F.pmod(F.xxhash64("row"), F.lit(bundles))
+    return materialize(_packed(distinct, bundle, bundles, "row", "text"), "bundles")
+
+
+def _hits(bundles: DataFrame, matchers: DataFrame) -> DataFrame:
+    """What each automaton finds, for the documents in which it finds anything."""
 
-    def hits(text: bytes) -> tuple[list, list]:
-        occurrences, item_ids = matcher.find(_words(text))
-        return _united(occurrences), list(item_ids)
+    def find(pickled: bytes, members: list[dict]) -> tuple[list]:
+        matcher, hits = cloudpickle.loads(pickled), []
+        for member in members:
+            occurrences, item_ids = matcher.find(_words(member["text"]))
+            if occurrences:
+                hits.append((member["row"], _united(occurrences), list(item_ids)))
+        return (hits,)
 
-    schema = f"spans {_SPANS}, item_ids array<string>"
-    found = annotate_each(docs.select("doc_id", "text"), [utf8()], schema, hits)
-    found = found.where(F.size("spans") > 0)
-    return materialize(found.select(row_key().alias("row"), "spans", "item_ids"), "hits")
+    # Tasks read both sides from storage; a broadcast would take one through the session.
+    pairs = matchers.hint("shuffle_replicate_nl").crossJoin(bundles)
+    found = annotate_each(pairs, [F.col("matcher"), F.col("members")], _HITS, find)
+    return found.select(F.inline("hits"))
 
 
 def decontaminate(
@@ -142,18 +188,14 @@ def decontaminate(
     """
     require_positive(window=window, words_per_automaton=words_per_automaton)
     coverage = Fraction(str(max_coverage))
-    matchers = _matchers(benchmark, window, words_per_automaton)
-    last, earlier_hits = next(matchers), []
-    for following in matchers:
-        if not earlier_hits:
-            sifted = (_stored_suspects(docs, sieve) for sieve in _sieves(benchmark, window))
-            suspects = reduce(DataFrame.union, sifted)
-        earlier_hits.append(_stored_hits(suspects, last))
-        last = following
+    stretches = _stored_stretches(benchmark, window, min(words_per_automaton, WORDS_PER_STRETCH))
+    [(size,)] = stretches.agg(F.zeroifnull(F.sum("size"))).collect()
+    fits_one = size <= words_per_automaton
+    matcher = _matcher(stretches.collect() if fits_one else [], window)
 
     def judge(text: bytes, earlier: dict | None = None) -> tuple:
         words = _words(text)
-        occurrences, item_ids = last.find(words)
+        occurrences, item_ids = matcher.find(words)
         if earlier:
             occurrences += [(span["start"], span["end"]) for span in earlier["spans"]]
             item_ids.update(earlier["item_ids"])
@@ -166,9 +208,12 @@ def decontaminate(
         return len(words), n_hit, spans, listed, contaminated, _without(text, spans)
 
     inputs, row, found = [utf8()], unique_name("row"), unique_name("found")
-    if earlier_hits:
+    if not fits_one:
+        sifted = (_stored_suspects(docs, sieve) for sieve in _sieves(benchmark, window))
+        bundles = _stored_bundles(reduce(DataFrame.union, sifted))
+        matchers = _stored_matchers(stretches, window, size, words_per_automaton)
         lists = [F.flatten(F.collect_set(name)).alias(name) for name in ("spans", "item_ids")]
-        gathered = reduce(DataFrame.union, earlier_hits).groupBy("row").agg(F.struct(*lists))
+        gathered = _hits(bundles, matchers).groupBy("row").agg(F.struct(*lists))
         gathered = materialize(gathered.toDF(row, found), "gathered-hits")
         gathered = broadcast_if_small(gathered, TableSize.of(gathered))
         docs = docs.join(gathered, row_key() == F.col(row), "left")

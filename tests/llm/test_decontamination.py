@@ -10,6 +10,7 @@ from batchyard.llm.decontamination import decontaminate
 from batchyard.llm.suffix_automaton import WindowMatcher
 from batchyard.llm.window_sieve import WindowSieve, probes
 from batchyard.runtime.small_tables import local_table
+from batchyard.runtime.storage import unique_name
 from batchyard.runtime.workspace import materialize
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
 from tests.support import bag, plan_of, rows_read_by
@@ -96,6 +97,49 @@ def test_many_automata_read_the_corpus_twice_and_do_not_shuffle_it(spark):
     assert rows_read_by(spark, find_the_leaks) < 2.1 * len(texts)
 
 
+def test_many_automata_are_not_built_in_the_session(spark, monkeypatch):
+    built_here, build = [], WindowMatcher.__init__
+
+    def recording(matcher, sequences, window):
+        built_here.extend(sequences := list(sequences))
+        build(matcher, sequences, window)
+
+    monkeypatch.setattr(WindowMatcher, "__init__", recording)
+    leaks = [prose(seed, 20) for seed in range(6)]
+    docs, benchmark = documents(spark, leaks), items(spark, enumerate(leaks))
+    judged = decontaminate(docs, benchmark, words_per_automaton=20)
+    assert by_id(judged, "item_ids") == {n: [str(n)] for n in range(6)}
+    assert not built_here
+
+
+def test_more_automata_take_no_more_jobs(spark):
+    leaks = [prose(seed, 20) for seed in range(12)]
+    docs, benchmark = documents(spark, leaks), items(spark, enumerate(leaks))
+    context = spark.sparkContext
+
+    def jobs(words_per_automaton):
+        context.setJobGroup(group := unique_name("counted"), "counting jobs")
+        try:
+            judged = decontaminate(docs, benchmark, words_per_automaton=words_per_automaton)
+            assert by_id(judged, "n_hit") == dict.fromkeys(range(12), 20)
+        finally:
+            context._jsc.clearJobGroup()
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        return len(context.statusTracker().getJobIdsForGroup(group))
+
+    assert jobs(20) <= jobs(120)
+
+
+def test_every_bundle_of_suspects_meets_every_automaton(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "BYTES_PER_BUNDLE", 200)
+    leaks = [prose(seed, 20) for seed in range(4)]
+    benchmark = items(spark, [*enumerate(leaks[:3]), (None, leaks[3]), (8, None), (9, "...")])
+    for texts in ([*leaks, " ".join(leaks)], ["nothing to find"]):
+        docs = documents(spark, texts)
+        in_parts = decontaminate(docs, benchmark, words_per_automaton=20)
+        assert bag(in_parts) == bag(decontaminate(docs, benchmark))
+
+
 def test_nothing_is_hit_without_items(spark):
     assert by_id(decontaminate(documents(spark, ["a b"]), items(spark, [])), "n_hit") == {0: 0}
 
